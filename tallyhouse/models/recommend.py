@@ -12,7 +12,7 @@ from tallyhouse.models.outcome import Outcome, record_outcome
 from tallyhouse.operators.baskets import basket_items, shared_baskets
 from tallyhouse.operators.ranking import overall, running_totals, top_per_group
 from tallyhouse.session import materialize, shuffle_partitions
-from tallyhouse.sources.layers import read_layer, replace_layer
+from tallyhouse.sources.layers import replace_layer
 
 ACCOUNT = "customer_id_hash"
 PURCHASE = [ACCOUNT, "stock_code"]
@@ -34,8 +34,8 @@ def recommend_products(sales: DataFrame, place: str, k: int = 10, holdout_days:
     in_history = F.col("sale_date") <= F.date_sub(F.lit(last_day).cast("date"), holdout_days)
     history = sales.where(in_history)
     bought = materialize(history.select(*PURCHASE).distinct())
-    popularity = _stored(_popularity(bought), f"{place}/popularity")
-    neighbours = _stored(_neighbours(history), f"{place}/neighbours")
+    popularity = replace_layer(_popularity(bought), f"{place}/popularity")
+    neighbours = replace_layer(_neighbours(history), f"{place}/neighbours")
 
     related = bought.join(neighbours, "stock_code").select(
         ACCOUNT, F.col("neighbour").alias("stock_code"), "similarity"
@@ -61,11 +61,6 @@ def recommend_products(sales: DataFrame, place: str, k: int = 10, holdout_days:
     return record_outcome(rows, place, {"tables": ["popularity", "neighbours"]}, hits)
 
 
-def _stored(rows: DataFrame, path: str) -> DataFrame:
-    replace_layer(rows, path)
-    return read_layer(rows.sparkSession, path, rows.schema)
-
-
 def _popularity(bought: DataFrame) -> DataFrame:
     """Each product's `share` of all accounts, and its `position` by number of buyers."""
     buyers = bought.groupBy("stock_code").count()

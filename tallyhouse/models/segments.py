@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.models.outcome import Outcome, record_outcome
 from tallyhouse.operators.accounts import account_measures
-from tallyhouse.session import materialize, shuffle_partitions
+from tallyhouse.session import cached, in_fixed_order
 
 MEASURES = ("recency_days", "frequency", "monetary")
 
@@ -24,13 +24,10 @@ def segment_accounts(sales: DataFrame, place: str, k: int = 5) -> Outcome:
     if accounts.isEmpty():
         return record_outcome(accounts.withColumn("segment", F.lit(1)), place, {}, {})
     point = [F.round((F.log1p(name) - mean) / (spread or 1.0), 9) for name, (mean, spread) in scaling.items()]
-    # k-means draws its first centres by position, so a rerun must find the rows in the same places.
-    points = materialize(
-        accounts.repartition(shuffle_partitions(sales.sparkSession), "customer_id_hash")
-        .sortWithinPartitions("customer_id_hash")
-        .withColumn("features", array_to_vector(F.array(*point)))
-    )
-    fitted = KMeans(k=k, seed=1, maxIter=50, tol=0.02).fit(points)
+    points = in_fixed_order(accounts, "customer_id_hash").withColumn("features", array_to_vector(F.array(*point)))
+    with cached(points):
+        # Unlike the default solver, this one copes with fewer than k distinct points.
+        fitted = KMeans(k=k, seed=1, maxIter=50, tol=0.02, solver="row").fit(points)
     assigned = fitted.transform(points)
     by_spend = assigned.groupBy("prediction").agg(F.avg("monetary").alias("spend"))
     clusters = [row.prediction for row in by_spend.orderBy(F.desc("spend"), "prediction").take(k)]

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import money_sum
 from tallyhouse.operators.components import component_roots
+from tallyhouse.operators.kernels import count_partners
 from tallyhouse.operators.ranking import overall, top_per_group
 from tallyhouse.session import materialize, shuffle_partitions
 
@@ -20,12 +21,9 @@ BASKETS_PER_SALT = 50_000
 
 
 def basket_items(sales: DataFrame) -> DataFrame:
-    """One stored row per `basket` and `product` (the stock code as a number) with the basket's `size`."""
-    items = materialize(
-        sales.select(F.col("invoice_no").alias("basket"), F.col("stock_code").cast("bigint").alias("product"))
-        .distinct()
-    )
-    return items.join(items.groupBy("basket").agg(F.count("*").alias("size")), "basket")
+    """One stored row per `basket` and `product`, the stock code as a number."""
+    product = F.col("stock_code").cast("bigint")
+    return materialize(sales.select(F.col("invoice_no").alias("basket"), product.alias("product")).distinct())
 
 
 def shared_baskets(
@@ -47,7 +45,8 @@ def shared_baskets(
     - A product defers its `min_shared` - 1 largest oversized baskets. They cannot qualify a pair on
       their own, so they are never expanded, only looked up for pairs that the other baskets propose.
     """
-    oversized = items.where(F.col("size") > slice_size)
+    sizes = materialize(items.groupBy("basket").agg(F.count("*").alias("size")).where(F.col("size") > slice_size))
+    oversized = items.join(sizes, "basket")
     deferred = (
         top_per_group(oversized, "product", [F.desc("size"), "basket"], min_shared - 1)
         .groupBy("product")
@@ -61,8 +60,9 @@ def shared_baskets(
         .withColumn("deferred", F.coalesce("deferred", F.array()))
         .withColumn("needed", F.greatest(F.lit(min_shared), F.ceil(F.col("baskets") * min_fraction)))
     )
-    pairs = _propose_pairs(items.join(products, "product"), slice_size, baskets_per_salt)
-    if not products.where(F.size("deferred") > 0).isEmpty():
+    members = items.join(products, "product").join(sizes, "basket", "left").fillna({"size": slice_size})
+    pairs = _propose_pairs(members, slice_size, baskets_per_salt)
+    if not sizes.isEmpty():
         pairs = _add_deferred_baskets(pairs, products, oversized)
     for side in ("product", "partner"):
         own = products.select(F.col("product").alias(side), F.col("baskets").alias(f"{side}_baskets"), "needed")
@@ -75,30 +75,31 @@ def _propose_pairs(members: DataFrame, slice_size: int, baskets_per_salt: int) -
     tasks = shuffle_partitions(members.sparkSession)
     slice_count = F.ceil(F.col("size") / slice_size)
     salt_count = F.ceil(F.col("baskets") / baskets_per_salt)
+    # All baskets list their products in one order, by hash, and a pair is counted by its earlier member.
+    place = F.pmod(F.xxhash64("product"), F.lit(2**31))
+    own_slice = F.shiftright(place * slice_count, 31)
     slices = (
-        members.select("basket", "product", F.pmod(F.xxhash64("product"), slice_count).alias("slice"))
+        members.select("basket", "product", own_slice.alias("slice"))
         .repartition(tasks, "basket", "slice")
         .groupBy("basket", "slice")
-        .agg(F.collect_list("product").alias("partners"))
+        .agg(F.sort_array(F.collect_list(F.struct(place, "product")))["product"].alias("partners"))
     )
     requests = members.where(~F.array_contains("deferred", F.col("basket"))).select(
         "basket",
-        F.explode(F.sequence(F.lit(0), slice_count - 1)).alias("slice"),
+        F.explode(F.sequence(own_slice, slice_count - 1)).alias("slice"),
         "product",
         F.pmod(F.xxhash64("basket"), salt_count).alias("salt"),
         # One of several salts sees only part of a count, so it can rule nothing out.
         F.when(salt_count > 1, 1).otherwise(F.col("needed") - F.size("deferred")).alias("floor"),
     )
-    later_partners = F.filter("partners", lambda partner: partner > F.col("product"))
+    later_partners = F.slice("partners", F.array_position("partners", F.col("product")) + 1, F.size("partners"))
     return (
         requests.repartition(tasks, "basket", "slice")
         .join(slices, ["basket", "slice"])
         .select("product", "salt", "floor", later_partners.alias("partners"))
         .repartition(tasks, "product", "salt")
-        .select("product", "salt", "floor", F.explode_outer("partners").alias("partner"))
-        .groupBy("product", "salt", "floor", "partner")
-        .agg(F.count("partner").alias("shared"))
-        .where(F.col("shared") >= F.col("floor"))
+        .sortWithinPartitions("product")
+        .mapInArrow(count_partners, "product bigint, partner bigint, shared bigint")
         .groupBy("product", "partner")
         .agg(F.sum("shared").alias("shared"))
     )
@@ -150,8 +151,8 @@ def product_families(sales: DataFrame, min_shared: int = 3, min_overlap: float =
         .join(component_roots(links, "product", "partner").toDF("stock_code", "root"), "stock_code", "left")
         .select("stock_code", F.coalesce("root", "stock_code").alias("family"), "revenue")
     )
-    families = members.groupBy("family").agg(
-        F.count("*").alias("family_size"), money_sum("revenue").alias("family_revenue")
+    families = materialize(
+        members.groupBy("family").agg(F.count("*").alias("family_size"), money_sum("revenue").alias("family_revenue"))
     )
     return members.join(families, "family").select("stock_code", "family", "family_size", "family_revenue")
 
@@ -165,16 +166,18 @@ def frequent_product_sets(sales: DataFrame, min_baskets: int = 10, min_support:
     items = basket_items(sales)
     all_baskets = items.select("basket").distinct().count()
     needed = max(min_baskets, math.ceil(Fraction(str(min_support)) * all_baskets))
-    frequent = items.groupBy("product").count().where(F.col("count") >= needed)
+    frequent = materialize(items.groupBy("product").count().where(F.col("count") >= needed))
+    tasks = shuffle_partitions(sales.sparkSession)
     baskets = materialize(
         items.join(frequent, "product", "left_semi")
+        .repartition(tasks, "basket")
         .groupBy("basket")
         .agg(F.collect_list(F.col("product").cast("string")).alias("items"))
         .select("items")
     )
     # FP-growth takes a share of the baskets that it is given, and turns it into a count by rounding up.
     share = (needed - 0.5) / max(baskets.count(), needed)
-    model = FPGrowth(minSupport=share, numPartitions=shuffle_partitions(sales.sparkSession)).fit(baskets)
+    model = FPGrowth(minSupport=share, numPartitions=tasks).fit(baskets)
     return model.freqItemsets.select(
         F.array_join(F.sort_array("items"), ",").alias("stock_codes"),
         F.size("items").alias("set_size"),

@@ -13,7 +13,7 @@ from tallyhouse.functions.money import line_amount
 from tallyhouse.functions.months import month_of
 from tallyhouse.functions.parsing import exact_timestamp, finite_number, trimmed_text, whole_number
 from tallyhouse.schemas import RAW_FIELDS, SILVER
-from tallyhouse.session import use_utc
+from tallyhouse.session import configure
 
 CANCELLATION_PREFIX = "C"
 TEST_COUNTRIES = ("utopia",)
@@ -54,7 +54,7 @@ def parse_lines(raw: DataFrame, trimmed: bool = False) -> DataFrame:
     Other columns pass through. Pass `trimmed` for bronze rows: they went through `trim_fields`, so an
     empty text there was a field of spaces and is a value, not a gap.
     """
-    use_utc(raw.sparkSession)
+    configure(raw.sparkSession)
     kinds = {name.lower(): kind for name, kind in raw.dtypes}
     typed = {}
     for field, (name, read) in FIELD_READERS.items():
@@ -131,6 +131,12 @@ def as_silver(lines: DataFrame) -> DataFrame:
     return lines.withColumns(derived).select(*SILVER.names)
 
 
-def clean_lines(typed: DataFrame, salt: str, test_countries: Sequence[str] = TEST_COUNTRIES) -> DataFrame:
-    """The clean lines: every valid sale among the typed lines, once, in the silver schema."""
-    return as_silver(pseudonymize(keep_best_copy(valid_lines(typed, test_countries)), salt))
+def clean_lines(
+    raw: DataFrame, salt: str, test_countries: Sequence[str] = TEST_COUNTRIES, trimmed: bool = False
+) -> DataFrame:
+    """The clean lines: every valid sale among raw or, with `trimmed`, bronze lines, once."""
+    # Lines that fail whatever their fields turn out to mean are dropped in the scan, before parsing.
+    gaps = [F.isnull(field) for field, (name, _) in FIELD_READERS.items() if name in REQUIRED]
+    promising = raw.where(~any_of([*gaps, F.col("invoiceno").startswith(CANCELLATION_PREFIX)]))
+    valid = valid_lines(parse_lines(promising, trimmed), test_countries)
+    return as_silver(pseudonymize(keep_best_copy(valid), salt))

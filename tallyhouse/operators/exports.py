@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.parsing import INTEGER, exact_timestamp, finite_number, trimmed_text
 from tallyhouse.schemas import RAW_FIELDS
-from tallyhouse.session import materialize
+from tallyhouse.session import materialize, shuffle_partitions
 
 # A comma and the field after it: quoted, with quotes doubled inside, or bare.
 FIELD = r',("[^"]*+(?:""[^"]*+)*+"(?=,|\z)|[^,]*+)'
 
+LARGE_FILE_BYTES = 1024 * 1024
+
 # Column types from the narrowest to the widest.
 TYPES = ("bigint", "double", "timestamp", "string")
 
@@ -27,21 +29,28 @@ def _unquoted(field: Column) -> Column:
     return F.when(field.startswith('"') & field.endswith('"'), inner).otherwise(field)
 
 
-def export_records(exports: DataFrame) -> DataFrame:
-    """One trimmed bronze row per record; `malformed` if it has more or fewer fields than the header.
-
-    Header names may come in any case and order. A column that a file lacks is null.
-    """
+def _record_lines(exports: DataFrame) -> DataFrame:
+    """Each `line` after a header, with the header's `width` and the `places` of the nine fields in it."""
     all_lines = F.split(F.regexp_replace("content", r"^\x{FEFF}", ""), r"[\r\n]")
     header = F.transform(_fields(F.get("lines", 0)), lambda name: F.lower(F.trim(_unquoted(name))))
     places = F.array(*[F.array_position("header", name).cast("int") - 1 for name in RAW_FIELDS])
-    records = (
+    return (
         exports.select("file_name", F.filter(all_lines, lambda line: F.trim(line) != "").alias("lines"))
         .withColumn("header", header)
         .select("file_name", "lines", F.size("header").alias("width"), places.alias("places"))
         .select("file_name", "width", "places", F.explode(F.slice("lines", 2, F.size("lines"))).alias("line"))
-        .withColumn("fields", _fields(F.col("line")))
     )
+
+
+def export_records(exports: DataFrame, large_file_bytes: int = LARGE_FILE_BYTES) -> DataFrame:
+    """One trimmed bronze row per record; `malformed` if it has more or fewer fields than the header.
+
+    Header names may come in any case and order. A column that a file lacks is null. The lines of a
+    large file are dealt out before they are parsed; the others are not shuffled.
+    """
+    large = F.octet_length("content") > large_file_bytes
+    dealt_out = _record_lines(exports.where(large)).repartition(shuffle_partitions(exports.sparkSession))
+    records = _record_lines(exports.where(~large)).union(dealt_out).withColumn("fields", _fields(F.col("line")))
     values = [_unquoted(F.get("fields", F.col("places")[place])) for place in range(len(RAW_FIELDS))]
     return records.select(
         *[trimmed_text(value).alias(name) for name, value in zip(RAW_FIELDS, values)],

@@ -6,10 +6,11 @@ The module is shipped with the tasks, so executors do not need the package insta
 import sys
 from collections.abc import Iterable, Iterator, Sequence
 from fractions import Fraction
-from itertools import accumulate
+from itertools import accumulate, islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -17,6 +18,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Similarities that agree to 9 places tie, so that floating-point noise cannot decide a rank.
 TIE_SCALE = 1e9
 SCORED_AT_ONCE = 1024
+BATCHES_CONTRACTED_AT_ONCE = 100
 HITS = pa.schema([("question_id", pa.int64()), ("id", pa.int64()), ("score", pa.float64())])
 NEAREST = pa.struct([("clusters", pa.list_(pa.int32())), ("similarity", pa.float64())])
 
@@ -45,6 +47,40 @@ def split_series(values: Sequence[int], min_length: int, min_gain: Fraction) ->
     return spans
 
 
+def count_partners(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each of `partners` is listed for each `product`, in rows that come sorted by product.
+
+    Counts below a product's `floor` are dropped. The first and last product of a batch may go on in
+    the next one, so all of their counts are passed on.
+    """
+    for batch in batches:
+        products, first_row, owner = np.unique(batch["product"].to_numpy(), return_index=True, return_inverse=True)
+        floors = batch["floor"].to_numpy()[first_row]
+        floors[[0, -1]] = 1
+        partners = batch["partners"].flatten().dictionary_encode()
+        listed_for = owner[batch["partners"].value_parent_indices().to_numpy()]
+        pairs, counts = np.unique(listed_for << 32 | partners.indices.to_numpy(), return_counts=True)
+        kept = counts >= floors[pairs >> 32]
+        columns = [products[pairs[kept] >> 32], partners.dictionary.take(pairs[kept] & 0xFFFFFFFF), counts[kept]]
+        yield pa.record_batch(columns, ["product", "partner", "shared"])
+
+
+def contract_edges(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace each stretch of edges by stars that connect the same nodes, centred on the least of them."""
+    batches = iter(batches)
+    while stretch := list(islice(batches, BATCHES_CONTRACTED_AT_ONCE)):
+        ends = pa.concat_arrays([batch[side] for side in ("high", "low") for batch in stretch])
+        nodes = ends.unique().sort()
+        edges = pc.index_in(ends, nodes).to_numpy().reshape(2, -1)
+        root = np.arange(len(nodes))
+        while (root[edges[0]] != root[edges[1]]).any():
+            np.minimum.at(root, root[edges].max(axis=0), root[edges].min(axis=0))
+            while (root[root] != root).any():
+                root = root[root]
+        leaves = np.flatnonzero(root != np.arange(len(nodes)))
+        yield pa.record_batch([nodes.take(leaves), nodes.take(root[leaves])], ["high", "low"])
+
+
 def unit_rows(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A non-empty column of usable vectors as a matrix whose rows have length 1."""
     if isinstance(vectors, pa.ChunkedArray):

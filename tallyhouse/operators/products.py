@@ -3,7 +3,7 @@
 from functools import reduce
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import pence
@@ -64,17 +64,23 @@ def price_outliers(sales: DataFrame, deviations: float = 3.0, slack: float = 0.0
     standing, so that one huge error cannot hide a smaller one. Passes work on counts per product and
     price, and a product drops out as soon as a pass flags none of its prices.
     """
-    standing = materialize(sales.groupBy("stock_code", "unit_price").agg(F.count("*").alias("lines")))
+    prices = materialize(sales.groupBy("stock_code", "unit_price").agg(F.count("*").alias("lines")))
+    within = F.col("unit_price").between(F.col("low"), F.col("high"))
+    standing = prices.withColumns({"low": F.lit(float("-inf")), "high": F.lit(float("inf"))})
     passes = []
     for number in count(1):
-        judged = materialize(_judge_prices(standing, deviations, slack))
-        passes.append(judged.withColumn("flagged_in", F.lit(number)))
-        standing = judged.where(~F.col("settled") & ~F.col("flagged")).select(*standing.columns)
-        if standing.isEmpty():
+        bounds = materialize(_narrow_bounds(standing, deviations, slack))
+        passes.append(bounds.withColumn("pass", F.lit(number)))
+        unsettled = bounds.where(~F.col("settled"))
+        if unsettled.isEmpty():
             break
-    history = reduce(DataFrame.unionByName, passes)
-    usual = history.where("settled").groupBy("stock_code").agg(F.max("mean").alias("usual_price"))
-    flagged = history.where("flagged").join(usual, "stock_code")
+        standing = prices.join(unsettled, "stock_code").where(within)
+    flagged = materialize(
+        prices.join(reduce(DataFrame.union, passes), "stock_code")
+        .groupBy("stock_code", "unit_price")
+        .agg(F.min(F.when(~within, F.col("pass"))).alias("flagged_in"), F.max_by("mean", "pass").alias("usual_price"))
+        .where(F.isnotnull("flagged_in"))
+    )
     return sales.join(flagged, ["stock_code", "unit_price"]).select(
         "customer_id_hash",
         "invoice_no",
@@ -87,24 +93,14 @@ def price_outliers(sales: DataFrame, deviations: float = 3.0, slack: float = 0.0
     )
 
 
-def _judge_prices(prices: DataFrame, deviations: float, slack: float) -> DataFrame:
-    """Add each product's `mean`, whether the price is `flagged`, and whether the product is `settled`."""
+def _narrow_bounds(standing: DataFrame, deviations: float, slack: float) -> DataFrame:
+    """Each product's `mean`, the prices from `low` to `high` that stay, and whether all do (`settled`)."""
     price = F.col("unit_price")
     lines, total, squares = (F.sum(F.col("lines") * term) for term in (1, price, price * price))
-    variance = F.greatest(F.try_divide(squares - total * total / lines, lines - 1), F.lit(0.0))
-    spread = prices.groupBy("stock_code").agg(
-        (total / lines).alias("mean"),
-        (deviations * F.sqrt(variance) + slack).alias("reach"),
-        F.min(price).alias("lowest"),
-        F.max(price).alias("highest"),
-    )
-
-    def too_far(value: str) -> Column:
-        return F.abs(F.col(value) - F.col("mean")) > F.col("reach")
-
-    return prices.join(spread, "stock_code").select(
-        *prices.columns,
-        "mean",
-        too_far("unit_price").alias("flagged"),
-        (~too_far("lowest") & ~too_far("highest")).alias("settled"),
+    mean = total / lines
+    reach = deviations * F.sqrt(F.greatest(F.try_divide(squares - total * mean, lines - 1), F.lit(0.0))) + slack
+    low, high = F.greatest(F.max("low"), mean - reach), F.least(F.min("high"), mean + reach)
+    settled = (F.min(price) >= low) & (F.max(price) <= high)
+    return standing.groupBy("stock_code").agg(
+        mean.alias("mean"), low.alias("low"), high.alias("high"), settled.alias("settled")
     )

@@ -65,7 +65,8 @@ def _latest_sales(sales: DataFrame, credits: DataFrame) -> DataFrame:
     earlier days, so that even the busiest account and product fills no window beyond the seconds of a
     day or the days of the calendar.
     """
-    sold = sales.join(credits.select(*PURCHASE).distinct(), list(PURCHASE), "left_semi").select(
+    disputed = materialize(credits.select(*PURCHASE).distinct())
+    sold = sales.join(disputed, list(PURCHASE), "left_semi").select(
         *PURCHASE, "invoice_date", F.struct("invoice_date", "invoice_no", "quantity").alias("sale")
     )
     credited = credits.select(*PURCHASE, "invoice_date", F.lit(True).alias("credited"))

@@ -22,8 +22,7 @@ def gold_tables(spark: SparkSession, gold: str) -> dict[str, DataFrame]:
 
 def store_gold(rows: DataFrame, gold: str, table: str, database: Database | None = None) -> DataFrame:
     """Replace one gold table, then its copy in the database, and return it as stored."""
-    replace_layer(rows.select(*GOLD[table].names), f"{gold}/{table}")
-    stored = read_gold(rows.sparkSession, gold, table)
+    stored = replace_layer(rows.select(*GOLD[table].names), f"{gold}/{table}")
     if database:
         database.replace_table(stored, table)
     return stored

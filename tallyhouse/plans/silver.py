@@ -43,18 +43,18 @@ def read_silver(spark: SparkSession, silver: str, missing_ok: bool = False) -> D
 
 def store_silver(sales: DataFrame, silver: str, database: Database | None = None) -> int:
     """Replace the silver layer, then its copy in the database, and return the number of rows."""
-    rows = replace_layer(sales, silver, partition_by=MONTH)
+    stored = replace_layer(sales, silver, partition_by=MONTH)
     if database:
-        database.replace_table(read_silver(sales.sparkSession, silver), SILVER_TABLE)
-    return rows
+        database.replace_table(stored, SILVER_TABLE)
+    return stored.count()
 
 
 def transform_silver(
     spark: SparkSession, bronze: str, silver: str, salt: str, database: Database | None = None
 ) -> int:
     """Clean the stored bronze layer into silver, and return the number of rows written."""
-    typed = cleaning.parse_lines(read_bronze(spark, bronze), trimmed=True)
-    return store_silver(cleaning.clean_lines(typed, salt), silver, database)
+    sales = cleaning.clean_lines(read_bronze(spark, bronze), salt, trimmed=True)
+    return store_silver(sales, silver, database)
 
 
 def clean_with_quarantine(raw: DataFrame, silver: str, quarantine: str, salt: str) -> tuple[int, int]:
@@ -79,7 +79,7 @@ def clean_with_quarantine(raw: DataFrame, silver: str, quarantine: str, salt: st
         .select(*SILVER_KEY, "best.copy.description", "best.copy.country", "best.unit_price", "best.line")
     )
     rejected = judged.join(survivors, "line", "left_anti").drop("line").fillna({"reason": "duplicate"})
-    return store_silver(cleaning.as_silver(survivors), silver), replace_layer(rejected, quarantine)
+    return store_silver(cleaning.as_silver(survivors), silver), replace_layer(rejected, quarantine).count()
 
 
 @dataclass(frozen=True)
@@ -117,4 +117,4 @@ def merge_lines(sales: DataFrame, silver: str) -> Merge:
 
 def merge_delivery(raw: DataFrame, silver: str, salt: str) -> Merge:
     """Clean a delivery of raw lines and merge it into silver without reloading the history."""
-    return merge_lines(cleaning.clean_lines(cleaning.parse_lines(raw), salt), silver)
+    return merge_lines(cleaning.clean_lines(raw, salt), silver)

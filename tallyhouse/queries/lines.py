@@ -25,7 +25,7 @@ def parse_line_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean lines, computed on the fly."""
-    return cleaning.clean_lines(parse_line_types(spark, data_dir), SAMPLE_SALT)
+    return cleaning.clean_lines(raw_lines(spark, data_dir), SAMPLE_SALT)
 
 
 def reusable_sales(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:

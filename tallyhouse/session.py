@@ -2,11 +2,15 @@
 
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.sources import files
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SPLIT_HOT_KEYS_SETTING = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -14,12 +18,17 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     builder = SparkSession.builder.appName("tallyhouse").config("spark.ui.enabled", "false")
     if master:
         builder = builder.master(master)
-    return use_utc(builder.config(map=dict(settings or {})).getOrCreate())
+    return configure(builder.config(map=dict(settings or {})).getOrCreate())
+
 
+def configure(spark: SparkSession) -> SparkSession:
+    """Apply the two settings that the jobs rely on.
 
-def use_utc(spark: SparkSession) -> SparkSession:
-    """Pin the session to UTC, the zone in which invoice times are written and months begin."""
+    Invoice times are written, and months begin, in UTC. And Spark is to split the hot key of a join
+    even where that costs the next step a shuffle, unless the session says otherwise.
+    """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set(SPLIT_HOT_KEYS_SETTING, spark.conf.get(SPLIT_HOT_KEYS_SETTING, "true"))
     return spark
 
 
@@ -28,17 +37,31 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def in_fixed_order(rows: DataFrame, key: str) -> DataFrame:
+    """The rows in the same tasks and order on every run, for algorithms that draw rows by position."""
+    return rows.repartition(shuffle_partitions(rows.sparkSession), key).sortWithinPartitions(key)
+
+
+@contextmanager
+def cached(frame: DataFrame) -> Iterator[None]:
+    """Keep `frame` on the executors while an algorithm passes over it repeatedly."""
+    frame.persist()
+    try:
+        yield
+    finally:
+        frame.unpersist()
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may fall back on a temporary one."""
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if not folder:
-        if context.master.split("[")[0] != "local":
-            raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="tallyhouse-")
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+    if folder:
+        return folder.rstrip("/")
+    if context.master.split("[")[0] != "local":
+        raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyhouse-"))
+    return context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -47,6 +70,13 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 
 def materialize(frame: DataFrame) -> DataFrame:
-    """Compute `frame` once into the shared folder, where it outlives the executors that made it."""
-    shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    """Compute `frame` once into a table in the shared folder, which is kept until the application ends.
+
+    The table outlives the executors that made it. Spark also knows its true size, and so broadcasts it
+    only if it is small. Joining a stored aggregate, unlike a live one, lets Spark split hot keys.
+    """
+    spark = frame.sparkSession
+    table = scratch_folder(spark, "step")
+    frame.write.parquet(table)
+    files.discard_at_exit(spark, table)
+    return spark.read.schema(frame.schema).parquet(table)

@@ -5,6 +5,8 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
+LOAD_ATTEMPTS = 3
+
 
 @dataclass(frozen=True)
 class Database:
@@ -22,8 +24,18 @@ class Database:
         return {**defaults, **self.options, "url": self.url, "dbtable": table}
 
     def replace_table(self, rows: DataFrame, table: str) -> None:
-        """Create the table, or drop and recreate it, and load `rows`."""
-        rows.write.format("jdbc").options(**self._settings(table)).mode("overwrite").save()
+        """Create the table, or drop and recreate it, and load `rows`, which should be stored already.
+
+        Tasks commit one by one, so a task that is lost right after its commit and run again would leave
+        its rows twice. The load is therefore counted, and repeated if it is off.
+        """
+        expected = rows.count()
+        for _ in range(LOAD_ATTEMPTS):
+            rows.write.format("jdbc").options(**self._settings(table)).mode("overwrite").save()
+            counted = self.read_table(rows.sparkSession, f"(SELECT COUNT(*) AS n FROM {table}) counted")
+            if counted.first()[0] == expected:
+                return
+        raise RuntimeError(f"Table {table} does not hold the {expected} rows that were loaded")
 
     def read_table(
         self, spark: SparkSession, table: str, split_on: tuple[str, object, object] | None = None

@@ -62,6 +62,12 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Cannot move {source} to {target}")
 
 
+def discard_at_exit(spark: SparkSession, own_folder: str) -> None:
+    """Have a scratch folder that this application has just created removed when it ends."""
+    file_system, location = _locate(spark, own_folder)
+    file_system.deleteOnExit(location)
+
+
 def _record_names(spark: SparkSession, journal: str) -> list[str]:
     return [name for name in list_names(spark, journal) if name.endswith(".json")]
 

@@ -1,10 +1,10 @@
 """Parquet layers: the folders that hold bronze, silver, gold and the tables derived from them."""
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.session import use_utc
+from tallyhouse.session import configure
 from tallyhouse.sources import files
 
 
@@ -19,11 +19,11 @@ def read_layer(spark: SparkSession, path: str, schema: StructType | str, missing
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     if missing_ok and not files.exists(spark, path):
         return empty_table(spark, fields)
-    return use_utc(spark).read.schema(fields).parquet(path).select(*fields.names)
+    return configure(spark).read.schema(fields).parquet(path).select(*fields.names)
 
 
-def replace_layer(rows: DataFrame, path: str, partition_by: str | None = None) -> int:
-    """Replace a layer and return the number of rows written.
+def replace_layer(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+    """Replace a layer and return it as stored.
 
     A folder that holds anything but Parquet output is refused, so a mistyped path costs no files.
     """
@@ -31,13 +31,10 @@ def replace_layer(rows: DataFrame, path: str, partition_by: str | None = None) -
     foreign = [n for n in files.list_names(rows.sparkSession, path) if not n.startswith(own_prefixes)]
     if foreign:
         raise FileExistsError(f"{path} is not a Parquet layer: it holds {foreign[0]}")
-    if partition_by:
-        rows = rows.hint("rebalance", partition_by)
-    written = Observation()
-    counted = rows.observe(written, F.count("*").alias("rows"))
-    writer = counted.write.option("partitionOverwriteMode", "static")
+    balanced = rows.hint("rebalance", partition_by) if partition_by else rows
+    writer = balanced.write.option("partitionOverwriteMode", "static")
     writer.parquet(path, mode="overwrite", partitionBy=partition_by)
-    return written.get["rows"]
+    return read_layer(rows.sparkSession, path, rows.schema)
 
 
 def replace_partitions(rows: DataFrame, path: str, partition_by: str) -> None:

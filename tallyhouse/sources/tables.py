@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.schemas import INPUT_TABLES
-from tallyhouse.session import use_utc
+from tallyhouse.session import configure
 from tallyhouse.sources import files
 
 LEAST_BYTES_PER_TASK = 64 * 1024
@@ -17,7 +17,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread_by: tuple[s
     idle is then dealt out by those columns; a larger one is never shuffled for this.
     """
     path = f"{data_dir}/{name}.parquet"
-    table = use_utc(spark).read.schema(INPUT_TABLES[name]).parquet(path)
+    table = configure(spark).read.schema(INPUT_TABLES[name]).parquet(path)
     cores = spark.sparkContext.defaultParallelism
     if not spread_by or len(table.inputFiles()) >= cores:
         return table

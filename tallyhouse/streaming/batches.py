@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.schemas import INPUT_TABLES
-from tallyhouse.session import use_utc
-from tallyhouse.sources.layers import read_layer, replace_layer
+from tallyhouse.session import configure
+from tallyhouse.sources.layers import replace_layer
 
 
 def table_stream(spark: SparkSession, landing: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that land in a folder, as a stream with the schema of the input table `table`."""
-    reader = use_utc(spark).readStream.schema(INPUT_TABLES[table])
+    reader = configure(spark).readStream.schema(INPUT_TABLES[table])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(landing)
@@ -24,9 +24,7 @@ def for_each_batch(stream: DataFrame, checkpoint: str, handle: Callable[[DataFra
 
 def append_once(rows: DataFrame, table: str, batch_id: int) -> DataFrame:
     """Append a batch's rows to a table and return them as stored. A repeated batch replaces its own."""
-    folder = f"{table}/batch={batch_id}"
-    replace_layer(rows, folder)
-    return read_layer(rows.sparkSession, folder, rows.schema)
+    return replace_layer(rows, f"{table}/batch={batch_id}")
 
 
 def drain(writer: DataStreamWriter) -> None:
