@@ -1,11 +1,14 @@
-"""One Spark session and the sample data folders, shared by all tests."""
+"""One Spark session and the data folders, shared by all tests."""
 
 import os
 import time
 
+import pyarrow.parquet as pq
 import pytest
 
+from tallyhouse.schemas import INPUT_TABLES
 from tallyhouse.session import build_session
+from tests.builders import arrow_table, odd_lines
 
 
 @pytest.fixture(scope="session")
@@ -16,11 +19,13 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
-        "spark.ui.showConsoleProgress": "false",
         "spark.driver.extraJavaOptions": f"-Dderby.system.home={tmp_path_factory.mktemp('derby')}",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+        "spark.ui.showConsoleProgress": "false",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     session = build_session("local[*]", settings)
-    session.sparkContext.setLogLevel("ERROR")
+    session.sparkContext.setLogLevel("OFF")
     return session
 
 
@@ -32,3 +37,18 @@ def tiny_dir():
 @pytest.fixture(scope="session")
 def small_dir():
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+
+
+@pytest.fixture(scope="session")
+def odd_dir(spark, tmp_path_factory):
+    """A data folder with very dirty invoice lines, whose other tables are empty."""
+    folder = tmp_path_factory.mktemp("odd")
+    for name, schema in INPUT_TABLES.items():
+        rows = odd_lines(600, seed=1) if name == "invoice_lines" else []
+        pq.write_table(arrow_table(rows, schema), folder / f"{name}.parquet")
+    return str(folder)
+
+
+@pytest.fixture
+def folder(tmp_path):
+    return str(tmp_path)
