@@ -49,7 +49,8 @@ def _merge(spark: SparkSession, warehouse: Warehouse, args: argparse.Namespace)
 
 def _reports(spark: SparkSession, warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Refresh the five reports if the warehouse has changed."""
-    print(reports.refresh_reports(spark, warehouse.silver, warehouse.gold, warehouse.reports, args.force, args.check_only))
+    switches = {"force": args.force, "check_only": args.check_only}
+    print(reports.refresh_reports(spark, warehouse.silver, warehouse.gold, warehouse.reports, **switches))
     if args.export:
         write_markdown_folder(reports.read_reports(spark, warehouse.reports), args.export)
 

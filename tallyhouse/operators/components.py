@@ -2,20 +2,20 @@
 
 The number of steps grows with the logarithm of a component's size, not with the length of its chains.
 Each step is an aggregate and a join, so no node's neighbours are ever gathered in one place. Before the
-first step, tasks contract the edges that they hold, which disposes of most edges in dense groups.
+first step, tasks collapse the edges that they hold, which disposes of most edges in dense groups.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.kernels import contract_edges
+from tallyhouse.operators.kernels import collapse_edges
 from tallyhouse.session import materialize
 
 
 def component_roots(links: DataFrame, left: str, right: str) -> DataFrame:
     """`node` and `root`, the least node of its component, for every linked node that is not a root."""
     edges = links.select(F.greatest(left, right).alias("high"), F.least(left, right).alias("low"))
-    edges = materialize(edges.hint("rebalance", "low").mapInArrow(contract_edges, edges.schema))
+    edges = materialize(edges.hint("rebalance", "low").mapInArrow(collapse_edges, edges.schema))
     while not _only_stars(edges):
         edges = materialize(_small_star(materialize(_large_star(edges))))
     return edges.toDF("node", "root")

@@ -1,11 +1,14 @@
 """Summaries that trade a stated error for far smaller shuffles."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import money_sum
+from tallyhouse.functions.months import month_number, month_start
+from tallyhouse.operators.kernels import pool_minor_products
 from tallyhouse.session import materialize
 
 COUNTED = {"invoices": "invoice_no", "customers": "customer_id_hash", "products": "stock_code"}
@@ -57,10 +60,18 @@ def approx_order_quantiles(
 
 
 def notable_products(sales: DataFrame, share: float = 0.005, error: float = 0.0005) -> DataFrame:
-    """The products that make up at least `share` of a month's units; none is over `error` short of it."""
-    products = materialize(
-        sales.groupBy("sale_month", "stock_code").agg(F.sum("quantity").alias("estimated_quantity"))
+    """The products that make up `share` of a month's units, and none that is over `error` short of it.
+
+    Each task passes on only the products with at least `error` of the units that it saw in a month, so
+    the shuffle does not grow with the catalogue. An estimate is at most `error` of its month too low.
+    """
+    units = sales.select(month_number("sale_date").alias("month"), "stock_code", "quantity")
+    summaries = units.mapInArrow(partial(pool_minor_products, error=error), units.schema)
+    products = materialize(summaries.groupBy("month", "stock_code").agg(F.sum("quantity").alias("estimated_quantity")))
+    months = products.groupBy("month").agg(F.sum("estimated_quantity").alias("month_quantity"))
+    notable = F.col("estimated_quantity") >= (share - error) * F.col("month_quantity")
+    return (
+        products.join(F.broadcast(months), "month")
+        .where(F.isnotnull("stock_code") & notable)
+        .select(month_start(F.col("month")).alias("sale_month"), "stock_code", "estimated_quantity", "month_quantity")
     )
-    months = products.groupBy("sale_month").agg(F.sum("estimated_quantity").alias("month_quantity"))
-    with_total = products.join(F.broadcast(months), "sale_month")
-    return with_total.where(F.col("estimated_quantity") >= (share - error) * F.col("month_quantity"))

@@ -18,7 +18,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Similarities that agree to 9 places tie, so that floating-point noise cannot decide a rank.
 TIE_SCALE = 1e9
 SCORED_AT_ONCE = 1024
-BATCHES_CONTRACTED_AT_ONCE = 100
+BATCHES_PER_STRETCH = 100
 HITS = pa.schema([("question_id", pa.int64()), ("id", pa.int64()), ("score", pa.float64())])
 NEAREST = pa.struct([("clusters", pa.list_(pa.int32())), ("similarity", pa.float64())])
 
@@ -65,11 +65,25 @@ def count_partners(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield pa.record_batch(columns, ["product", "partner", "shared"])
 
 
-def contract_edges(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace each stretch of edges by stars that connect the same nodes, centred on the least of them."""
+def _stretches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
     batches = iter(batches)
-    while stretch := list(islice(batches, BATCHES_CONTRACTED_AT_ONCE)):
-        ends = pa.concat_arrays([batch[side] for side in ("high", "low") for batch in stretch])
+    while stretch := list(islice(batches, BATCHES_PER_STRETCH)):
+        yield pa.Table.from_batches(stretch)
+
+
+def pool_minor_products(batches: Iterable[pa.RecordBatch], error: float) -> Iterator[pa.RecordBatch]:
+    """Sum each stretch's `quantity` by `month` and `stock_code`; sums under `error` of a month lose their code."""
+    for stretch in _stretches(batches):
+        sums = stretch.to_pandas().groupby(["month", "stock_code"], as_index=False, sort=False).sum()
+        sums.loc[sums.quantity < error * sums.groupby("month").quantity.transform("sum"), "stock_code"] = None
+        pooled = sums.groupby(["month", "stock_code"], as_index=False, dropna=False).sum()
+        yield pa.RecordBatch.from_pandas(pooled.astype({"stock_code": object}), stretch.schema)
+
+
+def collapse_edges(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace each stretch of edges by stars that connect the same nodes, centred on the least of them."""
+    for stretch in _stretches(batches):
+        ends = pa.concat_arrays(stretch["high"].chunks + stretch["low"].chunks)
         nodes = ends.unique().sort()
         edges = pc.index_in(ends, nodes).to_numpy().reshape(2, -1)
         root = np.arange(len(nodes))

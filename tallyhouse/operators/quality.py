@@ -4,9 +4,11 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from tallyhouse.functions.money import line_amount, money_difference, money_sum, pence, percent_change
 from tallyhouse.functions.months import month_label, month_of
+from tallyhouse.functions.parsing import finite_number
 from tallyhouse.operators.cleaning import (
     CANCELLATION_PREFIX,
     FIELD_READERS,
@@ -17,7 +19,6 @@ from tallyhouse.operators.cleaning import (
     pseudonymize,
     valid_lines,
 )
-from tallyhouse.operators.ranking import overall
 
 
 def _summary_rows(lines: DataFrame, rows: Iterable[Column]) -> DataFrame:
@@ -25,6 +26,11 @@ def _summary_rows(lines: DataFrame, rows: Iterable[Column]) -> DataFrame:
     return lines.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
 
 
+def _key_if(valid: Column) -> list[Column]:
+    """The key of a valid line and nulls for any other, so that one pass can group both kinds."""
+    return [F.when(valid, F.col(name)).alias(name) for name in TYPED_KEY]
+
+
 def raw_profile(typed: DataFrame) -> DataFrame:
     """One row on the typed lines before cleaning: size, period, distinct entities and stated revenue."""
     uncancelled = F.when(~F.col("invoice_no").startswith(CANCELLATION_PREFIX), F.col("invoice_no"))
@@ -59,19 +65,19 @@ def null_profile(raw: DataFrame) -> DataFrame:
 
 def rule_violations(typed: DataFrame) -> DataFrame:
     """The lines that break each rule, counted independently, and the surplus copies among the rest."""
-    rules = broken_rules()
-    valid = ~any_of(rules.values())
-    counts = typed.agg(
-        F.count("*").alias("all_lines"),
-        F.count_if(valid).alias("valid"),
-        *[F.count_if(broken).alias(rule) for rule, broken in rules.items()],
-    )
-    distinct_sales = overall(typed.where(valid), F.count_distinct(*TYPED_KEY))
-    return (
-        counts.withColumn("duplicate", F.col("valid") - distinct_sales)
-        .unpivot("all_lines", [*rules, "duplicate"], "rule", "lines")
-        .select("rule", "lines", F.try_divide("lines", "all_lines").alias("share"))
-    )
+    bits = {rule: 1 << place for place, rule in enumerate(broken_rules())}
+    faults = sum(F.when(broken, bits[rule]).otherwise(0) for rule, broken in broken_rules().items())
+    valid, lines = F.col("faults") == 0, F.col("count")
+    groups = typed.withColumn("faults", faults).groupBy(*_key_if(valid), "faults").count()
+    counted = {rule: F.when(F.col("faults").bitwiseAND(bit) > 0, lines) for rule, bit in bits.items()}
+    counted["duplicate"] = F.when(valid, lines - 1)
+
+    def tally(rule: str) -> Column:
+        total = F.zeroifnull(F.sum(counted[rule]))
+        share = F.try_divide(total, F.sum(lines))
+        return F.struct(F.lit(rule).alias("rule"), total.alias("lines"), share.alias("share"))
+
+    return _summary_rows(groups, map(tally, counted))
 
 
 def delivery_quality(typed: DataFrame, alert_share: float = 0.2) -> DataFrame:
@@ -90,7 +96,7 @@ def delivery_quality(typed: DataFrame, alert_share: float = 0.2) -> DataFrame:
     return counts.withColumn("alert", F.col("rejected") / F.col("lines") > alert_share)
 
 
-def cleaning_impact(typed: DataFrame, sales: DataFrame) -> DataFrame:
+def cleaning_impact(raw: DataFrame, sales: DataFrame) -> DataFrame:
     """Lines and revenue before cleaning, as the source states it, and after, as recomputed."""
 
     def totals(lines: DataFrame, revenue: Column, side: str) -> DataFrame:
@@ -99,7 +105,7 @@ def cleaning_impact(typed: DataFrame, sales: DataFrame) -> DataFrame:
             lines, [F.struct(F.lit(name).alias("metric"), value.alias(side)) for name, value in values.items()]
         )
 
-    before = totals(typed, F.sum("revenue_source"), "before_cleaning")
+    before = totals(raw, F.sum(finite_number(F.col("revenue"))), "before_cleaning")
     after = totals(sales, money_sum("revenue"), "after_cleaning")
     change = percent_change(F.col("before_cleaning"), F.col("after_cleaning"))
     return before.join(after, "metric").withColumn("change_pct", change)
@@ -175,21 +181,19 @@ def fingerprint_history(typed: DataFrame) -> DataFrame:
     a line when it is new, and the extra revenue when its price beats all earlier copies.
     """
     offers = (
-        valid_lines(typed)
-        .groupBy(*TYPED_KEY, "export_date")
-        .agg(pence(line_amount(F.col("quantity"), F.max("unit_price"))).alias("offered"))
+        typed.withColumn("valid", ~any_of(broken_rules().values()))
+        .groupBy(*_key_if(F.col("valid")), "export_date")
+        .agg(F.max("unit_price").alias("unit_price"))
+        .withColumn("offered", pence(line_amount(F.col("quantity"), F.col("unit_price"))))
     )
     earlier = Window.partitionBy(*TYPED_KEY).orderBy("export_date").rowsBetween(Window.unboundedPreceding, -1)
-    effects = offers.withColumn("held", F.max("offered").over(earlier)).select(
-        "export_date",
-        F.isnull("held").cast("int").alias("lines"),
-        F.greatest(F.col("offered") - F.coalesce("held", F.lit(0.0)), F.lit(0.0)).alias("pence"),
-    )
-    every_day = typed.select("export_date", F.lit(0).alias("lines"), F.lit(0.0).alias("pence"))
     daily = (
-        effects.unionByName(every_day)
+        offers.withColumn("held", F.max("offered").over(earlier))
         .groupBy("export_date")
-        .agg(F.sum("lines").alias("lines"), F.sum("pence").alias("pence"))
+        .agg(
+            F.count_if(F.isnotnull("offered") & F.isnull("held")).alias("lines"),
+            F.sum(F.greatest(F.col("offered") - F.zeroifnull("held"), F.lit(0.0))).alias("pence"),
+        )
     )
     so_far = Window.orderBy("export_date")
     return daily.select(
@@ -200,6 +204,37 @@ def fingerprint_history(typed: DataFrame) -> DataFrame:
     )
 
 
+def delivery_lag(typed: DataFrame) -> DataFrame:
+    """How many sales were first delivered so many days after they took place, and the share in by then.
+
+    This shows how long a day has to stay open before its figures are nearly complete.
+    """
+    first_deliveries = valid_lines(typed).groupBy(*TYPED_KEY).agg(F.min("export_date").alias("delivered"))
+    lags = first_deliveries.groupBy(F.datediff("delivered", "invoice_date").alias("lag_days")).agg(
+        F.count("*").alias("lines")
+    )
+    so_far = Window.orderBy("lag_days")
+    every = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return lags.withColumn("delivered_share", F.sum("lines").over(so_far) / F.sum("lines").over(every))
+
+
+def describe_table(rows: DataFrame, schema: StructType) -> DataFrame:
+    """A data dictionary that cannot go stale: each column's type and meaning beside what it now holds."""
+
+    def describe(field: StructField) -> Column:
+        return F.struct(
+            F.lit(field.name).alias("column_name"),
+            F.lit(field.dataType.simpleString()).alias("data_type"),
+            F.lit(field.metadata["comment"]).alias("meaning"),
+            F.count(field.name).alias("filled"),
+            F.count_if(F.isnull(field.name)).alias("missing"),
+            F.min(field.name).cast("string").alias("least"),
+            F.max(field.name).cast("string").alias("greatest"),
+        )
+
+    return _summary_rows(rows, map(describe, schema))
+
+
 def reconcile_revenue(sales: DataFrame, total: DataFrame, monthly: DataFrame) -> DataFrame:
     """Compare published revenue with the clean lines, overall (period 'all') and for every month."""
     in_silver = (

@@ -27,15 +27,20 @@ def sales_and_credits(typed: DataFrame, salt: str) -> DataFrame:
     return as_silver(pseudonymize(keep_best_copy(typed.where(~any_of(rules.values()))), salt))
 
 
-def net_revenue(movements: DataFrame) -> DataFrame:
-    """Per month and country of `sales_and_credits`: gross revenue, what was credited, and the rest."""
+def net_revenue(movements: DataFrame, *by: str) -> DataFrame:
+    """Gross revenue, what was credited, and the rest, for each group of `sales_and_credits`."""
     amount = F.abs("revenue")
-    monthly = movements.groupBy("sale_month", "country").agg(
+    groups = movements.groupBy(*by).agg(
         money_sum(F.when(is_credit(), 0.0).otherwise(amount)).alias("gross_revenue"),
         F.count_if(is_credit()).alias("credit_lines"),
         money_sum(F.when(is_credit(), amount).otherwise(0.0)).alias("credited"),
     )
-    return monthly.withColumn("net_revenue", money_difference("gross_revenue", "credited"))
+    return groups.withColumn("net_revenue", money_difference("gross_revenue", "credited"))
+
+
+def product_return_rates(movements: DataFrame) -> DataFrame:
+    """Each product's `net_revenue`, and the share of its gross revenue that was credited."""
+    return net_revenue(movements, "stock_code").withColumn("return_rate", F.try_divide("credited", "gross_revenue"))
 
 
 def match_credits(movements: DataFrame) -> DataFrame:

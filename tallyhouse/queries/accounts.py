@@ -75,23 +75,39 @@ WITH_CREDITS = f"""{WITH_SALES}, taken_back AS (
 )"""
 
 
+def _movements(spark: SparkSession, data_dir: str) -> DataFrame:
+    return returns.sales_and_credits(parse_line_types(spark, data_dir), SAMPLE_SALT)
+
+
 def net_revenue_after_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue per month and market, net of cancellations and returns."""
-    return returns.net_revenue(returns.sales_and_credits(parse_line_types(spark, data_dir), SAMPLE_SALT))
+    return returns.net_revenue(_movements(spark, data_dir), "sale_month", "country")
+
+
+def _net_revenue_sql(by: str) -> str:
+    return f"""{WITH_CREDITS}
+    SELECT {by}, sum(sold)::DOUBLE AS gross_revenue, sum(credit)::BIGINT AS credit_lines,
+           sum(back)::DOUBLE AS credited, sum(sold - back)::DOUBLE AS net_revenue
+    FROM (SELECT {by}, amount AS sold, 0 AS credit, 0 AS back FROM sales
+          UNION ALL SELECT {by}, 0, 1, abs(amount) FROM credits)
+    GROUP BY {by}"""
+
+
+NET_REVENUE_SQL = _net_revenue_sql("sale_month, country")
+
+
+def product_return_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each product's revenue comes back as cancellations and returns."""
+    return returns.product_return_rates(_movements(spark, data_dir))
 
 
-NET_REVENUE_SQL = f"""{WITH_CREDITS}
-SELECT sale_month, country, sum(sold)::DOUBLE AS gross_revenue, sum(credit)::BIGINT AS credit_lines,
-       sum(back)::DOUBLE AS credited, sum(sold - back)::DOUBLE AS net_revenue
-FROM (SELECT sale_month, country, amount AS sold, 0 AS credit, 0 AS back FROM sales
-      UNION ALL SELECT sale_month, country, 0, 1, abs(amount) FROM credits)
-GROUP BY sale_month, country"""
+PRODUCT_RETURN_RATES_SQL = f"""
+SELECT *, credited / nullif(gross_revenue, 0) AS return_rate FROM ({_net_revenue_sql("stock_code")})"""
 
 
 def match_cancellations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cancellation and return with the sale that it most likely takes back."""
-    movements = returns.sales_and_credits(parse_line_types(spark, data_dir), SAMPLE_SALT)
-    return returns.match_credits(materialize(movements.select(*SILVER_KEY)))
+    return returns.match_credits(materialize(_movements(spark, data_dir).select(*SILVER_KEY)))
 
 
 MATCHED_CREDITS_SQL = f"""{WITH_CREDITS}

@@ -15,6 +15,7 @@ from tallyhouse.queries.lines import (
     timestamp_sql,
     whole_number_sql,
 )
+from tallyhouse.sources.tables import read_table
 
 
 def raw_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +67,7 @@ FROM ({_RULE_COUNTS} UNION ALL SELECT 'duplicate', count(*) - (SELECT count(*) F
 
 def cleaning_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines and revenue before and after cleaning."""
-    return quality.cleaning_impact(parse_line_types(spark, data_dir), clean_sales(spark, data_dir))
+    return quality.cleaning_impact(read_table(spark, data_dir, "invoice_lines"), clean_sales(spark, data_dir))
 
 
 CLEANING_IMPACT_SQL = f"""{WITH_SALES}, totals AS (
@@ -123,6 +124,20 @@ SELECT invoice_no, count(DISTINCT sale_date) AS days, count(DISTINCT customer_id
 FROM sales GROUP BY invoice_no HAVING count(DISTINCT (sale_date, customer_id_hash, country)) > 1"""
 
 
+def delivery_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days after the sale the lines arrive."""
+    return quality.delivery_lag(parse_line_types(spark, data_dir))
+
+
+DELIVERY_LAG_SQL = f"""{WITH_SALES}, lags AS (
+    SELECT min(export_date) - invoice_date::DATE AS lag_days
+    FROM valid GROUP BY customer_id, invoice_no, stock_code, invoice_date, quantity
+)
+SELECT DISTINCT lag_days, count(*) OVER (PARTITION BY lag_days) AS lines,
+       cume_dist() OVER (ORDER BY lag_days) AS delivered_share
+FROM lags"""
+
+
 def fingerprint_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The warehouse's fingerprint after each delivery, and whether the reports needed a refresh."""
     return quality.fingerprint_history(parse_line_types(spark, data_dir))

@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +13,8 @@ from tallyhouse.sources import files
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 SPLIT_HOT_KEYS_SETTING = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 
+_short_lived: ContextVar[list[files.TemporaryFolder]] = ContextVar("short_lived_steps")
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without `master`, the choice is left to spark-submit."""
@@ -76,7 +79,20 @@ def materialize(frame: DataFrame) -> DataFrame:
     only if it is small. Joining a stored aggregate, unlike a live one, lets Spark split hot keys.
     """
     spark = frame.sparkSession
-    table = scratch_folder(spark, "step")
-    frame.write.parquet(table)
-    files.discard_at_exit(spark, table)
-    return spark.read.schema(frame.schema).parquet(table)
+    folder = files.TemporaryFolder(spark, shared_folder(spark))
+    _short_lived.get([]).append(folder)
+    frame.write.parquet(folder.path, mode="append")
+    return spark.read.schema(frame.schema).parquet(folder.path)
+
+
+@contextmanager
+def short_lived_steps() -> Iterator[None]:
+    """Remove what `materialize` stores inside this block when it ends, as a long-running job must."""
+    folders = []
+    token = _short_lived.set(folders)
+    try:
+        yield
+    finally:
+        _short_lived.reset(token)
+        for folder in folders:
+            folder.remove()

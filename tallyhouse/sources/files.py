@@ -17,14 +17,8 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def qualified(spark: SparkSession, path: str) -> str:
-    """The absolute path with its scheme, as Spark reports it for the files that it reads."""
-    file_system, location = _locate(spark, path)
-    return file_system.makeQualified(location).toString()
-
-
 def uri(spark: SparkSession, path: str) -> str:
-    """Like `qualified`, with special characters escaped."""
+    """The absolute path with its scheme, special characters escaped."""
     file_system, location = _locate(spark, path)
     return file_system.makeQualified(location).toUri().toASCIIString()
 
@@ -62,10 +56,18 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Cannot move {source} to {target}")
 
 
-def discard_at_exit(spark: SparkSession, own_folder: str) -> None:
-    """Have a scratch folder that this application has just created removed when it ends."""
-    file_system, location = _locate(spark, own_folder)
-    file_system.deleteOnExit(location)
+class TemporaryFolder:
+    """A new folder under `parent` that is removed on request, or else when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent}/step-{uuid.uuid4().hex}"
+        self._file_system, self._location = _locate(spark, self.path)
+        self._file_system.mkdirs(self._location)
+        self._file_system.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        self._file_system.cancelDeleteOnExit(self._location)
+        self._file_system.delete(self._location, True)
 
 
 def _record_names(spark: SparkSession, journal: str) -> list[str]:

@@ -1,5 +1,6 @@
 """Folders of Markdown files as tables of `source` (the file name) and `text`."""
 
+import re
 from collections.abc import Iterable
 
 from pyarrow.fs import FileSystem
@@ -16,9 +17,12 @@ def read_markdown_folder(spark: SparkSession, folder: str) -> DataFrame:
 
     Spark takes names that start with '_' or '.' for bookkeeping and skips them.
     """
-    found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder, pathGlobFilter="*.md")
-    parent = F.regexp_replace("path", "/[^/]*\\z", "")
-    return found.where((F.col("length") > 0) & (parent == files.qualified(spark, folder))).select(
+    # A recursive listing keeps Spark from taking subfolders for partitions. Their files are then ruled
+    # out by depth, from the listing alone.
+    listed = spark.read.load(folder, format="binaryFile", recursiveFileLookup=True, pathGlobFilter="*.md")
+    depth = len(re.findall("[^/]+", files.uri(spark, folder))) + 1
+    found = listed.where((F.regexp_count("_metadata.file_path", F.lit("[^/]+")) == depth) & (F.col("length") > 0))
+    return found.select(
         F.substring_index("path", "/", -1).alias("source"), F.col("content").cast("string").alias("text")
     )
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.schemas import INPUT_TABLES
-from tallyhouse.session import configure
+from tallyhouse.session import configure, short_lived_steps
 from tallyhouse.sources.layers import replace_layer
 
 
@@ -19,7 +19,13 @@ def table_stream(spark: SparkSession, landing: str, table: str, files_per_batch:
 
 
 def for_each_batch(stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, int], None]) -> DataStreamWriter:
-    return stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle)
+    """A writer that calls `handle(batch, batch_id)` and lets no intermediate table outlive its batch."""
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        with short_lived_steps():
+            handle(batch, batch_id)
+
+    return stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(run)
 
 
 def append_once(rows: DataFrame, table: str, batch_id: int) -> DataFrame:

@@ -3,7 +3,7 @@
 import itertools
 import random
 import statistics
-from collections import Counter, defaultdict
+from collections import Counter
 from datetime import datetime
 from fractions import Fraction
 

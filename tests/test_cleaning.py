@@ -40,7 +40,9 @@ KEPT = [
     line(stockcode="500.0", description="  Mug ", customerid="7.0", revenue="999"),
     line(stockcode=501, description="", quantity=1, unitprice="1.005"),
     line(invoiceno=1002, quantity=3, invoicedate="2024-03-31 23:59:59", unitprice=0, customerid=8),
-    line(invoiceno="c3", stockcode="007", quantity=4, invoicedate="2024-07-01 00:00:00", unitprice=1.25, country="Peru"),
+    line(
+        invoiceno="c3", stockcode="007", quantity=4, invoicedate="2024-07-01 00:00:00", unitprice=1.25, country="Peru"
+    ),
 ]
 DROPPED = [
     line(unitprice="2.40"),

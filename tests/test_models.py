@@ -35,7 +35,8 @@ def rewritten_after(sales, day, column, value):
 def test_forecast_beats_both_baselines_without_seeing_the_target(spark, sales, folder):
     outcome = forecast.forecast_demand(sales, folder)
     rows = outcome.rows.orderBy("stock_code").toPandas()
-    errors = [np.sqrt(np.mean((guess - rows.actual_quantity) ** 2)) for guess in (rows.forecast_quantity, 0, rows.previous_quantity)]
+    guesses = (rows.forecast_quantity, 0, rows.previous_quantity)
+    errors = [np.sqrt(np.mean((guess - rows.actual_quantity) ** 2)) for guess in guesses]
     assert errors[0] < min(errors[1:]) and rows.forecast_quantity.min() >= 0
     assert list(outcome.quality.values()) == pytest.approx(errors)
     assert files.latest_record(spark, f"{folder}/fits")["model"] == outcome.model

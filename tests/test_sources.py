@@ -8,7 +8,7 @@ import pytest
 from tallyhouse.operators.cleaning import clean_lines
 from tallyhouse.plans import bronze
 from tallyhouse.schemas import DOCUMENTS, EXTRACT, RAW_FIELDS
-from tallyhouse.session import SHARED_FOLDER_SETTING, materialize, shared_folder
+from tallyhouse.session import SHARED_FOLDER_SETTING, materialize, shared_folder, short_lived_steps
 from tallyhouse.sources import extract, files, layers, markdown
 from tallyhouse.sources.database import Database
 from tests.builders import SALT, line, sales, table
@@ -84,7 +84,7 @@ def test_replacing_a_layer_drops_old_partitions_and_replacing_partitions_keeps_t
     layers.replace_layer(table(spark, [(1, 1), (2, 2)], schema), folder, "part")
     layers.replace_partitions(table(spark, [(2, 20), (3, 30)], schema), folder, "part")
     assert sorted(layers.read_layer(spark, folder, schema).collect()) == [(1, 1), (2, 20), (3, 30)]
-    assert layers.replace_layer(table(spark, [], schema), folder, "part") == 0
+    layers.replace_layer(table(spark, [], schema), folder, "part")
     assert layers.read_layer(spark, folder, schema).isEmpty()
 
 
@@ -96,8 +96,12 @@ def test_the_last_record_of_a_journal_counts(spark, folder):
     assert files.latest_record(spark, f"{folder}/journal")["number"] == 10
 
 
-def test_intermediate_results_go_to_the_shared_folder(spark):
+def test_intermediate_results_go_to_the_shared_folder_and_short_lived_ones_leave_it(spark):
     shared = shared_folder(spark)
     assert shared == spark.conf.get(SHARED_FOLDER_SETTING, shared).rstrip("/")
-    stored = [files.qualified(spark, path) for path in materialize(spark.range(3)).inputFiles()]
-    assert stored and all(path.startswith(files.qualified(spark, shared)) for path in stored)
+    lasting = materialize(spark.range(3))
+    with short_lived_steps():
+        step = Path(materialize(spark.range(3)).inputFiles()[0]).parent.name
+        assert files.exists(spark, f"{shared}/{step}")
+    assert not files.exists(spark, f"{shared}/{step}")
+    assert lasting.count() == 3

@@ -126,7 +126,8 @@ def test_index_follows_the_latest_edit_whenever_it_arrives(spark, play, folder):
 @pytest.mark.parametrize("indexed", [True, False])
 def test_every_question_is_answered_once(spark, play, folder, indexed):
     chunks = [(1, "far", "a.md", [0.0, 1.0]), (2, "near", "b.md", [2.0, 0.0]), (3, "between", "b.md", [1.0, 1.0])]
-    archive = table(spark, chunks if indexed else [], "id bigint, chunk_id string, source string, embedding array<float>")
+    schema = "id bigint, chunk_id string, source string, embedding array<float>"
+    archive = table(spark, chunks if indexed else [], schema)
     job = partial(index.serve_questions, index=archive, answers=f"{folder}/answers", size=2)
     play(job, "search_questions", [[(1, None, [0.0, 0.0])], [(2, None, [1.0, 0.0])]], index, "append_once")
     found = (2, "ok", ["near", "between", "far"], ["a.md", "b.md"], 1) if indexed else (2, "index_empty", [], [], None)
