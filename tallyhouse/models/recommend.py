@@ -33,32 +33,38 @@ def recommend_products(sales: DataFrame, place: str, k: int = 10, holdout_days:
     last_day = sales.agg(F.max("sale_date")).first()[0]
     in_history = F.col("sale_date") <= F.date_sub(F.lit(last_day).cast("date"), holdout_days)
     history = sales.where(in_history)
-    bought = materialize(history.select(*PURCHASE).distinct())
+    # Keeping an account's purchases side by side lets its similarities add up before they are shuffled.
+    bought = materialize(history.select(*PURCHASE).distinct().hint("rebalance", ACCOUNT))
     popularity = replace_layer(_popularity(bought), f"{place}/popularity")
     neighbours = replace_layer(_neighbours(history), f"{place}/neighbours")
 
-    related = bought.join(neighbours, "stock_code").select(
-        ACCOUNT, F.col("neighbour").alias("stock_code"), "similarity"
+    baseline = materialize(_most_popular_new(bought, popularity, k))
+    suggestions = materialize(_suggest(bought, baseline, popularity, neighbours, k))
+    offers = suggestions.select(*PURCHASE, F.lit(True).alias("learned")).union(baseline.select("*", F.lit(False)))
+    hits = offers.join(sales.where(~in_history), PURCHASE, "left_semi").agg(
+        F.count_if("learned").alias("hits"), F.count_if(~F.col("learned")).alias("baseline_hits")
     )
-    owned = bought.withColumn("owned", F.lit(True))
-    candidates = materialize(
-        related.unionByName(_popular_enough(bought, popularity, k), allowMissingColumns=True)
-        .unionByName(owned, allowMissingColumns=True)
+    return record_outcome(suggestions, place, {"tables": ["popularity", "neighbours"]}, hits.first().asDict())
+
+
+def _suggest(bought: DataFrame, popular: DataFrame, popularity: DataFrame, neighbours: DataFrame, k: int) -> DataFrame:
+    """Each account's `k` best new products among its `popular` ones and the neighbours of what it `bought`.
+
+    No other product could win: it has no similarity, and `k` new products are more popular.
+    """
+    related = bought.join(neighbours, "stock_code").select(ACCOUNT, "neighbour", "similarity", F.lit(False))
+    candidates = (
+        bought.select(*PURCHASE, F.lit(0.0).alias("similarity"), F.lit(True).alias("owned"))
+        .union(popular.select(*PURCHASE, F.lit(0.0), F.lit(False)))
+        .union(related)
         .groupBy(*PURCHASE)
-        .agg(F.zeroifnull(F.sum("similarity")).alias("affinity"), F.count("owned").alias("owned"))
-        .where(F.col("owned") == 0)
+        .agg(F.sum("similarity").alias("affinity"), F.bool_or("owned").alias("owned"))
+        .where(~F.col("owned"))
         .join(popularity, "stock_code")
-        .select(*PURCHASE, "position", F.round(F.col("share") + F.col("affinity"), 9).alias("score"))
+        .withColumn("score", F.round(F.col("share") + F.col("affinity"), 9))
     )
-    suggestions = top_per_group(candidates, ACCOUNT, [F.desc("score"), "position"], k)
-    baseline = top_per_group(candidates, ACCOUNT, ["position"], k)
-    later = sales.where(~in_history).select(*PURCHASE).distinct()
-    hits = {
-        "hits": suggestions.join(later, PURCHASE).count(),
-        "baseline_hits": baseline.join(later, PURCHASE).count(),
-    }
-    rows = suggestions.select(ACCOUNT, "rank", "stock_code", "score")
-    return record_outcome(rows, place, {"tables": ["popularity", "neighbours"]}, hits)
+    ranked = top_per_group(candidates, ACCOUNT, [F.desc("score"), "position"], k)
+    return ranked.select(ACCOUNT, "rank", "stock_code", "score")
 
 
 def _popularity(bought: DataFrame) -> DataFrame:
@@ -82,18 +88,19 @@ def _neighbours(history: DataFrame) -> DataFrame:
     return top_per_group(both_ways, "stock_code", closest_first, NEIGHBOURS_PER_PRODUCT).drop("rank")
 
 
-def _popular_enough(bought: DataFrame, popularity: DataFrame, k: int) -> DataFrame:
-    """For an account with n products, the n + `k` most popular ones, of which at least `k` are new to it.
+def _most_popular_new(bought: DataFrame, popularity: DataFrame, k: int) -> DataFrame:
+    """Each account's `k` most popular products among those that it has not bought.
 
-    The positions are counted off in stretches, so that the largest account is spread over many tasks.
+    With n purchases they lie within the first n + `k` positions. Those are counted off in stretches, so
+    that the largest account is spread over many tasks.
     """
     start, reach = F.col("start"), F.col("count") + k
-    return (
+    within_reach = (
         bought.groupBy(ACCOUNT)
         .count()
         .withColumn("start", F.explode(F.sequence(F.lit(1), reach, F.lit(POSITIONS_PER_ROW))))
         .repartition(shuffle_partitions(bought.sparkSession), ACCOUNT, "start")
         .withColumn("position", F.explode(F.sequence(start, F.least(start + POSITIONS_PER_ROW - 1, reach))))
         .join(popularity, "position")
-        .select(*PURCHASE)
     )
+    return top_per_group(within_reach.join(bought, PURCHASE, "left_anti"), ACCOUNT, ["position"], k).select(*PURCHASE)

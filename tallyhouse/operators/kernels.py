@@ -114,12 +114,14 @@ def best_columns(scores: np.ndarray, k: int) -> np.ndarray:
 
 
 def closest_centres(vectors: pa.Array, centres: pa.Table, count: int) -> pa.Array:
-    """For each vector, the clusters of its `count` closest centres and its cosine to the closest."""
-    if not centres.num_rows:
+    """For each vector, the clusters of its `count` closest centres and its cosine to the closest; null for null."""
+    present = vectors.is_valid().to_numpy(zero_copy_only=False)
+    if not centres.num_rows or not present.any():
         return pa.nulls(len(vectors), NEAREST)
-    scores = unit_rows(vectors) @ unit_rows(centres["centre"]).T
+    scores = unit_rows(vectors.drop_null()) @ unit_rows(centres["centre"]).T
     clusters = pa.array(list(centres["cluster"].to_numpy()[best_columns(scores, count)]))
-    return pa.StructArray.from_arrays([clusters, scores.max(axis=1)], fields=list(NEAREST))
+    nearest = pa.StructArray.from_arrays([clusters, scores.max(axis=1)], fields=list(NEAREST))
+    return nearest.take(pa.array(present.cumsum() - 1, mask=~present))
 
 
 def best_hits(question_ids: np.ndarray, questions: np.ndarray, chunks: pa.Table, k: int) -> pa.Table:

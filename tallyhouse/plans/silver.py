@@ -1,5 +1,10 @@
-"""The silver layer: the clean lines, partitioned by the month of the sale."""
+"""The silver layer: the clean lines.
 
+It is partitioned by the month of the sale, which queries prune on, and within a month by the load that
+brought a line, so that a delivery adds its own files instead of rewriting the month.
+"""
+
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -15,6 +20,7 @@ from tallyhouse.sources.database import Database
 from tallyhouse.sources.layers import read_layer, replace_layer, replace_partitions
 
 MONTH = "sale_month"
+LOAD = "load"
 LINE_COLUMNS = (
     "invoice_no",
     "stock_code",
@@ -43,12 +49,17 @@ def read_silver(spark: SparkSession, silver: str, missing_ok: bool = False) -> D
 
 def store_silver(sales: DataFrame, silver: str, database: Database | None = None) -> int:
     """Replace the silver layer, then its copy in the database, and return the number of rows."""
-    stored = replace_layer(sales, silver, partition_by=MONTH)
+    stored = replace_layer(sales.withColumn(LOAD, F.lit("full")), silver, MONTH, LOAD).drop(LOAD)
     if database:
         database.replace_table(stored, SILVER_TABLE)
     return stored.count()
 
 
+def compact_silver(spark: SparkSession, silver: str) -> int:
+    """Fold the small files that many merges leave into one load, and return the number of rows."""
+    return store_silver(materialize(read_silver(spark, silver)), silver)
+
+
 def transform_silver(
     spark: SparkSession, bronze: str, silver: str, salt: str, database: Database | None = None
 ) -> int:
@@ -94,25 +105,28 @@ class Merge:
 def merge_lines(sales: DataFrame, silver: str) -> Merge:
     """Upsert clean lines into silver, where the better copy wins whichever came first.
 
-    Only the months of the new lines are read, and only those that change are rewritten. Merging the
-    same lines again writes nothing, so a failed job can simply be repeated.
+    Only the months of the new lines are read. New sales become a load of their own, and a stored
+    partition is rewritten only if one of its lines is beaten. Merging the same lines again writes
+    nothing, so a failed job can simply be repeated.
     """
     incoming = materialize(sales)
     delivered_months = months_in(incoming)
-    stored = read_silver(sales.sparkSession, silver, missing_ok=True)
-    held = stored.where(in_months(delivered_months)).select(*SILVER_KEY, cleaning.precedence().alias("held"))
+    stored = read_layer(sales.sparkSession, silver, f"{SILVER.toDDL()}, {LOAD} string", missing_ok=True)
+    held = stored.where(in_months(delivered_months)).select(*SILVER_KEY, LOAD, cleaning.precedence().alias("held"))
     change = F.when(F.isnull("held"), "inserted").when(cleaning.precedence() < F.col("held"), "updated")
     changes = materialize(
         incoming.join(held, list(SILVER_KEY), "left")
-        .select(*SILVER.names, change.alias("change"))
+        .select(*SILVER.names, LOAD, change.alias("change"))
         .where(F.isnotnull("change"))
+        .fillna({LOAD: f"merge-{uuid.uuid4().hex}"})
     )
-    changed_months = months_in(changes)
-    if changed_months:
+    partition = F.concat_ws("/", F.to_date(MONTH), LOAD)
+    touched = changes.agg(F.collect_set(partition)).first()[0]
+    if touched:
         beaten = changes.where(F.col("change") == "updated")
-        kept = stored.where(in_months(changed_months)).join(beaten, list(SILVER_KEY), "left_anti")
-        replace_partitions(changes.drop("change").unionByName(kept), silver, MONTH)
-    return Merge(changes, changed_months, delivered_months)
+        kept = stored.where(partition.isin(touched)).join(beaten, list(SILVER_KEY), "left_anti")
+        replace_partitions(changes.drop("change").unionByName(kept), silver, MONTH, LOAD)
+    return Merge(changes.drop(LOAD), sorted({name.split("/")[0] for name in touched}), delivered_months)
 
 
 def merge_delivery(raw: DataFrame, silver: str, salt: str) -> Merge:

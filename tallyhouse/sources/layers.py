@@ -22,25 +22,25 @@ def read_layer(spark: SparkSession, path: str, schema: StructType | str, missing
     return configure(spark).read.schema(fields).parquet(path).select(*fields.names)
 
 
-def replace_layer(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+def replace_layer(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Replace a layer and return it as stored.
 
     A folder that holds anything but Parquet output is refused, so a mistyped path costs no files.
     """
-    own_prefixes = ("_", ".", "part-", f"{partition_by}=")
+    own_prefixes = ("_", ".", "part-", *[f"{column}=" for column in partition_by])
     foreign = [n for n in files.list_names(rows.sparkSession, path) if not n.startswith(own_prefixes)]
     if foreign:
         raise FileExistsError(f"{path} is not a Parquet layer: it holds {foreign[0]}")
-    balanced = rows.hint("rebalance", partition_by) if partition_by else rows
+    balanced = rows.hint("rebalance", *partition_by) if partition_by else rows
     writer = balanced.write.option("partitionOverwriteMode", "static")
-    writer.parquet(path, mode="overwrite", partitionBy=partition_by)
+    writer.parquet(path, mode="overwrite", partitionBy=list(partition_by))
     return read_layer(rows.sparkSession, path, rows.schema)
 
 
-def replace_partitions(rows: DataFrame, path: str, partition_by: str) -> None:
+def replace_partitions(rows: DataFrame, path: str, *partition_by: str) -> None:
     """Replace just the partitions in which `rows` fall. The rows may be read from those partitions.
 
     Rebalancing splits a large partition over many tasks and gives a small one a single file.
     """
-    writer = rows.hint("rebalance", partition_by).write.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path, mode="overwrite", partitionBy=partition_by)
+    writer = rows.hint("rebalance", *partition_by).write.option("partitionOverwriteMode", "dynamic")
+    writer.parquet(path, mode="overwrite", partitionBy=list(partition_by))
