@@ -20,17 +20,18 @@ def strip(text: Column) -> Column:
     return F.regexp_extract(text, rf"(?s)^{SPACE}*+(.*[^{SPACE}])", 1)
 
 
-def wording(text: Column | str) -> Column:
-    """A text's runs of ASCII letters and digits, in lower case and separated by single spaces.
+def words(text: Column | str) -> Column:
+    """The runs of ASCII letters and digits, in lower case; none for a null text.
 
-    Other characters go first, because lower-casing turns a few of them into ASCII letters.
+    They are found first, because lower-casing turns a few other characters into ASCII letters.
     """
-    return F.lower(F.trim(F.regexp_replace(F.coalesce(text, F.lit("")), "[^A-Za-z0-9]+", " ")))
+    runs = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit("[A-Za-z0-9]+"), 0)
+    return F.transform(runs, lambda run: F.lower(run))
 
 
-def words(text: Column | str) -> Column:
-    """The `wording` as an array; empty for a null text."""
-    return F.array_remove(F.split(wording(text), " "), "")
+def wording(text: Column | str) -> Column:
+    """The `words` joined by spaces, so that case, spacing and punctuation make no difference."""
+    return F.array_join(words(text), " ")
 
 
 def phrases(text: Column | str, longest: int) -> Column:
