@@ -66,6 +66,7 @@ def _index(spark: SparkSession, warehouse: Warehouse, args: argparse.Namespace)
 
 def _metric(spark: SparkSession, warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Show a named metric."""
+    print(metrics.METRICS[args.metric_id].description)
     _show(metrics.run_metric(spark, warehouse.gold, args.metric_id))
 
 

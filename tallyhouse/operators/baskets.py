@@ -5,8 +5,8 @@ All results are exact and every basket counts, however large.
 
 import math
 from fractions import Fraction
+from functools import reduce
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,7 +35,7 @@ def shared_baskets(
 ) -> DataFrame:
     """The pairs of `basket_items` that share `min_shared` baskets and `min_fraction` of each one's baskets.
 
-    Returns `product` < `partner`, `shared`, `product_baskets` and `partner_baskets`.
+    Returns each pair once: `product`, `partner`, `shared`, `product_baskets` and `partner_baskets`.
 
     Pairs are not shuffled. Each product receives its baskets as arrays and counts its partners in one
     task, where the rare ones are dropped. Three things keep every task's share of that work small:
@@ -161,26 +161,32 @@ def frequent_product_sets(sales: DataFrame, min_baskets: int = 10, min_support:
     """Every set of products, of any size, in at least `min_baskets` baskets and `min_support` of all.
 
     Infrequent products go before baskets are assembled, which bounds even the largest basket by the
-    mean basket size over `min_support`. Parallel FP-growth then mines them without listing candidates.
+    mean basket size over `min_support`. Sets then grow by one product per pass, and only frequent ones
+    grow on. Baskets stay where they are and only counts are shuffled, whereas FP-growth would gather all
+    baskets of a product, at least `min_support` of the data, in one task.
     """
     items = basket_items(sales)
     all_baskets = items.select("basket").distinct().count()
     needed = max(min_baskets, math.ceil(Fraction(str(min_support)) * all_baskets))
     frequent = materialize(items.groupBy("product").count().where(F.col("count") >= needed))
-    tasks = shuffle_partitions(sales.sparkSession)
     baskets = materialize(
         items.join(frequent, "product", "left_semi")
-        .repartition(tasks, "basket")
+        .repartition(shuffle_partitions(sales.sparkSession), "basket")
         .groupBy("basket")
-        .agg(F.collect_list(F.col("product").cast("string")).alias("items"))
-        .select("items")
+        .agg(F.sort_array(F.collect_list(F.col("product").cast("string"))).alias("rest"))
+        .select(F.lit(None).cast("string").alias("stock_codes"), "rest")
     )
-    # FP-growth takes a share of the baskets that it is given, and turns it into a count by rounding up.
-    share = (needed - 0.5) / max(baskets.count(), needed)
-    model = FPGrowth(minSupport=share, numPartitions=tasks).fit(baskets)
-    return model.freqItemsets.select(
-        F.array_join(F.sort_array("items"), ",").alias("stock_codes"),
-        F.size("items").alias("set_size"),
-        F.col("freq").alias("baskets"),
-        F.try_divide("freq", F.lit(all_baskets)).alias("support"),
+    occurrences, levels = baskets, []
+    while not levels or not levels[-1].isEmpty():
+        grown = occurrences.select("*", F.posexplode("rest").alias("place", "code")).select(
+            F.concat_ws(",", "stock_codes", "code").alias("stock_codes"),
+            F.slice("rest", F.col("place") + 2, F.size("rest")).alias("rest"),
+        )
+        levels.append(materialize(grown.groupBy("stock_codes").count().where(F.col("count") >= needed)))
+        occurrences = grown.join(levels[-1], "stock_codes", "left_semi")
+    return reduce(DataFrame.union, levels).select(
+        "stock_codes",
+        F.size(F.split("stock_codes", ",")).alias("set_size"),
+        F.col("count").alias("baskets"),
+        F.try_divide("count", F.lit(all_baskets)).alias("support"),
     )

@@ -3,11 +3,13 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.operators import kpis, quality
-from tallyhouse.plans.silver import in_months, read_silver
+from tallyhouse.plans.silver import MONTH, in_months, read_silver
 from tallyhouse.schemas import GOLD
 from tallyhouse.session import materialize
+from tallyhouse.sources import files
 from tallyhouse.sources.database import Database
 from tallyhouse.sources.layers import read_layer, replace_layer
 
@@ -38,10 +40,18 @@ def publish_gold(spark: SparkSession, silver: str, gold: str, database: Database
 
 
 def refresh_months(spark: SparkSession, silver: str, gold: str, months: Sequence[str]) -> DataFrame:
-    """Recompute the rows of monthly_sales for `months`, reading no other month of silver."""
-    untouched = read_gold(spark, gold, "monthly_sales", missing_ok=True).where(~in_months(months))
-    fresh = kpis.monthly_sales(read_silver(spark, silver, missing_ok=True).where(in_months(months)))
-    return store_gold(materialize(untouched.unionByName(fresh)), gold, "monthly_sales")
+    """Recompute the rows of monthly_sales for `months`, reading no other month of silver.
+
+    Returns the stored table with `refreshed` and `previous_revenue`. A table that is missing, or whose
+    last write did not finish, is recomputed whole.
+    """
+    intact = files.exists(spark, f"{gold}/monthly_sales/_SUCCESS")
+    refreshed = in_months(months) if intact else F.lit(True)
+    before = materialize(read_gold(spark, gold, "monthly_sales", missing_ok=True))
+    fresh = kpis.monthly_sales(read_silver(spark, silver, missing_ok=True).where(refreshed))
+    stored = store_gold(before.where(~refreshed).unionByName(fresh).hint("rebalance"), gold, "monthly_sales")
+    previous = before.select(MONTH, F.col("revenue").alias("previous_revenue"))
+    return stored.withColumn("refreshed", refreshed).join(previous, MONTH, "left")
 
 
 def reconcile(spark: SparkSession, silver: str, gold: str) -> DataFrame:

@@ -101,6 +101,11 @@ class Merge:
     changed_months: list[str]
     delivered_months: list[str]
 
+    def label(self, sales: DataFrame) -> DataFrame:
+        """Add `change` to silver lines; it is 'unchanged' for those that this merge left alone."""
+        labelled = sales.join(self.changes.select(*SILVER_KEY, "change"), list(SILVER_KEY), "left")
+        return labelled.select(*sales.columns, F.coalesce("change", F.lit("unchanged")).alias("change"))
+
 
 def merge_lines(sales: DataFrame, silver: str) -> Merge:
     """Upsert clean lines into silver, where the better copy wins whichever came first.

@@ -68,6 +68,18 @@ def test_pairs_are_exact_however_baskets_are_sliced_salted_and_deferred(
     assert_same_rows([(a, b, n, x, y) if a < b else (b, a, n, y, x) for a, b, n, x, y in found], expected)
 
 
+def test_frequent_sets_of_every_size_are_found_at_the_exact_threshold(spark):
+    draw = random.Random(7)
+    contents = [range(1, 200), *[range(8, 13)] * 6, *[draw.sample(range(1, 30), 4) for _ in range(93)]]
+    lines = [line(invoiceno=number, stockcode=code) for number, basket in enumerate(contents) for code in basket]
+    subsets = (itertools.combinations(sorted(map(str, basket)), n) for basket in contents[1:] for n in range(1, 6))
+    counts = Counter(itertools.chain(*subsets))
+    # The first basket holds every set, and 7% of 100 baskets is 7, although 0.07 * 100 is slightly more.
+    expected = [(",".join(codes), len(codes), n + 1, (n + 1) / 100) for codes, n in counts.items() if n + 1 >= 7]
+    assert max(row[1] for row in expected) == 5
+    assert_same_rows(baskets.frequent_product_sets(sales(spark, lines), 2, 0.07).collect(), expected)
+
+
 def test_components_follow_long_chains_and_large_stars(scattered):
     draw = random.Random(4)
     nodes = [str(number) for number in draw.sample(range(1000), 130)]
