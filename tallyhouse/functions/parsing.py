@@ -13,6 +13,14 @@ DECIMAL_NUMBER = r"^[+-]?(?:[0-9]++\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
 DATE_AND_TIME = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
+def computed_once(value: Column) -> Column:
+    """A costly column that later filters use as it is.
+
+    Spark pushes a filter below a projection by computing the column again, but never below a generator.
+    """
+    return F.explode(F.array(value))
+
+
 def trimmed_text(field: Column) -> Column:
     """Null for an empty field, else the field without outer spaces. Tabs and no-break spaces stay."""
     return F.when(field != "", F.trim(field))

@@ -177,7 +177,8 @@ def frequent_product_sets(sales: DataFrame, min_baskets: int = 10, min_support:
         .select(F.lit(None).cast("string").alias("stock_codes"), "rest")
     )
     occurrences, levels = baskets, []
-    while not levels or not levels[-1].isEmpty():
+    # A frequent set of n + 1 products has n + 1 frequent subsets of n.
+    while not levels or levels[-1].count() > len(levels):
         grown = occurrences.select("*", F.posexplode("rest").alias("place", "code")).select(
             F.concat_ws(",", "stock_codes", "code").alias("stock_codes"),
             F.slice("rest", F.col("place") + 2, F.size("rest")).alias("rest"),

@@ -7,7 +7,7 @@ its own header.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.parsing import INTEGER, exact_timestamp, finite_number, trimmed_text
+from tallyhouse.functions.parsing import INTEGER, computed_once, exact_timestamp, finite_number, trimmed_text
 from tallyhouse.schemas import RAW_FIELDS
 from tallyhouse.session import materialize, shuffle_partitions
 
@@ -50,8 +50,9 @@ def export_records(exports: DataFrame, large_file_bytes: int = LARGE_FILE_BYTES)
     """
     large = F.octet_length("content") > large_file_bytes
     dealt_out = _record_lines(exports.where(large)).repartition(shuffle_partitions(exports.sparkSession))
-    records = _record_lines(exports.where(~large)).union(dealt_out).withColumn("fields", _fields(F.col("line")))
-    values = [_unquoted(F.get("fields", F.col("places")[place])) for place in range(len(RAW_FIELDS))]
+    fields = F.transform(_fields(F.col("line")), _unquoted)
+    records = _record_lines(exports.where(~large)).union(dealt_out).withColumn("fields", computed_once(fields))
+    values = [F.get("fields", F.col("places")[place]) for place in range(len(RAW_FIELDS))]
     return records.select(
         *[trimmed_text(value).alias(name) for name, value in zip(RAW_FIELDS, values)],
         (F.size("fields") != F.col("width")).alias("malformed"),

@@ -47,17 +47,17 @@ def read_silver(spark: SparkSession, silver: str, missing_ok: bool = False) -> D
     return read_layer(spark, silver, SILVER, missing_ok)
 
 
-def store_silver(sales: DataFrame, silver: str, database: Database | None = None) -> int:
-    """Replace the silver layer, then its copy in the database, and return the number of rows."""
+def store_silver(sales: DataFrame, silver: str, database: Database | None = None) -> DataFrame:
+    """Replace the silver layer, then its copy in the database, and return it as stored."""
     stored = replace_layer(sales.withColumn(LOAD, F.lit("full")), silver, MONTH, LOAD).drop(LOAD)
     if database:
         database.replace_table(stored, SILVER_TABLE)
-    return stored.count()
+    return stored
 
 
 def compact_silver(spark: SparkSession, silver: str) -> int:
     """Fold the small files that many merges leave into one load, and return the number of rows."""
-    return store_silver(materialize(read_silver(spark, silver)), silver)
+    return store_silver(materialize(read_silver(spark, silver)), silver).count()
 
 
 def transform_silver(
@@ -65,7 +65,7 @@ def transform_silver(
 ) -> int:
     """Clean the stored bronze layer into silver, and return the number of rows written."""
     sales = cleaning.clean_lines(read_bronze(spark, bronze), salt, trimmed=True)
-    return store_silver(sales, silver, database)
+    return store_silver(sales, silver, database).count()
 
 
 def clean_with_quarantine(raw: DataFrame, silver: str, quarantine: str, salt: str) -> tuple[int, int]:
@@ -90,7 +90,7 @@ def clean_with_quarantine(raw: DataFrame, silver: str, quarantine: str, salt: st
         .select(*SILVER_KEY, "best.copy.description", "best.copy.country", "best.unit_price", "best.line")
     )
     rejected = judged.join(survivors, "line", "left_anti").drop("line").fillna({"reason": "duplicate"})
-    return store_silver(cleaning.as_silver(survivors), silver), replace_layer(rejected, quarantine).count()
+    return store_silver(cleaning.as_silver(survivors), silver).count(), replace_layer(rejected, quarantine).count()
 
 
 @dataclass(frozen=True)

@@ -11,7 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-SPLIT_HOT_KEYS_SETTING = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+
+# Applied where the session does not set them itself.
+DEFAULTS = {
+    # Split the hot key of a join even where that costs the next step a shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A megabyte of Parquet holds some 100,000 lines, which is worth a task of its own while cores are idle.
+    "spark.sql.files.openCostInBytes": "1m",
+}
 
 _short_lived: ContextVar[list[files.TemporaryFolder]] = ContextVar("short_lived_steps")
 
@@ -25,13 +32,10 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the two settings that the jobs rely on.
-
-    Invoice times are written, and months begin, in UTC. And Spark is to split the hot key of a join
-    even where that costs the next step a shuffle, unless the session says otherwise.
-    """
+    """Pin the session to UTC, in which invoice times are written and months begin, and apply `DEFAULTS`."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
-    spark.conf.set(SPLIT_HOT_KEYS_SETTING, spark.conf.get(SPLIT_HOT_KEYS_SETTING, "true"))
+    for name, value in DEFAULTS.items():
+        spark.conf.set(name, spark.conf.get(name, value))
     return spark
 
 
