@@ -1,6 +1,6 @@
 """Invoices and the accounts that place them. Everything is aggregated before it is ranked or folded."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.markdown import money_text, table_agg
@@ -66,7 +66,7 @@ def customer_rfm(sales: DataFrame, grades: int = 5) -> DataFrame:
         .agg(F.min("value").alias("floor"))
     )
 
-    def score(name: str):
+    def score(name: str) -> Column:
         reached = F.filter("floors", lambda f: (f["measure"] == name) & (f["floor"] <= merits[name]))
         return F.array_max(reached["score"]).alias(name)
 

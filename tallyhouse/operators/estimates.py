@@ -66,9 +66,10 @@ def notable_products(sales: DataFrame, share: float = 0.005, error: float = 0.00
     the shuffle does not grow with the catalogue. An estimate is at most `error` of its month too low.
     """
     units = sales.select(month_number("sale_date").alias("month"), "stock_code", "quantity")
-    summaries = units.mapInArrow(partial(pool_minor_products, error=error), units.schema)
-    products = materialize(summaries.groupBy("month", "stock_code").agg(F.sum("quantity").alias("estimated_quantity")))
-    months = products.groupBy("month").agg(F.sum("estimated_quantity").alias("month_quantity"))
+    # A summary depends on the order of its rows, so it is stored before a retried task could redo it.
+    summaries = materialize(units.mapInArrow(partial(pool_minor_products, error=error), units.schema))
+    products = summaries.groupBy("month", "stock_code").agg(F.sum("quantity").alias("estimated_quantity"))
+    months = summaries.groupBy("month").agg(F.sum("quantity").alias("month_quantity"))
     notable = F.col("estimated_quantity") >= (share - error) * F.col("month_quantity")
     return (
         products.join(F.broadcast(months), "month")

@@ -11,6 +11,16 @@ from tallyhouse.functions.markdown import count_text, decimal_text, metric_table
 from tallyhouse.functions.months import month_label
 from tallyhouse.operators import kpis
 
+# The file name and title of each report. Chunk ids derive from file names and headings, so both stay fixed.
+REPORTS = {
+    "monthly": ("01-monthly-revenue-trends.md", "Revenue month by month"),
+    "products": ("02-product-performance.md", "Bestselling products"),
+    "geography": ("03-geographic-distribution.md", "Markets"),
+    "baskets": ("04-b2b-behavior.md", "Wholesale ordering"),
+    "quality": ("05-data-quality-cleaning.md", "Data quality"),
+}
+
+# The headings that several reports share.
 SUMMARY = "Executive summary"
 NOTES = "Notes for the agent"
 
@@ -26,13 +36,10 @@ CLEANING_RULES = (
 
 
 def _report(
-    figures: DataFrame,
-    source: str,
-    title: str,
-    sections: Mapping[str, Column | str],
-    generated_at: datetime | None,
+    figures: DataFrame, kind: str, sections: Mapping[str, Column | str], generated_at: datetime | None
 ) -> DataFrame:
     """Put a one-row frame of formatted figures between a report's name and its text."""
+    source, title = REPORTS[kind]
     time = F.current_timestamp() if generated_at is None else F.lit(generated_at)
     blocks = [F.lit(f"# {title}"), F.date_format(time, "'Generated' yyyy-MM-dd HH:mm 'UTC.'")]
     for heading, body in sections.items():
@@ -79,7 +86,7 @@ def monthly_revenue_report(
             "range before calling it a drop in the trend. Late deliveries can still raise earlier months."
         ),
     }
-    return _report(figures, "01-monthly-revenue-trends.md", "Revenue month by month", sections, generated_at)
+    return _report(figures, "monthly", sections, generated_at)
 
 
 def product_report(top_products: DataFrame, generated_at: datetime | None = None) -> DataFrame:
@@ -100,7 +107,7 @@ def product_report(top_products: DataFrame, generated_at: datetime | None = None
             "Identify products by stock code, because their descriptions vary from line to line."
         ),
     }
-    return _report(figures, "02-product-performance.md", "Bestselling products", sections, generated_at)
+    return _report(figures, "products", sections, generated_at)
 
 
 def geography_report(sales: DataFrame, generated_at: datetime | None = None) -> DataFrame:
@@ -120,7 +127,7 @@ def geography_report(sales: DataFrame, generated_at: datetime | None = None) ->
             "Countries are listed as written; another spelling is another row."
         ),
     }
-    return _report(figures, "03-geographic-distribution.md", "Markets", sections, generated_at)
+    return _report(figures, "geography", sections, generated_at)
 
 
 def basket_report(sales: DataFrame, generated_at: datetime | None = None) -> DataFrame:
@@ -141,7 +148,7 @@ def basket_report(sales: DataFrame, generated_at: datetime | None = None) -> Dat
             "includes free goods. An invoice number that was reused counts once."
         ),
     }
-    return _report(figures, "04-b2b-behavior.md", "Wholesale ordering", sections, generated_at)
+    return _report(figures, "baskets", sections, generated_at)
 
 
 def data_quality_report(sales: DataFrame, generated_at: datetime | None = None) -> DataFrame:
@@ -162,7 +169,7 @@ def data_quality_report(sales: DataFrame, generated_at: datetime | None = None)
             "Returns are left out, not subtracted, so revenue is gross."
         ),
     }
-    return _report(figures, "05-data-quality-cleaning.md", "Data quality", sections, generated_at)
+    return _report(figures, "quality", sections, generated_at)
 
 
 def all_reports(

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import money_sum, pence, percent_change, pounds
 from tallyhouse.functions.months import last_complete_month, month_number, month_of, month_start
-from tallyhouse.operators.kpis import monthly_product_sales
 from tallyhouse.operators.ranking import overall, top_per_group
 from tallyhouse.session import materialize
 
@@ -37,17 +36,15 @@ def trailing_months(rows: DataFrame, months: int = 6) -> DataFrame:
 
 def monthly_leaders(sales: DataFrame, k: int = 3) -> DataFrame:
     """The `k` products with most revenue in every month, ranked; the lesser code wins a tie."""
-    products = monthly_product_sales(sales).drop("quantity")
+    products = sales.groupBy("sale_month", "stock_code").agg(
+        F.max("description").alias("description"), money_sum("revenue").alias("revenue")
+    )
     return top_per_group(products, "sale_month", [F.desc("revenue"), "stock_code"], k)
 
 
 def top_products_per_month(sales: DataFrame, k: int = 3, months: int = 6) -> DataFrame:
-    """The `monthly_leaders` of the `trailing_months`, newest first.
-
-    The months are picked from the leaders, so the lines are read once and not again for their last month.
-    """
-    leaders = materialize(monthly_leaders(sales, k))
-    return trailing_months(leaders, months).orderBy(F.desc("sale_month"), "rank")
+    """The `monthly_leaders` of the `trailing_months`, newest first. Stored silver is pruned to those months."""
+    return monthly_leaders(trailing_months(sales, months), k).orderBy(F.desc("sale_month"), "rank")
 
 
 def leader_rotation(sales: DataFrame, k: int = 3) -> DataFrame:

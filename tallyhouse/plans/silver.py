@@ -16,6 +16,7 @@ from tallyhouse.operators.cleaning import SILVER_KEY
 from tallyhouse.plans.bronze import read_bronze
 from tallyhouse.schemas import RAW_FIELDS, SILVER, SILVER_TABLE
 from tallyhouse.session import materialize
+from tallyhouse.sources import files
 from tallyhouse.sources.database import Database
 from tallyhouse.sources.layers import read_layer, replace_layer, replace_partitions
 
@@ -55,9 +56,11 @@ def store_silver(sales: DataFrame, silver: str, database: Database | None = None
     return stored
 
 
-def compact_silver(spark: SparkSession, silver: str) -> int:
-    """Fold the small files that many merges leave into one load, and return the number of rows."""
-    return store_silver(materialize(read_silver(spark, silver)), silver).count()
+def compact_silver(spark: SparkSession, silver: str, target: str) -> int:
+    """Copy silver to a new folder as one load, without the small files that many merges leave."""
+    if files.exists(spark, target):
+        raise FileExistsError(f"{target} exists already")
+    return store_silver(read_silver(spark, silver), target).count()
 
 
 def transform_silver(

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.operators import regimes, trends
 from tallyhouse.queries.kpis import MONTHLY_PRODUCT_REVENUE_SQL
 from tallyhouse.queries.lines import WITH_SALES, clean_sales, mean_money_sql
+from tallyhouse.session import materialize
 
 WATCHED_MARKET = "Australia"
 
@@ -15,7 +16,8 @@ FROM ({MONTHLY_PRODUCT_REVENUE_SQL}) QUALIFY rank <= 3"""
 
 def top_products_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three products with most revenue in the latest month and the six before it."""
-    return trends.top_products_per_month(clean_sales(spark, data_dir))
+    # Raw lines would have to be cleaned a second time to find their last month; the leaders know it too.
+    return trends.top_products_per_month(materialize(trends.monthly_leaders(clean_sales(spark, data_dir))))
 
 
 TOP_PRODUCTS_PER_MONTH_SQL = f"""

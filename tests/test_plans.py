@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from tallyhouse.operators import trends
 from tallyhouse.plans import silver
 from tallyhouse.queries import accounts, kpis, quality, retrieval
 from tests.builders import line, sales
@@ -59,3 +60,5 @@ def test_a_month_filter_prunes_silver_partitions(spark, folder, plan):
     silver.store_silver(sales(spark, [line()]), folder)
     january = silver.read_silver(spark, folder).where(silver.in_months(["2024-01-01"]))
     assert re.search(r"PartitionFilters: .*sale_month.*2024-01-01", plan(january))
+    latest = trends.top_products_per_month(silver.read_silver(spark, folder))
+    assert re.search(r"PartitionFilters: .*sale_month\S* >= Subquery", plan(latest))
