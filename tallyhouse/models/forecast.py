@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.months import last_complete_month, month_start
 from tallyhouse.models.outcome import Outcome, record_outcome
 from tallyhouse.operators.trends import monthly_series
-from tallyhouse.session import materialize
+from tallyhouse.sources.layers import replace_layer
 
 # The weight that a month keeps as it gets one month older. With 0, last month simply repeats.
 DECAYS = (0.0, 0.5, 0.7, 0.8, 0.9, 0.95)
@@ -26,11 +26,11 @@ def forecast_demand(sales: DataFrame, place: str, decays: Sequence[float] = DECA
     those of always forecasting 0 and of repeating the previous month.
     """
     series = monthly_series(sales, "stock_code")
-    target = series.agg(last_complete_month(F.max("last_sale_date"))).first()[0] or 0
+    target = _last_complete_month(series)
     trials = _forecasts(series, target - 1, decays).groupBy("decay").agg(_error("forecast_quantity").alias("rmse"))
     best = trials.orderBy(F.round("rmse", 9), "decay").first()
     decay = best.decay if best else decays[0]
-    rows = materialize(_forecasts(series, target, [decay]).drop("decay"))
+    rows = replace_layer(_forecasts(series, target, [decay]).drop("decay"), f"{place}/forecasts")
     errors = rows.agg(
         _error("forecast_quantity").alias("rmse"),
         _error(F.lit(0)).alias("rmse_of_zero"),
@@ -39,6 +39,17 @@ def forecast_demand(sales: DataFrame, place: str, decays: Sequence[float] = DECA
     return record_outcome(rows, place, {"decay": decay}, errors.first().asDict())
 
 
+def forecast_next_month(sales: DataFrame, model: dict) -> DataFrame:
+    """Apply a fitted model to the month after the last complete one."""
+    series = monthly_series(sales, "stock_code")
+    forecasts = _forecasts(series, _last_complete_month(series) + 1, [model["decay"]])
+    return forecasts.select("stock_code", "target_month", "forecast_quantity")
+
+
+def _last_complete_month(series: DataFrame) -> int:
+    return series.agg(last_complete_month(F.max("last_sale_date"))).first()[0] or 0
+
+
 def _error(forecast: Column | str) -> Column:
     miss = F.try_subtract(forecast, "actual_quantity")
     return F.sqrt(F.avg(miss * miss))

@@ -3,7 +3,7 @@
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.models.outcome import Outcome, record_outcome
@@ -20,19 +20,30 @@ def predict_lapse(sales: DataFrame, place: str, horizon_days: int = 90) -> Outco
     The model learns from the same question asked one horizon earlier, whose answers were all known by
     then, so the outcome it is judged on is never trained on. Its area under the ROC curve is reported.
     """
-    orders = materialize(sales.select("customer_id_hash", "invoice_no", "sale_date").distinct())
-    orders = orders.withColumn("days_ago", F.datediff(overall(orders, F.max("sale_date")), "sale_date"))
+    orders = _orders(sales)
     known = orders.where(F.col("days_ago") >= horizon_days)
     model = _fit(_rhythm(known, 2 * horizon_days))
-    odds = sum((weight * F.log1p(name) for name, weight in model["weights"].items()), F.lit(model["intercept"]))
-    rows = _rhythm(orders, horizon_days).select(
-        "customer_id_hash", "recency_days", "frequency", "lapsed", (1 / (1 + F.exp(-odds))).alias("risk")
-    )
+    rows = _rhythm(orders, horizon_days).select("customer_id_hash", "recency_days", "frequency", "lapsed", _risk(model))
     labelled = rows.withColumn("label", F.col("lapsed").cast("double"))
     area = BinaryClassificationEvaluator(rawPredictionCol="risk").evaluate(labelled)
     return record_outcome(rows, place, model, {"area_under_roc": area})
 
 
+def current_risk(sales: DataFrame, model: dict) -> DataFrame:
+    """Apply a fitted model to every account as of the last sale."""
+    return _rhythm(_orders(sales), 0).select("customer_id_hash", _risk(model))
+
+
+def _orders(sales: DataFrame) -> DataFrame:
+    orders = materialize(sales.select("customer_id_hash", "invoice_no", "sale_date").distinct())
+    return orders.withColumn("days_ago", F.datediff(overall(orders, F.max("sale_date")), "sale_date"))
+
+
+def _risk(model: dict) -> Column:
+    log_odds = sum((weight * F.log1p(name) for name, weight in model["weights"].items()), F.lit(model["intercept"]))
+    return (1 / (1 + F.exp(-log_odds))).alias("risk")
+
+
 def _rhythm(orders: DataFrame, cutoff_days_ago: int) -> DataFrame:
     """The `FEATURES` of every account known at the cutoff, and whether it has no order after it."""
     age = F.when(F.col("days_ago") >= cutoff_days_ago, F.col("days_ago") - cutoff_days_ago)

@@ -9,9 +9,9 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from tallyhouse.models import forecast, lapse, recommend, routing, segments
+from tallyhouse.models.outcome import stored_model
 from tallyhouse.queries.lines import clean_sales
 from tallyhouse.session import materialize
-from tallyhouse.sources import files
 from tallyhouse.sources.tables import read_table
 from tests import builders
 from tests.builders import line, table
@@ -39,7 +39,7 @@ def test_forecast_beats_both_baselines_without_seeing_the_target(spark, sales, f
     errors = [np.sqrt(np.mean((guess - rows.actual_quantity) ** 2)) for guess in guesses]
     assert errors[0] < min(errors[1:]) and rows.forecast_quantity.min() >= 0
     assert list(outcome.quality.values()) == pytest.approx(errors)
-    assert files.latest_record(spark, f"{folder}/fits")["model"] == outcome.model
+    assert stored_model(spark, folder) == outcome.model
 
     eve = rows.target_month[0].date() - timedelta(days=1)
     assert len(rows) == sales.where(F.col("sale_date") <= eve).select("stock_code").distinct().count()
@@ -47,6 +47,13 @@ def test_forecast_beats_both_baselines_without_seeing_the_target(spark, sales, f
     assert other.orderBy("stock_code").toPandas().forecast_quantity.equals(rows.forecast_quantity)
 
 
+def test_next_month_shares_out_the_latest_volume(spark):
+    days = {1: "2024-01-10", 2: "2024-02-29"}
+    lines = [line(stockcode=code, quantity=6, invoicedate=f"{day} 10:00:00") for code, day in days.items()]
+    rows = forecast.forecast_next_month(builders.sales(spark, lines), {"decay": 0.5}).collect()
+    assert sorted(rows) == [("1", datetime(2024, 3, 1), 2), ("2", datetime(2024, 3, 1), 4)]
+
+
 def test_lapse_risk_ranks_accounts_without_seeing_the_outcome(sales, cutoff, folder):
     outcome = lapse.predict_lapse(sales, folder)
     rows = outcome.rows.orderBy("customer_id_hash").toPandas()
@@ -61,6 +68,8 @@ def test_lapse_risk_ranks_accounts_without_seeing_the_outcome(sales, cutoff, fol
     assert rows.lapsed.equals(~rows.customer_id_hash.isin(lines.customer_id_hash[lines.sale_date > cutoff]))
     other = lapse.predict_lapse(rewritten_after(sales, cutoff, "customer_id_hash", "newcomer"), folder).rows
     assert other.orderBy("customer_id_hash").toPandas().risk.equals(rows.risk)
+    back_then = lapse.current_risk(sales.where(F.col("sale_date") <= cutoff), stored_model(sales.sparkSession, folder))
+    assert back_then.orderBy("customer_id_hash").toPandas().risk.corr(rows.risk) > 0.99
 
 
 def test_segments_are_tight_ordered_by_spend_and_repeatable(sales, folder):
