@@ -28,9 +28,9 @@ def for_each_batch(stream: DataFrame, checkpoint: str, handle: Callable[[DataFra
     return stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(run)
 
 
-def append_once(rows: DataFrame, table: str, batch_id: int) -> DataFrame:
+def append_once(rows: DataFrame, table: str, batch_id: int, *partition_by: str) -> DataFrame:
     """Append a batch's rows to a table and return them as stored. A repeated batch replaces its own."""
-    return replace_layer(rows, f"{table}/batch={batch_id}")
+    return replace_layer(rows, f"{table}/batch={batch_id}", *partition_by)
 
 
 def drain(writer: DataStreamWriter) -> None:

@@ -74,7 +74,7 @@ def maintain_daily_revenue(
         spark = batch.sparkSession
         valid = materialize(cleaning.pseudonymize(cleaning.valid_lines(cleaning.parse_lines(batch)), salt))
         is_late = F.datediff("export_date", "invoice_date") > grace_days
-        append_once(cleaning.as_silver(valid.where(is_late)), late, batch_id)
+        append_once(cleaning.as_silver(valid.where(is_late)), late, batch_id, MONTH)
         best_copies = cleaning.keep_best_copy(valid.where(~is_late), cleaning.SILVER_KEY)
         merge_lines(cleaning.as_silver(best_copies), on_time)
         touched = in_months(months_in(cleaning.as_silver(valid)))
