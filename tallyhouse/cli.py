@@ -134,6 +134,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run the command in `argv`, by default the one on the command line."""
     args = _parser().parse_args(argv)
     logging.basicConfig()
     logging.getLogger("tallyhouse").setLevel(logging.INFO)

@@ -161,9 +161,9 @@ def frequent_product_sets(sales: DataFrame, min_baskets: int = 10, min_support:
     """Every set of products, of any size, in at least `min_baskets` baskets and `min_support` of all.
 
     Infrequent products go before baskets are assembled, which bounds even the largest basket by the
-    mean basket size over `min_support`. Sets then grow by one product per pass, and only frequent ones
-    grow on. Baskets stay where they are and only counts are shuffled, whereas FP-growth would gather all
-    baskets of a product, at least `min_support` of the data, in one task.
+    mean basket size over `min_support`, and equal baskets are merged. Sets then grow by one product per
+    pass, and only frequent ones grow on. Baskets stay where they are and only counts are shuffled, whereas
+    FP-growth would gather all baskets of a product, at least `min_support` of the data, in one task.
     """
     items = basket_items(sales)
     all_baskets = items.select("basket").distinct().count()
@@ -171,10 +171,11 @@ def frequent_product_sets(sales: DataFrame, min_baskets: int = 10, min_support:
     frequent = materialize(items.groupBy("product").count().where(F.col("count") >= needed))
     baskets = materialize(
         items.join(frequent, "product", "left_semi")
-        .repartition(shuffle_partitions(sales.sparkSession), "basket")
         .groupBy("basket")
         .agg(F.sort_array(F.collect_list(F.col("product").cast("string"))).alias("rest"))
-        .select(F.lit(None).cast("string").alias("stock_codes"), "rest")
+        .groupBy("rest")
+        .agg(F.count("*").alias("baskets"), F.lit(None).cast("string").alias("stock_codes"))
+        .repartition(shuffle_partitions(sales.sparkSession))
     )
     occurrences, levels = baskets, []
     # A frequent set of n + 1 products has n + 1 frequent subsets of n.
@@ -182,12 +183,14 @@ def frequent_product_sets(sales: DataFrame, min_baskets: int = 10, min_support:
         grown = occurrences.select("*", F.posexplode("rest").alias("place", "code")).select(
             F.concat_ws(",", "stock_codes", "code").alias("stock_codes"),
             F.slice("rest", F.col("place") + 2, F.size("rest")).alias("rest"),
+            "baskets",
         )
-        levels.append(materialize(grown.groupBy("stock_codes").count().where(F.col("count") >= needed)))
+        counted = grown.groupBy("stock_codes").agg(F.sum("baskets").alias("baskets"))
+        levels.append(materialize(counted.where(F.col("baskets") >= needed)))
         occurrences = grown.join(levels[-1], "stock_codes", "left_semi")
     return reduce(DataFrame.union, levels).select(
         "stock_codes",
         F.size(F.split("stock_codes", ",")).alias("set_size"),
-        F.col("count").alias("baskets"),
-        F.try_divide("count", F.lit(all_baskets)).alias("support"),
+        "baskets",
+        F.try_divide("baskets", F.lit(all_baskets)).alias("support"),
     )

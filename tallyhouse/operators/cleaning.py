@@ -85,6 +85,7 @@ def broken_rules(test_countries: Sequence[str] = TEST_COUNTRIES) -> dict[str, Co
 
 
 def any_of(conditions: Iterable[Column]) -> Column:
+    """The conditions joined by OR."""
     return reduce(operator.or_, conditions)
 
 

@@ -18,6 +18,7 @@ PURCHASE = ("customer_id_hash", "stock_code")
 
 
 def is_credit() -> Column:
+    """Whether a line takes something back: it is on a cancelled invoice or has a negative quantity."""
     return F.col("invoice_no").startswith(CANCELLATION_PREFIX) | (F.col("quantity") < 0)
 
 

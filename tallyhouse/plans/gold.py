@@ -15,10 +15,12 @@ from tallyhouse.sources.layers import read_layer, replace_layer
 
 
 def read_gold(spark: SparkSession, gold: str, table: str, missing_ok: bool = False) -> DataFrame:
+    """One stored gold table."""
     return read_layer(spark, f"{gold}/{table}", GOLD[table], missing_ok)
 
 
 def gold_tables(spark: SparkSession, gold: str) -> dict[str, DataFrame]:
+    """The four stored gold tables by name."""
     return {table: read_gold(spark, gold, table) for table in GOLD}
 
 

@@ -45,6 +45,7 @@ def in_months(months: Sequence[str]) -> Column:
 
 
 def read_silver(spark: SparkSession, silver: str, missing_ok: bool = False) -> DataFrame:
+    """The stored clean lines."""
     return read_layer(spark, silver, SILVER, missing_ok)
 
 

@@ -40,8 +40,8 @@ def configure(spark: SparkSession) -> SparkSession:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    """The configured shuffle width, for steps whose output is far larger than their input."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """Tasks for a step that costs far more than its input's size suggests: as configured, or one per core."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions", str(spark.sparkContext.defaultParallelism)))
 
 
 def in_fixed_order(rows: DataFrame, key: str) -> DataFrame:

@@ -28,4 +28,5 @@ def load_export_files(exports: DataFrame, bronze: str, ledger: str, checkpoint:
 
 
 def read_ledger(spark: SparkSession, ledger: str) -> DataFrame:
+    """One row per loaded file."""
     return read_layer(spark, ledger, LEDGER, missing_ok=True).drop("batch")

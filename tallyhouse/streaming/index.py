@@ -37,4 +37,5 @@ def serve_questions(
 
 
 def read_answers(spark: SparkSession, answers: str) -> DataFrame:
+    """One row per question served so far."""
     return read_layer(spark, answers, ANSWERS, missing_ok=True)

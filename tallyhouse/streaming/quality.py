@@ -24,4 +24,5 @@ def monitor_quality(lines: DataFrame, table: str, checkpoint: str, alert_share:
 
 
 def read_quality(spark: SparkSession, table: str) -> DataFrame:
+    """The counts and alerts as of the last batch."""
     return read_layer(spark, table, COUNTS, missing_ok=True)

@@ -57,6 +57,7 @@ def maintain_top_products(
 
 
 def read_top_products(spark: SparkSession, place: str) -> DataFrame:
+    """The bestsellers as of the last batch."""
     return read_layer(spark, f"{place}/top", TOP_PRODUCTS, missing_ok=True).orderBy("rank")
 
 
@@ -101,4 +102,5 @@ def _daily_figures(on_time: DataFrame, late: DataFrame) -> DataFrame:
 
 
 def read_daily_revenue(spark: SparkSession, place: str) -> DataFrame:
+    """The daily figures as of the last batch, days that are still open included."""
     return read_layer(spark, f"{place}/daily", DAILY_REVENUE, missing_ok=True).drop(MONTH)
