@@ -3,6 +3,7 @@
 import re
 from collections.abc import Iterable
 
+import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -20,11 +21,23 @@ def read_markdown_folder(spark: SparkSession, folder: str) -> DataFrame:
     # A recursive listing keeps Spark from taking subfolders for partitions. Their files are then ruled
     # out by depth, from the listing alone.
     listed = spark.read.load(folder, format="binaryFile", recursiveFileLookup=True, pathGlobFilter="*.md")
-    depth = len(re.findall("[^/]+", files.uri(spark, folder))) + 1
+    address = files.uri(spark, folder)
+    depth = len(re.findall("[^/]+", address)) + 1
     found = listed.where((F.regexp_count("_metadata.file_path", F.lit("[^/]+")) == depth) & (F.col("length") > 0))
-    return found.select(
-        F.substring_index("path", "/", -1).alias("source"), F.col("content").cast("string").alias("text")
-    )
+
+    @F.arrow_udf("binary")
+    def content_of(names: pa.Array) -> pa.Array:
+        (file_system, root), contents = FileSystem.from_uri(address), []
+        for name in names.to_pylist():
+            with file_system.open_input_stream(f"{root}/{name}", compression=None) as stream:
+                contents.append(stream.read())
+        return pa.array(contents, pa.binary())
+
+    # Hadoop lists a name with a colon but cannot open it.
+    source, has_colon = F.substring_index("path", "/", -1), F.col("_metadata.file_name").contains(":")
+    plain = found.where(~has_colon).select(source.alias("source"), "content")
+    contents = plain.union(found.where(has_colon).select(source, content_of(source)))
+    return contents.select("source", F.col("content").cast("string").alias("text"))
 
 
 def write_markdown_folder(documents: DataFrame, folder: str) -> None:
@@ -43,5 +56,5 @@ def write_markdown_folder(documents: DataFrame, folder: str) -> None:
                 stream.write(row.text.encode())
 
     source = F.col("source")
-    nameable = ~source.rlike(r"[/:\x00]|^\.{0,2}\z") & (F.octet_length(source) <= LONGEST_FILE_NAME)
+    nameable = ~source.rlike(r"[/\x00]|^\.{0,2}\z") & (F.octet_length(source) <= LONGEST_FILE_NAME)
     documents.where(nameable).select("source", "text").foreachPartition(write)
