@@ -114,12 +114,16 @@ def keep_best_copy(lines: DataFrame, key: Sequence[str] = TYPED_KEY) -> DataFram
     return best.select(*key, "unit_price", "best.description", "best.country")
 
 
-def pseudonymize(lines: DataFrame, salt: str) -> DataFrame:
-    """Replace customer_id by the SHA-256 of its digits followed by the salt."""
+def pseudonym(salt: str) -> Column:
+    """The SHA-256 of the digits of customer_id followed by the salt."""
     if not salt:
         raise ValueError("A salt is required: without one, account numbers can be guessed from their hashes")
-    pseudonym = F.sha2(F.concat(F.col("customer_id").cast("string"), F.lit(salt)), 256)
-    return lines.withColumn("customer_id_hash", pseudonym).drop("customer_id")
+    return F.sha2(F.concat(F.col("customer_id").cast("string"), F.lit(salt)), 256)
+
+
+def pseudonymize(lines: DataFrame, salt: str) -> DataFrame:
+    """Replace customer_id by its `pseudonym`."""
+    return lines.withColumn("customer_id_hash", pseudonym(salt)).drop("customer_id")
 
 
 def as_silver(lines: DataFrame) -> DataFrame:
@@ -132,12 +136,24 @@ def as_silver(lines: DataFrame) -> DataFrame:
     return lines.withColumns(derived).select(*SILVER.names)
 
 
+def _valid_copies(raw: DataFrame, test_countries: Sequence[str] = TEST_COUNTRIES, trimmed: bool = False) -> DataFrame:
+    # Lines that fail whatever their fields turn out to mean are dropped in the scan, before parsing.
+    gaps = [F.isnull(field) for field, (name, _) in FIELD_READERS.items() if name in REQUIRED]
+    promising = raw.where(~any_of([*gaps, F.col("invoiceno").startswith(CANCELLATION_PREFIX)]))
+    return valid_lines(parse_lines(promising, trimmed), test_countries)
+
+
 def clean_lines(
     raw: DataFrame, salt: str, test_countries: Sequence[str] = TEST_COUNTRIES, trimmed: bool = False
 ) -> DataFrame:
     """The clean lines: every valid sale among raw or, with `trimmed`, bronze lines, once."""
-    # Lines that fail whatever their fields turn out to mean are dropped in the scan, before parsing.
-    gaps = [F.isnull(field) for field, (name, _) in FIELD_READERS.items() if name in REQUIRED]
-    promising = raw.where(~any_of([*gaps, F.col("invoiceno").startswith(CANCELLATION_PREFIX)]))
-    valid = valid_lines(parse_lines(promising, trimmed), test_countries)
-    return as_silver(pseudonymize(keep_best_copy(valid), salt))
+    return as_silver(pseudonymize(keep_best_copy(_valid_copies(raw, test_countries, trimmed)), salt))
+
+
+def recent_raw_lines(raw: DataFrame, months: int) -> DataFrame:
+    """Leave out the raw lines dated over `months` months before the month of the last valid one.
+
+    Copies share their time, so finding that month needs no shuffle, and valid times sort as their texts do.
+    """
+    first_month = F.date_format(F.add_months(F.max("invoice_date"), -months), "yyyy-MM")
+    return raw.where(F.trim("invoicedate") >= F.lit(_valid_copies(raw).agg(first_month).first()[0]))

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators import kpis, quality
-from tallyhouse.plans.silver import MONTH, in_months, read_silver
+from tallyhouse.plans.silver import MONTH, changed_months, in_months, read_silver
+from tallyhouse.plans.totals import update_product_totals, update_totals
 from tallyhouse.schemas import GOLD
-from tallyhouse.session import materialize
-from tallyhouse.sources import files
 from tallyhouse.sources.database import Database
-from tallyhouse.sources.layers import read_layer, replace_layer
+from tallyhouse.sources.layers import Layer, read_layer, replace_layer
+
+MONTHLY = "monthly_sales"
 
 
 def read_gold(spark: SparkSession, gold: str, table: str, missing_ok: bool = False) -> DataFrame:
@@ -24,39 +25,60 @@ def gold_tables(spark: SparkSession, gold: str) -> dict[str, DataFrame]:
     return {table: read_gold(spark, gold, table) for table in GOLD}
 
 
-def store_gold(rows: DataFrame, gold: str, table: str, database: Database | None = None) -> DataFrame:
-    """Replace one gold table, then its copy in the database, and return it as stored."""
-    stored = replace_layer(rows.select(*GOLD[table].names), f"{gold}/{table}")
+def store_gold(rows: DataFrame, gold: str, table: str, database: Database | None = None, **facts) -> DataFrame:
+    """Replace one gold table, wholly or not at all, then its copy in the database, and return it as stored."""
+    stored = replace_layer(rows.select(*GOLD[table].names), f"{gold}/{table}", **facts)
     if database:
         database.replace_table(stored, table)
     return stored
 
 
 def publish_gold(spark: SparkSession, silver: str, gold: str, database: Database | None = None) -> None:
-    """Compute the four gold tables from the stored silver layer and replace them."""
-    sales = read_silver(spark, silver)
-    store_gold(kpis.total_revenue(sales), gold, "total_revenue", database)
+    """Compute the four gold tables in two scans of the stored silver layer, and replace them one by one."""
+    sales, months = read_silver(spark, silver), Layer.open(spark, f"{gold}/{MONTHLY}")
+    part = months.new_part()
+    monthly = months.write(kpis.monthly_sales(sales), part)
+    store_gold(kpis.total_revenue(monthly), gold, "total_revenue", database)
     store_gold(kpis.top_products(kpis.product_totals(sales)), gold, "top_products", database)
-    monthly = store_gold(kpis.monthly_sales(sales), gold, "monthly_sales", database)
+    months.publish([part])
+    if database:
+        database.replace_table(monthly, MONTHLY)
     store_gold(kpis.monthly_stats(monthly), gold, "monthly_stats", database)
 
 
+def update_gold(spark: SparkSession, silver: str, gold: str, database: Database | None = None) -> None:
+    """Bring the four gold tables up to date with silver's merges, by way of totals kept under `<gold>/totals`."""
+    monthly = update_monthly_sales(spark, silver, gold, database)
+    products = update_product_totals(Layer.open(spark, silver), f"{gold}/totals/products")
+    store_gold(kpis.total_revenue(monthly), gold, "total_revenue", database)
+    store_gold(kpis.top_products(products), gold, "top_products", database)
+    store_gold(kpis.monthly_stats(monthly), gold, "monthly_stats", database)
+
+
+def update_monthly_sales(spark: SparkSession, silver: str, gold: str, database: Database | None = None) -> DataFrame:
+    """Renew the months that silver's merges have changed, from stored totals per invoice and not from lines."""
+    lines, months = Layer.open(spark, silver), Layer.open(spark, f"{gold}/{MONTHLY}")
+    invoices = update_totals(lines, f"{gold}/totals/invoices", [MONTH, "invoice_no"])
+    later = lines.parts_after(months.facts.get("through"))
+    stale = F.lit(True) if later is None else in_months(changed_months(lines, later))
+    rows = months.read(GOLD[MONTHLY]).where(~stale).unionByName(kpis.monthly_sales(invoices.where(stale)))
+    return store_gold(rows.hint("rebalance"), gold, MONTHLY, database, through=max(lines.parts, default=None))
+
+
 def refresh_months(spark: SparkSession, silver: str, gold: str, months: Sequence[str]) -> DataFrame:
     """Recompute the rows of monthly_sales for `months`, reading no other month of silver.
 
-    Returns the stored table with `refreshed` and `previous_revenue`. A table that is missing, or whose
-    last write did not finish, is recomputed whole.
+    Returns the stored table with `refreshed` and `previous_revenue`. A missing table is computed whole.
     """
-    intact = files.exists(spark, f"{gold}/monthly_sales/_SUCCESS")
-    refreshed = in_months(months) if intact else F.lit(True)
-    before = materialize(read_gold(spark, gold, "monthly_sales", missing_ok=True))
+    layer = Layer.open(spark, f"{gold}/{MONTHLY}")
+    before, refreshed = layer.read(GOLD[MONTHLY]), in_months(months) if layer.parts else F.lit(True)
     fresh = kpis.monthly_sales(read_silver(spark, silver, missing_ok=True).where(refreshed))
-    stored = store_gold(before.where(~refreshed).unionByName(fresh).hint("rebalance"), gold, "monthly_sales")
+    stored = store_gold(before.where(~refreshed).unionByName(fresh).hint("rebalance"), gold, MONTHLY)
     previous = before.select(MONTH, F.col("revenue").alias("previous_revenue"))
     return stored.withColumn("refreshed", refreshed).join(previous, MONTH, "left")
 
 
 def reconcile(spark: SparkSession, silver: str, gold: str) -> DataFrame:
     """Compare the stored gold revenue with the stored silver lines, overall and per month."""
-    total, monthly = (read_gold(spark, gold, table) for table in ("total_revenue", "monthly_sales"))
+    total, monthly = (read_gold(spark, gold, table) for table in ("total_revenue", MONTHLY))
     return quality.reconcile_revenue(read_silver(spark, silver), total, monthly)

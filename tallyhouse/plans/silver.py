@@ -1,27 +1,34 @@
 """The silver layer: the clean lines.
 
-It is partitioned by the month of the sale, which queries prune on, and within a month by the load that
-brought a line, so that a delivery adds its own files instead of rewriting the month.
+It is partitioned by the month of the sale and sorted by day within each file, so scans skip other months
+whole and other days by Parquet's statistics. A merge adds one part with just its new and better lines, and
+lists the lines that they beat in the annex `beaten`, which readers leave out. Compaction folds all into one.
 """
 
-import uuid
+import hashlib
+import hmac
+import secrets
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import date
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators import cleaning
 from tallyhouse.operators.cleaning import SILVER_KEY
-from tallyhouse.plans.bronze import read_bronze
+from tallyhouse.plans.bronze import add_delivery, read_bronze
 from tallyhouse.schemas import RAW_FIELDS, SILVER, SILVER_TABLE
 from tallyhouse.session import materialize
-from tallyhouse.sources import files
 from tallyhouse.sources.database import Database
-from tallyhouse.sources.layers import read_layer, replace_layer, replace_partitions
+from tallyhouse.sources.layers import PART, Layer, replace_layer, without_replaced
 
 MONTH = "sale_month"
-LOAD = "load"
+DAY = "sale_date"
+BEATEN_ANNEX = "beaten"
+STORED = ", ".join([*(f"{f.name} {f.dataType.simpleString()}" for f in SILVER), f"{PART} string"])
+SALT_CHECK_ITERATIONS = 20_000
 LINE_COLUMNS = (
     "invoice_no",
     "stock_code",
@@ -32,36 +39,113 @@ LINE_COLUMNS = (
     "customer_id_hash",
     "country",
 )
+QUARANTINE = ", ".join(
+    [
+        "reason string",
+        *(f"{name} {SILVER[name].dataType.simpleString()}" for name in LINE_COLUMNS),
+        f"original struct<{', '.join(f'{name} string' for name in RAW_FIELDS if name != 'customerid')}>",
+    ]
+)
+
+
+class SaltMismatch(ValueError):
+    """Silver's pseudonyms were made with another salt, so mixing them would split every account in two."""
+
+    def __init__(self, silver: str):
+        super().__init__(f"The silver layer {silver} was pseudonymized with another salt")
+
 
+def _salt_check(salt: str, nonce: str | None = None) -> dict[str, str]:
+    """A value by which a salt can be recognized but not read."""
+    nonce = nonce or secrets.token_hex(16)
+    digest = hashlib.pbkdf2_hmac("sha256", salt.encode(), nonce.encode(), SALT_CHECK_ITERATIONS)
+    return {"nonce": nonce, "digest": digest.hex()}
 
-def months_in(rows: DataFrame) -> list[str]:
-    """The first days of the months that occur in `rows`, as text."""
-    return rows.agg(F.sort_array(F.collect_set(F.to_date(MONTH))).cast("array<string>")).first()[0]
+
+def _open_with_salt(spark: SparkSession, silver: str, salt: str, missing_ok: bool = True) -> Layer:
+    layer = Layer.open(spark, silver, missing_ok)
+    check = layer.facts.get("salt_check")
+    if check and not hmac.compare_digest(check["digest"], _salt_check(salt, check["nonce"])["digest"]):
+        raise SaltMismatch(silver)
+    return layer
 
 
 def in_months(months: Sequence[str]) -> Column:
-    """Whether a row is in one of `months_in`. On a stored layer this prunes whole partitions."""
+    """Whether a row is in one of some months, named by their first days. This prunes whole partitions."""
     return F.col(MONTH).isin([F.lit(month).cast("timestamp") for month in months])
 
 
+def on_days(days: Sequence[date]) -> Column:
+    """Whether a line was sold on one of `days`, stated as ranges that Parquet can match with its statistics."""
+    ranges = []
+    for _, run in groupby(enumerate(sorted(days)), lambda item: item[1].toordinal() - item[0]):
+        consecutive = [day for _, day in run]
+        ranges.append(f"({DAY} >= DATE'{consecutive[0]}' AND {DAY} <= DATE'{consecutive[-1]}')")
+    return in_months(_months_of(days)) & F.expr(" OR ".join(ranges) or "false")
+
+
+def _months_of(days: Sequence[date]) -> list[str]:
+    return sorted({str(day.replace(day=1)) for day in days})
+
+
+def _months_noted(layer: Layer, parts: Sequence[str], fact: str) -> list[str]:
+    return sorted({month for part in parts for month in layer.facts.get(fact, {}).get(part, [])})
+
+
+def _beaten_lines(layer: Layer, parts: Sequence[str]) -> DataFrame:
+    return layer.read(STORED, [part for part in parts if _months_noted(layer, [part], "beaten")], BEATEN_ANNEX)
+
+
+def _current_lines(layer: Layer, where: Column | str = "true") -> DataFrame:
+    """The lines that stand. Only months in which one was beaten pay for the join."""
+    lines = layer.read(STORED).where(where)
+    if months := _months_noted(layer, layer.parts, "beaten"):
+        beaten = _beaten_lines(layer, layer.parts).where(where)
+        standing = without_replaced(lines.where(in_months(months)), beaten, SILVER_KEY)
+        lines = lines.where(~in_months(months)).union(standing)
+    return lines.drop(PART)
+
+
 def read_silver(spark: SparkSession, silver: str, missing_ok: bool = False) -> DataFrame:
     """The stored clean lines."""
-    return read_layer(spark, silver, SILVER, missing_ok)
+    return _current_lines(Layer.open(spark, silver, missing_ok))
+
+
+def changed_months(layer: Layer, parts: Sequence[str]) -> list[str]:
+    """The months in which the merges that wrote `parts` changed anything."""
+    return _months_noted(layer, parts, "changed")
 
 
-def store_silver(sales: DataFrame, silver: str, database: Database | None = None) -> DataFrame:
-    """Replace the silver layer, then its copy in the database, and return it as stored."""
-    stored = replace_layer(sales.withColumn(LOAD, F.lit("full")), silver, MONTH, LOAD).drop(LOAD)
+def signed_lines(layer: Layer, parts: Sequence[str]) -> DataFrame:
+    """What `parts` add to silver's totals: their lines, and the lines that they beat with a minus sign.
+
+    `lines` is 1 or -1. Copies share their quantity, so only the first of them carries it.
+    """
+    first_copy = ~F.col("change").eqNullSafe("updated")
+    added = {"lines": F.lit(1), "quantity": F.when(first_copy, F.col("quantity")).otherwise(0.0)}
+    taken_off = {"lines": F.lit(-1), "quantity": F.lit(0.0), "revenue": -F.col("revenue")}
+    stored = layer.read(f"{STORED}, change string", parts).withColumns(added).drop("change")
+    return stored.unionByName(_beaten_lines(layer, parts).withColumns(taken_off))
+
+
+def store_silver(sales: DataFrame, silver: str, salt: str, database: Database | None = None) -> DataFrame:
+    """Replace silver with lines pseudonymized by `salt`, then its copy in the database, and return it as stored."""
+    return _replace(Layer.open(sales.sparkSession, silver), sales, _salt_check(salt), database)
+
+
+def _replace(layer: Layer, sales: DataFrame, salt_check: dict, database: Database | None = None) -> DataFrame:
+    part = layer.new_part()
+    stored = layer.write(sales, part, MONTH, sort_by=DAY)
+    layer.publish([part], salt_check=salt_check)
     if database:
         database.replace_table(stored, SILVER_TABLE)
     return stored
 
 
-def compact_silver(spark: SparkSession, silver: str, target: str) -> int:
-    """Copy silver to a new folder as one load, without the small files that many merges leave."""
-    if files.exists(spark, target):
-        raise FileExistsError(f"{target} exists already")
-    return store_silver(read_silver(spark, silver), target).count()
+def compact_silver(spark: SparkSession, silver: str) -> int:
+    """Rewrite silver as one part, without the small files and beaten lines that merges leave."""
+    layer = Layer.open(spark, silver, missing_ok=False)
+    return _replace(layer, _current_lines(layer), layer.facts["salt_check"]).count()
 
 
 def transform_silver(
@@ -69,7 +153,23 @@ def transform_silver(
 ) -> int:
     """Clean the stored bronze layer into silver, and return the number of rows written."""
     sales = cleaning.clean_lines(read_bronze(spark, bronze), salt, trimmed=True)
-    return store_silver(sales, silver, database).count()
+    return store_silver(sales, silver, salt, database).count()
+
+
+def rotate_salt(
+    spark: SparkSession, bronze: str, silver: str, old_salt: str, new_salt: str, database: Database | None = None
+) -> int:
+    """Renew every pseudonym in silver and change nothing else; returns the number of lines.
+
+    Bronze tells which account each pseudonym stands for. If it lacks one, the job fails and silver stays.
+    """
+    layer = _open_with_salt(spark, silver, old_salt, missing_ok=False)
+    accounts = cleaning.parse_lines(read_bronze(spark, bronze), trimmed=True).select("customer_id").dropna().distinct()
+    old, new = (cleaning.pseudonym(salt) for salt in (old_salt, new_salt))
+    pseudonyms = materialize(accounts.select(old.alias("customer_id_hash"), new.alias("renewed")))
+    renewed = F.coalesce("renewed", F.raise_error(F.lit("Silver holds an account that bronze does not know")))
+    lines = _current_lines(layer).join(pseudonyms, "customer_id_hash", "left").withColumn("customer_id_hash", renewed)
+    return _replace(layer, lines.select(*SILVER.names), _salt_check(new_salt), database).count()
 
 
 def clean_with_quarantine(raw: DataFrame, silver: str, quarantine: str, salt: str) -> tuple[int, int]:
@@ -94,16 +194,27 @@ def clean_with_quarantine(raw: DataFrame, silver: str, quarantine: str, salt: st
         .select(*SILVER_KEY, "best.copy.description", "best.copy.country", "best.unit_price", "best.line")
     )
     rejected = judged.join(survivors, "line", "left_anti").drop("line").fillna({"reason": "duplicate"})
-    return store_silver(cleaning.as_silver(survivors), silver).count(), replace_layer(rejected, quarantine).count()
+    kept = store_silver(cleaning.as_silver(survivors), silver, salt)
+    return kept.count(), replace_layer(rejected, quarantine).count()
+
+
+def read_quarantine(spark: SparkSession, quarantine: str) -> DataFrame:
+    """The lines that `clean_with_quarantine` set apart."""
+    return Layer.open(spark, quarantine, missing_ok=False).read(QUARANTINE)
 
 
 @dataclass(frozen=True)
 class Merge:
-    """What a merge did. `changes` holds the new lines with `change`: 'inserted' or 'updated'."""
+    """What a merge did. Of the `delivered` lines, `changes` holds those that were 'inserted' or 'updated'."""
 
+    delivered: DataFrame
+    delivered_days: list[date]
     changes: DataFrame
     changed_months: list[str]
-    delivered_months: list[str]
+
+    @property
+    def delivered_months(self) -> list[str]:
+        return _months_of(self.delivered_days)
 
     def label(self, sales: DataFrame) -> DataFrame:
         """Add `change` to silver lines; it is 'unchanged' for those that this merge left alone."""
@@ -111,33 +222,59 @@ class Merge:
         return labelled.select(*sales.columns, F.coalesce("change", F.lit("unchanged")).alias("change"))
 
 
-def merge_lines(sales: DataFrame, silver: str) -> Merge:
+def merge_lines(sales: DataFrame, silver: str, salt: str) -> Merge:
     """Upsert clean lines into silver, where the better copy wins whichever came first.
 
-    Only the months of the new lines are read. New sales become a load of their own, and a stored
-    partition is rewritten only if one of its lines is beaten. Merging the same lines again writes
-    nothing, so a failed job can simply be repeated.
+    Only the days of the new lines are looked up, and only the changes are written, wholly or not at all.
+    Merging the same lines again writes nothing. Raises `SaltMismatch` unless silver's salt is `salt`.
     """
-    incoming = materialize(sales)
-    delivered_months = months_in(incoming)
-    stored = read_layer(sales.sparkSession, silver, f"{SILVER.toDDL()}, {LOAD} string", missing_ok=True)
-    held = stored.where(in_months(delivered_months)).select(*SILVER_KEY, LOAD, cleaning.precedence().alias("held"))
-    change = F.when(F.isnull("held"), "inserted").when(cleaning.precedence() < F.col("held"), "updated")
-    changes = materialize(
-        incoming.join(held, list(SILVER_KEY), "left")
-        .select(*SILVER.names, LOAD, change.alias("change"))
-        .where(F.isnotnull("change"))
-        .fillna({LOAD: f"merge-{uuid.uuid4().hex}"})
+    layer = _open_with_salt(sales.sparkSession, silver, salt)
+    delivered = materialize(sales)
+    days = delivered.agg(F.collect_set(DAY)).first()[0]
+    held = _current_lines(layer, on_days(days)).select(
+        *SILVER_KEY, cleaning.precedence().alias("to_beat"), F.struct(*SILVER.names).alias("held")
     )
-    partition = F.concat_ws("/", F.to_date(MONTH), LOAD)
-    touched = changes.agg(F.collect_set(partition)).first()[0]
-    if touched:
-        beaten = changes.where(F.col("change") == "updated")
-        kept = stored.where(partition.isin(touched)).join(beaten, list(SILVER_KEY), "left_anti")
-        replace_partitions(changes.drop("change").unionByName(kept), silver, MONTH, LOAD)
-    return Merge(changes.drop(LOAD), sorted({name.split("/")[0] for name in touched}), delivered_months)
+    change = F.when(F.isnull("held"), "inserted").when(cleaning.precedence() < F.col("to_beat"), "updated")
+    compared = delivered.join(held, list(SILVER_KEY), "left").select(*SILVER.names, change.alias("change"), "held")
+    changes = materialize(compared.where(F.isnotnull("change")))
+    changed, beaten = map(_months_of, changes.agg(F.collect_set(DAY), F.collect_set(f"held.{DAY}")).first())
+    if changed:
+        part = layer.new_part()
+        layer.write(changes.drop("held"), part, MONTH, sort_by=DAY)
+        if beaten:
+            layer.write(changes.where(F.isnotnull("held")).select("held.*").hint("rebalance"), part, annex=BEATEN_ANNEX)
+        layer.add(
+            part,
+            changed={**layer.facts.get("changed", {}), part: changed},
+            beaten={**layer.facts.get("beaten", {}), part: beaten},
+            salt_check=layer.facts.get("salt_check") or _salt_check(salt),
+        )
+    return Merge(delivered, days, changes.drop("held"), changed)
 
 
 def merge_delivery(raw: DataFrame, silver: str, salt: str) -> Merge:
     """Clean a delivery of raw lines and merge it into silver without reloading the history."""
-    return merge_lines(cleaning.clean_lines(raw, salt), silver)
+    return merge_lines(cleaning.clean_lines(raw, salt), silver, salt)
+
+
+def load_delivery(
+    raw: DataFrame, delivered_on: date, source_file: str, bronze: str, silver: str, salt: str
+) -> Merge:
+    """Add a day's delivery to bronze, unless it is there already, and merge it from there into silver.
+
+    Another salt than silver's is refused before anything is written.
+    """
+    _open_with_salt(raw.sparkSession, silver, salt)
+    stored = add_delivery(raw, bronze, delivered_on, source_file)
+    return merge_lines(cleaning.clean_lines(stored, salt, trimmed=True), silver, salt)
+
+
+def update_served_lines(merge: Merge, silver: str, database: Database) -> None:
+    """Send the database the lines of the instants that a delivery mentions, or all if it has fallen behind."""
+    sales = read_silver(merge.delivered.sparkSession, silver, missing_ok=True)
+    mentioned = sales.where(on_days(merge.delivered_days)).join(merge.delivered, "invoice_date", "left_semi")
+    if database.has_table(sales.sparkSession, SILVER_TABLE):
+        database.replace_rows(materialize(mentioned.select(*SILVER.names)), SILVER_TABLE, "invoice_date")
+        if database.count_rows(sales.sparkSession, SILVER_TABLE) == sales.count():
+            return
+    database.replace_table(sales, SILVER_TABLE)

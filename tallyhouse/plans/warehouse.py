@@ -25,6 +25,10 @@ class Warehouse:
     def gold(self) -> str:
         return f"{self.root}/gold"
 
+    @property
+    def objects(self) -> str:
+        return f"{self.root}/objects"
+
     @property
     def reports(self) -> str:
         return f"{self.root}/reports"

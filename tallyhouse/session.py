@@ -1,7 +1,7 @@
 """Session settings and the shared folder that holds intermediate results."""
 
+import sys
 import tempfile
-import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+STORED_BYTES_PER_TASK = 32 * 1024 * 1024
 
 # Applied where the session does not set them itself.
 DEFAULTS = {
@@ -39,14 +40,27 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """Tasks for a step that costs far more than its input's size suggests: as configured, or one per core."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions", str(spark.sparkContext.defaultParallelism)))
+def tasks_for(rows: DataFrame) -> int:
+    """Tasks for a step that costs far more than its input's size suggests.
+
+    As many as configured, or one per core, and more in step with the size of the tables that `rows` come from.
+    """
+    spark, leaves = rows.sparkSession, rows._jdf.queryExecution().analyzed().collectLeaves()
+    tables = [leaves.apply(place) for place in range(leaves.size())]
+    stored = sum(int(table.stats().sizeInBytes()) for table in tables if table.nodeName() == "LogicalRelation")
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions", str(spark.sparkContext.defaultParallelism)))
+    # Spark gives a source of unknown size, such as a database table, the largest one.
+    return max(configured, stored // STORED_BYTES_PER_TASK) if stored < sys.maxsize else configured
+
+
+def dealt_out(rows: DataFrame, *keys: str) -> DataFrame:
+    """The rows spread over `tasks_for` them, by `keys` or else evenly."""
+    return rows.repartition(tasks_for(rows), *keys)
 
 
 def in_fixed_order(rows: DataFrame, key: str) -> DataFrame:
     """The rows in the same tasks and order on every run, for algorithms that draw rows by position."""
-    return rows.repartition(shuffle_partitions(rows.sparkSession), key).sortWithinPartitions(key)
+    return dealt_out(rows, key).sortWithinPartitions(key)
 
 
 @contextmanager
@@ -72,8 +86,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A path in the shared folder that no other run uses."""
-    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    """A path in the shared folder that no other run uses, and that is removed when the application ends."""
+    return f"{files.TemporaryFolder(spark, shared_folder(spark)).path}/{label}"
 
 
 def materialize(frame: DataFrame) -> DataFrame:

@@ -1,8 +1,11 @@
 """The relational database that serves copies of the published tables."""
 
-from collections.abc import Mapping
+import uuid
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 LOAD_ATTEMPTS = 3
@@ -32,11 +35,51 @@ class Database:
         expected = rows.count()
         for _ in range(LOAD_ATTEMPTS):
             rows.write.format("jdbc").options(**self._settings(table)).mode("overwrite").save()
-            counted = self.read_table(rows.sparkSession, f"(SELECT COUNT(*) AS n FROM {table}) counted")
-            if counted.first()[0] == expected:
+            if self.count_rows(rows.sparkSession, table) == expected:
                 return
         raise RuntimeError(f"Table {table} does not hold the {expected} rows that were loaded")
 
+    def replace_rows(self, rows: DataFrame, table: str, column: str) -> None:
+        """Put `rows` in the place of those in the table that share a value of `column` with them.
+
+        Tasks load a staging table, and one transaction swaps its rows in, so this can be repeated.
+        """
+        spark, staging = rows.sparkSession, f"{table}_{uuid.uuid4().hex[:12]}"
+        self.replace_table(rows, staging)
+        column, *columns = map(self._dialect(spark).quoteIdentifier, [column, *rows.columns])
+        with self._transaction(spark, table) as statement:
+            statement.executeUpdate(f"DELETE FROM {table} WHERE {column} IN (SELECT {column} FROM {staging})")
+            statement.executeUpdate(f"INSERT INTO {table} ({', '.join(columns)}) SELECT * FROM {staging}")
+            statement.executeUpdate(f"DROP TABLE {staging}")
+
+    def _dialect(self, spark: SparkSession):
+        return spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
+
+    @contextmanager
+    def _transaction(self, spark: SparkSession, table: str) -> Iterator:
+        """A JDBC statement, connected as Spark's own source would, whose work is committed if the block succeeds."""
+        settings = spark._jvm.PythonUtils.toScalaMap({key: str(value) for key, value in self._settings(table).items()})
+        options = spark._jvm.org.apache.spark.sql.execution.datasources.jdbc.JDBCOptions(settings)
+        connection = self._dialect(spark).createConnectionFactory(options).apply(-1)
+        try:
+            connection.setAutoCommit(False)
+            yield connection.createStatement()
+            connection.commit()
+        finally:
+            connection.rollback()
+            connection.close()
+
+    def has_table(self, spark: SparkSession, table: str) -> bool:
+        with self._transaction(spark, table) as statement:
+            try:
+                statement.execute(self._dialect(spark).getTableExistsQuery(table))
+            except Py4JJavaError:
+                return False
+        return True
+
+    def count_rows(self, spark: SparkSession, table: str) -> int:
+        return self.read_table(spark, f"(SELECT COUNT(*) AS n FROM {table}) counted").first()[0]
+
     def read_table(
         self, spark: SparkSession, table: str, split_on: tuple[str, object, object] | None = None
     ) -> DataFrame:

@@ -36,11 +36,6 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
-    file_system, location = _locate(spark, path)
-    return file_system.getContentSummary(location).getLength()
-
-
 def file_stamps(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
     """Path, size and modification time of a file, or of each file in a folder."""
     file_system, location = _locate(spark, path)
@@ -74,17 +69,20 @@ def _record_names(spark: SparkSession, journal: str) -> list[str]:
     return [name for name in list_names(spark, journal) if name.endswith(".json")]
 
 
-def append_record(spark: SparkSession, journal: str, record: dict) -> None:
-    """Add a time-stamped JSON record to a journal folder. It appears whole or not at all."""
+def append_record(spark: SparkSession, journal: str, record: dict, number: int | None = None) -> None:
+    """Add a numbered, time-stamped JSON record to a journal folder. It appears whole or not at all.
+
+    A writer that names the `number` fails if another has taken it in the meantime.
+    """
+    number = number or 1 + max((int(name.removesuffix(".json")) for name in _record_names(spark, journal)), default=0)
     draft = f"{journal}/_draft-{uuid.uuid4().hex}"
     file_system, location = _locate(spark, draft)
     stream = file_system.create(location, False)
     try:
-        stream.write(json.dumps({**record, "recorded_at": datetime.now(UTC).isoformat()}).encode())
+        stream.write(json.dumps({"number": number, **record, "recorded_at": datetime.now(UTC).isoformat()}).encode())
     finally:
         stream.close()
-    last = max((int(name.removesuffix(".json")) for name in _record_names(spark, journal)), default=0)
-    move(spark, draft, f"{journal}/{last + 1:010d}.json")
+    move(spark, draft, f"{journal}/{number:010d}.json")
 
 
 def latest_record(spark: SparkSession, journal: str) -> dict | None:

@@ -1,4 +1,16 @@
-"""Parquet layers: the folders that hold bronze, silver, gold and the tables derived from them."""
+"""Parquet layers: the folders that hold bronze, silver, gold and the tables derived from them.
+
+    <path>/part=<name>/            rows that were written together
+    <path>/<annex>/part=<name>/    further tables that belong to that part
+    <path>/_published/             one record per change; the last lists the parts that count
+
+Nothing is overwritten. A writer adds a part and then publishes a record, so readers see a layer as it was
+or as it has become, whenever the writer fails. Parts that no longer count are left to the storage's owner.
+"""
+
+import uuid
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,40 +19,101 @@ from pyspark.sql.types import StructType
 from tallyhouse.session import configure
 from tallyhouse.sources import files
 
+PART = "part"
+JOURNAL = "_published"
+
+
+def _fields(schema: StructType | str) -> StructType:
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
+
 
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A table without rows that the optimizer knows to be empty, so joins with it cost nothing."""
-    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    return spark.range(1).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in fields]).limit(0)
+    return spark.range(1).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in _fields(schema)]).limit(0)
+
+
+@dataclass(frozen=True)
+class Layer:
+    """A layer as of one record: its `parts`, oldest first, and the `facts` that its writer noted."""
+
+    spark: SparkSession
+    path: str
+    version: int = 0
+    parts: tuple[str, ...] = ()
+    facts: Mapping = field(default_factory=dict)
+
+    @classmethod
+    def open(cls, spark: SparkSession, path: str, missing_ok: bool = True) -> "Layer":
+        """The layer as last published. One never published has no parts."""
+        record = files.latest_record(spark, f"{path}/{JOURNAL}")
+        if record:
+            return cls(configure(spark), path, record["number"], tuple(record["parts"]), record["facts"])
+        if not missing_ok:
+            raise FileNotFoundError(f"No layer is published at {path}")
+        return cls(configure(spark), path)
+
+    def _folder(self, annex: str) -> str:
+        return f"{self.path}/{annex}".rstrip("/")
+
+    def read(self, schema: StructType | str, parts: Sequence[str] | None = None, annex: str = "") -> DataFrame:
+        """The columns of `schema`, which may include `PART`, from the given parts or else from all that count."""
+        fields, folder = _fields(schema), self._folder(annex)
+        paths = [f"{folder}/{PART}={part}" for part in (self.parts if parts is None else parts)]
+        if not paths:
+            return empty_table(self.spark, fields)
+        return self.spark.read.schema(fields).option("basePath", folder).parquet(*paths).select(*fields.names)
+
+    def new_part(self) -> str:
+        """A name that sorts after all published ones. A folder that holds anything but a layer is refused."""
+        if not self.version:
+            names = files.list_names(self.spark, self.path)
+            if names and JOURNAL not in names:
+                raise FileExistsError(f"{self.path} is not a layer: it holds {names[0]}")
+            files.make_folder(self.spark, f"{self.path}/{JOURNAL}")
+        return f"{self.version + 1:010d}-{uuid.uuid4().hex}"
+
+    def write(self, rows: DataFrame, part: str, *partition_by: str, sort_by: str = "", annex: str = "") -> DataFrame:
+        """Write a part, which no reader sees yet, and return it as stored.
+
+        Rebalancing splits a large partition over many tasks and gives a small one a single file.
+        """
+        arranged = rows.hint("rebalance", *partition_by) if partition_by else rows
+        if sort_by:
+            arranged = arranged.sortWithinPartitions(*partition_by, sort_by)
+        arranged.write.parquet(f"{self._folder(annex)}/{PART}={part}", partitionBy=list(partition_by))
+        return self.read(rows.schema, [part], annex)
+
+    def publish(self, parts: Sequence[str], **facts) -> "Layer":
+        """Make `parts` the whole layer. This fails if another writer has published since the layer was opened."""
+        record = {"parts": list(parts), "facts": facts}
+        files.append_record(self.spark, f"{self.path}/{JOURNAL}", record, self.version + 1)
+        return Layer(self.spark, self.path, self.version + 1, tuple(parts), facts)
+
+    def add(self, part: str, **facts) -> "Layer":
+        """Publish one more part, keeping the facts that are not given anew."""
+        return self.publish([*self.parts, part], **{**self.facts, **facts})
+
+    def parts_after(self, seen: str | None) -> tuple[str, ...] | None:
+        """The parts added since the part `seen`; None if the layer has been replaced since."""
+        return self.parts[self.parts.index(seen) + 1 :] if seen in self.parts else None
 
 
 def read_layer(spark: SparkSession, path: str, schema: StructType | str, missing_ok: bool = False) -> DataFrame:
-    """Read a layer with its columns in schema order. With `missing_ok`, one never written is empty."""
-    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    if missing_ok and not files.exists(spark, path):
-        return empty_table(spark, fields)
-    return configure(spark).read.schema(fields).parquet(path).select(*fields.names)
-
-
-def replace_layer(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
-    """Replace a layer and return it as stored.
-
-    A folder that holds anything but Parquet output is refused, so a mistyped path costs no files.
-    """
-    own_prefixes = ("_", ".", "part-", *[f"{column}=" for column in partition_by])
-    foreign = [n for n in files.list_names(rows.sparkSession, path) if not n.startswith(own_prefixes)]
-    if foreign:
-        raise FileExistsError(f"{path} is not a Parquet layer: it holds {foreign[0]}")
-    balanced = rows.hint("rebalance", *partition_by) if partition_by else rows
-    writer = balanced.write.option("partitionOverwriteMode", "static")
-    writer.parquet(path, mode="overwrite", partitionBy=list(partition_by))
-    return read_layer(rows.sparkSession, path, rows.schema)
-
-
-def replace_partitions(rows: DataFrame, path: str, *partition_by: str) -> None:
-    """Replace just the partitions in which `rows` fall. The rows may be read from those partitions.
-
-    Rebalancing splits a large partition over many tasks and gives a small one a single file.
-    """
-    writer = rows.hint("rebalance", *partition_by).write.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path, mode="overwrite", partitionBy=list(partition_by))
+    """Read a layer with its columns in schema order. With `missing_ok`, one never published is empty."""
+    return Layer.open(spark, path, missing_ok).read(schema)
+
+
+def replace_layer(rows: DataFrame, path: str, *partition_by: str, sort_by: str = "", **facts) -> DataFrame:
+    """Replace a layer, wholly or not at all, and return it as stored. The rows may be read from that layer."""
+    layer = Layer.open(rows.sparkSession, path)
+    part = layer.new_part()
+    stored = layer.write(rows, part, *partition_by, sort_by=sort_by)
+    layer.publish([part], **facts)
+    return stored
+
+
+def without_replaced(rows: DataFrame, replaced: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose `key` no later part lists in `replaced`. Both sides hold `PART`."""
+    same_key = [F.col(f"stored.{name}") == F.col(f"replaced.{name}") for name in key]
+    later = F.col(f"replaced.{PART}") > F.col(f"stored.{PART}")
+    return rows.alias("stored").join(replaced.alias("replaced"), [*same_key, later], "left_anti")

@@ -4,25 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.schemas import INPUT_TABLES
 from tallyhouse.session import configure
-from tallyhouse.sources import files
 
-LEAST_BYTES_PER_TASK = 64 * 1024
-ENOUGH_BYTES_PER_CORE = 1024 * 1024
 
-
-def read_table(spark: SparkSession, data_dir: str, name: str, spread_by: tuple[str, ...] = ()) -> DataFrame:
-    """Read an input table with its declared schema.
-
-    Pass `spread_by` ahead of heavy per-row work. A table so small that its scan would leave most cores
-    idle is then dealt out by those columns; a larger one is never shuffled for this.
-    """
-    path = f"{data_dir}/{name}.parquet"
-    table = configure(spark).read.schema(INPUT_TABLES[name]).parquet(path)
-    cores = spark.sparkContext.defaultParallelism
-    if not spread_by or len(table.inputFiles()) >= cores:
-        return table
-    size = files.size_in_bytes(spark, path)
-    tasks = min(cores, size // LEAST_BYTES_PER_TASK)
-    if tasks < 2 or size > cores * ENOUGH_BYTES_PER_CORE:
-        return table
-    return table.repartition(tasks, *spread_by)
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read an input table with its declared schema."""
+    return configure(spark).read.schema(INPUT_TABLES[name]).parquet(f"{data_dir}/{name}.parquet")

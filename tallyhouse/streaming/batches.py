@@ -7,7 +7,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.schemas import INPUT_TABLES
 from tallyhouse.session import configure, short_lived_steps
-from tallyhouse.sources.layers import replace_layer
+from tallyhouse.sources import files
+from tallyhouse.sources.layers import empty_table
 
 
 def table_stream(spark: SparkSession, landing: str, table: str, files_per_batch: int | None = None) -> DataFrame:
@@ -28,9 +29,17 @@ def for_each_batch(stream: DataFrame, checkpoint: str, handle: Callable[[DataFra
     return stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(run)
 
 
-def append_once(rows: DataFrame, table: str, batch_id: int, *partition_by: str) -> DataFrame:
-    """Append a batch's rows to a table and return them as stored. A repeated batch replaces its own."""
-    return replace_layer(rows, f"{table}/batch={batch_id}", *partition_by)
+def append_once(rows: DataFrame, table: str, batch_id: int) -> DataFrame:
+    """Append a batch's rows to a plain Parquet table and return them as stored. A repeated batch replaces its own."""
+    folder = f"{table}/batch={batch_id}"
+    rows.write.parquet(folder, mode="overwrite")
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def read_appended(spark: SparkSession, table: str, schema: str) -> DataFrame:
+    """The rows of all batches of `append_once`; none before the first. `schema` may include `batch`."""
+    nothing = empty_table(configure(spark), schema)
+    return spark.read.schema(schema).parquet(table).select(*nothing.columns) if files.exists(spark, table) else nothing
 
 
 def drain(writer: DataStreamWriter) -> None:

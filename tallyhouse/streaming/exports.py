@@ -6,8 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.operators.exports import export_ledger, export_records
 from tallyhouse.session import materialize
-from tallyhouse.sources.layers import read_layer
-from tallyhouse.streaming.batches import append_once, for_each_batch
+from tallyhouse.streaming.batches import append_once, for_each_batch, read_appended
 
 LEDGER = "file_name string, landed_at timestamp, lines bigint, malformed_lines bigint, invoices bigint, batch bigint"
 
@@ -19,7 +18,7 @@ def load_export_files(exports: DataFrame, bronze: str, ledger: str, checkpoint:
     """
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        loaded = read_layer(batch.sparkSession, ledger, LEDGER, missing_ok=True).where(F.col("batch") < batch_id)
+        loaded = read_appended(batch.sparkSession, ledger, LEDGER).where(F.col("batch") < batch_id)
         new_files = materialize(batch.join(loaded, "file_name", "left_anti"))
         records = append_once(export_records(new_files), bronze, batch_id)
         append_once(export_ledger(new_files, records), ledger, batch_id)
@@ -29,4 +28,4 @@ def load_export_files(exports: DataFrame, bronze: str, ledger: str, checkpoint:
 
 def read_ledger(spark: SparkSession, ledger: str) -> DataFrame:
     """One row per loaded file."""
-    return read_layer(spark, ledger, LEDGER, missing_ok=True).drop("batch")
+    return read_appended(spark, ledger, LEDGER).drop("batch")

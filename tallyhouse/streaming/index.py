@@ -7,8 +7,7 @@ from tallyhouse.models.embedding import EmbeddingModel
 from tallyhouse.operators.search import HITS_PER_QUESTION, citations
 from tallyhouse.plans.index import apply_edits
 from tallyhouse.schemas import EMBEDDING_SIZE
-from tallyhouse.sources.layers import read_layer
-from tallyhouse.streaming.batches import append_once, for_each_batch
+from tallyhouse.streaming.batches import append_once, for_each_batch, read_appended
 
 ANSWERS = "question_id bigint, status string, chunk_ids array<string>, sources array<string>, best_score double"
 
@@ -38,4 +37,4 @@ def serve_questions(
 
 def read_answers(spark: SparkSession, answers: str) -> DataFrame:
     """One row per question served so far."""
-    return read_layer(spark, answers, ANSWERS, missing_ok=True)
+    return read_appended(spark, answers, ANSWERS)

@@ -1,28 +1,26 @@
 """Sales tables kept current from a stream of raw invoice lines.
 
 A copy of a line may come months later and beat the stored one, so no watermark could retire the state
-of a streaming deduplication. The silver table is the state instead: each batch is merged into it, and
-figures are recomputed for the months in the batch. That includes months that the merge left as they
-were, because an earlier attempt at the batch may have stopped between the two steps.
+of a streaming deduplication. The silver table is the state instead: each batch is merged into it, and the
+figures follow by adding what the merge changed (see `plans.totals`). They also take in what an earlier
+attempt at the batch merged before it stopped.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallyhouse.functions.money import money_sum
 from tallyhouse.operators import cleaning, kpis
-from tallyhouse.plans.gold import refresh_months
-from tallyhouse.plans.silver import MONTH, in_months, merge_delivery, merge_lines, months_in, read_silver
-from tallyhouse.schemas import SILVER
+from tallyhouse.plans.gold import update_monthly_sales
+from tallyhouse.plans.silver import merge_delivery, merge_lines
+from tallyhouse.plans.totals import update_product_totals, update_totals
 from tallyhouse.session import materialize
-from tallyhouse.sources.layers import read_layer, replace_layer, replace_partitions
+from tallyhouse.sources.layers import Layer, read_layer, replace_layer
 from tallyhouse.streaming.batches import append_once, for_each_batch
 
 TOP_PRODUCTS = "rank int, stock_code string, description string, total_quantity double, total_revenue double"
-DAILY_REVENUE = (
-    "sale_date date, country string, lines bigint, revenue double, late_lines bigint, sale_month timestamp"
-)
+DAILY_REVENUE = "sale_date date, country string, lines bigint, revenue double, late_lines bigint"
+MARKET_DAY = ["sale_date", "country"]
 
 
 def maintain_silver(lines: DataFrame, silver: str, salt: str, checkpoint: str) -> DataStreamWriter:
@@ -34,7 +32,8 @@ def maintain_monthly_sales(lines: DataFrame, silver: str, gold: str, salt: str,
     """Keep silver and the gold table monthly_sales current. No month ever closes."""
 
     def update(batch: DataFrame, _: int) -> None:
-        refresh_months(batch.sparkSession, silver, gold, merge_delivery(batch, silver, salt).delivered_months)
+        merge_delivery(batch, silver, salt)
+        update_monthly_sales(batch.sparkSession, silver, gold)
 
     return for_each_batch(lines, checkpoint, update)
 
@@ -42,16 +41,12 @@ def maintain_monthly_sales(lines: DataFrame, silver: str, gold: str, salt: str,
 def maintain_top_products(
     lines: DataFrame, silver: str, place: str, salt: str, checkpoint: str, k: int = 10
 ) -> DataStreamWriter:
-    """Keep silver and the `k` bestsellers current, by way of stored totals per product and month."""
-    by_month = f"{place}/by_month"
+    """Keep silver and the `k` bestsellers current, by way of stored totals per product."""
 
     def update(batch: DataFrame, _: int) -> None:
-        spark = batch.sparkSession
-        months = merge_delivery(batch, silver, salt).delivered_months
-        totals = kpis.monthly_product_sales(read_silver(spark, silver, missing_ok=True).where(in_months(months)))
-        replace_partitions(totals, by_month, MONTH)
-        all_months = read_layer(spark, by_month, totals.schema)
-        replace_layer(kpis.top_products(kpis.product_totals(all_months), k), f"{place}/top")
+        merge_delivery(batch, silver, salt)
+        totals = update_product_totals(Layer.open(batch.sparkSession, silver), f"{place}/totals")
+        replace_layer(kpis.top_products(totals, k), f"{place}/top")
 
     return for_each_batch(lines, checkpoint, update)
 
@@ -69,38 +64,31 @@ def maintain_daily_revenue(
     A valid line exported later than that goes to `<place>/late` and is only counted. Lateness is read
     off the line itself, so the figures do not depend on how the stream was cut into batches.
     """
-    on_time, late = f"{place}/on_time", f"{place}/late"
+    on_time, daily = f"{place}/on_time", f"{place}/daily"
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
+        before = Layer.open(batch.sparkSession, daily)
+        if before.facts.get("batch") == batch_id:
+            return
         valid = materialize(cleaning.pseudonymize(cleaning.valid_lines(cleaning.parse_lines(batch)), salt))
         is_late = F.datediff("export_date", "invoice_date") > grace_days
-        append_once(cleaning.as_silver(valid.where(is_late)), late, batch_id, MONTH)
+        late = append_once(cleaning.as_silver(valid.where(is_late)), f"{place}/late", batch_id)
         best_copies = cleaning.keep_best_copy(valid.where(~is_late), cleaning.SILVER_KEY)
-        merge_lines(cleaning.as_silver(best_copies), on_time)
-        touched = in_months(months_in(cleaning.as_silver(valid)))
-        figures = _daily_figures(
-            read_silver(spark, on_time, missing_ok=True).where(touched),
-            read_layer(spark, late, SILVER).where(touched),
-        )
-        replace_partitions(figures, f"{place}/daily", MONTH)
+        merge_lines(cleaning.as_silver(best_copies), on_time, salt)
+        totals = update_totals(Layer.open(batch.sparkSession, on_time), f"{place}/totals", MARKET_DAY)
+        replace_layer(_daily_figures(totals, before.read(DAILY_REVENUE), late), daily, batch=batch_id)
 
     return for_each_batch(lines, checkpoint, update)
 
 
-def _daily_figures(on_time: DataFrame, late: DataFrame) -> DataFrame:
-    without_revenue = late.withColumn("revenue", F.lit(None))
-    return (
-        on_time.unionByName(without_revenue)
-        .groupBy(MONTH, "sale_date", "country")
-        .agg(
-            F.count("revenue").alias("lines"),
-            F.zeroifnull(money_sum("revenue")).alias("revenue"),
-            F.count_if(F.isnull("revenue")).alias("late_lines"),
-        )
-    )
+def _daily_figures(totals: DataFrame, before: DataFrame, late: DataFrame) -> DataFrame:
+    """The on-time totals, beside the late lines counted so far and those of this batch."""
+    counted = before.select(*MARKET_DAY, "late_lines").union(late.select(*MARKET_DAY, F.lit(1)))
+    late_lines = counted.groupBy(MARKET_DAY).agg(F.sum("late_lines").alias("late_lines"))
+    figures = totals.drop("quantity").join(late_lines, MARKET_DAY, "full").fillna(0)
+    return figures.where((F.col("lines") > 0) | (F.col("late_lines") > 0))
 
 
 def read_daily_revenue(spark: SparkSession, place: str) -> DataFrame:
     """The daily figures as of the last batch, days that are still open included."""
-    return read_layer(spark, f"{place}/daily", DAILY_REVENUE, missing_ok=True).drop(MONTH)
+    return read_layer(spark, f"{place}/daily", DAILY_REVENUE, missing_ok=True)

@@ -29,14 +29,20 @@ def spark(tmp_path_factory):
     return session
 
 
+def _sample_tables(size):
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.skip("Set TEST_DATA_DIR to the folder that holds the sample tables")
+    return f"{os.environ['TEST_DATA_DIR']}/{size}"
+
+
 @pytest.fixture(scope="session")
 def tiny_dir():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return _sample_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def small_dir():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return _sample_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -52,3 +58,17 @@ def odd_dir(spark, tmp_path_factory):
 @pytest.fixture
 def folder(tmp_path):
     return str(tmp_path)
+
+
+@pytest.fixture
+def setting(spark):
+    """Change a session setting for one test."""
+    changed = []
+
+    def change(name, value):
+        changed.append(name)
+        spark.conf.set(name, value)
+
+    yield change
+    for name in changed:
+        spark.conf.unset(name)

@@ -4,6 +4,8 @@ import random
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from tallyhouse.operators.cleaning import clean_lines
 from tallyhouse.plans import bronze
@@ -15,15 +17,18 @@ from tests.builders import SALT, line, sales, table
 from tests.compare import assert_same_rows
 
 
-def test_any_text_survives_the_way_into_bronze(spark, folder):
+@pytest.mark.parametrize(("parts", "split_bytes"), [(3, "128m"), (1, "3000")])
+def test_any_text_survives_the_way_into_bronze(spark, folder, setting, parts, split_bytes):
     # Deliberately hostile fields, made up for the test.
     draw, pieces = random.Random(1), [*' ,"\\\t\n\r#\'\xa0é和😀0a', "\r\n", '""', "null"]
     rows = [
         tuple(draw.choice([None, "".join(draw.choices(pieces, k=draw.randrange(5)))]) for _ in RAW_FIELDS)
         for _ in range(400)
     ]
-    rows += [(None,) * 9, ("",) * 9, rows[0], ("x" * 50_000,) * 9]
-    extract.write_extract(table(spark, rows, EXTRACT).repartition(3), f"{folder}/sales.csv")
+    rows += [(None,) * 9, ("",) * 9, rows[0], ("x" * 50_000,) * 9, ("\n" * 9000, *rows[2][1:])]
+    extract.write_extract(table(spark, rows, EXTRACT).repartition(parts), f"{folder}/sales.csv")
+    setting("spark.sql.files.maxPartitionBytes", split_bytes)
+    assert extract.read_extract(spark, f"{folder}/sales.csv").select(F.spark_partition_id()).distinct().count() >= 3
     for _ in range(2):
         assert bronze.ingest_bronze(spark, f"{folder}/sales.csv", f"{folder}/bronze") == len(rows)
     stored = bronze.read_bronze(spark, f"{folder}/bronze")
@@ -43,6 +48,24 @@ def test_columns_are_found_by_name_and_cleaned_alike_when_types_are_inferred(spa
     assert cleaned.collect() == sales(spark, [line(customerid=123456789)]).collect()
 
 
+@pytest.mark.parametrize("label", ["plain", '"two\r\nlines"'])
+def test_one_file_is_split_despite_stray_quotes_and_windows_line_ends(spark, tmp_path, setting, label):
+    records = [f'{number},12" ruler,{label},,,,,,last' for number in range(40)]
+    (tmp_path / "sales.csv").write_bytes("\r\n".join([",".join(RAW_FIELDS), *records[:9], "", *records[9:]]).encode())
+    setting("spark.sql.files.maxPartitionBytes", "100")
+    rows = extract.read_extract(spark, str(tmp_path)).withColumn("task", F.spark_partition_id()).collect()
+    expected = [(str(number), '12" ruler', label.strip('"'), *[None] * 5, "last") for number in range(40)]
+    assert_same_rows([row[:-1] for row in rows], expected)
+    assert len({row.task for row in rows}) > 5
+
+
+def test_files_with_line_breaks_and_different_headers_are_refused(spark, tmp_path):
+    for name, fields in (("a.csv", RAW_FIELDS), ("b.csv", RAW_FIELDS[::-1])):
+        (tmp_path / name).write_text(",".join(fields) + '\n"1\n2",,,,,,,,\n')
+    with pytest.raises(PySparkException, match="headers differ"):
+        extract.read_extract(spark, str(tmp_path)).collect()
+
+
 def test_an_extract_without_a_needed_column_is_refused(spark, tmp_path):
     (tmp_path / "sales.csv").write_text(",".join(RAW_FIELDS[1:]))
     with pytest.raises(ValueError, match="invoiceno"):
@@ -52,6 +75,7 @@ def test_an_extract_without_a_needed_column_is_refused(spark, tmp_path):
 def test_markdown_folder_round_trip(spark, folder):
     place = f"{folder}/board pack"
     found = [("a b%20.md", "\N{BYTE ORDER MARK} x\r\ny\rz\n\n"), ("twin.md", "same"), ("twin [2].md", "same")]
+    found.append(("Q1: 5% more é.md", "colon"))
     ignored = [("empty.md", ""), ("upper.MD", "x"), ("old.md.bak", "x"), ("../escape.md", "x"), ("", "x")]
     markdown.write_markdown_folder(table(spark, found + ignored, DOCUMENTS), place)
     markdown.write_markdown_folder(table(spark, found, DOCUMENTS), f"{place}/year=2024")
@@ -79,15 +103,27 @@ def test_a_folder_with_other_files_is_not_replaced(spark, tmp_path):
     assert (tmp_path / "notes.txt").read_text() == "keep"
 
 
-def test_replacing_a_layer_drops_old_partitions_and_replacing_partitions_keeps_them(spark, folder):
-    schema = "part int, n int"
-    layers.replace_layer(table(spark, [(1, 1), (2, 2)], schema), folder, "part")
-    layers.replace_partitions(table(spark, [(2, 20), (3, 30)], schema), folder, "part")
-    assert sorted(layers.read_layer(spark, folder, schema).collect()) == [(1, 1), (2, 20), (3, 30)]
-    layers.replace_layer(table(spark, [], schema), folder, "part")
+def test_a_layer_is_replaced_wholly_or_not_at_all(spark, folder):
+    schema = "shelf int, n int"
+    layers.replace_layer(table(spark, [(1, 1), (2, 2)], schema), folder, "shelf")
+    doomed = spark.range(0, 8, 1, 4).selectExpr("1 AS shelf", "if(id < 7, 0, raise_error('made-up failure')) AS n")
+    with pytest.raises(PySparkException, match="made-up failure"):
+        layers.replace_layer(doomed, folder)
+    assert sorted(layers.read_layer(spark, folder, schema).collect()) == [(1, 1), (2, 2)]
+    layers.replace_layer(layers.read_layer(spark, folder, schema).where("n = 2"), folder, "shelf")
+    assert layers.read_layer(spark, folder, schema).collect() == [(2, 2)]
+    layers.replace_layer(table(spark, [], schema), folder, "shelf")
     assert layers.read_layer(spark, folder, schema).isEmpty()
 
 
+def test_a_writer_that_was_overtaken_cannot_publish(spark, folder):
+    slow = layers.Layer.open(spark, folder)
+    layers.replace_layer(spark.range(1), folder)
+    with pytest.raises(OSError):
+        slow.publish([])
+    assert layers.read_layer(spark, folder, "id long").count() == 1
+
+
 def test_the_last_record_of_a_journal_counts(spark, folder):
     assert files.latest_record(spark, f"{folder}/journal") is None
     for number in range(11):

@@ -75,7 +75,7 @@ def test_top_products_forget_beaten_lines_and_remember_early_sales(spark, play,
 
 def test_a_first_batch_without_a_valid_line_does_no_harm(spark, play, folder):
     job = partial(sales.maintain_top_products, silver=f"{folder}/silver", place=folder, salt=SALT)
-    play(job, "invoice_lines", [[line(quantity=0)], [line()]], sales, "replace_partitions")
+    play(job, "invoice_lines", [[line(quantity=0)], [line()]], sales, "update_product_totals")
     assert sales.read_top_products(spark, folder).collect() == [(1, "500", "Mug", 2, 5)]
 
 
