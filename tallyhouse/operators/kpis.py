@@ -7,6 +7,9 @@ from tallyhouse.functions.money import money_difference, money_sum, pence, pound
 from tallyhouse.operators.ranking import overall, top_ranked
 from tallyhouse.session import materialize
 
+BASKET_PROFILE = ("lines", "invoices", "customers", "avg_unit_price", "avg_lines_per_invoice")
+SNAPSHOT = ("lines", "products", "countries", "revenue", "min_date", "max_date")
+
 
 def total_revenue(sales: DataFrame) -> DataFrame:
     """One row with the sum of `revenue`; null without rows."""
@@ -52,12 +55,13 @@ def monthly_product_sales(sales: DataFrame) -> DataFrame:
     )
 
 
-def monthly_sales(sales: DataFrame) -> DataFrame:
-    """Invoices, revenue and units of each month with sales."""
+def monthly_sales(sales: DataFrame, *further: Column) -> DataFrame:
+    """Invoices, revenue, units and any `further` aggregates of each month with sales."""
     return sales.groupBy("sale_month").agg(
         F.count_distinct("invoice_no").alias("invoices_count"),
         money_sum("revenue").alias("revenue"),
         F.sum("quantity").alias("items_sold"),
+        *further,
     )
 
 
@@ -115,8 +119,8 @@ def market_mix(sales: DataFrame) -> DataFrame:
     ).orderBy(F.desc("revenue"), "country")
 
 
-def basket_profile(sales: DataFrame) -> DataFrame:
-    """One row on order size: lines, invoices, customers, mean price per line and lines per invoice."""
+def sales_profile(sales: DataFrame) -> DataFrame:
+    """The figures of `BASKET_PROFILE` and `SNAPSHOT` in one row, from one scan."""
     lines, invoices = F.count("*"), F.count_distinct("invoice_no")
     # Rounding to 9 places first keeps the noise of a floating-point sum from deciding an exact half.
     mean_price = F.round(F.round(F.avg("unit_price"), 9), 2)
@@ -126,16 +130,19 @@ def basket_profile(sales: DataFrame) -> DataFrame:
         F.count_distinct("customer_id_hash").alias("customers"),
         mean_price.alias("avg_unit_price"),
         F.round(F.try_divide(lines, invoices), 1).alias("avg_lines_per_invoice"),
-    )
-
-
-def clean_snapshot(sales: DataFrame) -> DataFrame:
-    """One row with the size, breadth, revenue and date range of the clean lines."""
-    return sales.agg(
-        F.count("*").alias("lines"),
         F.count_distinct("stock_code").alias("products"),
         F.count_distinct("country").alias("countries"),
         money_sum("revenue").alias("revenue"),
         F.min("sale_date").cast("string").alias("min_date"),
         F.max("sale_date").cast("string").alias("max_date"),
     )
+
+
+def basket_profile(sales: DataFrame) -> DataFrame:
+    """One row on order size: lines, invoices, customers, mean price per line and lines per invoice."""
+    return sales_profile(sales).select(*BASKET_PROFILE)
+
+
+def clean_snapshot(sales: DataFrame) -> DataFrame:
+    """One row with the size, breadth, revenue and date range of the clean lines."""
+    return sales_profile(sales).select(*SNAPSHOT)

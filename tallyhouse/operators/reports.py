@@ -1,6 +1,6 @@
 """The five Markdown reports. Each is one row: `source`, its tables, and the whole `text`."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 from functools import reduce
 
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.markdown import count_text, decimal_text, metric_table, money_text, table_agg
 from tallyhouse.functions.months import month_label
-from tallyhouse.operators import kpis
+from tallyhouse.operators import anomalies, kpis
 
 # The file name and title of each report. Chunk ids derive from file names and headings, so both stay fixed.
 REPORTS = {
@@ -52,10 +52,14 @@ def _or_none(text: Column | str) -> Column:
     return F.coalesce(text, F.lit("None"))
 
 
+def _with_warnings(advice: str, findings: DataFrame, kinds: Sequence[str]) -> Column:
+    return F.concat_ws("\n\n- ", F.lit(advice), anomalies.notes_on(findings, kinds, "\n- "))
+
+
 def monthly_revenue_report(
-    total: DataFrame, monthly: DataFrame, stats: DataFrame, generated_at: datetime | None = None
+    total: DataFrame, monthly: DataFrame, stats: DataFrame, findings: DataFrame, generated_at: datetime | None = None
 ) -> DataFrame:
-    """Total revenue, the monthly statistics and the monthly series, from those three gold tables."""
+    """Total revenue, the monthly statistics and the monthly series from those gold tables, with their anomalies."""
     statistics = {
         "Average monthly revenue": money_text("avg_monthly_revenue"),
         "Median monthly revenue": money_text("median_monthly_revenue"),
@@ -77,14 +81,13 @@ def monthly_revenue_report(
         stats.select(metric_table(statistics)).scalar().alias("stats_md"),
         "series_md",
     )
+    summary = F.format_string("Total revenue is %s, earned in %s months with sales.", "total", "months")
+    advice = "A month without sales has no row. Late deliveries can still raise earlier months."
     sections = {
-        SUMMARY: F.format_string("Total revenue is %s, earned in %s months with sales.", "total", "months"),
+        SUMMARY: F.concat_ws(" ", summary, anomalies.notes_on(findings, anomalies.BREAKS, " ")),
         "Gold KPIs (monthly_stats)": F.col("stats_md"),
         "Monthly series (monthly_sales)": F.col("series_md"),
-        NOTES: (
-            "A month without sales has no row. The latest month may be incomplete, so check the date "
-            "range before calling it a drop in the trend. Late deliveries can still raise earlier months."
-        ),
+        NOTES: _with_warnings(advice, findings, anomalies.MONTHLY),
     }
     return _report(figures, "monthly", sections, generated_at)
 
@@ -130,8 +133,8 @@ def geography_report(sales: DataFrame, generated_at: datetime | None = None) ->
     return _report(figures, "geography", sections, generated_at)
 
 
-def basket_report(sales: DataFrame, generated_at: datetime | None = None) -> DataFrame:
-    """The five figures of `basket_profile`."""
+def basket_report(profile: DataFrame, findings: DataFrame, generated_at: datetime | None = None) -> DataFrame:
+    """The five figures of a `kpis.basket_profile`, with the findings about them."""
     metrics = {
         "Line items": count_text("lines"),
         "Distinct invoices": count_text("invoices"),
@@ -139,20 +142,18 @@ def basket_report(sales: DataFrame, generated_at: datetime | None = None) -> Dat
         "Avg unit price": money_text("avg_unit_price"),
         "Avg lines per invoice": _or_none(decimal_text("avg_lines_per_invoice")),
     }
-    figures = kpis.basket_profile(sales).select(metric_table(metrics).alias("table_md"))
+    figures = profile.select(metric_table(metrics).alias("table_md"))
+    advice = "The average price is per line and includes free goods. An invoice number that was reused counts once."
     sections = {
         SUMMARY: "Basket size shows how accounts order: many lines per invoice point to wholesale buying.",
         "Metrics": F.col("table_md"),
-        NOTES: (
-            "A line is one product on an invoice, not an order. The average price is per line and "
-            "includes free goods. An invoice number that was reused counts once."
-        ),
+        NOTES: _with_warnings(advice, findings, anomalies.BASKETS),
     }
     return _report(figures, "baskets", sections, generated_at)
 
 
-def data_quality_report(sales: DataFrame, generated_at: datetime | None = None) -> DataFrame:
-    """The figures of `clean_snapshot` and the rules that produced them."""
+def data_quality_report(snapshot: DataFrame, generated_at: datetime | None = None) -> DataFrame:
+    """The figures of a `kpis.clean_snapshot` and the rules that produced them."""
     metrics = {
         "Lines": count_text("lines"),
         "Products": count_text("products"),
@@ -160,7 +161,7 @@ def data_quality_report(sales: DataFrame, generated_at: datetime | None = None)
         "Revenue": money_text("revenue"),
         "Date range": F.concat_ws(" → ", _or_none("min_date"), _or_none("max_date")),
     }
-    figures = kpis.clean_snapshot(sales).select(metric_table(metrics).alias("table_md"))
+    figures = snapshot.select(metric_table(metrics).alias("table_md"))
     sections = {
         "Cleaned snapshot (sales_clean)": F.col("table_md"),
         "Cleaning rules": "\n".join(f"{number}. {rule}" for number, rule in enumerate(CLEANING_RULES, 1)),
@@ -173,15 +174,19 @@ def data_quality_report(sales: DataFrame, generated_at: datetime | None = None)
 
 
 def all_reports(
-    sales: DataFrame, gold: Mapping[str, DataFrame], generated_at: datetime | None = None
+    sales: DataFrame,
+    gold: Mapping[str, DataFrame],
+    profile: DataFrame,
+    findings: DataFrame,
+    generated_at: datetime | None = None,
 ) -> DataFrame:
-    """The five reports as a corpus of `source` and `text`."""
+    """The five reports as a corpus of `source` and `text`, given the `kpis.sales_profile` and known anomalies."""
     monthly = [gold[name] for name in ("total_revenue", "monthly_sales", "monthly_stats")]
     reports = [
-        monthly_revenue_report(*monthly, generated_at),
+        monthly_revenue_report(*monthly, findings, generated_at),
         product_report(gold["top_products"], generated_at),
         geography_report(sales, generated_at),
-        basket_report(sales, generated_at),
-        data_quality_report(sales, generated_at),
+        basket_report(profile, findings, generated_at),
+        data_quality_report(profile, generated_at),
     ]
     return reduce(DataFrame.unionByName, [report.select("source", "text") for report in reports])

@@ -9,6 +9,8 @@ from tallyhouse.operators.ranking import overall, top_per_group
 from tallyhouse.session import materialize
 
 NEGLIGIBLE = 1e-9
+STEP_FACTOR = 5.0
+CAUSES = ("new", "returning", "lost", "growing", "shrinking")
 
 
 def monthly_revenue(sales: DataFrame) -> DataFrame:
@@ -96,25 +98,72 @@ def rolling_product_revenue(sales: DataFrame, periods: int = 3) -> DataFrame:
     )
 
 
-def month_over_month(sales: DataFrame, factor: float = 5.0) -> DataFrame:
-    """Each month against the last earlier one with sales; a rise or fall by `factor` is a step change."""
+def flag_step_changes(monthly: DataFrame, factor: float = STEP_FACTOR) -> DataFrame:
+    """Set each month's `revenue` against that of the row before; a rise or fall by `factor` is a step change."""
     in_order = Window.orderBy("sale_month")
-    paired = monthly_revenue(sales).select(
-        "sale_month",
-        "revenue",
-        F.lag("sale_month").over(in_order).alias("previous_month"),
-        F.lag("revenue").over(in_order).alias("previous_revenue"),
+    paired = monthly.withColumns(
+        {"previous_month": F.lag("sale_month").over(in_order), "previous_revenue": F.lag("revenue").over(in_order)}
     )
     ratio = F.try_divide(pence("revenue"), pence("previous_revenue"))
     step = F.coalesce((ratio >= factor) | (ratio <= 1 / factor), F.lit(False))
     return paired.withColumns({"ratio": ratio, "step_change": step})
 
 
-def partial_last_month(sales: DataFrame) -> DataFrame:
-    """The monthly trend, with the final month flagged if the data stops before its last day."""
+def month_over_month(sales: DataFrame, factor: float = STEP_FACTOR) -> DataFrame:
+    """Each month against the last earlier one with sales, with its step changes flagged."""
+    return flag_step_changes(monthly_revenue(sales).drop("last_sale_date"), factor)
+
+
+def flag_partial_month(monthly: DataFrame) -> DataFrame:
+    """Flag the final month if its `last_sale_date` is before its last day."""
     is_final = F.lead("sale_month").over(Window.orderBy("sale_month")).isNull()
     missing = F.when(is_final, F.datediff(F.last_day("last_sale_date"), "last_sale_date")).otherwise(0)
-    return monthly_revenue(sales).withColumns({"is_partial": missing > 0, "days_missing": missing})
+    return monthly.withColumns({"is_partial": missing > 0, "days_missing": missing})
+
+
+def partial_last_month(sales: DataFrame) -> DataFrame:
+    """The monthly trend, with the final month flagged if the data stops before its last day."""
+    return flag_partial_month(monthly_revenue(sales))
+
+
+def revenue_bridge(sales: DataFrame) -> DataFrame:
+    """Split each market's change in revenue from one calendar month to the next by its `CAUSES`.
+
+    An account is new in a market in its first month there, returning after a gap, and lost in the month
+    after one with lines. `top_account` moved most either way; the least pseudonym wins a tie.
+    """
+    month, amount = F.col("month"), F.col("pence")
+    active = materialize(
+        sales.groupBy("country", "customer_id_hash", month_number("sale_date").alias("month")).agg(
+            F.sum(pence("revenue")).alias("pence")
+        )
+    )
+    history = Window.partitionBy("country", "customer_id_hash").orderBy("month")
+    gap = month - F.lag("month").over(history)
+    before = F.when(gap == 1, F.lag("pence").over(history)).otherwise(0.0)
+    cause = F.when(gap.isNull(), "new").when(gap > 1, "returning").when(amount > before, "growing")
+
+    def move(*values: Column) -> Column:
+        return F.struct(*(value.alias(name) for value, name in zip(values, ("month", "before", "after", "cause"))))
+
+    stays = F.lead("month").over(history).eqNullSafe(month + 1)
+    leaves = F.when(~stays, move(month + 1, amount, F.lit(0.0), F.lit("lost")))
+    moves = active.withColumn("moves", F.array(move(month, before, amount, cause.otherwise("shrinking")), leaves))
+    moves = moves.select("country", "customer_id_hash", F.inline("moves"))
+    difference = F.col("after") - F.col("before")
+    top = F.min(F.struct(-F.abs(difference), "customer_id_hash", difference.alias("difference")))
+    shares = {cause: F.sum(F.when(F.col("cause") == cause, difference).otherwise(0.0)) for cause in CAUSES}
+    return (
+        moves.where((month > overall(active, F.min("month"))) & (month <= overall(active, F.max("month"))))
+        .groupBy("country", month_start(month).alias("sale_month"))
+        .agg(
+            (F.sum("after") / 100).alias("revenue"),
+            (F.sum("before") / 100).alias("previous_revenue"),
+            *[(share / 100).alias(f"from_{cause}") for cause, share in shares.items()],
+            top["customer_id_hash"].alias("top_account"),
+            (top["difference"] / 100).alias("top_difference"),
+        )
+    )
 
 
 def year_over_year(sales: DataFrame) -> DataFrame:

@@ -88,3 +88,22 @@ GOLD = {
 }
 
 PUBLISHED = {SILVER_TABLE: SILVER, **GOLD}
+
+_OBJECT_COLUMNS = _table(
+    ("transaction_id", StringType(), "digest of the account, invoice number and time"),
+    ("customer_country", StringType(), "market of the account's latest sale"),
+    ("product_description", StringType(), "last of the product's labels in text order"),
+    ("product_price", DoubleType(), "price on most of the product's lines"),
+)
+
+
+def _object(*names: str) -> StructType:
+    return StructType([(SILVER if name in SILVER.names else _OBJECT_COLUMNS)[name] for name in names])
+
+
+BUSINESS_OBJECTS = {
+    "customers": _object("customer_id_hash", "customer_country"),
+    "transactions": _object("transaction_id", "invoice_no", "invoice_date", "customer_id_hash"),
+    "products": _object("stock_code", "product_description", "product_price"),
+    "transaction_lines": _object("transaction_id", "stock_code", "country", "quantity", "unit_price", "revenue"),
+}
