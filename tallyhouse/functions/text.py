@@ -29,17 +29,17 @@ def words(text: Column | str) -> Column:
     return F.transform(runs, lambda run: F.lower(run))
 
 
+def unicode_words(text: Column | str) -> Column:
+    """The runs of letters and digits of any script, in lower case; none for a null text."""
+    runs = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(r"[\p{L}\p{N}\p{M}]+"), 0)
+    return F.transform(runs, lambda run: F.lower(run))
+
+
 def wording(text: Column | str) -> Column:
     """The `words` joined by spaces, so that case, spacing and punctuation make no difference."""
     return F.array_join(words(text), " ")
 
 
-def phrases(text: Column | str, longest: int) -> Column:
-    """Every run of up to `longest` consecutive `words`."""
-    patterns = [rf"(?<![^ ])(?=((?:[^ ]+ ){{{extra}}}[^ ]+))" for extra in range(longest)]
-    return F.concat(*[F.regexp_extract_all(wording(text), F.lit(pattern)) for pattern in patterns])
-
-
 def word_pairs(tokens: Column) -> Column:
     """Each word joined to the next. The last is joined to '$', which tells where a text ends."""
     following = F.slice(tokens, 2, F.size(tokens))
