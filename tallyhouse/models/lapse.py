@@ -6,7 +6,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.models.outcome import Outcome, record_outcome
+from tallyhouse.models.outcome import Outcome, converged, record_outcome
 from tallyhouse.operators.ranking import overall
 from tallyhouse.session import materialize
 
@@ -14,7 +14,7 @@ FEATURES = ("recency_days", "frequency", "recent_frequency", "tenure_days")
 RECENT_DAYS = 90
 
 
-def predict_lapse(sales: DataFrame, place: str, horizon_days: int = 90) -> Outcome:
+def predict_lapse(sales: DataFrame, place: str, horizon_days: int = 90, max_passes: int = 200) -> Outcome:
     """Score each account as of `horizon_days` before the last sale, beside whether it did lapse.
 
     The model learns from the same question asked one horizon earlier, whose answers were all known by
@@ -22,7 +22,7 @@ def predict_lapse(sales: DataFrame, place: str, horizon_days: int = 90) -> Outco
     """
     orders = _orders(sales)
     known = orders.where(F.col("days_ago") >= horizon_days)
-    model = _fit(_rhythm(known, 2 * horizon_days))
+    model = _fit(_rhythm(known, 2 * horizon_days), max_passes)
     rows = _rhythm(orders, horizon_days).select("customer_id_hash", "recency_days", "frequency", "lapsed", _risk(model))
     labelled = rows.withColumn("label", F.col("lapsed").cast("double"))
     area = BinaryClassificationEvaluator(rawPredictionCol="risk").evaluate(labelled)
@@ -60,7 +60,7 @@ def _rhythm(orders: DataFrame, cutoff_days_ago: int) -> DataFrame:
     return materialize(accounts.where(F.col("frequency") > 0))
 
 
-def _fit(accounts: DataFrame) -> dict:
+def _fit(accounts: DataFrame, max_passes: int) -> dict:
     """Weights on the features' logarithms, rounded so that the order of summing cannot show."""
     if accounts.select("lapsed").distinct().count() < 2:
         return {"intercept": 0.0, "weights": {}}
@@ -68,6 +68,7 @@ def _fit(accounts: DataFrame) -> dict:
         array_to_vector(F.array(*map(F.log1p, FEATURES))).alias("features"),
         F.col("lapsed").cast("double").alias("label"),
     )
-    fitted = LogisticRegression(regParam=0.01, maxIter=25, tol=1e-4).fit(examples)
+    fitted = LogisticRegression(regParam=0.01, maxIter=max_passes, tol=1e-4).fit(examples)
+    converged("The lapse model", fitted.summary.totalIterations, max_passes)
     weights = dict(zip(FEATURES, fitted.coefficients.toArray().round(5).tolist()))
     return {"intercept": round(fitted.intercept, 5), "weights": weights}

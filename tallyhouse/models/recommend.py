@@ -11,23 +11,23 @@ from pyspark.sql import functions as F
 from tallyhouse.models.outcome import Outcome, record_outcome
 from tallyhouse.operators.baskets import basket_items, shared_baskets
 from tallyhouse.operators.ranking import overall, running_totals, top_per_group
-from tallyhouse.session import materialize, shuffle_partitions
+from tallyhouse.session import materialize, tasks_for
 from tallyhouse.sources.layers import replace_layer
 
 ACCOUNT = "customer_id_hash"
 PURCHASE = [ACCOUNT, "stock_code"]
 
-NEIGHBOURS_PER_PRODUCT = 10
-MIN_SHARED_BASKETS = 3
-MIN_SHARED_FRACTION = 0.1
 # Imagined baskets without a match, which keep two rare products from looking alike by chance.
 SHRINKAGE = 5
 POSITIONS_PER_ROW = 10_000
 
 
-def recommend_products(sales: DataFrame, place: str, k: int = 10, holdout_days: int = 90) -> Outcome:
+def recommend_products(
+    sales: DataFrame, place: str, k: int = 10, holdout_days: int = 90, min_shared: int = 3, min_fraction: float = 0.1
+) -> Outcome:
     """Rank for each account `k` products that it had not bought by `holdout_days` before the last sale.
 
+    Two products are similar if `min_shared` baskets, and `min_fraction` of each one's baskets, hold both.
     Later purchases are only used to count the hits, beside those of suggesting the most popular products.
     """
     last_day = sales.agg(F.max("sale_date")).first()[0]
@@ -36,7 +36,7 @@ def recommend_products(sales: DataFrame, place: str, k: int = 10, holdout_days:
     # Keeping an account's purchases side by side lets its similarities add up before they are shuffled.
     bought = materialize(history.select(*PURCHASE).distinct().hint("rebalance", ACCOUNT))
     popularity = replace_layer(_popularity(bought), f"{place}/popularity")
-    neighbours = replace_layer(_neighbours(history), f"{place}/neighbours")
+    neighbours = replace_layer(_neighbours(history, min_shared, min_fraction), f"{place}/neighbours")
 
     baseline = materialize(_most_popular_new(bought, popularity, k))
     suggestions = materialize(_suggest(bought, baseline, popularity, neighbours, k))
@@ -75,17 +75,15 @@ def _popularity(bought: DataFrame) -> DataFrame:
     return ranked.select("stock_code", "position", share.alias("share"))
 
 
-def _neighbours(history: DataFrame) -> DataFrame:
-    """Each product's most similar ones, by the share of their baskets that hold both."""
-    pairs = shared_baskets(basket_items(history), MIN_SHARED_BASKETS, MIN_SHARED_FRACTION)
+def _neighbours(history: DataFrame, min_shared: int, min_fraction: float) -> DataFrame:
+    """All of each product's similar ones, by the share of their baskets that hold both."""
+    pairs = shared_baskets(basket_items(history), min_shared, min_fraction)
     either = F.col("product_baskets") + F.col("partner_baskets") - F.col("shared")
     product, partner = F.col("product").cast("string"), F.col("partner").cast("string")
-    both_ways = pairs.select(
+    return pairs.select(
         F.stack(F.lit(2), product, partner, partner, product).alias("stock_code", "neighbour"),
         (F.col("shared") / (either + SHRINKAGE)).alias("similarity"),
     )
-    closest_first = [F.desc("similarity"), "neighbour"]
-    return top_per_group(both_ways, "stock_code", closest_first, NEIGHBOURS_PER_PRODUCT).drop("rank")
 
 
 def _most_popular_new(bought: DataFrame, popularity: DataFrame, k: int) -> DataFrame:
@@ -99,7 +97,7 @@ def _most_popular_new(bought: DataFrame, popularity: DataFrame, k: int) -> DataF
         bought.groupBy(ACCOUNT)
         .count()
         .withColumn("start", F.explode(F.sequence(F.lit(1), reach, F.lit(POSITIONS_PER_ROW))))
-        .repartition(shuffle_partitions(bought.sparkSession), ACCOUNT, "start")
+        .repartition(tasks_for(bought), ACCOUNT, "start")
         .withColumn("position", F.explode(F.sequence(start, F.least(start + POSITIONS_PER_ROW - 1, reach))))
         .join(popularity, "position")
     )

@@ -5,14 +5,14 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.models.outcome import Outcome, record_outcome
+from tallyhouse.models.outcome import Outcome, converged, record_outcome
 from tallyhouse.operators.accounts import account_measures
 from tallyhouse.session import cached, in_fixed_order
 
 MEASURES = ("recency_days", "frequency", "monetary")
 
 
-def segment_accounts(sales: DataFrame, place: str, k: int = 5) -> Outcome:
+def segment_accounts(sales: DataFrame, place: str, k: int = 5, max_passes: int = 1000) -> Outcome:
     """Put every account into one of at most `k` segments, numbered from the highest mean spend down.
 
     Recency, frequency and spend are compared as standardized logarithms, or the largest accounts would
@@ -27,7 +27,7 @@ def segment_accounts(sales: DataFrame, place: str, k: int = 5) -> Outcome:
     points = in_fixed_order(accounts, "customer_id_hash").withColumn("features", array_to_vector(F.array(*point)))
     with cached(points):
         # Unlike the default solver, this one copes with fewer than k distinct points.
-        fitted = KMeans(k=k, seed=1, maxIter=50, tol=0.02, solver="row").fit(points)
+        fitted = KMeans(k=k, seed=1, maxIter=max_passes, tol=0.02, solver="row").fit(points)
     assigned = fitted.transform(points)
     by_spend = assigned.groupBy("prediction").agg(F.avg("monetary").alias("spend"))
     clusters = [row.prediction for row in by_spend.orderBy(F.desc("spend"), "prediction").take(k)]
@@ -35,4 +35,5 @@ def segment_accounts(sales: DataFrame, place: str, k: int = 5) -> Outcome:
     centres = fitted.clusterCenters()
     model = {"mean_and_deviation_of_log": scaling, "centres": [centres[c].tolist() for c in clusters]}
     rows = assigned.select(*accounts.columns, segment.alias("segment"))
-    return record_outcome(rows, place, model, {"squared_distance": fitted.summary.trainingCost})
+    settled = converged("Segmenting", fitted.summary.numIter, max_passes)
+    return record_outcome(rows, place, model, {"squared_distance": fitted.summary.trainingCost, "converged": settled})

@@ -20,6 +20,7 @@ TIE_SCALE = 1e9
 SCORED_AT_ONCE = 1024
 BATCHES_PER_STRETCH = 100
 HITS = pa.schema([("question_id", pa.int64()), ("id", pa.int64()), ("score", pa.float64())])
+CELL_SUMS = pa.schema([("region", pa.int32()), ("cell", pa.int32()), ("embedding", pa.list_(pa.float64()))])
 NEAREST = pa.struct([("clusters", pa.list_(pa.int32())), ("similarity", pa.float64())])
 
 
@@ -71,15 +72,6 @@ def _stretches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(stretch)
 
 
-def pool_minor_products(batches: Iterable[pa.RecordBatch], error: float) -> Iterator[pa.RecordBatch]:
-    """Sum each stretch's `quantity` by `month` and `stock_code`; sums under `error` of a month lose their code."""
-    for stretch in _stretches(batches):
-        sums = stretch.to_pandas().groupby(["month", "stock_code"], as_index=False, sort=False).sum()
-        sums.loc[sums.quantity < error * sums.groupby("month").quantity.transform("sum"), "stock_code"] = None
-        pooled = sums.groupby(["month", "stock_code"], as_index=False, dropna=False).sum()
-        yield pa.RecordBatch.from_pandas(pooled.astype({"stock_code": object}), stretch.schema)
-
-
 def collapse_edges(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace each stretch of edges by stars that connect the same nodes, centred on the least of them."""
     for stretch in _stretches(batches):
@@ -124,6 +116,29 @@ def closest_centres(vectors: pa.Array, centres: pa.Table, count: int) -> pa.Arra
     return nearest.take(pa.array(present.cumsum() - 1, mask=~present))
 
 
+def _nearest_cell(unit: np.ndarray, centres: pa.Table) -> np.ndarray:
+    centres = centres.sort_by("cell")
+    sums = pc.list_flatten(centres["embedding"]).to_numpy().reshape(centres.num_rows, -1).astype(np.float64)
+    lengths = np.linalg.norm(sums, axis=1)
+    return centres["cell"].to_numpy()[best_columns(unit @ sums.T / np.where(lengths > 0, lengths, 1), 1)[:, 0]]
+
+
+def place_in_cells(vectors: pa.Table, centres: pa.Table) -> pa.Table:
+    """Give a block of one region's vectors the `cell` of their closest centre."""
+    cells = _nearest_cell(unit_rows(vectors["embedding"]), centres) if vectors.num_rows else []
+    return vectors.select(["id", "embedding", "region"]).append_column("cell", pa.array(cells, pa.int32()))
+
+
+def sum_by_cell(vectors: pa.Table, centres: pa.Table) -> pa.Table:
+    """Add up the directions of a block of one region's vectors by their closest centre."""
+    if not vectors.num_rows:
+        return CELL_SUMS.empty_table()
+    unit = unit_rows(vectors["embedding"])
+    cells, own = np.unique(_nearest_cell(unit, centres), return_inverse=True)
+    sums = (own == np.arange(len(cells))[:, None]) @ unit
+    return pa.table([vectors["region"][: len(cells)], cells, list(sums)], schema=CELL_SUMS)
+
+
 def best_hits(question_ids: np.ndarray, questions: np.ndarray, chunks: pa.Table, k: int) -> pa.Table:
     """Each question's `k` closest chunks in every slice of `chunks`; the lower id wins a tie."""
     hits = []

@@ -107,6 +107,18 @@ def test_suggestions_are_new_to_the_account_and_beat_popularity(sales, cutoff, f
     assert hits >= baseline_hits
 
 
+def test_every_similar_product_counts(spark, folder):
+    baskets = [line(invoiceno=number, stockcode=code, customerid=1) for number in range(3) for code in range(13)]
+    lines = [*baskets, line(invoiceno=9, stockcode=0, customerid=2), line(invoicedate="2025-01-01 00:00:00")]
+    rows = recommend.recommend_products(builders.sales(spark, lines), folder, k=12).rows.collect()
+    assert [row.score for row in rows] == pytest.approx([1 / 2 + 3 / (4 + recommend.SHRINKAGE)] * 12)
+
+
+def test_a_fit_that_runs_out_of_passes_says_so(sales, folder, caplog):
+    assert not segments.segment_accounts(sales, folder, max_passes=1).quality["converged"]
+    assert "had not settled" in caplog.text
+
+
 def test_a_small_catalogue_is_suggested_whole(spark, folder):
     lines = [line(stockcode=code, customerid=1) for code in (1, 2, 3)] + [line(stockcode=1, customerid=2)]
     lines.append(line(stockcode=4, invoicedate="2025-01-01 00:00:00"))
