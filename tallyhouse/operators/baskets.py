@@ -14,7 +14,7 @@ from tallyhouse.functions.money import money_sum
 from tallyhouse.operators.components import component_roots
 from tallyhouse.operators.kernels import count_partners
 from tallyhouse.operators.ranking import overall, top_per_group
-from tallyhouse.session import materialize, shuffle_partitions
+from tallyhouse.session import dealt_out, materialize, tasks_for
 
 PRODUCTS_PER_SLICE = 1024
 BASKETS_PER_SALT = 50_000
@@ -72,7 +72,7 @@ def shared_baskets(
 
 def _propose_pairs(members: DataFrame, slice_size: int, baskets_per_salt: int) -> DataFrame:
     """Count over the baskets not deferred, keeping pairs that the deferred ones could still qualify."""
-    tasks = shuffle_partitions(members.sparkSession)
+    tasks = tasks_for(members)
     slice_count = F.ceil(F.col("size") / slice_size)
     salt_count = F.ceil(F.col("baskets") / baskets_per_salt)
     # All baskets list their products in one order, by hash, and a pair is counted by its earlier member.
@@ -162,32 +162,31 @@ def frequent_product_sets(sales: DataFrame, min_baskets: int = 10, min_support:
 
     Infrequent products go before baskets are assembled, which bounds even the largest basket by the
     mean basket size over `min_support`, and equal baskets are merged. Sets then grow by one product per
-    pass, and only frequent ones grow on. Baskets stay where they are and only counts are shuffled, whereas
+    pass, and only frequent ones grow on from where they are stored. Only counts are shuffled, whereas
     FP-growth would gather all baskets of a product, at least `min_support` of the data, in one task.
     """
     items = basket_items(sales)
     all_baskets = items.select("basket").distinct().count()
     needed = max(min_baskets, math.ceil(Fraction(str(min_support)) * all_baskets))
     frequent = materialize(items.groupBy("product").count().where(F.col("count") >= needed))
-    baskets = materialize(
+    baskets = (
         items.join(frequent, "product", "left_semi")
         .groupBy("basket")
         .agg(F.sort_array(F.collect_list(F.col("product").cast("string"))).alias("rest"))
         .groupBy("rest")
         .agg(F.count("*").alias("baskets"), F.lit(None).cast("string").alias("stock_codes"))
-        .repartition(shuffle_partitions(sales.sparkSession))
     )
-    occurrences, levels = baskets, []
+    occurrences, levels = dealt_out(baskets), []
     # A frequent set of n + 1 products has n + 1 frequent subsets of n.
     while not levels or levels[-1].count() > len(levels):
-        grown = occurrences.select("*", F.posexplode("rest").alias("place", "code")).select(
+        grown = materialize(occurrences).select("*", F.posexplode("rest").alias("place", "code")).select(
             F.concat_ws(",", "stock_codes", "code").alias("stock_codes"),
             F.slice("rest", F.col("place") + 2, F.size("rest")).alias("rest"),
             "baskets",
         )
         counted = grown.groupBy("stock_codes").agg(F.sum("baskets").alias("baskets"))
         levels.append(materialize(counted.where(F.col("baskets") >= needed)))
-        occurrences = grown.join(levels[-1], "stock_codes", "left_semi")
+        occurrences = grown.where(F.size("rest") > 0).join(levels[-1], "stock_codes", "left_semi")
     return reduce(DataFrame.union, levels).select(
         "stock_codes",
         F.size(F.split("stock_codes", ",")).alias("set_size"),

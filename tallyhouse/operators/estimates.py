@@ -1,14 +1,11 @@
 """Summaries that trade a stated error for far smaller shuffles."""
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import money_sum
-from tallyhouse.functions.months import month_number, month_start
-from tallyhouse.operators.kernels import pool_minor_products
 from tallyhouse.session import materialize
 
 COUNTED = {"invoices": "invoice_no", "customers": "customer_id_hash", "products": "stock_code"}
@@ -59,20 +56,13 @@ def approx_order_quantiles(
     )
 
 
-def notable_products(sales: DataFrame, share: float = 0.005, error: float = 0.0005) -> DataFrame:
-    """The products that make up `share` of a month's units, and none that is over `error` short of it.
+def notable_products(sales: DataFrame, share: float = 0.005) -> DataFrame:
+    """The products that make up `share` of a month's units.
 
-    Each task passes on only the products with at least `error` of the units that it saw in a month, so
-    the shuffle does not grow with the catalogue. An estimate is at most `error` of its month too low.
+    Tasks add up their own lines before the shuffle, so the exact sums cost no more than a sketch would.
     """
-    units = sales.select(month_number("sale_date").alias("month"), "stock_code", "quantity")
-    # A summary depends on the order of its rows, so it is stored before a retried task could redo it.
-    summaries = materialize(units.mapInArrow(partial(pool_minor_products, error=error), units.schema))
-    products = summaries.groupBy("month", "stock_code").agg(F.sum("quantity").alias("estimated_quantity"))
-    months = summaries.groupBy("month").agg(F.sum("quantity").alias("month_quantity"))
-    notable = F.col("estimated_quantity") >= (share - error) * F.col("month_quantity")
-    return (
-        products.join(F.broadcast(months), "month")
-        .where(F.isnotnull("stock_code") & notable)
-        .select(month_start(F.col("month")).alias("sale_month"), "stock_code", "estimated_quantity", "month_quantity")
-    )
+    products = materialize(sales.groupBy("sale_month", "stock_code").agg(F.sum("quantity").alias("estimated_quantity")))
+    months = products.groupBy("sale_month").agg(F.sum("estimated_quantity").alias("month_quantity"))
+    # The margin keeps a product that is exactly at the share from being lost to rounding.
+    notable = F.col("estimated_quantity") >= (share - 1e-12) * F.col("month_quantity")
+    return products.join(F.broadcast(months), "sale_month").where(notable)

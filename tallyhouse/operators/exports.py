@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.parsing import INTEGER, computed_once, exact_timestamp, finite_number, trimmed_text
 from tallyhouse.schemas import RAW_FIELDS
-from tallyhouse.session import materialize, shuffle_partitions
+from tallyhouse.session import dealt_out, materialize
 
 # A comma and the field after it: quoted, with quotes doubled inside, or bare.
 FIELD = r',("[^"]*+(?:""[^"]*+)*+"(?=,|\z)|[^,]*+)'
@@ -49,9 +49,9 @@ def export_records(exports: DataFrame, large_file_bytes: int = LARGE_FILE_BYTES)
     large file are dealt out before they are parsed; the others are not shuffled.
     """
     large = F.octet_length("content") > large_file_bytes
-    dealt_out = _record_lines(exports.where(large)).repartition(shuffle_partitions(exports.sparkSession))
+    spread = dealt_out(_record_lines(exports.where(large)))
     fields = F.transform(_fields(F.col("line")), _unquoted)
-    records = _record_lines(exports.where(~large)).union(dealt_out).withColumn("fields", computed_once(fields))
+    records = _record_lines(exports.where(~large)).union(spread).withColumn("fields", computed_once(fields))
     values = [F.get("fields", F.col("places")[place]) for place in range(len(RAW_FIELDS))]
     return records.select(
         *[trimmed_text(value).alias(name) for name, value in zip(RAW_FIELDS, values)],

@@ -95,12 +95,13 @@ def price_outliers(sales: DataFrame, deviations: float = 3.0, slack: float = 0.0
 
 def _narrow_bounds(standing: DataFrame, deviations: float, slack: float) -> DataFrame:
     """Each product's `mean`, the prices from `low` to `high` that stay, and whether all do (`settled`)."""
-    price = F.col("unit_price")
-    lines, total, squares = (F.sum(F.col("lines") * term) for term in (1, price, price * price))
-    mean = total / lines
-    reach = deviations * F.sqrt(F.greatest(F.try_divide(squares - total * mean, lines - 1), F.lit(0.0))) + slack
+    price, lines = F.col("unit_price"), F.sum("lines")
+    # Squares are taken about the mean; those of the prices themselves would drown a small spread.
+    centres = standing.groupBy("stock_code").agg((F.sum(F.col("lines") * price) / lines).alias("centre"))
+    mean, squares = F.max("centre"), F.sum(F.col("lines") * F.pow(price - F.col("centre"), 2))
+    reach = deviations * F.sqrt(F.zeroifnull(F.try_divide(squares, lines - 1))) + slack
     low, high = F.greatest(F.max("low"), mean - reach), F.least(F.min("high"), mean + reach)
     settled = (F.min(price) >= low) & (F.max(price) <= high)
-    return standing.groupBy("stock_code").agg(
+    return standing.join(centres, "stock_code").groupBy("stock_code").agg(
         mean.alias("mean"), low.alias("low"), high.alias("high"), settled.alias("settled")
     )

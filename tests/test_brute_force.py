@@ -111,6 +111,8 @@ def test_price_outliers_are_trimmed_until_none_is_left(spark):
         "3": [9.99],
         "4": [1.0, 1000.0],
         "5": [0.1] * 30,
+        "6": [100_000_000 + step % 6 / 10 for step in range(30)],
+        "7": [100_000_000 + step % 6 / 10 for step in range(30)] + [100_000_009.0, 1e13],
     }
     lines = [
         line(invoiceno=number, stockcode=code, unitprice=price)

@@ -6,8 +6,9 @@ import pytest
 
 from tallyhouse.operators import trends
 from tallyhouse.plans import silver
-from tallyhouse.queries import accounts, kpis, quality, retrieval
-from tests.builders import line, sales
+from tallyhouse.queries import accounts, estimates, kpis, quality, retrieval
+from tallyhouse.queries.trends import top_products_per_month
+from tests.builders import SALT, line, sales
 
 
 @pytest.fixture
@@ -56,8 +57,23 @@ def test_word_scores_add_up_without_a_shuffle_of_their_own(spark, tiny_dir, plan
     assert "Cartesian" not in text and "NestedLoop" not in text
 
 
+def test_recent_leaders_drop_older_lines_before_parsing_and_deduplication(spark, tiny_dir, plan):
+    text = plan(top_products_per_month(spark, tiny_dir))
+    assert nodes(text, "Scan parquet") == 1
+    assert re.search(r"\(2\) Filter\n.*\n.*trim\(invoicedate\S*, None\) >= \d{4}-\d\d", text)
+
+
+def test_bestsellers_never_leave_the_jvm(spark, tiny_dir, plan, monkeypatch):
+    monkeypatch.setattr("tallyhouse.operators.estimates.materialize", lambda step: step)
+    assert not re.search("Python|Arrow|Pandas", plan(estimates.approx_bestsellers(spark, tiny_dir)))
+
+
+def test_a_table_is_scanned_alike_at_every_size(spark, tiny_dir, small_dir, plan):
+    assert [nodes(plan(kpis.total_revenue(spark, data)), "Exchange") for data in (tiny_dir, small_dir)] == [2, 2]
+
+
 def test_a_month_filter_prunes_silver_partitions(spark, folder, plan):
-    silver.store_silver(sales(spark, [line()]), folder)
+    silver.store_silver(sales(spark, [line()]), folder, SALT)
     january = silver.read_silver(spark, folder).where(silver.in_months(["2024-01-01"]))
     assert re.search(r"PartitionFilters: .*sale_month.*2024-01-01", plan(january))
     latest = trends.top_products_per_month(silver.read_silver(spark, folder))
