@@ -4,10 +4,12 @@ import argparse
 import logging
 import os
 from collections.abc import Sequence
+from datetime import date
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.plans import adhoc, daily, gold, index, metrics, reports
+from tallyhouse.plans import adhoc, daily, gold, index, metrics, objects, reports, silver
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.session import build_session
 from tallyhouse.sources.chunk_index import IndexEmpty
@@ -16,13 +18,14 @@ from tallyhouse.sources.markdown import read_markdown_folder, write_markdown_fol
 
 # Secrets come from the environment, because arguments show in process lists.
 SALT_VARIABLE = "TALLYHOUSE_SALT"
+NEW_SALT_VARIABLE = "TALLYHOUSE_NEW_SALT"
 LOGIN_VARIABLES = {"user": "TALLYHOUSE_DB_USER", "password": "TALLYHOUSE_DB_PASSWORD"}
 
 
-def _salt() -> str:
-    if not os.environ.get(SALT_VARIABLE):
-        raise SystemExit(f"Set {SALT_VARIABLE} to the salt for account pseudonyms")
-    return os.environ[SALT_VARIABLE]
+def _salt(variable: str = SALT_VARIABLE) -> str:
+    if not os.environ.get(variable):
+        raise SystemExit(f"Set {variable} to the salt for account pseudonyms")
+    return os.environ[variable]
 
 
 def _database(url: str | None) -> Database | None:
@@ -43,10 +46,35 @@ def _reload(spark: SparkSession, warehouse: Warehouse, args: argparse.Namespace)
 
 def _merge(spark: SparkSession, warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Merge a CSV delivery into the warehouse without reloading its history."""
-    months = daily.daily_merge(spark, args.delivery, warehouse.root, _salt())
+    months = daily.daily_merge(spark, args.delivery, args.date, warehouse.root, _salt(), _database(args.database))
     print("Changed months:", ", ".join(months) or "none")
 
 
+def _rotate(spark: SparkSession, warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Renew every account pseudonym under a new salt."""
+    salts = _salt(), _salt(NEW_SALT_VARIABLE)
+    lines = silver.rotate_salt(spark, warehouse.bronze, warehouse.silver, *salts, _database(args.database))
+    print(f"Renewed {lines} lines; from now on set {SALT_VARIABLE} to the new salt")
+
+
+def _compact(spark: SparkSession, warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Fold the parts that merges and edits have added to silver and to the search index."""
+    lines, chunks = silver.compact_silver(spark, warehouse.silver), index.compact_index(spark, warehouse.index)
+    print(f"Compacted {lines} lines and {chunks} chunks")
+
+
+def _objects(spark: SparkSession, warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Publish customers, transactions, products and transaction lines as linked tables."""
+    objects.publish_business_objects(spark, warehouse.silver, warehouse.objects)
+    for name, rows in objects.read_business_objects(spark, warehouse.objects).items():
+        print(f"{name}: {rows.count()}")
+
+
+def _anomalies(spark: SparkSession, warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Show what the current reports warn of."""
+    _show(reports.read_anomalies(spark, warehouse.reports).orderBy("period", "kind"))
+
+
 def _reports(spark: SparkSession, warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Refresh the five reports if the warehouse has changed."""
     switches = {"force": args.force, "check_only": args.check_only}
@@ -73,7 +101,7 @@ def _metric(spark: SparkSession, warehouse: Warehouse, args: argparse.Namespace)
 def _sql(spark: SparkSession, warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Run one read-only query on the published tables."""
     console = adhoc.open_console(spark, warehouse.silver, warehouse.gold)
-    answer = adhoc.run_query(console, args.query, args.max_rows, args.timeout)
+    answer = adhoc.run_query(console, args.query, args.max_rows, args.timeout, args.schema)
     if answer.status != "ok":
         raise SystemExit(f"{answer.status}: {answer.message}")
     _show(answer.rows, args.max_rows)
@@ -81,6 +109,20 @@ def _sql(spark: SparkSession, warehouse: Warehouse, args: argparse.Namespace) ->
         print(f"Cut off after {answer.row_count} rows")
 
 
+def _script(spark: SparkSession, warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Run every statement of a SQL file on the published tables, and show the first rows of each answer."""
+    console = adhoc.open_console(spark, warehouse.silver, warehouse.gold)
+    answers = adhoc.run_script(console, args.file.read_text(encoding="utf-8"), args.schema, args.timeout)
+    for number, answer in enumerate(answers, 1):
+        print(f"Statement {number}: {answer.status}: {answer.message or f'{answer.row_count} rows'}")
+        if answer.rows is not None:
+            _show(answer.rows.orderBy(1))
+    if args.output:
+        adhoc.answer_cells(console, answers).write.parquet(args.output)
+    if any(answer.status != "ok" for answer in answers):
+        raise SystemExit("Not every statement ran")
+
+
 def _search(spark: SparkSession, warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Find the indexed sections that are closest to some questions."""
     questions = spark.createDataFrame(list(enumerate(args.questions, 1)), "question_id bigint, question string")
@@ -111,11 +153,17 @@ def _parser() -> argparse.ArgumentParser:
 
     reload = command("reload", _reload)
     reload.add_argument("extract", help="CSV file or folder")
-    reload.add_argument("--database", metavar="JDBC_URL", help="also publish the tables there")
     reload.add_argument(
-        "--no-multiline", dest="multiline", action="store_false", help="no field holds a line break; split files"
+        "--no-multiline", dest="multiline", action="store_false", help="promise that no field holds a line break"
     )
-    command("merge", _merge).add_argument("delivery", help="CSV file or folder")
+    merge = command("merge", _merge)
+    merge.add_argument("delivery", help="CSV file or folder")
+    merge.add_argument("date", type=date.fromisoformat, help="the day that identifies it, as YYYY-MM-DD")
+    for loader in (reload, merge, command("rotate", _rotate)):
+        loader.add_argument("--database", metavar="JDBC_URL", help="also publish the tables there")
+    command("compact", _compact)
+    command("objects", _objects)
+    command("anomalies", _anomalies)
     refresh = command("reports", _reports)
     refresh.add_argument("--force", action="store_true", help="rewrite them in any case")
     refresh.add_argument("--check-only", action="store_true", help="write nothing")
@@ -125,7 +173,12 @@ def _parser() -> argparse.ArgumentParser:
     sql = command("sql", _sql)
     sql.add_argument("query")
     sql.add_argument("--max-rows", type=int, default=adhoc.MAX_ROWS)
-    sql.add_argument("--timeout", type=float, metavar="SECONDS")
+    script = command("script", _script)
+    script.add_argument("file", type=Path)
+    script.add_argument("--output", metavar="FOLDER", help="write every cell of every answer there")
+    for reader in (sql, script):
+        reader.add_argument("--schema", default=adhoc.SCHEMA, help="the one schema under which tables may be named")
+        reader.add_argument("--timeout", type=float, metavar="SECONDS")
     search = command("search", _search)
     search.add_argument("questions", nargs="+")
     search.add_argument("--hits", type=int, default=index.HITS_PER_QUESTION)
@@ -138,7 +191,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     logging.basicConfig()
     logging.getLogger("tallyhouse").setLevel(logging.INFO)
-    args.run(build_session(), Warehouse(args.root), args)
+    try:
+        args.run(build_session(), Warehouse(args.root), args)
+    except silver.SaltMismatch as refusal:
+        raise SystemExit(str(refusal)) from None
 
 
 if __name__ == "__main__":

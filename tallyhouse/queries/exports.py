@@ -12,7 +12,7 @@ from tallyhouse.sources.tables import read_table
 
 def branch_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered files, one row each."""
-    return read_table(spark, data_dir, "export_files", spread_by=("file_name",))
+    return read_table(spark, data_dir, "export_files")
 
 
 def ingest_export_files(spark: SparkSession, data_dir: str) -> DataFrame:

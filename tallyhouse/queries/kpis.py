@@ -10,7 +10,7 @@ from tallyhouse.plans import gold
 from tallyhouse.plans.metrics import numeric_cells
 from tallyhouse.plans.silver import store_silver
 from tallyhouse.plans.warehouse import Warehouse
-from tallyhouse.queries.lines import WITH_SALES, clean_sales, mean_money_sql
+from tallyhouse.queries.lines import SAMPLE_SALT, WITH_SALES, clean_sales, mean_money_sql
 from tallyhouse.session import scratch_folder
 
 # Adds `products`, `ranked_products` and the four gold tables to the definitions in WITH_SALES.
@@ -148,10 +148,10 @@ SELECT count(*) AS lines, count(DISTINCT stock_code) AS products, count(DISTINCT
 FROM sales"""
 
 
-def published_warehouse(sales: DataFrame) -> Warehouse:
+def published_warehouse(sales: DataFrame, salt: str = SAMPLE_SALT) -> Warehouse:
     """A new warehouse in the shared folder, with `sales` as its silver layer and its gold tables published."""
     warehouse = Warehouse(scratch_folder(sales.sparkSession, "warehouse"))
-    store_silver(sales, warehouse.silver)
+    store_silver(sales, warehouse.silver, salt)
     gold.publish_gold(sales.sparkSession, warehouse.silver, warehouse.gold)
     return warehouse
 

@@ -15,7 +15,7 @@ EXTRACT_NAME = "invoice_lines.csv"
 
 def raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The invoice lines as delivered."""
-    return read_table(spark, data_dir, "invoice_lines", spread_by=("invoiceno", "stockcode"))
+    return read_table(spark, data_dir, "invoice_lines")
 
 
 def parse_line_types(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +45,7 @@ def quarantine_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort the invoice lines into silver and a quarantine, and return the quarantined ones."""
     warehouse = Warehouse(scratch_folder(spark, "warehouse"))
     silver.clean_with_quarantine(raw_lines(spark, data_dir), warehouse.silver, warehouse.quarantine, SAMPLE_SALT)
-    return spark.read.parquet(warehouse.quarantine).drop("original")
+    return silver.read_quarantine(spark, warehouse.quarantine).drop("original")
 
 
 def whole_number_sql(field: str) -> str:

@@ -31,5 +31,5 @@ def recommend_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def route_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The metric or tool that should answer each logged question."""
-    log = read_table(spark, data_dir, "question_log", spread_by=("log_id",))
+    log = read_table(spark, data_dir, "question_log")
     return routing.route_questions(log, scratch_folder(spark, "routing")).rows

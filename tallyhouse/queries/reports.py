@@ -3,8 +3,9 @@
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallyhouse.operators import kpis, reports
+from tallyhouse.operators import anomalies, kpis, reports
 from tallyhouse.queries.kpis import BASKET_PROFILE_SQL, CLEAN_SNAPSHOT_SQL, MARKET_MIX_SQL, WITH_GOLD
 from tallyhouse.queries.lines import clean_sales
 from tallyhouse.session import materialize
@@ -34,8 +35,9 @@ def _metrics_sql(values: Mapping[str, str]) -> str:
 
 def report_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report on total revenue, its monthly statistics and its monthly series."""
-    monthly = materialize(kpis.monthly_sales(clean_sales(spark, data_dir)))
-    return reports.monthly_revenue_report(kpis.total_revenue(monthly), monthly, kpis.monthly_stats(monthly))
+    monthly = materialize(kpis.monthly_sales(clean_sales(spark, data_dir), F.max("sale_date").alias("last_sale_date")))
+    findings = anomalies.monthly_anomalies(monthly)
+    return reports.monthly_revenue_report(kpis.total_revenue(monthly), monthly, kpis.monthly_stats(monthly), findings)
 
 
 _STATISTICS = {
@@ -92,7 +94,8 @@ FROM ({MARKET_MIX_SQL})"""
 
 def report_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report on order size."""
-    return reports.basket_report(clean_sales(spark, data_dir))
+    profile = materialize(kpis.basket_profile(clean_sales(spark, data_dir)))
+    return reports.basket_report(profile, anomalies.basket_anomalies(profile))
 
 
 _BASKET_METRICS = {
@@ -110,7 +113,7 @@ FROM ({BASKET_PROFILE_SQL})"""
 
 def report_data_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report on the cleaned snapshot and the cleaning rules."""
-    return reports.data_quality_report(clean_sales(spark, data_dir))
+    return reports.data_quality_report(kpis.clean_snapshot(clean_sales(spark, data_dir)))
 
 
 _SNAPSHOT_METRICS = {

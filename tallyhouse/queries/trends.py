@@ -1,11 +1,11 @@
 """Revenue over time."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallyhouse.operators import regimes, trends
+from tallyhouse.operators import cleaning, regimes, trends
 from tallyhouse.queries.kpis import MONTHLY_PRODUCT_REVENUE_SQL
-from tallyhouse.queries.lines import WITH_SALES, clean_sales, mean_money_sql
-from tallyhouse.session import materialize
+from tallyhouse.queries.lines import SAMPLE_SALT, WITH_SALES, clean_sales, mean_money_sql, raw_lines
 
 WATCHED_MARKET = "Australia"
 
@@ -16,8 +16,8 @@ FROM ({MONTHLY_PRODUCT_REVENUE_SQL}) QUALIFY rank <= 3"""
 
 def top_products_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three products with most revenue in the latest month and the six before it."""
-    # Raw lines would have to be cleaned a second time to find their last month; the leaders know it too.
-    return trends.top_products_per_month(materialize(trends.monthly_leaders(clean_sales(spark, data_dir))))
+    recent = cleaning.recent_raw_lines(raw_lines(spark, data_dir), months=6)
+    return trends.monthly_leaders(cleaning.clean_lines(recent, SAMPLE_SALT)).orderBy(F.desc("sale_month"), "rank")
 
 
 TOP_PRODUCTS_PER_MONTH_SQL = f"""
@@ -142,3 +142,31 @@ GROUP BY m.country, m.sale_month, m.revenue"""
 def revenue_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The phases of each market's monthly revenue."""
     return regimes.revenue_regimes(clean_sales(spark, data_dir))
+
+
+def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each market's revenue moved from month to month: new, returning, lost, growing and shrinking accounts."""
+    return trends.revenue_bridge(clean_sales(spark, data_dir))
+
+
+REVENUE_BRIDGE_SQL = f"""{WITH_SALES}, active AS (
+    SELECT country, customer_id_hash AS account, sale_month, sum(amount) AS amount,
+           min(sale_month) OVER (PARTITION BY country, customer_id_hash) AS since
+    FROM sales GROUP BY country, customer_id_hash, sale_month
+), moves AS (
+    SELECT country, account, sale_month, coalesce(later.amount, 0) AS after, coalesce(earlier.amount, 0) AS before,
+           after - before AS difference,
+           CASE WHEN later.amount IS NULL THEN 'lost' WHEN later.since = sale_month THEN 'new'
+                WHEN earlier.amount IS NULL THEN 'returning' WHEN difference > 0 THEN 'growing'
+                ELSE 'shrinking' END AS cause
+    FROM active later
+    FULL JOIN (SELECT * REPLACE (sale_month + INTERVAL 1 MONTH AS sale_month) FROM active) earlier
+        USING (country, account, sale_month)
+)
+SELECT country, sale_month, sum(after)::DOUBLE AS revenue, sum(before)::DOUBLE AS previous_revenue,
+       {", ".join(f"sum(if(cause = '{cause}', difference, 0))::DOUBLE AS from_{cause}" for cause in trends.CAUSES)},
+       first(account ORDER BY abs(difference) DESC, account) AS top_account,
+       first(difference ORDER BY abs(difference) DESC, account)::DOUBLE AS top_difference
+FROM moves
+WHERE sale_month > (SELECT min(sale_month) FROM sales) AND sale_month <= (SELECT max(sale_month) FROM sales)
+GROUP BY country, sale_month"""
