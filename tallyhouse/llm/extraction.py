@@ -8,14 +8,15 @@ Smoothing then spreads the best region's score over the tree: undiminished to it
 and fading with each layout box between. The blocks whose smoothed score reaches a share of the best are kept.
 
 Paths through elements that the markup itself calls menus, adverts, comments and the like have the ratio 0.
+Where it does not, a comment thread is still known by its shape: a row of like boxes that open with a byline.
 """
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import accumulate
+from itertools import accumulate, takewhile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -40,6 +41,8 @@ THRESHOLD = 0.2
 INNER_DECAY, OUTER_DECAY = 0.5, 0.15
 # How much more a region counts if the markup calls it content, and again if it follows the page's title.
 LANDMARK_BOOST = 4.0
+# Sibling boxes that each open with a line this short look like signed comments, and count this much.
+LONGEST_BYLINE, THREAD_WEIGHT = 40, 0.1
 
 
 def extract_main_text(pages: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
@@ -69,6 +72,7 @@ class _Place:
     article: Element | None = None
     marked: bool = False
     furniture: bool = False
+    in_thread: bool = False
 
 
 def _is_furniture(element: Element, above: _Place, is_content: bool, has_landmark: bool, text_share: float) -> bool:
@@ -83,10 +87,25 @@ def _is_furniture(element: Element, above: _Place, is_content: bool, has_landmar
     return is_header and not above.article and not (has_landmark and (above.marked or is_content))
 
 
+def _threads(elements: list[Element], blocks: list[Block]) -> set[Element]:
+    """The boxes that open with a byline and have a sibling of their kind that does too."""
+    kinds = {
+        element: (element.parent, element.tag, element.names)
+        for element in elements
+        if (element.tag in ("article", "div") or (element.tag == "li" and element.names))
+        and 2 <= element.stop - element.first <= 5
+        and len(blocks[element.first].text) <= LONGEST_BYLINE
+        and blocks[element.first].element.tag not in ("h1", "h2", "h3")
+    }
+    alike = Counter(kinds.values())
+    return {element for element, kind in kinds.items() if alike[kind] > 1}
+
+
 def _locate(elements: list[Element], blocks: list[Block]) -> dict[Element, _Place]:
     length = [0, *accumulate(len(block.text) - block.linked for block in blocks)]
     titles = [0, *accumulate(block.element.tag == "h1" for block in blocks)]
     mains = [element for element in elements if element.tag == "main" and element.stop > element.first][:1]
+    threads = _threads(elements, blocks)
     places, paths = {elements[0]: _Place(0, 0, elements[0])}, {None: 0}
     for element in elements[1:]:
         above, tag, names = places[element.parent], element.tag, element.names
@@ -105,6 +124,7 @@ def _locate(elements: list[Element], blocks: list[Block]) -> dict[Element, _Plac
             element if tag == "article" else above.article,
             above.marked or is_content,
             above.furniture or _is_furniture(element, above, is_content, has_landmark, text_share),
+            above.in_thread or element in threads,
         )
     return places
 
@@ -125,7 +145,7 @@ def _fused_ratios(blocks: list[Block], places: list[_Place]) -> dict[int, float]
     }
 
 
-def _container(region: list[_Place], located: dict[Element, _Place], title: _Place | None) -> Element:
+def _container(region: list[_Place], located: dict[Element, _Place], title: _Place) -> Element:
     """The article around a region, or else the smallest box that holds it and, if that is near, its title."""
     if region[0].article:
         return region[0].article
@@ -133,7 +153,15 @@ def _container(region: list[_Place], located: dict[Element, _Place], title: _Pla
     while not box.holds(region[-1].box):
         box = located[box.parent].box
     wider = located[box.parent].box if box.parent else box
-    return wider if title and wider.parent and not box.holds(title.box) and wider.holds(title.box) else box
+    return wider if wider.parent and not box.holds(title.box) and wider.holds(title.box) else box
+
+
+def _region_scores(nodes: list[int], places: list[_Place], ratios: dict[int, float]) -> dict[int, float]:
+    scores = defaultdict(float)
+    for place in {places[number].path: places[number] for number in nodes}.values():
+        weight = (LANDMARK_BOOST if place.marked else 1) * (THREAD_WEIGHT if place.in_thread else 1)
+        scores[place.region] += weight * ratios[place.path]
+    return scores
 
 
 def main_text(html: str, threshold: float = THRESHOLD) -> str:
@@ -146,27 +174,32 @@ def main_text(html: str, threshold: float = THRESHOLD) -> str:
     if not nodes:
         return ""
 
-    scores = defaultdict(float)
-    for place in {places[number].path: places[number] for number in nodes}.values():
-        scores[place.region] += ratios[place.path] * (LANDMARK_BOOST if place.marked else 1)
-    titles = [number for number in nodes if blocks[number].element.tag == "h1"]
-    following = dict(zip(nodes, nodes[1:]))
-    for region in {places[following.get(title, title)].region for title in titles}:
-        scores[region] *= LANDMARK_BOOST
-    best = max(scores, key=scores.get)
+    scores, following = _region_scores(nodes, places, ratios), zip(nodes, [*nodes[1:], nodes[-1]])
+    boosts = {places[after].region: LANDMARK_BOOST for number, after in following if blocks[number].element.tag == "h1"}
+    best = max(scores, key=lambda region: scores[region] * boosts.get(region, 1))
     core = [number for number in nodes if places[number].region == best]
-    title = max((number for number in titles if number <= core[0]), default=None)
-    container = _container([places[number] for number in core], located, None if title is None else places[title])
-    start = title if title is not None and (container.first <= title or following[title] == core[0]) else core[0]
+    before = nodes[: nodes.index(core[0])]
+    headings = list(takewhile(lambda number: blocks[number].element.tag in HEADINGS, reversed(before)))
+    titles = [number for number in [*before, core[0]] if blocks[number].element.tag == "h1"]
+    title = (titles or headings or core[:1])[-1]
+    container = _container([places[number] for number in core], located, places[title])
+    start = title if title >= container.first or (titles and title in headings) else core[0]
 
     def smoothed(number: int) -> float:
-        place, inside = places[number], container.first <= number < container.stop
-        if place.region == best or (inside and place.article is container) or number == start:
+        place = places[number]
+        if place.region == best or number == start:
             return scores[best]
-        if not inside:
-            return scores[place.region] * OUTER_DECAY
-        crossed = place.depth - located[container].depth
-        flanked = start <= number <= core[-1] or place.box.tag in ("td", "th") and not place.box.has_children
-        return scores[best] * (INNER_DECAY if flanked else OUTER_DECAY) ** crossed
+        if not container.first <= number < container.stop:
+            return scores[place.region] * OUTER_DECAY / boosts.get(best, 1)
+        # A table cell or an unnamed box that holds only text is a paragraph, not a step away from the article.
+        depth = place.depth - (not place.box.has_children and (place.box.tag in ("td", "th") or not place.box.names))
+        if place.article is container:
+            appended = number > core[-1] and (place.in_thread or depth > places[core[0]].depth)
+            reach = OUTER_DECAY if appended else 1
+        else:
+            decay = INNER_DECAY if start <= number <= core[-1] else OUTER_DECAY
+            reach = decay ** ((depth if container.parent else place.depth) - located[container].depth)
+        own = 0 if place.in_thread else scores[place.region] * INNER_DECAY ** abs(depth - places[core[0]].depth)
+        return max(scores[best] * reach, own)
 
     return "\n\n".join(blocks[number].text for number in nodes if smoothed(number) >= threshold * scores[best])

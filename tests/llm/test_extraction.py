@@ -35,6 +35,13 @@ LAYOUTS = {
         f'<div class="a">{LINKS}</div><div class="b"><div class="c"><h1>{TITLE}</h1>{BODY}</div>'
         f'<div class="d">{f"<div class=e><b>ann</b>{CHATTER}</div>" * 12}</div></div><div class="f">{CHATTER}</div>'
     ),
+    "unmarked comments in the article": (
+        f'<article><h2>{TITLE}</h2>{BODY}{f"<div class=e><b>ann</b>{CHATTER * 3}</div>" * 9}</article>'
+    ),
+    "a lesser heading above the text's box": f'<div class="a"><h2>{TITLE}</h2><div class="b">{BODY}</div></div>',
+    "a lead beside the title": (
+        f'<div class="a"><h1>{TITLE}</h1><p>{FIRST}</p><div class="b"><p>Yes.</p><p>{SECOND}</p></div></div>'
+    ),
     "no names": (
         f"<div><div>{LINKS}</div><div><h1>{TITLE}</h1>{BODY}</div><div>{CHATTER}</div></div><div>© Site.</div>"
     ),
