@@ -8,7 +8,7 @@ import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 
 from tallyhouse.llm.arrays import byte_view, offsets_of, owners, ranges, slices_by_weight
-from tallyhouse.llm.pieces import SPACE
+from tallyhouse.llm.pieces import SPACE, joinable_bytes, stretch_offsets
 
 BYTES_AT_ONCE = 1 << 17
 # Zipf-Mandelbrot offset: the piece of rank r is taken to be as likely as 1 / (r + RANK_OFFSET).
@@ -44,6 +44,7 @@ class PieceTrie:
         taken[[node[prefix[:-1]] << 8 | prefix[-1] for prefix in prefixes[1:]]] = True
         self.steps = np.packbits(taken, bitorder="little").view("<u8")
         self.steps_before = offsets_of(np.bitwise_count(self.steps))
+        self.joinable = joinable_bytes(pieces)
         self.piece = np.full(len(prefixes), -1)
         self.piece[[node[piece] for piece in pieces]] = np.arange(len(pieces))
 
@@ -62,16 +63,15 @@ class PieceTrie:
 
 
 class Lattice:
-    """All segmentations of some words. A node is a byte boundary inside a word, and an edge is a piece."""
+    """All segmentations of some stretches of bytes. A node is a byte boundary in one, and an edge is a piece."""
 
-    def __init__(self, words: pa.Array, trie: PieceTrie, scores: np.ndarray):
-        data, offsets = byte_view(pc.binary_replace_slice(words, 0, 0, " "))
-        word = owners(np.diff(offsets))
-        start, stop, self.piece = map(np.concatenate, zip(*trie.matches(data, offsets[word + 1])))
-        self.word = word[start]
-        self.source, self.target, self.weight = start + self.word, stop + self.word, scores[self.piece]
-        self.first, self.last = offsets[:-1] + np.arange(len(words)), offsets[1:] + np.arange(len(words))
-        self.depth = ranges(0, np.diff(offsets) + 1).astype(np.min_scalar_type(np.diff(offsets).max()))
+    def __init__(self, data: np.ndarray, sizes: np.ndarray, trie: PieceTrie, scores: np.ndarray):
+        stretch, offsets, nodes = owners(sizes), offsets_of(sizes), offsets_of(sizes + 1)
+        start, stop, self.piece = map(np.concatenate, zip(*trie.matches(data, offsets[stretch + 1])))
+        self.stretch = stretch[start]
+        self.source, self.target, self.weight = start + self.stretch, stop + self.stretch, scores[self.piece]
+        self.first, self.last = nodes[:-1], nodes[1:] - 1
+        self.depth = ranges(0, sizes + 1).astype(np.min_scalar_type(sizes.max()))
 
     def _sum_paths(self, origins: np.ndarray, source: np.ndarray, target: np.ndarray, depth: np.ndarray) -> np.ndarray:
         """The log of the summed probability of all paths from `origins` to each node."""
@@ -88,28 +88,32 @@ class Lattice:
         return self._sum_paths(self.first, self.source, self.target, self.depth)
 
     def edge_shares(self) -> np.ndarray:
-        """The share of its word's probability that runs through each edge."""
+        """The share of its stretch's probability that runs through each edge."""
         before = self.forward()
         after = self._sum_paths(self.last, self.target, self.source, self.depth.max() - self.depth)
-        return np.exp(before[self.source] + self.weight + after[self.target] - before[self.last[self.word]])
+        return np.exp(before[self.source] + self.weight + after[self.target] - before[self.last[self.stretch]])
 
 
-def _lattices(words: pa.Array, trie: PieceTrie, scores: np.ndarray) -> Iterator[tuple[slice, Lattice]]:
-    for part in slices_by_weight(pc.binary_length(words).to_numpy(), BYTES_AT_ONCE):
-        yield part, Lattice(words[part], trie, scores)
+def _lattices(words: pa.Array, trie: PieceTrie, scores: np.ndarray) -> Iterator[tuple[np.ndarray, Lattice]]:
+    """Lattices of bounded size, with the word of each stretch. Words are cut where no piece crosses."""
+    data, offsets = byte_view(pc.binary_replace_slice(words, 0, 0, " "))
+    cuts = stretch_offsets(data, offsets, trie.joinable)
+    sizes, word = np.diff(cuts), owners(np.diff(np.searchsorted(cuts, offsets)))
+    for part in slices_by_weight(sizes, BYTES_AT_ONCE):
+        yield word[part], Lattice(data[cuts[part.start] : cuts[part.stop]], sizes[part], trie, scores)
 
 
 def word_log_probabilities(words: pa.Array, trie: PieceTrie, scores: np.ndarray) -> np.ndarray:
     """The natural log of each word's probability, with its leading space, summed over all segmentations."""
     found = np.zeros(len(words))
-    for part, lattice in _lattices(words, trie, scores):
-        found[part] = lattice.forward()[lattice.last]
+    for word, lattice in _lattices(words, trie, scores):
+        found += np.bincount(word, lattice.forward()[lattice.last], len(words))
     return found
 
 
 def expected_piece_counts(words: pa.Array, counts: np.ndarray, trie: PieceTrie, scores: np.ndarray) -> np.ndarray:
     """How often each piece is expected to be used by `words` that occur `counts` times."""
     expected = np.zeros(len(scores))
-    for part, lattice in _lattices(words, trie, scores):
-        expected += np.bincount(lattice.piece, lattice.edge_shares() * counts[part][lattice.word], len(scores))
+    for word, lattice in _lattices(words, trie, scores):
+        expected += np.bincount(lattice.piece, lattice.edge_shares() * counts[word[lattice.stretch]], len(scores))
     return expected

@@ -30,6 +30,7 @@ OUTPUT_TYPES = {"ids": "array<int>", "packed_ids": "binary", "decoded": "string"
 KEEP_SPACES = b"\x1a\x04\x18\x00\x20\x00"
 CACHED_STRETCHES = 400_000
 LONGEST_CACHED = 64
+CONTINUATION_BYTES = range(0x80, 0xC0)
 # Python reads each byte that is not UTF-8 as one of these surrogates; the library writes U+FFFD for each.
 STRAY_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "\N{REPLACEMENT CHARACTER}")
 
@@ -55,6 +56,22 @@ def decode_ids(rows: DataFrame, model_path: str | None = None) -> DataFrame:
     return with_computed(rows, decode, "decoded string", F.col("ids").cast("array<long>"))
 
 
+def joinable_bytes(pieces: Iterable[bytes]) -> np.ndarray:
+    """For each two byte values, whether they stand side by side in any piece."""
+    data, offsets = byte_view(pa.array(pieces, pa.binary()))
+    inner, joinable = np.setdiff1d(np.arange(len(data)), offsets), np.zeros((256, 256), bool)
+    joinable[data[inner - 1], data[inner]] = True
+    return joinable
+
+
+def stretch_offsets(data: np.ndarray, offsets: np.ndarray, joinable: np.ndarray) -> np.ndarray:
+    """The `offsets` of some texts, and all places inside them that no piece can cross."""
+    is_cut = np.ones(len(data) + 1, bool)
+    is_cut[1:-1] = ~joinable[data[:-1], data[1:]]
+    is_cut[offsets] = True
+    return np.flatnonzero(is_cut)
+
+
 def merge_symbols(text: str, cost: dict[str, float]) -> list[str]:
     """Merge the characters of `text` into pieces, taking the adjacent pair of least `cost` first."""
     size = len(text)
@@ -80,8 +97,6 @@ class PieceCodec:
         self.library = library = SentencePieceProcessor(model_proto=model)
         self.bare_library = SentencePieceProcessor(model_proto=model + KEEP_SPACES)
         self.ids, self.cost, self.byte_ids, self.cache = {}, {}, {}, {}
-        self.joinable = np.zeros((256, 256), bool)
-        self.joinable[:, 0x80:0xC0] = True
         surfaces, pieces = [], library.id_to_piece(list(range(len(library))))
         for number, piece in enumerate(pieces):
             if library.is_byte(number):
@@ -94,9 +109,8 @@ class PieceCodec:
                 surfaces.append(piece.replace(SPACE, " ").encode())
         if len(self.byte_ids) != 256:
             raise ValueError("The vocabulary has no byte fallback")
-        data, offsets = byte_view(pa.array(list(self.ids)))
-        inner = np.setdiff1d(np.arange(len(data)), offsets)
-        self.joinable[data[inner - 1], data[inner]] = True
+        self.joinable = joinable_bytes([piece.encode() for piece in self.ids])
+        self.joinable[:, CONTINUATION_BYTES] = True
         self.silent = np.array([not surface for surface in surfaces])
         # The second half holds each piece as it reads at the start of a text, where encoding may have added a space.
         added = library.normalize("a").startswith(SPACE)
@@ -123,10 +137,7 @@ class PieceCodec:
 
     def encode(self, texts: pa.Array) -> pa.Array:
         data, offsets = byte_view(pa.array([self.library.normalize(text) for text in texts.to_pylist()], pa.string()))
-        is_cut = np.ones(len(data) + 1, bool)
-        is_cut[1:-1] = ~self.joinable[data[:-1], data[1:]]
-        is_cut[offsets] = True
-        cuts = np.flatnonzero(is_cut)
+        cuts = stretch_offsets(data, offsets, self.joinable)
         stretches = as_strings(data, cuts).dictionary_encode()
         packed = pa.array(self._packed_ids(stretches.dictionary.to_pylist()), pa.large_binary())
         ids, starts = byte_view(packed.take(stretches.indices))
@@ -146,7 +157,7 @@ class PieceCodec:
         first, forms = spoken[np.searchsorted(spoken, bounds[:-1])], ids.copy()
         # No character spans a control id, so a byte that would continue one there is as stray as 0xFF.
         after_control = np.flatnonzero(self.silent[ids[:-1]]) + 1
-        continuing = [self.byte_ids[byte] for byte in range(0x80, 0xC0)]
+        continuing = [self.byte_ids[byte] for byte in CONTINUATION_BYTES]
         forms[after_control[np.isin(ids[after_control], continuing)]] = self.byte_ids[0xFF]
         forms[first[first < bounds[1:]]] += len(self.silent)
         data, starts = byte_view(self.surfaces.take(forms))
