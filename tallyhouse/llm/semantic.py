@@ -28,7 +28,7 @@ TILE = ["cell", "low", "high"]
 
 
 @stored_job
-def embedding_groups(vectors: DataFrame, threshold: float = 0.95, probes: int = 5, block_size: int = 2048) -> DataFrame:
+def embedding_groups(vectors: DataFrame, threshold: float = 0.95, probes: int = 8, block_size: int = 2048) -> DataFrame:
     """Group the rows of `vectors` (`vec_id`, `embedding`) that are linked by cosines of `threshold` or more.
 
     Returns for every input row `vec_id`, `n_links` (other rows linked directly), `component_id` (the least id
