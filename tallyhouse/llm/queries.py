@@ -64,14 +64,16 @@ def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.select("doc_id", F.format_string("%016x", "fingerprint").alias("fingerprint"), "component_id", "kept")
 
 
-def training_mixture(docs: DataFrame, data_dir: str) -> mixing.Mixture:
+def training_mixture(docs: DataFrame, data_dir: str, max_examples: int = 100_000) -> mixing.Mixture:
     """Rates that bring `docs` to `LANGUAGE_WEIGHTS` and damp large sources, at the same number of tokens.
 
-    Languages are learned from the folder's documents that are labelled as good.
+    Languages are learned from at most `max_examples` of the folder's documents that are labelled as good. Their
+    ids are drawn by hash and broadcast, so no text is shuffled. The rates are fitted on all of `docs`.
     """
     spark = docs.sparkSession
-    good = read_corpus_table(spark, data_dir, "labels").where("quality = 1")
-    labelled = read_corpus_table(spark, data_dir, "documents").join(good, "doc_id", "left_semi")
+    good = read_corpus_table(spark, data_dir, "labels").where("quality = 1").select("doc_id")
+    drawn = F.broadcast(good.orderBy(F.xxhash64("doc_id")).limit(max_examples))
+    labelled = read_corpus_table(spark, data_dir, "documents").join(drawn, "doc_id", "left_semi")
     classifier = mixing.fit_domain_classifier(labelled.select("text", F.col("lang").alias("domain")), LANGUAGE_WEIGHTS)
     return mixing.fit_mixture(docs, classifier, LANGUAGE_WEIGHTS, mixing.tempered_source_weights(docs))
 
