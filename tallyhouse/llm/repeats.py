@@ -34,7 +34,7 @@ SEGMENTS = "id long, text_hash long, anchor long, start long, copies long, bytes
 SPANS = pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())]))
 
 
-def remove_repeats(docs: DataFrame, length: int = 200, shard_size: int = 4096) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 200, shard_size: int = 256) -> DataFrame:
     """Cut from `text` every byte covered by a string of `length` bytes that also starts anywhere else.
 
     Adds `spans` (maximal removed byte ranges, half open), `kept` (the remaining bytes) and `kept_text` (those
