@@ -14,18 +14,20 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import as_matrix, offsets_of, ranges
 from tallyhouse.llm.frames import with_computed
-from tallyhouse.llm.partitions import Router, fit_router
+from tallyhouse.llm.partitions import LEAST_PART, Router, fit_router, undivided
 from tallyhouse.llm.vectors import commonest_size, usable
 from tallyhouse.session import materialize
 
 HITS = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64()), ("part", pa.int32())])
 HITS_DDL = "query_id long, vec_id long, score double, part int"
 QUERIES_AT_ONCE = 128
+GRAPH_DEGREE, GRAPH_BLOCK = 10, 4096
+FEWEST_PARTITIONS, SAMPLED_PER_PARTITION = 64, 128
 
 
 @dataclass(frozen=True)
@@ -42,24 +44,26 @@ def build_index(
     vectors: DataFrame,
     k: int = 20,
     target_recall: float = 0.96,
-    partitions: int = 64,
-    sample_size: int = 8192,
+    max_sample: int = 1 << 17,
     trials: int = 256,
     seed: int = 0,
 ) -> NeighbourIndex:
     """Index all rows of `vectors` (`vec_id`, `embedding`) so that searches find `target_recall` of the `k` nearest.
 
-    The partitions are learned from at most `sample_size` rows, and recall is measured on `trials` rows; both
-    are drawn by hash. Raise `partitions` and `sample_size` together for a larger table.
+    The number of partitions grows with the root of the number of rows, and so does the sample that they are
+    learned from, up to `max_sample` rows. Recall is measured on `trials` rows. Both are drawn by hash.
 
     Rows take no part if their id is null, or if their vector is null, zero, holds null or non-finite numbers
     or is not of the commonest length. Of rows that share an id, the one with the least vector counts.
     """
     size = commonest_size(vectors)
     rows = materialize(_one_per_id(vectors, "vec_id", size))
+    partitions = max(FEWEST_PARTITIONS, math.isqrt(rows.count()) // 4)
+    sample_size = min(max_sample, SAMPLED_PER_PARTITION * partitions)
     drawn = rows.orderBy(F.xxhash64("vec_id", F.lit(seed))).limit(sample_size + trials).toArrow()
-    sample = as_matrix(drawn["embedding"])[:sample_size] if drawn.num_rows else np.zeros((0, size))
-    router = fit_router(sample, partitions, seed)
+    sample, router = drawn["embedding"][:sample_size], undivided(size)
+    if len(sample) >= 2 * LEAST_PART:
+        router = fit_router(as_matrix(sample), neighbour_graph(vectors.sparkSession, sample), partitions, seed)
     rows = materialize(_routed(rows, router, 1).select("vec_id", "embedding", F.col("parts")[0].alias("part")))
     if not drawn.num_rows:
         return NeighbourIndex(rows, router, 1, 1.0)
@@ -84,15 +88,29 @@ def search(index: NeighbourIndex, queries: DataFrame, k: int = 20, block_size: i
     asked = _one_per_id(queries, "query_id", len(index.router.weights))
     asked = materialize(_routed(asked, index.router, index.probes, stored, k + 1))
     asked = asked.select("query_id", "embedding", F.explode("parts").alias("part"))
+    sizes = stored, _part_sizes(asked.select("part"), index.router)
+    return _nearest_in_parts(index.rows, asked, sizes, k, block_size).select("query_id", "rank", "vec_id", "score")
+
+
+def neighbour_graph(spark: SparkSession, sample: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """For each of some vectors, the row numbers of its `GRAPH_DEGREE` nearest others, found exactly by Spark."""
+    numbered = pa.table({"vec_id": np.arange(len(sample)), "embedding": sample})
+    rows = materialize(spark.createDataFrame(numbered).withColumn("part", F.lit(0)))
+    asked, sizes = rows.toDF("query_id", "embedding", "part"), ([len(sample)], [len(sample)])
+    edges = _nearest_in_parts(rows, asked, sizes, GRAPH_DEGREE, GRAPH_BLOCK).toArrow()
+    in_order = edges.sort_by([("query_id", "ascending"), ("rank", "ascending")])
+    return in_order["vec_id"].to_numpy().reshape(-1, GRAPH_DEGREE)
+
+
+def _nearest_in_parts(rows: DataFrame, asked: DataFrame, sizes: tuple, k: int, block_size: int) -> DataFrame:
+    """Rank the rows in each query's parts. `sizes` counts the rows, and then the queries, of every part."""
     row_blocks, query_blocks = (
-        F.lit([max(1, math.ceil(count / block_size)) for count in counts])[F.col("part")]
-        for counts in (stored, _part_sizes(asked.select("part"), index.router))
+        F.lit(np.maximum(1, np.ceil(np.divide(counts, block_size))).astype(np.int32))[F.col("part")] for counts in sizes
     )
     tile = ["part", "query_block", "row_block"]
     asked = _in_tiles(asked, "query_id", ("query_block", query_blocks), ("row_block", row_blocks)).groupBy(tile)
-    rows = _in_tiles(index.rows, "vec_id", ("row_block", row_blocks), ("query_block", query_blocks)).groupBy(tile)
-    hits = asked.cogroup(rows).applyInArrow(lambda left, right: _rerank(left, right, k), HITS_DDL)
-    return _best(hits, k).select("query_id", "rank", "vec_id", "score")
+    rows = _in_tiles(rows, "vec_id", ("row_block", row_blocks), ("query_block", query_blocks)).groupBy(tile)
+    return _best(asked.cogroup(rows).applyInArrow(lambda left, right: _rerank(left, right, k), HITS_DDL), k)
 
 
 def _one_per_id(vectors: DataFrame, id_column: str, size: int) -> DataFrame:

@@ -9,23 +9,11 @@ import numpy as np
 
 from tallyhouse.llm.arrays import offsets_of, softmax
 from tallyhouse.llm.recurrent import Adam
-from tallyhouse.llm.vectors import top_columns, unit_length
+from tallyhouse.llm.vectors import unit_length
 
-GRAPH_DEGREE = 10
 LEAST_PART = 32
-ROWS_AT_ONCE = 256
-SMOOTHING_STEPS, TRAINING_STEPS, LEARNING_RATE = 30, 100, 0.1
-
-
-def neighbour_graph(sample: np.ndarray, degree: int) -> np.ndarray:
-    """For each vector, the `degree` others with the largest inner product."""
-    unit, scaled = unit_length(sample), sample / np.abs(sample).max()
-    found = []
-    for start in range(0, len(sample), ROWS_AT_ONCE):
-        products = unit[start : start + ROWS_AT_ONCE] @ scaled.T
-        np.fill_diagonal(products[:, start:], -np.inf)
-        found.append(top_columns(products, degree))
-    return np.concatenate(found)
+SMOOTHING_STEPS = 30
+EPOCHS, LEAST_STEPS, ROWS_PER_STEP, LEARNING_RATE = 25, 200, 2048, 0.1
 
 
 def balanced_parts(neighbours: np.ndarray, levels: int, random: np.random.Generator) -> np.ndarray:
@@ -64,26 +52,31 @@ class Router:
         return unit_length(vectors) @ self.weights + self.bias
 
 
-def fit_router(sample: np.ndarray, partitions: int, seed: int) -> Router:
-    """Learn up to `partitions` partitions: a power of two that leaves each `LEAST_PART` vectors of the sample."""
-    levels = max(1, min(partitions, len(sample) // LEAST_PART)).bit_length() - 1
-    count = 1 << levels
-    learned = {"weights": np.zeros((sample.shape[1], count), np.float32), "bias": np.zeros(count, np.float32)}
-    if not levels:
-        return Router(**learned)
-    neighbours = neighbour_graph(sample, GRAPH_DEGREE)
-    part = balanced_parts(neighbours, levels, np.random.default_rng(seed))
-    # Soft labels: the parts of a vector's neighbours and its own.
-    labels, votes = np.zeros((len(sample), count), np.float32), np.column_stack([part, part[neighbours]])
-    np.add.at(labels, (np.arange(len(sample))[:, None], votes), 1 / votes.shape[1])
+def undivided(size: int) -> Router:
+    """The router that puts all vectors of `size` numbers into one partition."""
+    return Router(np.zeros((size, 1)), np.zeros(1))
+
 
-    unit = unit_length(sample)
+def fit_router(sample: np.ndarray, neighbours: np.ndarray, partitions: int, seed: int) -> Router:
+    """Learn up to `partitions` partitions from some vectors and the row numbers of each one's `neighbours`.
+
+    Their number is a power of two that leaves each at least `LEAST_PART` of those vectors.
+    """
+    levels, random = min(partitions, len(sample) // LEAST_PART).bit_length() - 1, np.random.default_rng(seed)
+    part = balanced_parts(neighbours, levels, random)
+    # Soft labels: the parts of a vector's neighbours and its own.
+    votes, unit = np.column_stack([part, part[neighbours]]), unit_length(sample)
     centre = unit.mean(axis=0)
     spread = max((unit - centre).std(), 1e-6)
-    inputs, optimizer = ((unit - centre) / spread).astype(np.float32), Adam(learned, floor=1e-4)
-    for step in range(TRAINING_STEPS):
-        error = (softmax(inputs @ learned["weights"] + learned["bias"]) - labels) / len(inputs)
-        rate = LEARNING_RATE * (1 - step / TRAINING_STEPS)
-        optimizer.step({"weights": inputs.T @ error, "bias": error.sum(axis=0)}, rate)
-    weights = learned["weights"] / spread
-    return Router(weights, learned["bias"] - centre @ weights)
+    inputs = ((unit - centre) / spread).astype(np.float32)
+
+    weights, bias = np.zeros((sample.shape[1], 1 << levels), np.float32), np.zeros(1 << levels, np.float32)
+    optimizer = Adam({"weights": weights, "bias": bias}, floor=1e-4)
+    steps = max(LEAST_STEPS, EPOCHS * len(sample) // ROWS_PER_STEP)
+    for step in range(steps):
+        rows = random.integers(len(sample), size=ROWS_PER_STEP)
+        error = softmax(inputs[rows] @ weights + bias)
+        np.subtract.at(error, (np.arange(len(rows))[:, None], votes[rows]), np.float32(1 / votes.shape[1]))
+        found = {"weights": inputs[rows].T @ error / len(rows), "bias": error.mean(axis=0)}
+        optimizer.step(found, LEARNING_RATE * (1 - step / steps))
+    return Router(weights / spread, bias - centre @ weights / spread)
