@@ -46,8 +46,13 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each row's text by its token `ids` and their number. A null or empty text gives the begin and end ids."""
-    return encode_texts(docs).withColumn("n_tokens", F.size("ids").cast("long")).drop("text")
+    """Replace each row's text by its token `ids`, their number, and whether they decode to exactly that text.
+
+    A null or empty text gives the begin and end ids.
+    """
+    encoded = encode_texts(docs, outputs=("ids", "decoded"))
+    lossless = F.col("decoded") == F.coalesce("text", F.lit(""))
+    return encoded.withColumns({"n_tokens": F.size("ids").cast("long"), "lossless": lossless}).drop("text", "decoded")
 
 
 STAGES = [
