@@ -71,5 +71,5 @@ def test_whole_run_leaves_no_passage_in_two_documents(spark, tiny_dir):
     texts = {row.doc_id: row.decoded.encode() for row in rows}
     windows = [text[at : at + 200] for text in texts.values() for at in range(len(text) - 199)]
     assert len(windows) == len(set(windows))
-    assert all(row.n_tokens == len(row.ids) for row in rows)
+    assert all(row.n_tokens == len(row.ids) and row.lossless for row in rows)
     assert len(read_rows(tiny_dir, "documents", "doc_id")) / 2 < len(texts) < len(rows)
