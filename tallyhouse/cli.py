@@ -11,9 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.plans import adhoc, daily, gold, index, metrics, objects, reports, silver
 from tallyhouse.plans.warehouse import Warehouse
+from tallyhouse.schemas import GOLD
 from tallyhouse.session import build_session
 from tallyhouse.sources.chunk_index import IndexEmpty
 from tallyhouse.sources.database import Database
+from tallyhouse.sources.layers import Layer
 from tallyhouse.sources.markdown import read_markdown_folder, write_markdown_folder
 
 # Secrets come from the environment, because arguments show in process lists.
@@ -55,6 +57,7 @@ def _rotate(spark: SparkSession, warehouse: Warehouse, args: argparse.Namespace)
     salts = _salt(), _salt(NEW_SALT_VARIABLE)
     lines = silver.rotate_salt(spark, warehouse.bronze, warehouse.silver, *salts, _database(args.database))
     print(f"Renewed {lines} lines; from now on set {SALT_VARIABLE} to the new salt")
+    print("The old pseudonyms stay in the superseded folders until you remove those")
 
 
 def _compact(spark: SparkSession, warehouse: Warehouse, args: argparse.Namespace) -> None:
@@ -63,6 +66,20 @@ def _compact(spark: SparkSession, warehouse: Warehouse, args: argparse.Namespace
     print(f"Compacted {lines} lines and {chunks} chunks")
 
 
+def _superseded(spark: SparkSession, warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """List the folders that no published table uses any more."""
+    tables = [f"{warehouse.gold}/{name}" for name in (*GOLD, "totals/invoices", "totals/products")]
+    for path in (warehouse.bronze, warehouse.silver, *tables, warehouse.objects, warehouse.index):
+        for folder in Layer.open(spark, path).superseded_folders():
+            print(folder)
+
+
+def _export(spark: SparkSession, warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Copy the five published tables to a new folder as plain Parquet, for other tools."""
+    for name, rows in adhoc.published_tables(spark, warehouse.silver, warehouse.gold).items():
+        rows.write.parquet(f"{args.folder}/{name}")
+
+
 def _objects(spark: SparkSession, warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Publish customers, transactions, products and transaction lines as linked tables."""
     objects.publish_business_objects(spark, warehouse.silver, warehouse.objects)
@@ -162,6 +179,8 @@ def _parser() -> argparse.ArgumentParser:
     for loader in (reload, merge, command("rotate", _rotate)):
         loader.add_argument("--database", metavar="JDBC_URL", help="also publish the tables there")
     command("compact", _compact)
+    command("superseded", _superseded)
+    command("export", _export).add_argument("folder")
     command("objects", _objects)
     command("anomalies", _anomalies)
     refresh = command("reports", _reports)

@@ -1,11 +1,12 @@
 """Parquet layers: the folders that hold bronze, silver, gold and the tables derived from them.
 
-    <path>/part=<name>/            rows that were written together
-    <path>/<annex>/part=<name>/    further tables that belong to that part
-    <path>/_published/             one record per change; the last lists the parts that count
+    <path>/_rows/part=<name>/       rows that were written together
+    <path>/_<annex>/part=<name>/    further tables that belong to that part
+    <path>/_published/              one record per change; the last lists the parts that count
 
 Nothing is overwritten. A writer adds a part and then publishes a record, so readers see a layer as it was
 or as it has become, whenever the writer fails. Parts that no longer count are left to the storage's owner.
+The underscores keep a plain Parquet reader from mixing them in.
 """
 
 import uuid
@@ -53,7 +54,7 @@ class Layer:
         return cls(configure(spark), path)
 
     def _folder(self, annex: str) -> str:
-        return f"{self.path}/{annex}".rstrip("/")
+        return f"{self.path}/_{annex or 'rows'}"
 
     def read(self, schema: StructType | str, parts: Sequence[str] | None = None, annex: str = "") -> DataFrame:
         """The columns of `schema`, which may include `PART`, from the given parts or else from all that count."""
@@ -97,6 +98,17 @@ class Layer:
         """The parts added since the part `seen`; None if the layer has been replaced since."""
         return self.parts[self.parts.index(seen) + 1 :] if seen in self.parts else None
 
+    def superseded_folders(self) -> list[str]:
+        """The folders of earlier parts that no longer count. They can be removed once no reader is using them."""
+        tables = [f"{self.path}/{name}" for name in files.list_names(self.spark, self.path) if name.startswith("_")]
+        current, unpublished = {f"{PART}={part}" for part in self.parts}, f"{PART}={self.version + 1:010d}"
+        return [
+            f"{table}/{name}"
+            for table in tables
+            for name in files.list_names(self.spark, table)
+            if name.startswith(PART) and name < unpublished and name not in current
+        ]
+
 
 def read_layer(spark: SparkSession, path: str, schema: StructType | str, missing_ok: bool = False) -> DataFrame:
     """Read a layer with its columns in schema order. With `missing_ok`, one never published is empty."""

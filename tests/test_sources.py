@@ -114,6 +114,9 @@ def test_a_layer_is_replaced_wholly_or_not_at_all(spark, folder):
     assert layers.read_layer(spark, folder, schema).collect() == [(2, 2)]
     layers.replace_layer(table(spark, [], schema), folder, "shelf")
     assert layers.read_layer(spark, folder, schema).isEmpty()
+    layer = layers.Layer.open(spark, folder)
+    layer.write(spark.range(1), layer.new_part())
+    assert len(layer.superseded_folders()) == 3
 
 
 def test_a_writer_that_was_overtaken_cannot_publish(spark, folder):
