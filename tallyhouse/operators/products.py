@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import pence
 from tallyhouse.operators.kpis import bestseller_order, product_totals
-from tallyhouse.operators.ranking import count_ahead, running_totals
+from tallyhouse.operators.ranking import count_ahead, overall, running_totals
+from tallyhouse.operators.trends import monthly_series
 from tallyhouse.session import materialize
 
 
@@ -57,6 +58,37 @@ def product_concentration(sales: DataFrame) -> DataFrame:
     )
 
 
+def stock_classes(
+    sales: DataFrame, percents: tuple[int, int] = (80, 95), variations: tuple[float, float] = (0.5, 1.0)
+) -> DataFrame:
+    """Class every product for stock planning: A to C by what it earns, X to Z by how steadily it sells.
+
+    Products are taken by falling revenue, then code. One is A, or B, while those before it have earned less
+    than the first, or second, of `percents`. `variation` is the deviation of its monthly units over their mean,
+    from its first month to the last of the sales with idle ones as 0; up to `variations` it is X, or Y.
+    """
+    series = monthly_series(sales, "stock_code")
+    sums = series.groupBy("stock_code").agg(
+        F.sum("pence").alias("pence"),
+        F.min("month").alias("first"),
+        F.try_divide(F.sum(F.pow("units", 2)), F.pow(F.sum("units"), 2)).alias("lumpiness"),
+    )
+    months = overall(series, F.max("month")) - F.col("first") + 1
+    variation = F.round(F.sqrt(F.greatest(F.round(months * F.col("lumpiness") - 1, 12), F.lit(0.0))), 6)
+    measured = sums.withColumn("variation", variation)
+    ranked = running_totals(measured, [F.desc("pence"), "stock_code"], so_far=F.col("pence"))
+    earned_before = 100 * (F.col("so_far") - F.col("pence"))
+    by_value = [F.when(earned_before < percent * F.col("all_so_far"), name) for name, percent in zip("AB", percents)]
+    by_demand = [F.when(F.col("variation") <= limit, name) for name, limit in zip("XY", variations)]
+    return ranked.select(
+        "stock_code",
+        (F.col("pence") / 100).alias("total_revenue"),
+        F.coalesce(*by_value, F.lit("C")).alias("value_class"),
+        "variation",
+        F.coalesce(*by_demand, F.lit("Z")).alias("demand_class"),
+    )
+
+
 def price_outliers(sales: DataFrame, deviations: float = 3.0, slack: float = 0.01) -> DataFrame:
     """The lines whose price is far from their product's usual one.
 

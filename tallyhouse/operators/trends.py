@@ -166,6 +166,32 @@ def revenue_bridge(sales: DataFrame) -> DataFrame:
     )
 
 
+def price_volume_bridge(sales: DataFrame) -> DataFrame:
+    """Split the change in revenue from one calendar month to the next into price, volume and assortment.
+
+    For a product sold in both, the change in units at its earlier mean price, rounded to the penny, is due to
+    volume and the rest to price. One sold in only one of them is added or dropped. The four parts add up.
+    """
+    series, month = monthly_series(sales, "stock_code"), F.col("month")
+    earlier = series.select("stock_code", (month + 1).alias("month"), F.struct("pence", "units").alias("before"))
+    after, before = F.col("pence"), F.col("before.pence")
+    volume = F.round((F.col("units") - F.col("before.units")) * before / F.col("before.units"))
+    parts = {
+        "revenue": after,
+        "previous_revenue": before,
+        "from_price": after - before - volume,
+        "from_volume": volume,
+        "from_added_products": F.when(before.isNull(), after),
+        "from_dropped_products": F.when(after.isNull(), -before),
+    }
+    return (
+        series.join(earlier, ["stock_code", "month"], "full")
+        .where((month > overall(series, F.min("month"))) & (month <= overall(series, F.max("month"))))
+        .groupBy(month_start(month).alias("sale_month"))
+        .agg(*[(F.zeroifnull(F.sum(part)) / 100).alias(name) for name, part in parts.items()])
+    )
+
+
 def year_over_year(sales: DataFrame) -> DataFrame:
     """Each market's month against the same month a year before.
 

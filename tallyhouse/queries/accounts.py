@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.operators import accounts, returns
+from tallyhouse.operators import accounts, loyalty, returns
 from tallyhouse.operators.cleaning import SILVER_KEY
 from tallyhouse.queries.lines import SAMPLE_SALT, WITH_SALES, best_copies_sql, clean_sales, parse_line_types
 from tallyhouse.queries.reports import money_sql, table_sql
@@ -119,3 +119,35 @@ FROM credits c LEFT JOIN sales s
 QUALIFY row_number() OVER (
     PARTITION BY c.customer_id_hash, c.invoice_no, c.stock_code, c.invoice_date, c.quantity
     ORDER BY s.invoice_date DESC, s.invoice_no DESC, s.quantity DESC) = 1"""
+
+
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What share of each month's new accounts still buys in every later month, and for how much."""
+    return loyalty.cohort_retention(clean_sales(spark, data_dir))
+
+
+COHORT_RETENTION_SQL = f"""{WITH_SALES}, members AS (
+    SELECT customer_id_hash, min(sale_month) AS cohort,
+           unnest(generate_series(min(sale_month), (SELECT max(sale_month) FROM sales), INTERVAL 1 MONTH)) AS month
+    FROM sales GROUP BY customer_id_hash
+)
+SELECT cohort, date_diff('month', cohort, month) AS age, count(DISTINCT m.customer_id_hash) AS accounts,
+       count(DISTINCT s.customer_id_hash) AS active_accounts, active_accounts / accounts AS retained_share,
+       coalesce(sum(amount), 0)::DOUBLE AS revenue
+FROM members m LEFT JOIN sales s ON s.customer_id_hash = m.customer_id_hash AND s.sale_month = m.month
+GROUP BY cohort, month"""
+
+
+def reorder_rhythm(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every account's usual gap between orders, and whether it has been silent for over twice as long."""
+    return loyalty.reorder_rhythm(clean_sales(spark, data_dir))
+
+
+REORDER_RHYTHM_SQL = f"""{WITH_SALES}, days AS (SELECT DISTINCT customer_id_hash, sale_date FROM sales)
+SELECT d.customer_id_hash, count(*) AS order_days, max(d.sale_date) AS last_order_date,
+       median(d.sale_date - earlier.sale_date) AS median_gap_days,
+       (SELECT max(sale_date) FROM days) - last_order_date AS silent_days,
+       (SELECT max(sale_date) FROM days) - last_order_date > 2 * median_gap_days AS overdue
+FROM days d ASOF LEFT JOIN days earlier
+  ON d.customer_id_hash = earlier.customer_id_hash AND d.sale_date > earlier.sale_date
+GROUP BY d.customer_id_hash"""

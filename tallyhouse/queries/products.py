@@ -104,3 +104,27 @@ FREQUENT_PRODUCT_SETS_SQL = f"""{WITH_BASKETS}, singles AS MATERIALIZED (
 SELECT array_to_string(codes, ',') AS stock_codes, len(codes) AS set_size, len(invoices) AS baskets,
        len(invoices) / total AS support
 FROM bundles"""
+
+
+def stock_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every product's class by revenue (A to C) and by steadiness of demand (X to Z), for stock planning."""
+    return products.stock_classes(clean_sales(spark, data_dir))
+
+
+STOCK_CLASSES_SQL = f"""{WITH_SALES}, calendar AS (
+    SELECT stock_code,
+           unnest(generate_series(min(sale_month), (SELECT max(sale_month) FROM sales), INTERVAL 1 MONTH))
+               AS sale_month
+    FROM sales GROUP BY stock_code
+), months AS (
+    SELECT stock_code, sale_month, coalesce(sum(quantity), 0) AS units, sum(amount) AS amount
+    FROM calendar LEFT JOIN sales USING (stock_code, sale_month) GROUP BY ALL
+), products AS (
+    SELECT stock_code, sum(amount) AS total, round(stddev_pop(units) / avg(units), 6) AS variation,
+           sum(total) OVER (ORDER BY total DESC, stock_code) - total AS earlier, sum(total) OVER () AS overall
+    FROM months GROUP BY stock_code
+)
+SELECT stock_code, total::DOUBLE AS total_revenue,
+       CASE WHEN earlier < 0.8 * overall THEN 'A' WHEN earlier < 0.95 * overall THEN 'B' ELSE 'C' END AS value_class,
+       variation, CASE WHEN variation <= 0.5 THEN 'X' WHEN variation <= 1 THEN 'Y' ELSE 'Z' END AS demand_class
+FROM products"""

@@ -170,3 +170,26 @@ SELECT country, sale_month, sum(after)::DOUBLE AS revenue, sum(before)::DOUBLE A
 FROM moves
 WHERE sale_month > (SELECT min(sale_month) FROM sales) AND sale_month <= (SELECT max(sale_month) FROM sales)
 GROUP BY country, sale_month"""
+
+
+def price_volume_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each month's change in revenue is due to prices, to volumes and to the assortment."""
+    return trends.price_volume_bridge(clean_sales(spark, data_dir))
+
+
+PRICE_VOLUME_BRIDGE_SQL = f"""{WITH_SALES}, sold AS (
+    SELECT stock_code, sale_month, (sum(amount) * 100)::DOUBLE AS pence, sum(quantity) AS units FROM sales GROUP BY ALL
+), compared AS (
+    SELECT sale_month, later.pence AS after, earlier.pence AS before,
+           round((later.units - earlier.units) * earlier.pence / earlier.units) AS volume
+    FROM sold later
+    FULL JOIN (SELECT * REPLACE (sale_month + INTERVAL 1 MONTH AS sale_month) FROM sold) earlier
+        USING (stock_code, sale_month)
+)
+SELECT sale_month, coalesce(sum(after), 0) / 100 AS revenue, coalesce(sum(before), 0) / 100 AS previous_revenue,
+       coalesce(sum(after - before - volume), 0) / 100 AS from_price, coalesce(sum(volume), 0) / 100 AS from_volume,
+       sum(if(before IS NULL, after, 0)) / 100 AS from_added_products,
+       sum(if(after IS NULL, -before, 0)) / 100 AS from_dropped_products
+FROM compared
+WHERE sale_month > (SELECT min(sale_month) FROM sales) AND sale_month <= (SELECT max(sale_month) FROM sales)
+GROUP BY sale_month"""

@@ -106,6 +106,31 @@ EXAMPLES = {
         ],
         [],
     ),
+    trends.price_volume_bridge: (
+        [sale("01-05", 2, quantity=3), sale("02-05", 2.5, quantity=4)]
+        + [sale("01-05", 7, stockcode=6), sale("02-05", 1, stockcode=7)],
+        [(FEB, 11.0, 13.0, 2.0, 2.0, 1.0, -7.0)],
+        [],
+    ),
+    products.stock_classes: (
+        [sale("01-05", 20), sale("02-05", 20, quantity=3), sale("01-05", 15, stockcode=6)]
+        + [sale("2023-10-05", 5, stockcode=7)],
+        [("500", 80.0, "A", 0.5, "X"), ("6", 15.0, "B", 1.0, "Y"), ("7", 5.0, "C", 2.0, "Z")],
+        [],
+    ),
+    accounts.cohort_retention: (
+        [sale("01-05", 1), sale("01-06", 2, customerid=8), sale("03-05", 4), sale("03-05", 8, customerid=9)],
+        [(JAN, 0, 2, 2, 1.0, 3.0), (JAN, 1, 2, 0, 0.0, 0.0), (JAN, 2, 2, 1, 0.5, 4.0), (MAR, 0, 1, 1, 1.0, 8.0)],
+        [],
+    ),
+    accounts.reorder_rhythm: (
+        [sale(day, 1, stockcode=code) for day in ("01-01", "01-03", "01-06") for code in (1, 2)]
+        + [sale(day, 1, customerid=8) for day in ("01-03", "01-06")]
+        + [sale("01-12", 1, customerid=9)],
+        [(account(7), 3, date(2024, 1, 6), 2.5, 6, True), (account(8), 2, date(2024, 1, 6), 3.0, 6, False)]
+        + [(account(9), 1, date(2024, 1, 12), None, 0, None)],
+        [],
+    ),
     products.volume_value_ranks: (
         [sale("01-05", 0.1, quantity=5)] + [sale("01-05", 2, stockcode=code) for code in range(9)],
         [("500", 5.0, 0.5, 0.1, 1, 10, True)] + [(str(code), 1.0, 2.0, 2.0, 2, 1, False) for code in range(9)],
