@@ -35,7 +35,7 @@ def reorder_rhythm(sales: DataFrame, patience: float = 2.0) -> DataFrame:
     """Each account's median gap between the days on which it ordered, and whether its next order is overdue.
 
     It is once the account has been silent, as of the last sale of all, for over `patience` times that gap.
-    With a single order day, the gap and the verdict are null.
+    With a single order day, the gap and `overdue` are null.
     """
     days = materialize(sales.select("customer_id_hash", "sale_date").distinct())
     gap = F.datediff("sale_date", F.lag("sale_date").over(Window.partitionBy("customer_id_hash").orderBy("sale_date")))
