@@ -5,17 +5,22 @@ Each step is an aggregate and a join, so no node's neighbours are ever gathered
 first step, tasks collapse the edges that they hold, which disposes of most edges in dense groups.
 """
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.kernels import collapse_edges
+from tallyhouse.operators.kernels import EDGES_PER_STRETCH, collapse_edges
 from tallyhouse.session import materialize
 
 
 def component_roots(links: DataFrame, left: str, right: str) -> DataFrame:
     """`node` and `root`, the least node of its component, for every linked node that is not a root."""
     edges = links.select(F.greatest(left, right).alias("high"), F.least(left, right).alias("low"))
-    edges = materialize(edges.hint("rebalance", "low").mapInArrow(collapse_edges, edges.schema))
+    edges = materialize(edges.hint("rebalance", "low"))
+    # The more edges a task holds, the more it can collapse, so each gets a full stretch of them.
+    tasks = max(1, math.ceil(edges.count() / EDGES_PER_STRETCH))
+    edges = materialize(edges.coalesce(tasks).mapInArrow(collapse_edges, edges.schema))
     while not _only_stars(edges):
         edges = materialize(_small_star(materialize(_large_star(edges))))
     return edges.toDF("node", "root")

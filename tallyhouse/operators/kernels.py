@@ -6,7 +6,7 @@ The module is shipped with the tasks, so executors do not need the package insta
 import sys
 from collections.abc import Iterable, Iterator, Sequence
 from fractions import Fraction
-from itertools import accumulate, islice
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +18,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Similarities that agree to 9 places tie, so that floating-point noise cannot decide a rank.
 TIE_SCALE = 1e9
 SCORED_AT_ONCE = 1024
-BATCHES_PER_STRETCH = 100
+EDGES_PER_STRETCH = 1_000_000
 HITS = pa.schema([("question_id", pa.int64()), ("id", pa.int64()), ("score", pa.float64())])
 CELL_SUMS = pa.schema([("region", pa.int32()), ("cell", pa.int32()), ("embedding", pa.list_(pa.float64()))])
 NEAREST = pa.struct([("clusters", pa.list_(pa.int32())), ("similarity", pa.float64())])
@@ -67,8 +67,14 @@ def count_partners(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def _stretches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
-    batches = iter(batches)
-    while stretch := list(islice(batches, BATCHES_PER_STRETCH)):
+    stretch, rows = [], 0
+    for batch in batches:
+        stretch.append(batch)
+        rows += batch.num_rows
+        if rows >= EDGES_PER_STRETCH:
+            yield pa.Table.from_batches(stretch)
+            stretch, rows = [], 0
+    if stretch:
         yield pa.Table.from_batches(stretch)
 
 

@@ -80,7 +80,9 @@ def test_frequent_sets_of_every_size_are_found_at_the_exact_threshold(spark):
     assert_same_rows(baskets.frequent_product_sets(sales(spark, lines), 2, 0.07).collect(), expected)
 
 
-def test_components_follow_long_chains_and_large_stars(scattered):
+@pytest.mark.parametrize("edges_per_task", [8, 1000])
+def test_components_follow_long_chains_and_large_stars(scattered, monkeypatch, edges_per_task):
+    monkeypatch.setattr(components, "EDGES_PER_STRETCH", edges_per_task)
     draw = random.Random(4)
     nodes = [str(number) for number in draw.sample(range(1000), 130)]
     chain, star, pair = nodes[:64], nodes[64:128], nodes[128:]
