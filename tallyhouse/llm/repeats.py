@@ -29,6 +29,7 @@ HASHED_AT_ONCE = 1 << 15
 SEGMENTS_SORTED_AT_ONCE = 2048
 # A run of windows is one number: the offset of its first window in the upper half, their count in the lower.
 RUN_SHIFT = 32
+SHARD = ["gram", "anchor"]
 RUNS = "id long, text_hash long, run long"
 SEGMENTS = "id long, text_hash long, anchor long, start long, copies long, bytes binary"
 SPANS = pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())]))
@@ -65,25 +66,27 @@ def _unique_runs(docs: DataFrame, length: int, shard_size: int) -> DataFrame:
     texts = docs.select(*text_key(), _text_bytes().alias("bytes"))
     anchors = texts.mapInArrow(partial(_list_anchors, length=length, gram=grams[0]), f"{RUNS}, anchor long, seen long")
     counted = anchors.groupBy("anchor").agg(F.sum("seen").alias("seen"), *owner, F.first("run").alias("run"))
-    found = [_runs_by_text(counted.where("seen = 1"))]
+    lone = materialize(_runs_by_text(counted.where("seen = 1")))
 
-    pending = texts.join(found[0], TEXT_KEY, "left").withColumns({"start": F.lit(0), "copies": F.lit(1)})
+    shards, pending = [], texts.join(lone, TEXT_KEY, "left").withColumns({"start": F.lit(0), "copies": F.lit(1)})
     for gram in grams:
         segments = pending.mapInArrow(partial(_cut_segments, length=length, gram=gram), SEGMENTS)
         folded = [F.sum("copies").alias("copies"), *owner, F.first("start").alias("start")]
         segments = materialize(segments.groupBy("anchor", "bytes").agg(*folded))
         splittable = (F.col("count") > shard_size) & F.lit(gram < length)
         crowded = materialize(segments.groupBy("anchor").count().where(splittable).select("anchor"))
-        shards = segments.join(crowded, "anchor", "left_anti").repartition("anchor").sortWithinPartitions("anchor")
-        found.append(_runs_by_text(shards.mapInArrow(partial(_sort_shards, length=length, gram=gram), RUNS)))
-        if crowded.isEmpty():
+        shards.append(segments.join(crowded, "anchor", "left_anti").withColumn("gram", F.lit(gram)))
+        if not crowded.count():
             break
         pending = segments.join(crowded, "anchor", "left_semi").withColumn("runs", F.array().cast("array<long>"))
-    return reduce(DataFrame.union, found).groupBy(*TEXT_KEY).agg(F.flatten(F.collect_list("runs")).alias("runs"))
+
+    dealt = reduce(DataFrame.union, shards).repartition(*SHARD).sortWithinPartitions(*SHARD)
+    found = lone.union(_runs_by_text(dealt.mapInArrow(partial(_sort_shards, length=length), RUNS)))
+    return found.groupBy(*TEXT_KEY).agg(F.flatten(F.collect_list("runs")).alias("runs"))
 
 
 def _runs_by_text(runs: DataFrame) -> DataFrame:
-    return materialize(runs.groupBy(*TEXT_KEY).agg(F.collect_list("run").alias("runs")))
+    return runs.groupBy(*TEXT_KEY).agg(F.collect_list("run").alias("runs"))
 
 
 def _sliding_min(values: np.ndarray, width: int) -> np.ndarray:
@@ -157,31 +160,36 @@ def _cut_segments(batches: Iterable[pa.RecordBatch], length: int, gram: int) ->
         yield pa.record_batch(_owner_columns(batch, text) | columns)
 
 
-def _sort_shards(batches: Iterable[pa.RecordBatch], length: int, gram: int) -> Iterator[pa.RecordBatch]:
-    """The runs of unique windows in segments that come sorted by anchor."""
-    for block in whole_groups(batches, ["anchor"], SEGMENTS_SORTED_AT_ONCE):
-        data, offsets = byte_view(block["bytes"])
-        counts = np.diff(offsets) - length + 1
-        suffixes, segment = ranges(offsets[:-1], counts), owners(counts)
-
-        # Equal windows hold their anchor at the same place, which makes a free first digit for the sort.
-        hashes = PrefixHashes(data).grams(gram).view(np.int64)
-        anchored = np.flatnonzero(hashes == np.repeat(block["anchor"].to_numpy(), np.diff(offsets))[: len(hashes)])
-        place = anchored[np.searchsorted(anchored, suffixes)] - suffixes
-        digit = group_numbers(block, ["anchor"])[segment] * length + place
-        sizes = np.bincount(digit)
-        order, common = suffix_array(data, suffixes[np.argsort(digit)], sizes[sizes > 0], length)
-
-        unique = np.zeros(len(data), bool)
-        unique[suffixes] = block["copies"].to_numpy()[segment] == 1
-        equal = np.flatnonzero(common == length)
-        unique[order[equal]] = unique[order[equal - 1]] = False
-        suffixes, segment = suffixes[unique[suffixes]], segment[unique[suffixes]]
-        firsts = np.flatnonzero((np.diff(suffixes, prepend=-1) != 1) | (np.diff(segment, prepend=-1) != 0))
-        rows = segment[firsts]
-        offset = block["start"].to_numpy()[rows] + suffixes[firsts] - offsets[rows]
-        runs = offset << RUN_SHIFT | np.diff(firsts, append=len(suffixes))
-        yield pa.record_batch(_owner_columns(block, rows) | {"run": runs})
+def _sort_shards(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    for block in whole_groups(batches, SHARD, SEGMENTS_SORTED_AT_ONCE):
+        for gram in block["gram"].unique().to_pylist():
+            yield _unique_in_block(block.filter(block["gram"].to_numpy() == gram), length, gram)
+
+
+def _unique_in_block(block: pa.RecordBatch, length: int, gram: int) -> pa.RecordBatch:
+    """The runs of unique windows in some whole shards, read off their suffix array."""
+    data, offsets = byte_view(block["bytes"])
+    counts = np.diff(offsets) - length + 1
+    suffixes, segment = ranges(offsets[:-1], counts), owners(counts)
+
+    # Equal windows hold their anchor at the same place, which makes a free first digit for the sort.
+    hashes = PrefixHashes(data).grams(gram).view(np.int64)
+    anchored = np.flatnonzero(hashes == np.repeat(block["anchor"].to_numpy(), np.diff(offsets))[: len(hashes)])
+    place = anchored[np.searchsorted(anchored, suffixes)] - suffixes
+    digit = group_numbers(block, ["anchor"])[segment] * length + place
+    sizes = np.bincount(digit)
+    order, common = suffix_array(data, suffixes[np.argsort(digit)], sizes[sizes > 0], length)
+
+    unique = np.zeros(len(data), bool)
+    unique[suffixes] = block["copies"].to_numpy()[segment] == 1
+    equal = np.flatnonzero(common == length)
+    unique[order[equal]] = unique[order[equal - 1]] = False
+    suffixes, segment = suffixes[unique[suffixes]], segment[unique[suffixes]]
+    firsts = np.flatnonzero((np.diff(suffixes, prepend=-1) != 1) | (np.diff(segment, prepend=-1) != 0))
+    rows = segment[firsts]
+    offset = block["start"].to_numpy()[rows] + suffixes[firsts] - offsets[rows]
+    runs = offset << RUN_SHIFT | np.diff(firsts, append=len(suffixes))
+    return pa.record_batch(_owner_columns(block, rows) | {"run": runs})
 
 
 def _removed_spans(size: int, unique_runs: list[int], length: int) -> list[tuple[int, int]]:
