@@ -48,7 +48,9 @@ class Database:
         self.replace_table(rows, staging)
         column, *columns = map(self._dialect(spark).quoteIdentifier, [column, *rows.columns])
         with self._transaction(spark, table) as statement:
-            statement.executeUpdate(f"DELETE FROM {table} WHERE {column} IN (SELECT {column} FROM {staging})")
+            statement.executeUpdate(f"CREATE INDEX {staging}_key ON {staging} ({column})")
+            staged = f"SELECT 1 FROM {staging} WHERE {staging}.{column} = {table}.{column}"
+            statement.executeUpdate(f"DELETE FROM {table} WHERE EXISTS ({staged})")
             statement.executeUpdate(f"INSERT INTO {table} ({', '.join(columns)}) SELECT * FROM {staging}")
             statement.executeUpdate(f"DROP TABLE {staging}")
 

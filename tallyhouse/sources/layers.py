@@ -1,8 +1,8 @@
 """Parquet layers: the folders that hold bronze, silver, gold and the tables derived from them.
 
-    <path>/_rows/part=<name>/       rows that were written together
-    <path>/_<annex>/part=<name>/    further tables that belong to that part
-    <path>/_published/              one record per change; the last lists the parts that count
+    <path>/_rows/_part=<name>/       rows that were written together
+    <path>/_<annex>/_part=<name>/    further tables that belong to that part
+    <path>/_published/               one record per change; the last lists the parts that count
 
 Nothing is overwritten. A writer adds a part and then publishes a record, so readers see a layer as it was
 or as it has become, whenever the writer fails. Parts that no longer count are left to the storage's owner.
@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 from tallyhouse.session import configure
 from tallyhouse.sources import files
 
-PART = "part"
+PART = "_part"
 JOURNAL = "_published"
 
 
