@@ -93,9 +93,9 @@ class _Inspection:
         if kind == "UnresolvedRelation":
             self._table(node, defined)
         elif kind == "UnresolvedAttribute":
-            name = [part.lower() for part in _items(node.nameParts().iterator())]
-            if len(name) > 2 and name[0] == self.schema and name[1] in PUBLISHED:
-                self.qualifiers.add(node.origin().startIndex().get())
+            self._column(node, list(_items(node.nameParts().iterator()))[:-1])
+        elif kind == "UnresolvedStar" and node.target().isDefined():
+            self._column(node, list(_items(node.target().get().iterator())))
         elif kind == "UnresolvedWith":
             # A WITH name is visible after its definition only; before that it would mean a stored table.
             for definition in _items(node.cteRelations().iterator()):
@@ -118,6 +118,10 @@ class _Inspection:
         elif qualifier or table not in defined.union(PUBLISHED):
             raise InvalidQuery(f"{relation.name()} is not one of the published tables: {', '.join(PUBLISHED)}")
 
+    def _column(self, column: JavaObject, qualifier: list[str]) -> None:
+        if len(qualifier) > 1 and qualifier[0].lower() == self.schema and qualifier[1].lower() in PUBLISHED:
+            self.qualifiers.add(column.origin().startIndex().get())
+
     def _function(self, name: list[str]) -> None:
         """Refuse reflection and the catalog's own functions, which may read any table. Unknown names fail later."""
         identifier = self.spark._jvm.org.apache.spark.sql.catalyst.FunctionIdentifier(name[0])
