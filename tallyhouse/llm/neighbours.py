@@ -153,6 +153,13 @@ def _scan(batches: Iterable[pa.RecordBatch], queries: pa.Table, k: int) -> Itera
         yield from _rerank(queries, pa.table(batch), k).to_batches()
 
 
+def _contenders(rows: pa.Table, k: int) -> pa.Table:
+    """The rows that can be among the `k` nearest. Equal vectors tie, so only their first `k` + 1 ids can."""
+    matrix = np.ascontiguousarray(as_matrix(rows["embedding"]))
+    _, vector, copies = np.unique(matrix.view(f"V{matrix[0].nbytes}").ravel(), return_inverse=True, return_counts=True)
+    return rows.take(np.lexsort((rows["vec_id"].to_numpy(), vector))[ranges(0, copies) <= k])
+
+
 def _rerank(queries: pa.Table, rows: pa.Table, k: int) -> pa.Table:
     """Each query's `k` nearest rows.
 
@@ -161,6 +168,7 @@ def _rerank(queries: pa.Table, rows: pa.Table, k: int) -> pa.Table:
     """
     if not queries.num_rows or not rows.num_rows:
         return HITS.empty_table()
+    rows = _contenders(rows, k)
     ids, parts = rows["vec_id"].to_numpy(), rows["part"].to_numpy()
     components, found = as_matrix(rows["embedding"]).T.astype(np.float64, order="C"), []
     for batch in queries.to_batches(QUERIES_AT_ONCE):

@@ -107,6 +107,18 @@ def _compare_tiles(batches: Iterable[pa.RecordBatch], threshold: float) -> Itera
             yield _compare_tile(block[start:stop], threshold)
 
 
+def _met_earlier(left_cells: np.ndarray, right_cells: np.ndarray, cell: int) -> np.ndarray:
+    """For each left and right vector, whether they share a cell with a lower number than `cell`."""
+    earlier = np.intersect1d(left_cells[left_cells < cell], right_cells)
+
+    def indicators(cells: np.ndarray) -> np.ndarray:
+        matrix, (row, place) = np.zeros((len(cells), len(earlier)), np.float32), np.nonzero(np.isin(cells, earlier))
+        matrix[row, np.searchsorted(earlier, cells[row, place])] = 1
+        return matrix
+
+    return indicators(left_cells) @ indicators(right_cells).T > 0
+
+
 def _compare_tile(tile: pa.RecordBatch, threshold: float) -> pa.RecordBatch:
     """For each linked vector of a tile, how many rows it links with there and the least vector that it reaches."""
     cell, low, high = (tile[name][0].as_py() for name in TILE)
@@ -115,14 +127,20 @@ def _compare_tile(tile: pa.RecordBatch, threshold: float) -> pa.RecordBatch:
     links, root = np.zeros(len(unit), np.int64), np.arange(len(unit))
     for part in _in_parts(in_low, len(unit)):
         others = part.start if low == high else in_low
-        left, right = np.nonzero(unit[part] @ unit[others:].T >= threshold)
-        left, right = left + part.start, right + others
-        left, right = left[left < right], right[left < right]
-        for own in cells.T:
-            met_earlier = (own[left] < cell) & (cells[right] == own[left, None]).any(axis=1)
-            left, right = left[~met_earlier], right[~met_earlier]
-        np.add.at(links, left, copies[right])
-        np.add.at(links, right, copies[left])
-        join_sets(root, left, right)
+        left, right = np.arange(part.start, part.stop), np.arange(others, len(unit))
+        close = (unit[part] @ unit[others:].T >= threshold) & (left[:, None] < right)
+        rows, columns = close.any(axis=1), close.any(axis=0)
+        if not rows.any():
+            continue
+        left, right, close = left[rows], right[columns], close[rows].compress(columns, axis=1)
+        close &= ~_met_earlier(cells[left], cells[right], cell)
+        weights = close.astype(np.float64)
+        links[left] += (weights @ copies[right]).astype(np.int64)
+        links[right] += (copies[left] @ weights).astype(np.int64)
+        # One link per vector unites a dense group, so that its other pairs need never be listed.
+        reached = close.any(axis=0)
+        join_sets(root, left[close.argmax(axis=0)[reached]], right[reached])
+        row, column = np.nonzero(close & (root[left, None] != root[right]))
+        join_sets(root, left[row], right[column])
     nodes, linked = tile["node"].to_numpy(), links > 0
     return pa.record_batch({"node": nodes[linked], "partner": nodes[root[linked]], "links": links[linked]})
