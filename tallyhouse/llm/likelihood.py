@@ -33,7 +33,8 @@ SMOOTHING = 0.1
 # When adapting, the vocabulary's own scores weigh as much as this many pieces of training text.
 PRIOR_PIECES = 1000.0
 LONGEST_BROADCAST_WORD = 32
-SUMS = ("n_known", "base_score", "score")
+SCORES = ("base_score", "score", "vocabulary_score")
+SUMS = ("n_known", *SCORES)
 
 
 @stored_job
@@ -43,8 +44,9 @@ def score_likelihood(
     """Score every `text`, learning from the rows where `held_out` is false.
 
     Returns for each input row `doc_id`, `held_out`, `n_tokens` (words and the end), `n_known` (those seen in
-    training), `train_tokens`, `base_score` (log10 probability under smoothed word counts, for comparison) and
-    `score` (log10 marginal probability). With `passes` = 0 the vocabulary's scores are used as they are.
+    training), `train_tokens`, `base_score` (log10 probability under smoothed word counts, for comparison),
+    `score` (log10 marginal probability after `passes` of adapting) and `vocabulary_score` (the same under the
+    vocabulary's scores as they are, which does not depend on the corpus).
 
     An empty text is just its end. A row whose `held_out` is null is held out. Repeated rows count and are
     scored each time, and `doc_id` is only carried along. `frequent_words` bounds the broadcast and affects
@@ -61,8 +63,9 @@ def score_likelihood(
 
     pieces, prior = read_vocabulary(read_model(model_path))
     trie = PieceTrie(pieces)
-    scores, end_score = _adapt(known, ends, trie, prior, passes)
-    rate = partial(_score_words, trie=trie, scores=scores, divisor=divisor)
+    adapted = partial(_adapt, known, ends, trie, prior)
+    models = {"score": adapted(passes), "vocabulary_score": adapted(0)}
+    rate = partial(_score_words, trie=trie, models=models, divisor=divisor)
     sums = ", ".join(f"{name} double" for name in SUMS)
     words = materialize(counts.mapInArrow(rate, f"word string, seen long, {sums}"))
     frequent = words.where(F.octet_length("word") <= LONGEST_BROADCAST_WORD)
@@ -75,7 +78,8 @@ def score_likelihood(
     rare = rows.select("row", F.explode("rare").alias("word")).join(words, "word")
     rare = materialize(rare.groupBy("row").agg(*(F.sum(name).alias(f"rare_{name}") for name in SUMS)))
 
-    end = {"n_known": int(ends > 0), "base_score": math.log10((ends + SMOOTHING) / divisor), "score": end_score}
+    end = {"n_known": int(ends > 0), "base_score": math.log10((ends + SMOOTHING) / divisor)}
+    end |= {name: float(scores[-1] / math.log(10)) for name, scores in models.items()}
     total = {name: F.col(name) + F.coalesce(f"rare_{name}", F.lit(0)) + end[name] for name in SUMS}
     return rows.join(rare, "row", "left").select(
         "doc_id",
@@ -83,8 +87,7 @@ def score_likelihood(
         "n_tokens",
         total["n_known"].cast("long").alias("n_known"),
         F.lit(running + ends).cast("long").alias("train_tokens"),
-        total["base_score"].alias("base_score"),
-        total["score"].alias("score"),
+        *(total[name].alias(name) for name in SCORES),
     )
 
 
@@ -100,8 +103,8 @@ def _most_seen(words: DataFrame, limit: int) -> DataFrame:
     return words.where(magnitude > too_low)
 
 
-def _adapt(known: DataFrame, ends: int, trie: PieceTrie, prior: np.ndarray, passes: int) -> tuple[np.ndarray, float]:
-    """The natural log probability of each piece, and the log10 probability of the end."""
+def _adapt(known: DataFrame, ends: int, trie: PieceTrie, prior: np.ndarray, passes: int) -> np.ndarray:
+    """The natural log probability of each piece and, last, of the end."""
     prior_counts = np.append(PRIOR_PIECES * np.exp(prior), 1.0)
     scores = np.log(prior_counts / prior_counts.sum())
     for _ in range(passes):
@@ -111,7 +114,7 @@ def _adapt(known: DataFrame, ends: int, trie: PieceTrie, prior: np.ndarray, pass
         counts[uses["piece"].to_numpy()] += uses["uses"].to_numpy()
         counts[-1] += ends
         scores = np.log(counts / counts.sum())
-    return scores[:-1], float(scores[-1] / math.log(10))
+    return scores
 
 
 def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -132,15 +135,13 @@ def _count_pieces(batches: Iterable[pa.RecordBatch], trie: PieceTrie, scores: np
 
 
 def _score_words(
-    batches: Iterable[pa.RecordBatch], trie: PieceTrie, scores: np.ndarray, divisor: float
+    batches: Iterable[pa.RecordBatch], trie: PieceTrie, models: dict[str, np.ndarray], divisor: float
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         trained = batch["trained"].to_numpy()
-        columns = {
-            "n_known": (trained > 0).astype(float),
-            "base_score": np.log10((trained + SMOOTHING) / divisor),
-            "score": word_log_probabilities(batch["word"], trie, scores) / math.log(10),
-        }
+        columns = {"n_known": (trained > 0).astype(float), "base_score": np.log10((trained + SMOOTHING) / divisor)}
+        for name, scores in models.items():
+            columns[name] = word_log_probabilities(batch["word"], trie, scores[:-1]) / math.log(10)
         yield pa.record_batch({"word": batch["word"], "seen": batch["seen"]} | columns)
 
 
