@@ -1,5 +1,6 @@
 """What the streaming jobs share."""
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,10 +31,15 @@ def for_each_batch(stream: DataFrame, checkpoint: str, handle: Callable[[DataFra
 
 
 def append_once(rows: DataFrame, table: str, batch_id: int) -> DataFrame:
-    """Append a batch's rows to a plain Parquet table and return them as stored. A repeated batch replaces its own."""
-    folder = f"{table}/batch={batch_id}"
-    rows.write.parquet(folder, mode="overwrite")
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    """Append a batch's rows to a plain Parquet table, unless they are there already, and return them as stored.
+
+    They are written under a hidden name and then renamed, so a batch that is cut short leaves no rows.
+    """
+    spark, folder, draft = rows.sparkSession, f"{table}/batch={batch_id}", f"{table}/_draft-{uuid.uuid4().hex}"
+    if not files.exists(spark, folder):
+        rows.write.parquet(draft)
+        files.move(spark, draft, folder)
+    return spark.read.schema(rows.schema).parquet(folder)
 
 
 def read_appended(spark: SparkSession, table: str, schema: str) -> DataFrame:
