@@ -40,17 +40,21 @@ COMMON_FEATURES, TELLING_FEATURES = 256, 8192
 # The log-likelihood ratio from which a feature counts as telling; chance reaches it about once in 30,000.
 LEAST_EVIDENCE = 8.0
 STEPS_PER_PASS, WINDOWS_PER_STEP, LEARNING_RATE = 80, 128, 0.02
-WINDOWS_AT_ONCE, COUNTED_AT_ONCE, SCORED_AT_ONCE = 512, 1 << 18, 1 << 21
+WINDOWS_AT_ONCE, HASHED_AT_ONCE, SCORED_AT_ONCE = 512, 1 << 17, 1 << 21
 # Maps ASCII bytes other than letters and digits to a space.
 SEPARATORS = np.array([byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256)], np.uint8)
 
 
 def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The distinct words, and for each running word its number among them and the number of its text."""
-    data, offsets = byte_view(pc.utf8_lower(texts))
-    words, text = split_words(as_strings(SEPARATORS[data], offsets))
-    words = words.dictionary_encode()
-    return words.dictionary, words.indices.to_numpy(), text
+    """The distinct words, each running word's number among them, and how many words each text has."""
+    running, counts = [], np.zeros(len(texts), np.int64)
+    for part in slices_by_weight(pc.binary_length(texts).to_numpy(), SCORED_AT_ONCE):
+        data, offsets = byte_view(pc.utf8_lower(texts[part]))
+        words, text = split_words(as_strings(SEPARATORS[data], offsets))
+        running.append(words)
+        counts[part] = np.bincount(text, minlength=len(offsets) - 1)
+    words = pa.concat_arrays(running).dictionary_encode()
+    return words.dictionary, words.indices.to_numpy(), counts
 
 
 def _features(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -68,19 +72,27 @@ def _features(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([np.arange(len(words)), word[stems], word[grams]]), np.concatenate(codes).view(np.int64)
 
 
+def _known_features(words: pa.Array, vocabulary: np.ndarray) -> np.ndarray:
+    """Word numbers and places in the vocabulary of the features that it holds, found a few words at a time."""
+    known = [np.empty((2, 0), np.int64)]
+    for part in slices_by_weight(pc.binary_length(words).to_numpy(), HASHED_AT_ONCE):
+        word, codes = _features(words[part])
+        found = pc.index_in(codes, pa.array(vocabulary, pa.int64())).fill_null(-1).to_numpy()
+        known.append(np.stack([part.start + word[found >= 0], found[found >= 0]]))
+    return np.hstack(known)
+
+
 class _Windows:
     """Some texts as overlapping windows of word numbers, with the known features of each word."""
 
     def __init__(self, texts: pa.Array, vocabulary: np.ndarray):
-        words, tokens, text = _tokens(texts)
-        word, codes = _features(words)
-        found = pc.index_in(codes, pa.array(vocabulary, pa.int64())).fill_null(-1).to_numpy()
-        word, found = word[found >= 0], found[found >= 0]
+        words, tokens, lengths = _tokens(texts)
+        word, found = _known_features(words, vocabulary)
         self.padding = len(words)
         self.features, self.kinds = found[np.argsort(word, kind="stable")], vocabulary & 1
         self.feature_offsets = offsets_of(np.bincount(word, minlength=self.padding + 1))
         self.tokens = np.append(tokens, np.int32(self.padding))
-        bounds = offsets_of(np.bincount(text, minlength=len(texts)))
+        bounds = offsets_of(lengths)
         self.counts = 1 + np.maximum(0, -(-(np.diff(bounds) - WINDOW) // STRIDE))
         self.text, self.firsts = owners(self.counts), offsets_of(self.counts)[:-1]
         self.starts, self.stops = bounds[self.text] + ranges(0, self.counts) * STRIDE, bounds[self.text + 1]
@@ -90,6 +102,10 @@ class _Windows:
         places = self.starts[windows] + np.arange(WINDOW)[:, None]
         return self.tokens[np.where(places < self.stops[windows], places, -1)]
 
+    def batches(self) -> Iterator[np.ndarray]:
+        """The `words` of all windows, some at a time."""
+        return (self.words(slice(at, at + WINDOWS_AT_ONCE)) for at in range(0, len(self.text), WINDOWS_AT_ONCE))
+
     def slots(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The known features of `words`, and the half of which word's input vector each one adds to."""
         counts = self.feature_offsets[words + 1] - self.feature_offsets[words]
@@ -101,10 +117,8 @@ class _Windows:
         return _sum_rows(embeddings, features, slots, 2 * len(words)).reshape(len(words), -1)
 
     def logits(self, weights: Weights) -> np.ndarray:
-        vectors, found = self.vectors(np.arange(self.padding + 1), weights["embeddings"]), []
-        for start in range(0, len(self.text), WINDOWS_AT_ONCE):
-            words = self.words(slice(start, start + WINDOWS_AT_ONCE))
-            found.append(logits(weights, vectors.take(words, axis=0).mT, words != self.padding))
+        vectors = self.vectors(np.arange(self.padding + 1), weights["embeddings"])
+        found = [logits(weights, vectors.take(words, axis=0).mT, words != self.padding) for words in self.batches()]
         return np.concatenate(found)
 
     def worst(self, scores: np.ndarray) -> np.ndarray:
@@ -180,9 +194,9 @@ def _draw_sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes: i
 def _count_features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """In how many texts, and in how many toxic ones, each feature occurs."""
     for batch in batches:
-        for part in slices_by_weight(pc.binary_length(batch["text"]).to_numpy(), COUNTED_AT_ONCE):
-            words, tokens, text = _tokens(batch["text"][part])
-            text, tokens = np.divmod(np.unique(text << 32 | tokens), 1 << 32)
+        for part in slices_by_weight(pc.binary_length(batch["text"]).to_numpy(), HASHED_AT_ONCE):
+            words, tokens, lengths = _tokens(batch["text"][part])
+            text, tokens = np.divmod(np.unique(owners(lengths) << 32 | tokens), 1 << 32)
             use, codes = _features(words.take(tokens))
             codes, feature = np.unique(codes, return_inverse=True)
             text, feature = np.divmod(np.unique_counts(text[use] << 32 | feature).values, 1 << 32)
@@ -215,7 +229,7 @@ def _train(
     weights["embeddings"][:, 0] += evidence
     optimizer, steps = Adam(weights, decay=0.1, floor=1e-3), passes * STEPS_PER_PASS
     hints = windows.vectors(np.arange(windows.padding + 1), evidence[:, None]).sum(axis=1)
-    worst = windows.worst(hints[windows.words(slice(None))].sum(axis=0))
+    worst = windows.worst(np.concatenate([hints[words].sum(axis=0) for words in windows.batches()]))
     for step in range(steps):
         if step and step % STEPS_PER_PASS == 0:
             worst = windows.worst(windows.logits(weights))
