@@ -27,6 +27,8 @@ _short_lived: ContextVar[list[files.TemporaryFolder]] = ContextVar("short_lived_
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without `master`, the choice is left to spark-submit."""
     builder = SparkSession.builder.appName("tallyhouse").config("spark.ui.enabled", "false")
+    # A job or streaming batch has more than the default 100 compiled steps, and the next one repeats them.
+    builder = builder.config("spark.sql.codegen.cache.maxEntries", "1000")
     if master:
         builder = builder.master(master)
     return configure(builder.config(map=dict(settings or {})).getOrCreate())
