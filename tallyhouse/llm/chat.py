@@ -10,11 +10,12 @@ behind the mark's first character, and behind any that stand there already, whic
 """
 
 import re
+from contextlib import AbstractContextManager
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.frames import stored_job, whole_text
+from tallyhouse.llm.frames import changed_setting, stored_job, whole_text
 from tallyhouse.session import materialize
 
 TRAINED_ROLE = "assistant"
@@ -49,6 +50,15 @@ def as_reply_chains(turns: DataFrame) -> DataFrame:
     return rows.withColumns(links).drop("turn")
 
 
+def chains_kept_in_place(spark: SparkSession) -> AbstractContextManager[None]:
+    """Run `format_reply_trees` on `as_reply_chains` inside this block to move the texts once and not three times.
+
+    Chains are gathered by conversation already, and here Spark may join them as they lie. Trees are not, and
+    stay spread by message.
+    """
+    return changed_setting(spark, "spark.sql.requireAllClusterKeysForCoPartition", "false")
+
+
 def format_reply_trees(messages: DataFrame, branches: int = 1) -> DataFrame:
     """Format the best `branches` root-to-leaf paths of each conversation.
 

@@ -4,10 +4,11 @@ import functools
 import math
 import uuid
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import as_lists, as_matrix
@@ -28,6 +29,16 @@ def in_small_batches(frame: DataFrame) -> DataFrame:
     return frame
 
 
+@contextmanager
+def changed_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def stored_job(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """Run a job of several steps at once and store its result in the shared folder.
 
@@ -38,14 +49,9 @@ def stored_job(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     def run(frame: DataFrame, *args, **options) -> DataFrame:
         spark = in_small_batches(frame).sparkSession
         folder = TemporaryFolder(spark, shared_folder(spark))
-        before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
-        spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
-        try:
-            with short_lived_steps():
-                result = job(frame, *args, **options)
-                result.write.parquet(folder.path, mode="append")
-        finally:
-            spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+        with changed_setting(spark, SHUFFLE_CLEANUP_SETTING, "true"), short_lived_steps():
+            result = job(frame, *args, **options)
+            result.write.parquet(folder.path, mode="append")
         return spark.read.schema(result.schema).parquet(folder.path)
 
     return run

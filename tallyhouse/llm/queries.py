@@ -15,7 +15,7 @@ from tallyhouse.llm.repeats import remove_repeats
 from tallyhouse.llm.semantic import embedding_groups
 from tallyhouse.llm.simhash import simhash_groups
 from tallyhouse.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
-from tallyhouse.session import configure
+from tallyhouse.session import configure, materialize
 
 REPEAT_BYTES = 200
 SHINGLE_WORDS, MAX_BIT_DISTANCE = 3, 3
@@ -135,7 +135,7 @@ def transcript_digests(turns: DataFrame) -> DataFrame:
         F.length(formatted).cast("long").alias("formatted_chars"),
     )
     lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
-    return read_back.select(
+    digests = read_back.select(
         "conv_id",
         F.size("turns").cast("long").alias("n_turns"),
         F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
@@ -143,3 +143,5 @@ def transcript_digests(turns: DataFrame) -> DataFrame:
         F.sha2("loss", 256).alias("loss_sha256"),
         "formatted_chars",
     )
+    with chat.chains_kept_in_place(turns.sparkSession):
+        return materialize(digests)

@@ -45,6 +45,15 @@ def test_template_and_loss_mask(spark):
     assert "Python" not in transcripts._jdf.queryExecution().executedPlan().toString()
 
 
+def test_chains_are_formatted_where_they_were_gathered(spark, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    transcripts = chat.format_reply_trees(chat.as_reply_chains(frame(spark, [(1, 0, "user", "Hello.")], TURNS)))
+    with chat.chains_kept_in_place(spark):
+        plan = transcripts._jdf.queryExecution().executedPlan().toString()
+    # One exchange carries the texts, and the other the chosen paths.
+    assert plan.count("Exchange") == 2
+
+
 def test_best_branches_of_random_trees(spark):
     chance, messages, expected = random.Random(0), [], {}
     for conv_id, size in enumerate([1, 2, 9, 40, 150]):
