@@ -35,15 +35,15 @@ def embedding_groups(vectors: DataFrame, threshold: float = 0.95, probes: int =
     that links reach) and `kept` (whether that is its own id). Every link is exact. A pair is missed only if
     the two vectors share none of their `probes` closest cells; raise that number for a much lower threshold.
 
-    Vectors that are null, zero, hold null or non-finite numbers, or are not of the commonest length link with
-    nothing. Repeated rows link with each other. A null id represents a group only if it has no other.
+    Vectors that are null, zero or hold null or non-finite numbers link with nothing. Cells are learned for the
+    commonest length; the vectors of any other length form a cell of their own. Repeated rows link with each
+    other. A null id represents a group only if it has no other.
     """
-    sound = usable(commonest_size(vectors))
+    sound = usable()
     rows = vectors.where(sound).select("vec_id", "embedding")
     nodes = rows.groupBy("embedding").agg(F.count("*").alias("copies"), F.min("vec_id").alias("least"))
     nodes = materialize(nodes.withColumn("node", F.monotonically_increasing_id()))
-    place = partial(_place, centres=fit_centres(nodes.select("embedding")), probes=probes)
-    members = nodes.drop("least").mapInArrow(place, f"{nodes.drop('least').schema.toDDL()}, cells array<int>")
+    members = _with_cells(nodes.drop("least"), probes)
     members = materialize(members).withColumn("cell", F.explode("cells"))
     compare = partial(_compare_tiles, threshold=threshold)
     found = tiles(members, "cell", "node", block_size).mapInArrow(compare, "node long, partner long, links long")
@@ -59,6 +59,15 @@ def embedding_groups(vectors: DataFrame, threshold: float = 0.95, probes: int =
     return result.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
 
 
+def _with_cells(nodes: DataFrame, probes: int) -> DataFrame:
+    """Add `cells`: the `probes` closest ones or, for a vector of uncommon length, the negative of that length."""
+    size = F.size("embedding")
+    common = size == commonest_size(nodes)
+    place = partial(_place, centres=fit_centres(nodes.where(common).select("embedding")), probes=probes)
+    placed = nodes.where(common).mapInArrow(place, f"{nodes.schema.toDDL()}, cells array<int>")
+    return placed.union(nodes.where(~common).withColumn("cells", F.array(-size)))
+
+
 def fit_centres(vectors: DataFrame) -> np.ndarray:
     """Spherical k-means over all of some usable vectors, until a pass gains little.
 
