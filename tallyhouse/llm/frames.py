@@ -5,6 +5,7 @@ import math
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
+from contextvars import copy_context
 
 import numpy as np
 import pyarrow as pa
@@ -13,8 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import as_lists, as_matrix
 from tallyhouse.operators.components import component_roots
-from tallyhouse.session import configure, materialize, shared_folder, short_lived_steps
-from tallyhouse.sources.files import TemporaryFolder
+from tallyhouse.session import configure, materialize, short_lived_steps
 
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -39,20 +39,25 @@ def changed_setting(spark: SparkSession, name: str, value: str) -> Iterator[None
         spark.conf.set(name, before)
 
 
-def stored_job(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
-    """Run a job of several steps at once and store its result in the shared folder.
+@contextmanager
+def passing_steps(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A block of steps that leaves on disk only what is stored through the function that it yields.
 
-    Each step's shuffle files go when the step is stored, and the steps go when the result is.
+    Each step's shuffle files go when the step is stored, and the steps go when the block ends. What is kept
+    counts as a step of the enclosing block, if there is one.
     """
+    outside = copy_context()
+    with changed_setting(spark, SHUFFLE_CLEANUP_SETTING, "true"), short_lived_steps():
+        yield functools.partial(outside.run, materialize)
+
+
+def stored_job(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Run a job of several `passing_steps` at once and store its result in the shared folder."""
 
     @functools.wraps(job)
     def run(frame: DataFrame, *args, **options) -> DataFrame:
-        spark = in_small_batches(frame).sparkSession
-        folder = TemporaryFolder(spark, shared_folder(spark))
-        with changed_setting(spark, SHUFFLE_CLEANUP_SETTING, "true"), short_lived_steps():
-            result = job(frame, *args, **options)
-            result.write.parquet(folder.path, mode="append")
-        return spark.read.schema(result.schema).parquet(folder.path)
+        with passing_steps(in_small_batches(frame).sparkSession) as keep:
+            return keep(job(frame, *args, **options))
 
     return run
 
