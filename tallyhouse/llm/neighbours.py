@@ -14,11 +14,12 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import as_matrix, offsets_of, ranges
-from tallyhouse.llm.frames import with_computed
+from tallyhouse.llm.frames import passing_steps, with_computed
 from tallyhouse.llm.partitions import LEAST_PART, Router, fit_router, undivided
 from tallyhouse.llm.vectors import commonest_size, usable
 from tallyhouse.session import materialize
@@ -53,18 +54,21 @@ def build_index(
     The number of partitions grows with the root of the number of rows, and so does the sample that they are
     learned from, up to `max_sample` rows. Recall is measured on `trials` rows. Both are drawn by hash.
 
-    Rows take no part if their id is null, or if their vector is null, zero, holds null or non-finite numbers
-    or is not of the commonest length. Of rows that share an id, the one with the least vector counts.
+    Rows take no part if their id is null, or if their vector is null, zero or holds null or non-finite numbers.
+    Of rows that share an id, the one with the least vector counts. Partitions are learned for the commonest
+    length. All other vectors lie in one more, where they are compared exactly with those of their own length.
     """
-    size = commonest_size(vectors)
-    rows = materialize(_one_per_id(vectors, "vec_id", size))
-    partitions = max(FEWEST_PARTITIONS, math.isqrt(rows.count()) // 4)
-    sample_size = min(max_sample, SAMPLED_PER_PARTITION * partitions)
-    drawn = rows.orderBy(F.xxhash64("vec_id", F.lit(seed))).limit(sample_size + trials).toArrow()
-    sample, router = drawn["embedding"][:sample_size], undivided(size)
-    if len(sample) >= 2 * LEAST_PART:
-        router = fit_router(as_matrix(sample), neighbour_graph(vectors.sparkSession, sample), partitions, seed)
-    rows = materialize(_routed(rows, router, 1).select("vec_id", "embedding", F.col("parts")[0].alias("part")))
+    with passing_steps(vectors.sparkSession) as keep:
+        rows = materialize(_one_per_id(vectors, "vec_id"))
+        size = commonest_size(rows)
+        partitions = max(FEWEST_PARTITIONS, math.isqrt(rows.count()) // 4)
+        sample_size = min(max_sample, SAMPLED_PER_PARTITION * partitions)
+        common = rows.where(F.size("embedding") == size)
+        drawn = common.orderBy(F.xxhash64("vec_id", F.lit(seed))).limit(sample_size + trials).toArrow()
+        sample, router = drawn["embedding"][:sample_size], undivided(size)
+        if len(sample) >= 2 * LEAST_PART:
+            router = fit_router(as_matrix(sample), neighbour_graph(vectors.sparkSession, sample), partitions, seed)
+        rows = keep(_routed(rows, router, 1).select("vec_id", "embedding", F.col("parts")[0].alias("part")))
     if not drawn.num_rows:
         return NeighbourIndex(rows, router, 1, 1.0)
 
@@ -85,7 +89,7 @@ def search(index: NeighbourIndex, queries: DataFrame, k: int = 20, block_size: i
     A query is sent to further partitions while those probed hold too few rows.
     """
     stored = _part_sizes(index.rows.select("part"), index.router)
-    asked = _one_per_id(queries, "query_id", len(index.router.weights))
+    asked = _one_per_id(queries, "query_id")
     asked = materialize(_routed(asked, index.router, index.probes, stored, k + 1))
     asked = asked.select("query_id", "embedding", F.explode("parts").alias("part"))
     sizes = stored, _part_sizes(asked.select("part"), index.router)
@@ -113,13 +117,16 @@ def _nearest_in_parts(rows: DataFrame, asked: DataFrame, sizes: tuple, k: int, b
     return _best(asked.cogroup(rows).applyInArrow(lambda left, right: _rerank(left, right, k), HITS_DDL), k)
 
 
-def _one_per_id(vectors: DataFrame, id_column: str, size: int) -> DataFrame:
-    rows = vectors.where(usable(size)).select(F.col(id_column).cast("long"), "embedding").dropna()
+def _one_per_id(vectors: DataFrame, id_column: str) -> DataFrame:
+    rows = vectors.where(usable()).select(F.col(id_column).cast("long"), "embedding").dropna()
     return rows.groupBy(id_column).agg(F.min("embedding").alias("embedding"))
 
 
 def _routed(rows: DataFrame, router: Router, probes: int, sizes: np.ndarray | None = None, least: int = 0) -> DataFrame:
-    """Add `parts`: the `probes` most probable partitions, and more until their `sizes` add up to `least`."""
+    """Add `parts`: the `probes` most probable partitions, and more until their `sizes` add up to `least`.
+
+    A vector of a length that the router does not know gets only the partition after the router's last.
+    """
     sizes = np.zeros(router.partitions) if sizes is None else sizes
 
     def route(batches: Iterable[pa.Array]) -> Iterator[pa.Array]:
@@ -129,12 +136,14 @@ def _routed(rows: DataFrame, router: Router, probes: int, sizes: np.ndarray | No
             parts = pa.ListArray.from_arrays(offsets_of(taken.sum(axis=1)), order[taken])
             yield pa.StructArray.from_arrays([parts], ["parts"])
 
-    return with_computed(rows, route, "parts array<int>", F.col("embedding"))
+    known = F.size("embedding") == len(router.weights)
+    others = rows.where(~known).withColumn("parts", F.array(F.lit(router.partitions)))
+    return with_computed(rows.where(known), route, "parts array<int>", F.col("embedding")).union(others)
 
 
 def _part_sizes(rows: DataFrame, router: Router) -> np.ndarray:
     counts = dict(rows.groupBy("part").count().collect())
-    return np.array([counts.get(part, 0) for part in range(router.partitions)])
+    return np.array([counts.get(part, 0) for part in range(router.partitions + 1)])
 
 
 def _in_tiles(rows: DataFrame, id_column: str, own: tuple[str, Column], other: tuple[str, Column]) -> DataFrame:
@@ -161,13 +170,21 @@ def _contenders(rows: pa.Table, k: int) -> pa.Table:
 
 
 def _rerank(queries: pa.Table, rows: pa.Table, k: int) -> pa.Table:
-    """Each query's `k` nearest rows.
+    """Each query's `k` nearest rows among those of its own length."""
+    if not queries.num_rows or not rows.num_rows:
+        return HITS.empty_table()
+    asked, stored = (pc.list_value_length(side["embedding"]).to_numpy() for side in (queries, rows))
+    sizes = np.intersect1d(asked, stored)
+    found = [_nearest_rows(queries.filter(asked == size), rows.filter(stored == size), k) for size in sizes]
+    return pa.concat_tables([HITS.empty_table(), *found])
+
+
+def _nearest_rows(queries: pa.Table, rows: pa.Table, k: int) -> pa.Table:
+    """Each query's `k` nearest rows, where all vectors are equally long.
 
     A matrix product rounds equal vectors differently by their position, so it only draws up a shortlist with
     room for that error. The scores are then summed in component order, which makes ties exact.
     """
-    if not queries.num_rows or not rows.num_rows:
-        return HITS.empty_table()
     rows = _contenders(rows, k)
     ids, parts = rows["vec_id"].to_numpy(), rows["part"].to_numpy()
     components, found = as_matrix(rows["embedding"]).T.astype(np.float64, order="C"), []

@@ -8,17 +8,16 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.arrays import as_matrix
 
 
-def usable(size: int | None = None) -> Column:
-    """Whether `embedding` is not null or zero, holds only finite numbers and, if asked, `size` of them."""
+def usable() -> Column:
+    """Whether `embedding` is not null or zero and holds only finite numbers."""
     vector = F.col("embedding")
     finite = F.forall(vector, lambda value: F.coalesce(F.abs(value) < float("inf"), F.lit(False)))
-    sound = F.coalesce(finite & F.exists(vector, lambda value: value != 0), F.lit(False))
-    return sound if size is None else sound & (F.size(vector) == size)
+    return F.coalesce(finite & F.exists(vector, lambda value: value != 0), F.lit(False))
 
 
 def commonest_size(vectors: DataFrame) -> int:
-    """The length that most usable vectors have, the least of several such, or 0 if there are none."""
-    sizes = vectors.where(usable()).groupBy(F.size("embedding").alias("size")).count()
+    """The length that most of some usable vectors have, the least of several such, or 0 if there are none."""
+    sizes = vectors.groupBy(F.size("embedding").alias("size")).count()
     return (sizes.orderBy(F.desc("count"), "size").first() or [0])[0]
 
 
