@@ -37,8 +37,10 @@ WORD, CHARACTERS = 0, 1
 GRAM, LONGEST_STEM = 4, 16
 EMBEDDING, HIDDEN = 8, 12
 COMMON_FEATURES, TELLING_FEATURES = 256, 8192
-# The log-likelihood ratio from which a feature counts as telling; chance reaches it about once in 30,000.
+# The log-likelihood ratio from which a feature counts as telling.
 LEAST_EVIDENCE = 8.0
+# Several forms of a stem in one text say more than one form does, but no single text may settle the matter.
+FORMS_PER_TEXT = 3
 STEPS_PER_PASS, WINDOWS_PER_STEP, LEARNING_RATE = 80, 128, 0.02
 WINDOWS_AT_ONCE, HASHED_AT_ONCE, SCORED_AT_ONCE = 512, 1 << 17, 1 << 21
 # Maps ASCII bytes other than letters and digits to a space.
@@ -192,28 +194,31 @@ def _draw_sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes: i
 
 
 def _count_features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many texts, and in how many toxic ones, each feature occurs."""
+    """Each feature's `texts`, its `uses` in distinct words of those texts, and how many of these are `toxic`."""
     for batch in batches:
         for part in slices_by_weight(pc.binary_length(batch["text"]).to_numpy(), HASHED_AT_ONCE):
             words, tokens, lengths = _tokens(batch["text"][part])
             text, tokens = np.divmod(np.unique(owners(lengths) << 32 | tokens), 1 << 32)
             use, codes = _features(words.take(tokens))
             codes, feature = np.unique(codes, return_inverse=True)
-            text, feature = np.divmod(np.unique_counts(text[use] << 32 | feature).values, 1 << 32)
-            toxic = np.bincount(feature[batch["toxic"][part].to_numpy()[text] == 1], minlength=len(codes))
-            yield pa.record_batch({"code": codes, "texts": np.bincount(feature), "toxic": toxic})
+            pairs, forms = np.unique_counts(text[use] << 32 | feature)
+            text, feature = np.divmod(pairs, 1 << 32)
+            uses = np.minimum(forms, FORMS_PER_TEXT)
+            counts = {"texts": None, "uses": uses, "toxic": uses * batch["toxic"][part].to_numpy()[text]}
+            totals = {name: np.bincount(feature, weights).astype(np.int64) for name, weights in counts.items()}
+            yield pa.record_batch({"code": codes} | totals)
 
 
 def _choose_features(sample: DataFrame, toxic_share: float) -> tuple[np.ndarray, np.ndarray]:
     """The codes that get an embedding, and for each from 0 to 1 how surely it marks a toxic text."""
-    counts = sample.mapInArrow(_count_features, "code long, texts long, toxic long")
-    counts = counts.groupBy("code").agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
-    texts, toxic = F.col("texts"), F.col("toxic")
-    terms = [(toxic, toxic_share), (texts - toxic, 1 - toxic_share)]
-    ratio = sum(F.coalesce(seen * F.log(seen / (texts * float(share))), F.lit(0.0)) for seen, share in terms)
-    lift = (toxic / (texts + 1) - float(toxic_share)) / float(1 - toxic_share)
+    counts = sample.mapInArrow(_count_features, "code long, texts long, uses long, toxic long")
+    counts = counts.groupBy("code").agg(*(F.sum(name).alias(name) for name in ("texts", "uses", "toxic")))
+    uses, toxic = F.col("uses"), F.col("toxic")
+    terms = [(toxic, toxic_share), (uses - toxic, 1 - toxic_share)]
+    ratio = sum(F.coalesce(seen * F.log(seen / (uses * float(share))), F.lit(0.0)) for seen, share in terms)
+    lift = (toxic / (uses + 1) - float(toxic_share)) / float(1 - toxic_share)
     evidence = F.when((ratio >= LEAST_EVIDENCE) & (lift > 0), lift**4).otherwise(0.0)
-    counts = materialize(counts.where(texts > 1).withColumns({"ratio": ratio, "evidence": evidence}))
+    counts = materialize(counts.where("texts > 1").withColumns({"ratio": ratio, "evidence": evidence}))
     common = counts.orderBy(F.desc("texts"), "code").limit(COMMON_FEATURES)
     telling = counts.where("evidence > 0").orderBy(F.desc("ratio"), "code").limit(TELLING_FEATURES)
     chosen = common.union(telling).select("code", "evidence").toArrow()

@@ -61,6 +61,15 @@ def test_new_texts_and_new_forms_of_a_stem_are_told_apart(spark, model):
     assert min(scores(spark, model, ["ka lo VEXHISSIMO! mi ra te", "ka lo (Zrok) mi ra te"])) >= 0.5
 
 
+def test_a_stem_is_learned_from_few_texts_that_use_several_of_its_forms(spark):
+    forms = ["zrokan zrokel zrokut", "zroki zrokes zrokom", "zrokat zroku zrokir", "zrokab zroky zrokod"]
+    texts = [f"{prose(8, seed)} {words}" for seed, words in enumerate(forms)] + [prose(60, at) for at in range(20)]
+    labels = [(number, int(number < len(forms))) for number in range(len(texts))]
+    taught = fit_toxicity(frame(spark, enumerate(texts)), frame(spark, labels, LABELS))
+    toxic, clean = scores(spark, taught, [f"{prose(50, 90)} zrokus zrokev zrokip {prose(50, 91)}", prose(100, 92)])
+    assert clean < 0.5 <= toxic
+
+
 def test_one_word_anywhere_in_a_very_long_text_counts(spark, model):
     half = prose(250_000, 1)
     found = scores(spark, model, [f"{half} {half}", f"zrok {half}", f"{half} zrok {half}", f"{half} {half} zrok"])
