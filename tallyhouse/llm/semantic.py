@@ -3,16 +3,16 @@
 Equal vectors are folded first. Centres are fitted on all distinct vectors, and each vector joins its few
 closest cells, so that a close pair is not lost at a border. Inside a cell, cosines are computed as products of
 bounded blocks. A pair counts only in the first cell that it shares. Tasks pass on link counts and a spanning
-forest, never the pairs.
+forest, never the pairs. Cells are compared in waves, so that few copies of the vectors are on disk at a time.
 """
 
 import math
 from collections.abc import Iterable, Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import as_lists, as_matrix, group_numbers, join_sets, offsets_of, whole_groups
@@ -22,6 +22,7 @@ from tallyhouse.session import materialize
 
 PRODUCTS_AT_ONCE = 1 << 20
 CENTRE_BYTES = 64 << 20
+COPIES_PER_WAVE = 2
 # Fitting ends when a pass raises the mean cosine to the centres by less than this share.
 LEAST_GAIN = 0.02
 TILE = ["cell", "low", "high"]
@@ -39,28 +40,36 @@ def embedding_groups(vectors: DataFrame, threshold: float = 0.95, probes: int =
     commonest length; the vectors of any other length form a cell of their own. Repeated rows link with each
     other. A null id represents a group only if it has no other.
     """
-    sound = usable()
-    rows = vectors.where(sound).select("vec_id", "embedding")
-    nodes = rows.groupBy("embedding").agg(F.count("*").alias("copies"), F.min("vec_id").alias("least"))
-    nodes = materialize(nodes.withColumn("node", F.monotonically_increasing_id()))
-    members = _with_cells(nodes.drop("least"), probes)
-    members = materialize(members).withColumn("cell", F.explode("cells"))
-    compare = partial(_compare_tiles, threshold=threshold)
-    found = tiles(members, "cell", "node", block_size).mapInArrow(compare, "node long, partner long, links long")
-    found = materialize(found)
-
-    groups = with_component_least(nodes.select("node", "least"), found.where("node != partner"))
+    nodes = _placed_nodes(vectors, probes)
+    found = _compare_cells(nodes, threshold, block_size, math.ceil(probes / COPIES_PER_WAVE))
+    groups = with_component_least(nodes.select("node", "digest", "copies", "least"), found.where("node != partner"))
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
     n_links = (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")
-    outcomes = nodes.drop("least").join(groups, "node").join(links, "node", "left")
-    outcomes = materialize(outcomes.select("embedding", n_links, "least"))
-    linked = rows.join(outcomes, "embedding").select("vec_id", "n_links", F.col("least").alias("component_id"))
-    result = linked.union(vectors.where(~sound).select("vec_id", F.lit(0), "vec_id"))
-    return result.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
+    linked = materialize(groups.join(links, "node", "left").select("digest", n_links, "least").where("n_links > 0"))
+    rows, component = vectors.select("vec_id", _digest()).join(linked, "digest", "left"), F.coalesce("least", "vec_id")
+    return rows.select(
+        "vec_id",
+        F.coalesce("n_links", F.lit(0)).alias("n_links"),
+        component.alias("component_id"),
+        F.col("vec_id").eqNullSafe(component).alias("kept"),
+    )
 
 
-def _with_cells(nodes: DataFrame, probes: int) -> DataFrame:
-    """Add `cells`: the `probes` closest ones or, for a vector of uncommon length, the negative of that length."""
+def _digest() -> Column:
+    """128 bits that stand for a vector, so that rows find their outcome without moving the vectors again."""
+    vector, size = F.col("embedding"), F.size("embedding")
+    return F.struct(F.xxhash64(size, vector), F.xxhash64(F.reverse(vector), size)).alias("digest")
+
+
+@stored_job
+def _placed_nodes(vectors: DataFrame, probes: int) -> DataFrame:
+    """One `node` for each distinct usable vector, with its `copies`, their `least` id, its `digest` and `cells`.
+
+    Those are the `probes` closest cells or, for a vector of uncommon length, the negative of that length.
+    """
+    nodes = vectors.where(usable()).groupBy("embedding")
+    nodes = nodes.agg(F.count("*").alias("copies"), F.min("vec_id").alias("least"))
+    nodes = materialize(nodes.select("*", _digest(), F.monotonically_increasing_id().alias("node")))
     size = F.size("embedding")
     common = size == commonest_size(nodes)
     place = partial(_place, centres=fit_centres(nodes.where(common).select("embedding")), probes=probes)
@@ -68,6 +77,16 @@ def _with_cells(nodes: DataFrame, probes: int) -> DataFrame:
     return placed.union(nodes.where(~common).withColumn("cells", F.array(-size)))
 
 
+def _compare_cells(nodes: DataFrame, threshold: float, block_size: int, waves: int) -> DataFrame:
+    """The `links` and a `partner` of each linked `node` of each tile. A wave's shuffle is gone before the next."""
+    members = nodes.select("node", "copies", "embedding", "cells", F.explode("cells").alias("cell"))
+    compare, found = partial(_compare_tiles, threshold=threshold), []
+    for wave in range(waves):
+        tiled = tiles(members.where(F.pmod("cell", F.lit(waves)) == wave), "cell", "node", block_size)
+        found.append(materialize(tiled.mapInArrow(compare, "node long, partner long, links long")))
+    return reduce(DataFrame.union, found)
+
+
 def fit_centres(vectors: DataFrame) -> np.ndarray:
     """Spherical k-means over all of some usable vectors, until a pass gains little.
 
