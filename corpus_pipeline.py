@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import queries
+from tallyhouse.llm.frames import passing_steps
 from tallyhouse.llm.mixing import draw_mixture
 from tallyhouse.llm.pieces import encode_texts
 from tallyhouse.llm.repeats import remove_repeats
 from tallyhouse.llm.simhash import drop_near_copies
 from tallyhouse.llm.toxicity import score_toxicity
-from tallyhouse.session import materialize
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,8 +65,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's `documents`. Each stage's result is stored as Parquet and read again."""
-    docs = queries.read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    """Apply all stages to the folder's `documents`.
+
+    Each stage's result is stored as Parquet, read again by the next stage and removed when that one is done, so
+    at most two stages' results are on disk at a time. `documents` itself is only read.
+    """
+    return _after_stages(spark, sf_dir, len(STAGES))
+
+
+def _after_stages(spark: SparkSession, sf_dir: str, count: int) -> DataFrame:
+    if not count:
+        return queries.read_corpus_table(spark, sf_dir, "documents")
+    _, stage = STAGES[count - 1]
+    with passing_steps(spark) as keep:
+        return keep(stage(spark, _after_stages(spark, sf_dir, count - 1), sf_dir))
