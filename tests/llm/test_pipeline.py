@@ -66,8 +66,9 @@ def test_empty_table(spark, tiny_dir, name):
     assert STAGES[name](spark, frame(spark, [], SCHEMA), tiny_dir).collect() == []
 
 
-def test_whole_run_leaves_no_passage_in_two_documents(spark, tiny_dir):
-    rows = decode_ids(corpus_pipeline.run(spark, tiny_dir)).collect()
+def test_whole_run_leaves_no_passage_in_two_documents_and_only_its_result_on_disk(session, tiny_dir, tmp_path):
+    rows = decode_ids(corpus_pipeline.run(session, tiny_dir)).collect()
+    assert len(list(tmp_path.iterdir())) == 1
     texts = {row.doc_id: row.decoded.encode() for row in rows}
     windows = [text[at : at + 200] for text in texts.values() for at in range(len(text) - 199)]
     assert len(windows) == len(set(windows))
