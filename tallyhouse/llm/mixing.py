@@ -5,23 +5,23 @@ source is a second, certain membership. If document i has n_i tokens and members
 on average, the expected totals are the sum of r_i n_i m_i. The rates r are fitted to the target totals by
 least squares with accelerated projected gradient steps, which keep each between 0 and a greatest rate.
 
-Every step is one pass over a narrow table and returns a few numbers. The steps taken so far determine each
-document's rate, so tasks replay them and no table of rates is rewritten between passes.
+Every step is one pass over a narrow table. What is known of the sources stays in a table with a row for each, so
+there may be any number of them, and only a few numbers per domain are collected. The steps taken so far determine
+each document's rate, so tasks replay them and no table of rates is rewritten between passes.
 """
 
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, replace
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import as_lists, as_matrix, byte_view, softmax, split_words
-from tallyhouse.llm.frames import summed_arrays, whole_text, with_computed
-from tallyhouse.session import materialize, short_lived_steps
+from tallyhouse.llm.frames import passing_steps, summed_arrays, unused_name, whole_text, with_computed
+from tallyhouse.session import materialize
 
 BUCKET_BITS = 15
 BUCKETS = 1 << BUCKET_BITS
@@ -73,60 +73,69 @@ def fit_domain_classifier(labelled: DataFrame, domains: Iterable[str]) -> Domain
     return DomainClassifier(learned, np.pad(log_likelihoods, ((0, 0), (0, 1))).astype(np.float32))
 
 
-def tempered_source_weights(docs: DataFrame, exponent: float = 0.5, max_sources: int = 128) -> dict[str | None, float]:
-    """Weights in proportion to each source's number of documents to the power `exponent`.
+def tempered_source_weights(docs: DataFrame, exponent: float = 0.5) -> DataFrame:
+    """Every `source` with its `weight`: its number of documents to the power `exponent`.
 
-    The key None pools the documents without a source and those outside the `max_sources` largest sources.
+    The documents without a source count as one source, which is null.
     """
     sizes = docs.groupBy(F.col("source").cast("string").alias("source")).count()
-    counts = dict(sizes.dropna().orderBy(F.desc("count"), "source").limit(max_sources).collect())
-    counts[None] = docs.count() - sum(counts.values())
-    return {source: count**exponent for source, count in counts.items() if count}
+    return sizes.select("source", F.pow("count", F.lit(exponent)).alias("weight"))
 
 
 @dataclass(frozen=True)
 class Mixture:
     """Fitted rates, held as the gradient steps that lead to them.
 
-    `targets` and `expected` are token totals for the domains, then the sources, then all other sources.
+    `steps` holds each step's momentum and direction for the domains, whose token totals are `targets` and
+    `expected`. `sources` has each `source` with its `target` and `expected` totals and its `shifts`, one per step.
+    Its null source stands for all that were not named, and `other_shifts` are that row's.
     `converged` is false where the targets cannot be met, or were not met within the allowed steps.
     """
 
     classifier: DomainClassifier
-    sources: tuple[str, ...]
     max_rate: float
     first_rate: float = 1.0
     steps: tuple[tuple[float, np.ndarray], ...] = ()
+    sources: DataFrame | None = None
+    other_shifts: tuple[float, ...] = ()
     targets: np.ndarray | None = None
     expected: np.ndarray | None = None
     converged: bool = False
 
-    def memberships(self, posteriors: np.ndarray, sources: pa.Array) -> np.ndarray:
-        known = pa.array(self.sources, sources.type)
-        source = pc.index_in(sources, known).fill_null(len(known)).to_numpy()
-        return np.hstack([posteriors, np.eye(len(known) + 1)[source]])
+    def for_tasks(self) -> "Mixture":
+        """A table cannot be sent to tasks, so they get each row's shifts by a join."""
+        return replace(self, sources=None)
 
-    def rates(self, memberships: np.ndarray) -> np.ndarray:
-        rates = earlier = np.full(len(memberships), min(self.first_rate, self.max_rate))
-        for momentum, direction in self.steps:
-            moved = rates + momentum * (rates - earlier) - memberships @ direction
+    def rates(self, posteriors: np.ndarray, shifts: pa.Array) -> np.ndarray:
+        rates = earlier = np.full(len(posteriors), min(self.first_rate, self.max_rate), float)
+        for (momentum, direction), shift in zip(self.steps, as_matrix(shifts).T, strict=True):
+            moved = rates + momentum * (rates - earlier) - posteriors @ direction - shift
             rates, earlier = np.clip(moved, 0, self.max_rate), rates
         return rates
 
+    def rate_profiles(self, batches: Iterable[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for posteriors, shifts in batches:
+            yield pa.record_batch({"rate": self.rates(as_matrix(posteriors), shifts)}).to_struct_array()
+
     def describe(self, batches: Iterable[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for texts, sources in batches:
+        for texts, shifts in batches:
             posteriors = self.classifier.posteriors(texts)
             columns = {
                 "n_tokens": np.bincount(split_words(texts)[1], minlength=len(texts)),
                 "posteriors": as_lists(posteriors),
-                "rate": self.rates(self.memberships(posteriors, sources)),
+                "rate": self.rates(posteriors, shifts),
             }
             yield pa.record_batch(columns).to_struct_array()
 
 
 def _described(docs: DataFrame, mixture: Mixture) -> DataFrame:
+    source, own, shifts = unused_name(), unused_name(), F.lit(list(mixture.other_shifts)).cast("array<double>")
+    if mixture.steps:
+        named = mixture.sources.select("source", "shifts").toDF(source, own)
+        docs = docs.join(named, F.col("source").cast("string") == F.col(source), "left")
+        shifts = F.coalesce(own, shifts)
     schema = "n_tokens long, posteriors array<double>, rate double"
-    return with_computed(docs, mixture.describe, schema, whole_text(), F.col("source").cast("string"))
+    return with_computed(docs, mixture.for_tasks().describe, schema, whole_text(), shifts).drop(source, own)
 
 
 def with_rates(docs: DataFrame, mixture: Mixture, seed: int = 0) -> DataFrame:
@@ -149,7 +158,7 @@ def fit_mixture(
     docs: DataFrame,
     classifier: DomainClassifier,
     domain_weights: Mapping[str, float],
-    source_weights: Mapping[str | None, float] | None = None,
+    source_weights: DataFrame | Mapping[str | None, float] | None = None,
     volume: float = 1.0,
     max_rate: float = 4.0,
     tolerance: float = 1e-4,
@@ -157,50 +166,134 @@ def fit_mixture(
 ) -> Mixture:
     """Fit rates under which `docs` (`text`, `source`) yield `volume` times their tokens, shared as the weights say.
 
-    The source weight under None is that of all sources not named; without source weights, sources are left
-    free. Weights are scaled to sum to 1 over the domains, and over the sources, that have any tokens. Fitting
-    stops once every total is within `tolerance` of the budget from its target, or no longer moves by as much.
+    Source weights are a table (`source`, `weight`) or a mapping. The weight under null or None is that of all
+    sources not named; without source weights, sources are left free. Weights are scaled to sum to 1 over the
+    domains, and over the sources, that have any tokens. Fitting stops once every total is within `tolerance` of
+    the budget from its target, or no longer moves by as much. The sources' misses are added up for that, since
+    each of very many sources is small beside the budget.
     Texts without words weigh nothing, and repeated rows count each time.
     """
-    source_weights = source_weights or {None: 1.0}
-    if min([volume, max_rate, *domain_weights.values(), *source_weights.values()]) < 0:
-        raise ValueError("Weights, volume and max_rate must not be negative")
-    sources = tuple(source for source in source_weights if source is not None)
-    mixture = Mixture(classifier, sources, max_rate, volume)
-    size, split = len(classifier.domains) + len(sources) + 1, len(classifier.domains)
-    with short_lived_steps():
-        source = F.col("source").cast("string")
-        profiles = materialize(_described(docs, mixture).select("n_tokens", "posteriors", source))
-        gram = summed_arrays(profiles, partial(_gram, mixture=mixture), (size + 1, size))
-        gram, mass = gram[:-1], gram[-1]
-        weights = [domain_weights.get(domain, 0.0) for domain in classifier.domains]
-        weights = np.array(weights + [source_weights.get(name, 0.0) for name in (*sources, None)]) * (mass >= 1)
-        budget = volume * mass[split:].sum()
-        targets = np.concatenate([budget * part / (part.sum() or 1) for part in np.split(weights, [split])])
+    if not isinstance(source_weights, DataFrame):
+        named = [(source, float(weight)) for source, weight in (source_weights or {None: 1}).items()]
+        source_weights = docs.sparkSession.createDataFrame(named, "source string, weight double")
+    mixture, size = Mixture(classifier, max_rate, volume), len(classifier.domains)
+    with passing_steps(docs.sparkSession) as keep:
+        by_source = source_weights.groupBy(F.col("source").cast("string").alias("source"))
+        source_weights = materialize(by_source.agg(F.sum("weight").cast("double").alias("weight")))
+        if min([volume, max_rate, *domain_weights.values()]) < 0 or source_weights.where("weight < 0").count():
+            raise ValueError("Weights, volume and max_rate must not be negative")
+        profiles = _described(docs, mixture).select("n_tokens", "posteriors", F.col("source").alias("given"))
+        profiles = profiles.join(source_weights, F.col("given").cast("string") == F.col("source"), "left")
+        profiles = materialize(profiles.select("n_tokens", "posteriors", "source"))
+        sources, budget, mass = _first_sources(profiles, source_weights, mixture)
+        weights = np.array([domain_weights.get(domain, 0.0) for domain in classifier.domains]) * (mass >= 1)
+        targets = budget * weights / (weights.sum() or 1)
         # Weighting the residuals by the inverse Gram matrix makes 1 a safe and nearly ideal step size.
-        whitening = np.linalg.inv(gram + np.diag(RIDGE * mass + 1e-9))
+        whitening = np.linalg.inv(_reduced_gram(profiles, sources, size) + np.diag(RIDGE * mass + 1e-9))
 
-        expected, since_restart, loss = mass * min(volume, max_rate), 0, np.inf
-        while len(mixture.steps) < max_steps and np.abs(expected - targets).max() > tolerance * budget:
-            direction = whitening @ (expected - targets)
-            earlier, earlier_loss, loss = expected, loss, direction @ (expected - targets)
+        state, since_restart, loss = _progress(sources, size), 0, np.inf
+        while len(mixture.steps) < max_steps and _gap(state.expected, targets, state.missed) > tolerance * budget:
+            residual = state.expected - targets - state.explained
+            direction = whitening @ residual
+            earlier, earlier_loss, loss = state, loss, direction @ residual + state.loss
             since_restart = since_restart + 1 if loss < earlier_loss else 1
             momentum = max(0.0, (since_restart - 3) / since_restart)
             mixture = replace(mixture, steps=(*mixture.steps, (momentum, direction)))
-            expected = summed_arrays(profiles, partial(_expected_tokens, mixture=mixture), (size,))
-            if np.abs(expected - earlier).max() <= tolerance * budget / 10:
+            sources = materialize(_after_last_step(profiles, sources, mixture))
+            state = _progress(sources, size)
+            if _gap(state.expected, earlier.expected, state.moved) <= tolerance * budget / 10:
                 break
-    converged = bool(np.abs(expected - targets).max() <= tolerance * budget)
-    return replace(mixture, targets=targets, expected=expected, converged=converged)
+        sources = keep(sources.select("source", "target", "expected", "shifts"))
+    others = sources.where(F.col("source").isNull()).collect()
+    return replace(
+        mixture,
+        sources=sources,
+        other_shifts=tuple(others[0].shifts) if others else (0.0,) * len(mixture.steps),
+        targets=targets,
+        expected=np.array(state.expected),
+        converged=_gap(state.expected, targets, state.missed) <= tolerance * budget,
+    )
+
+
+def _first_sources(profiles: DataFrame, weights: DataFrame, mixture: Mixture) -> tuple[DataFrame, float, np.ndarray]:
+    """The sources before any step, the token budget, and the tokens of each domain.
+
+    `diagonal` and `overlaps` are a source's row of the Gram matrix: its products with itself and with each domain.
+    """
+    size, rate = len(mixture.classifier.domains), float(min(mixture.first_rate, mixture.max_rate))
+    tokens = F.col("n_tokens").cast("double")
+    sums = profiles.groupBy("source").agg(F.sum(tokens), _sums("posteriors", tokens, size))
+    weight = F.when(F.col("mass") >= 1, F.coalesce("weight", F.lit(0.0))).otherwise(0.0)
+    sources = materialize(_by_source(sums.toDF("source", "mass", "overlaps"), weights).withColumn("weight", weight))
+    total, total_weight, mass = sources.agg(_sum("mass"), _sum("weight"), _sums("overlaps", F.lit(1), size)).first()
+    budget = mixture.first_rate * total
+    columns = {
+        "diagonal": F.col("mass") * (1 + RIDGE) + 1e-9,
+        "target": F.col("weight") * budget / (total_weight or 1),
+        "shifts": F.array().cast("array<double>"),
+        "earlier": F.col("mass") * rate,
+        "expected": F.col("mass") * rate,
+        "by_domain": F.transform("overlaps", lambda overlap: overlap * rate),
+    }
+    return sources.withColumns(columns), budget, np.array(mass)
+
+
+def _reduced_gram(profiles: DataFrame, sources: DataFrame, size: int) -> np.ndarray:
+    """The token-weighted products of the domains, less what the sources account for (the Schur complement).
+
+    A document has one source, so the sources' block of the whole Gram matrix is diagonal and is solved row by row.
+    """
+
+    def products(batch: pa.RecordBatch) -> np.ndarray:
+        vectors = as_matrix(batch["vector"])
+        return vectors.T @ (vectors * batch["weight"].to_numpy()[:, None])
+
+    if not size:
+        return np.zeros((0, 0))
+    terms = profiles.select(F.col("n_tokens").cast("double").alias("weight"), F.col("posteriors").alias("vector"))
+    return summed_arrays(terms.union(sources.select(-1 / F.col("diagonal"), "overlaps")), products, (size, size))
+
+
+def _after_last_step(profiles: DataFrame, sources: DataFrame, mixture: Mixture) -> DataFrame:
+    """The sources with their shifts in the last of the mixture's steps, and the totals that it leads to."""
+    _, direction = mixture.steps[-1]
+    through_domains = sum(F.col("overlaps")[at] * float(part) for at, part in enumerate(direction))
+    shift = (F.col("expected") - F.col("target") - through_domains) / F.col("diagonal")
+    shifts, earlier = F.array_append("shifts", shift).alias("shifts"), F.col("expected").alias("earlier")
+    sources = sources.select("source", "diagonal", "overlaps", "target", shifts, earlier)
+    rated = _by_source(profiles, sources.select("source", "shifts"))
+    rated = with_computed(rated, mixture.for_tasks().rate_profiles, "rate double", F.col("posteriors"), F.col("shifts"))
+    tokens = F.col("rate") * F.col("n_tokens")
+    sums = rated.groupBy("source").agg(F.sum(tokens), _sums("posteriors", tokens, len(direction)))
+    return _by_source(sums.toDF("source", "expected", "by_domain"), sources)
+
+
+def _progress(sources: DataFrame, size: int) -> Row:
+    """The domains' `expected` totals, how much of their residuals the sources' misses explain, and sums of those."""
+    miss = F.col("expected") - F.col("target")
+    return sources.agg(
+        _sums("by_domain", F.lit(1), size).alias("expected"),
+        _sums("overlaps", miss / F.col("diagonal"), size).alias("explained"),
+        _sum(miss * miss / F.col("diagonal")).alias("loss"),
+        _sum(F.abs(miss)).alias("missed"),
+        _sum(F.abs(F.col("expected") - F.col("earlier"))).alias("moved"),
+    ).first()
+
+
+def _gap(totals: list[float], others: list[float] | np.ndarray, of_sources: float) -> float:
+    """The greatest difference between two sets of domain totals, or that `of_sources` if it is greater."""
+    return float(np.abs(np.subtract(totals, others)).max(initial=of_sources))
+
+
+def _by_source(rows: DataFrame, sources: DataFrame) -> DataFrame:
+    """Add the columns of each row's source, where null is a source like any other."""
+    sources = sources.withColumnRenamed("source", "name")
+    return rows.join(sources, F.col("source").eqNullSafe(F.col("name")), "left").drop("name")
 
 
-def _gram(batch: pa.RecordBatch, mixture: Mixture) -> np.ndarray:
-    """The token-weighted products of all memberships, and in a last row their sums."""
-    memberships = mixture.memberships(as_matrix(batch["posteriors"]), batch["source"])
-    weighted = memberships * batch["n_tokens"].to_numpy()[:, None]
-    return np.vstack([memberships.T @ weighted, weighted.sum(axis=0)])
+def _sum(values: Column | str) -> Column:
+    return F.coalesce(F.sum(values), F.lit(0.0))
 
 
-def _expected_tokens(batch: pa.RecordBatch, mixture: Mixture) -> np.ndarray:
-    memberships = mixture.memberships(as_matrix(batch["posteriors"]), batch["source"])
-    return (mixture.rates(memberships) * batch["n_tokens"].to_numpy()) @ memberships
+def _sums(vectors: str, weight: Column, size: int) -> Column:
+    return F.array([_sum(F.col(vectors)[at] * weight) for at in range(size)]).cast("array<double>")

@@ -57,9 +57,36 @@ def test_a_target_out_of_reach_is_reported(docs, classifier):
     assert mixing.with_rates(docs, mixture).agg(F.max("rate")).first()[0] == 2
 
 
-def test_small_and_missing_sources_are_pooled(spark):
-    docs = frame(spark, zip(["a"] * 9 + ["b"] * 2 + ["c", None]), "source string")
-    assert mixing.tempered_source_weights(docs, max_sources=1) == {"a": 3.0, None: 2.0}
+def test_small_and_missing_sources_have_their_own_weights(spark):
+    docs = frame(spark, zip(["a"] * 9 + ["b"] * 4 + ["c", None]), "source string")
+    assert dict(mixing.tempered_source_weights(docs).collect()) == {"a": 3.0, "b": 2.0, "c": 1.0, None: 1.0}
+
+
+def test_hundreds_of_equal_sources_get_equal_shares(spark, classifier):
+    texts = prose(30, 1), prose(30, 2), prose(30, 3, NORTH)
+    docs = frame(spark, [(number, texts[number % 3], f"site{number // 3:03}") for number in range(900)], SCHEMA)
+    mixture = mixing.fit_mixture(docs, classifier, {"south": 1, "north": 1}, mixing.tempered_source_weights(docs))
+    means = mixing.with_rates(docs, mixture).toPandas().groupby("source").rate.mean()
+    assert (means.min(), means.max()) == pytest.approx((1, 1), abs=1e-3)
+    assert mixture.converged and len(means) == 300
+
+
+def test_sources_smaller_than_the_tolerance_are_tempered_without_a_broadcast(spark, classifier, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    sizes, text = np.tile([1, 4], 1000), prose(30, 1)
+    names = [f"site{number:04}" if number else None for number, size in enumerate(sizes) for _ in range(size)]
+    docs = frame(spark, [(number, text, name) for number, name in enumerate(names)], SCHEMA)
+    mixture = mixing.fit_mixture(docs, classifier, {"south": 1}, mixing.tempered_source_weights(docs), tolerance=1e-3)
+    drawn = mixing.with_rates(docs, mixture).toPandas().fillna({"source": ""}).groupby("source").rate.sum()
+    assert mixture.converged
+    assert drawn.to_numpy() / len(names) == pytest.approx(sizes**0.5 / (sizes**0.5).sum(), rel=2e-3)
+
+
+def test_sources_that_are_not_named_share_one_weight(docs, classifier):
+    mixture = mixing.fit_mixture(docs, classifier, {"south": 3, "north": 1}, {"small": 1, None: 3})
+    rated = mixing.with_rates(docs, mixture).toPandas()
+    share = rated.rate * rated.n_tokens / rated.n_tokens.sum()
+    assert share.groupby(rated.source == "small").sum().tolist() == pytest.approx([0.75, 0.25], abs=1e-3)
 
 
 def test_empty_tables(spark, docs):
