@@ -4,6 +4,8 @@ Each stage takes `(spark, docs, sf_dir)`, where `docs` is all that the stage bef
 data folder whose labelled documents train the classifiers. All but the last return the columns of `docs`.
 """
 
+import warnings
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,8 +43,14 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw each row zero or more times, so that languages and sources get their target shares of the tokens."""
-    return draw_mixture(docs, queries.training_mixture(docs, sf_dir))
+    """Draw each row zero or more times, so that languages and sources get their target shares of the tokens.
+
+    Where the fit comes to rest short of its targets, its rates are drawn and a warning gives the totals reached.
+    """
+    mixture = queries.training_mixture(docs, sf_dir)
+    if not mixture.converged:
+        warnings.warn(f"The mixture misses its targets: {mixture.shortfall()}", RuntimeWarning, stacklevel=2)
+    return draw_mixture(docs, mixture)
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 A naive Bayes classifier, trained on a labelled table, gives each document a posterior over the domains. Its
 source is a second, certain membership. If document i has n_i tokens and memberships m_i and is drawn r_i times
 on average, the expected totals are the sum of r_i n_i m_i. The rates r are fitted to the target totals by
-least squares with accelerated projected gradient steps, which keep each between 0 and a greatest rate.
+least squares with accelerated projected gradient steps, which keep each from falling below 0.
 
 Every step is one pass over a narrow table. What is known of the sources stays in a table with a row for each, so
 there may be any number of them, and only a few numbers per domain are collected. The steps taken so far determine
@@ -88,7 +88,7 @@ class Mixture:
 
     `steps` holds each step's momentum and direction for the domains, whose token totals are `targets` and
     `expected`. `sources` has each `source` with its `target` and `expected` totals and its `shifts`, one per step.
-    Its null source stands for all that were not named, and `other_shifts` are that row's.
+    Its null source stands for all that were not named, and `other_shifts` are that row's. `scale` multiplies all rates.
     `converged` is false where the targets cannot be met, or were not met within the allowed steps.
     """
 
@@ -98,10 +98,18 @@ class Mixture:
     steps: tuple[tuple[float, np.ndarray], ...] = ()
     sources: DataFrame | None = None
     other_shifts: tuple[float, ...] = ()
+    scale: float = 1.0
     targets: np.ndarray | None = None
     expected: np.ndarray | None = None
     converged: bool = False
 
+    def shortfall(self) -> str:
+        """The totals reached beside their targets, in words."""
+        totals = zip(self.classifier.domains, self.expected, self.targets)
+        domains = [f"{domain} gets {got:.0f} tokens for a target of {goal:.0f}" for domain, got, goal in totals]
+        missed = self.sources.agg(_sum(F.abs(F.col("expected") - F.col("target")))).first()[0]
+        return "; ".join([*domains, f"the sources are off by {missed:.0f} tokens in all"])
+
     def for_tasks(self) -> "Mixture":
         """A table cannot be sent to tasks, so they get each row's shifts by a join."""
         return replace(self, sources=None)
@@ -111,7 +119,7 @@ class Mixture:
         for (momentum, direction), shift in zip(self.steps, as_matrix(shifts).T, strict=True):
             moved = rates + momentum * (rates - earlier) - posteriors @ direction - shift
             rates, earlier = np.clip(moved, 0, self.max_rate), rates
-        return rates
+        return rates * self.scale
 
     def rate_profiles(self, batches: Iterable[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for posteriors, shifts in batches:
@@ -160,9 +168,9 @@ def fit_mixture(
     domain_weights: Mapping[str, float],
     source_weights: DataFrame | Mapping[str | None, float] | None = None,
     volume: float = 1.0,
-    max_rate: float = 4.0,
+    max_rate: float = np.inf,
     tolerance: float = 1e-4,
-    max_steps: int = 40,
+    max_steps: float = np.inf,
 ) -> Mixture:
     """Fit rates under which `docs` (`text`, `source`) yield `volume` times their tokens, shared as the weights say.
 
@@ -170,9 +178,14 @@ def fit_mixture(
     sources not named; without source weights, sources are left free. Weights are scaled to sum to 1 over the
     domains, and over the sources, that have any tokens. Fitting stops once every total is within `tolerance` of
     the budget from its target, or no longer moves by as much. The sources' misses are added up for that, since
-    each of very many sources is small beside the budget.
+    each of very many sources is small beside the budget. Rates and steps have no upper bound unless one is given.
+
+    Least squares would chase targets that no rates can meet by inflating the corpus. Once a step proves them out
+    of reach, the fit goes on only while its greatest miss shrinks, and is then scaled back to the budget.
     Texts without words weigh nothing, and repeated rows count each time.
     """
+    if tolerance <= 0 and max_steps == np.inf:
+        raise ValueError("A fit without max_steps needs a positive tolerance")
     if not isinstance(source_weights, DataFrame):
         named = [(source, float(weight)) for source, weight in (source_weights or {None: 1}).items()]
         source_weights = docs.sparkSession.createDataFrame(named, "source string, weight double")
@@ -191,7 +204,7 @@ def fit_mixture(
         # Weighting the residuals by the inverse Gram matrix makes 1 a safe and nearly ideal step size.
         whitening = np.linalg.inv(_reduced_gram(profiles, sources, size) + np.diag(RIDGE * mass + 1e-9))
 
-        state, since_restart, loss = _progress(sources, size), 0, np.inf
+        state, since_restart, loss, out_of_reach = _progress(sources, size), 0, np.inf, False
         while len(mixture.steps) < max_steps and _gap(state.expected, targets, state.missed) > tolerance * budget:
             residual = state.expected - targets - state.explained
             direction = whitening @ residual
@@ -203,14 +216,20 @@ def fit_mixture(
             state = _progress(sources, size)
             if _gap(state.expected, earlier.expected, state.moved) <= tolerance * budget / 10:
                 break
-        sources = keep(sources.select("source", "target", "expected", "shifts"))
+            out_of_reach |= state.least - direction @ targets > tolerance * budget * np.abs(direction).sum()
+            gain = _gap(earlier.expected, targets, earlier.missed) - _gap(state.expected, targets, state.missed)
+            if out_of_reach and gain <= tolerance * budget / 10:
+                break
+        scale = budget / state.total if out_of_reach and state.total > budget else 1.0
+        sources = keep(sources.select("source", "target", (F.col("expected") * scale).alias("expected"), "shifts"))
     others = sources.where(F.col("source").isNull()).collect()
     return replace(
         mixture,
         sources=sources,
         other_shifts=tuple(others[0].shifts) if others else (0.0,) * len(mixture.steps),
+        scale=scale,
         targets=targets,
-        expected=np.array(state.expected),
+        expected=np.array(state.expected) * scale,
         converged=_gap(state.expected, targets, state.missed) <= tolerance * budget,
     )
 
@@ -234,6 +253,7 @@ def _first_sources(profiles: DataFrame, weights: DataFrame, mixture: Mixture) ->
         "earlier": F.col("mass") * rate,
         "expected": F.col("mass") * rate,
         "by_domain": F.transform("overlaps", lambda overlap: overlap * rate),
+        "least": F.lit(0.0),
     }
     return sources.withColumns(columns), budget, np.array(mass)
 
@@ -257,19 +277,22 @@ def _reduced_gram(profiles: DataFrame, sources: DataFrame, size: int) -> np.ndar
 def _after_last_step(profiles: DataFrame, sources: DataFrame, mixture: Mixture) -> DataFrame:
     """The sources with their shifts in the last of the mixture's steps, and the totals that it leads to."""
     _, direction = mixture.steps[-1]
-    through_domains = sum(F.col("overlaps")[at] * float(part) for at, part in enumerate(direction))
-    shift = (F.col("expected") - F.col("target") - through_domains) / F.col("diagonal")
+    shift = (F.col("expected") - F.col("target") - _dot("overlaps", direction)) / F.col("diagonal")
     shifts, earlier = F.array_append("shifts", shift).alias("shifts"), F.col("expected").alias("earlier")
     sources = sources.select("source", "diagonal", "overlaps", "target", shifts, earlier)
     rated = _by_source(profiles, sources.select("source", "shifts"))
     rated = with_computed(rated, mixture.for_tasks().rate_profiles, "rate double", F.col("posteriors"), F.col("shifts"))
     tokens = F.col("rate") * F.col("n_tokens")
-    sums = rated.groupBy("source").agg(F.sum(tokens), _sums("posteriors", tokens, len(direction)))
-    return _by_source(sums.toDF("source", "expected", "by_domain"), sources)
+    least = F.min(F.when(F.col("n_tokens") > 0, _dot("posteriors", direction)))
+    sums = rated.groupBy("source").agg(F.sum(tokens), _sums("posteriors", tokens, len(direction)), least)
+    return _by_source(sums.toDF("source", "expected", "by_domain", "least"), sources)
 
 
 def _progress(sources: DataFrame, size: int) -> Row:
-    """The domains' `expected` totals, how much of their residuals the sources' misses explain, and sums of those."""
+    """The domains' `expected` totals, how much of their residuals the sources' misses explain, and sums of those.
+
+    No rates that meet the sources' targets bring the domain totals, along the last step's direction, below `least`.
+    """
     miss = F.col("expected") - F.col("target")
     return sources.agg(
         _sums("by_domain", F.lit(1), size).alias("expected"),
@@ -277,6 +300,8 @@ def _progress(sources: DataFrame, size: int) -> Row:
         _sum(miss * miss / F.col("diagonal")).alias("loss"),
         _sum(F.abs(miss)).alias("missed"),
         _sum(F.abs(F.col("expected") - F.col("earlier"))).alias("moved"),
+        _sum(F.col("target") * F.col("least")).alias("least"),
+        _sum("expected").alias("total"),
     ).first()
 
 
@@ -291,6 +316,11 @@ def _by_source(rows: DataFrame, sources: DataFrame) -> DataFrame:
     return rows.join(sources, F.col("source").eqNullSafe(F.col("name")), "left").drop("name")
 
 
+def _dot(vectors: str, direction: np.ndarray) -> Column:
+    products = F.zip_with(vectors, F.lit(direction.tolist()).cast("array<double>"), lambda left, right: left * right)
+    return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+
+
 def _sum(values: Column | str) -> Column:
     return F.coalesce(F.sum(values), F.lit(0.0))
 

@@ -57,6 +57,24 @@ def test_a_target_out_of_reach_is_reported(docs, classifier):
     assert mixing.with_rates(docs, mixture).agg(F.max("rate")).first()[0] == 2
 
 
+def test_a_rare_domain_is_raised_as_far_as_its_target_needs(spark, classifier):
+    texts = [prose(40, seed) for seed in range(98)] + [prose(40, seed, NORTH) for seed in range(2)]
+    docs = frame(spark, [(number, text, "web") for number, text in enumerate(texts)], SCHEMA)
+    mixture = mixing.fit_mixture(docs, classifier, {"south": 1, "north": 1})
+    rated = mixing.with_rates(docs, mixture).toPandas()
+    assert rated.rate[rated.doc_id >= 98].tolist() == pytest.approx([25, 25], rel=1e-3)
+    assert mixture.converged
+
+
+def test_a_target_that_no_rates_can_meet_does_not_inflate_the_corpus(spark, classifier):
+    texts = [prose(400, seed) for seed in range(20)] + ["k"] * 10
+    docs = frame(spark, [(number, text, "web") for number, text in enumerate(texts)], SCHEMA)
+    mixture = mixing.fit_mixture(docs, classifier, {"south": 1, "north": 9})
+    rated = mixing.with_rates(docs, mixture).toPandas()
+    assert not mixture.converged and mixture.expected[1] == pytest.approx(0.5 * rated.n_tokens.sum(), rel=0.01)
+    assert (rated.rate * rated.n_tokens).sum() == pytest.approx(rated.n_tokens.sum())
+
+
 def test_small_and_missing_sources_have_their_own_weights(spark):
     docs = frame(spark, zip(["a"] * 9 + ["b"] * 4 + ["c", None]), "source string")
     assert dict(mixing.tempered_source_weights(docs).collect()) == {"a": 3.0, "b": 2.0, "c": 1.0, None: 1.0}

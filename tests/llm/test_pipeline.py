@@ -56,6 +56,14 @@ def test_mixing_draws_whole_rows(docs, tiny_dir):
     assert drawn and set(drawn) <= set(ODD_ROWS)
 
 
+def test_mixing_warns_of_targets_out_of_reach(spark, tiny_dir):
+    rows = read_rows(tiny_dir, "documents", "doc_id", "text", "lang", "n_chars")
+    # One source per language: the sources ask for equal shares, and the languages do not.
+    longest = {lang: (doc_id, text, lang, lang, size) for doc_id, text, lang, size in sorted(rows, key=lambda r: r[3])}
+    with pytest.warns(RuntimeWarning, match=r"misses its targets: en gets \d+ tokens"):
+        assert STAGES["source_mixing"](spark, frame(spark, longest.values(), SCHEMA), tiny_dir).count()
+
+
 def test_every_row_is_encoded(spark, docs, tiny_dir):
     encoded = decode_ids(STAGES["sentencepiece"](spark, docs, tiny_dir)).collect()
     assert [(row.doc_id, row.decoded) for row in encoded] == [(row[0], row[1] or "") for row in ODD_ROWS]
