@@ -52,7 +52,9 @@ def build_index(
     """Index all rows of `vectors` (`vec_id`, `embedding`) so that searches find `target_recall` of the `k` nearest.
 
     The number of partitions grows with the root of the number of rows, and so does the sample that they are
-    learned from, up to `max_sample` rows. Recall is measured on `trials` rows. Both are drawn by hash.
+    learned from, up to `max_sample` rows. The number of probes is chosen on `trials` rows. Recall is measured on
+    as many others, or a quarter of a small table, that neither train the router nor choose the probes, so it may
+    fall short of the target. All are drawn by hash.
 
     Rows take no part if their id is null, or if their vector is null, zero or holds null or non-finite numbers.
     Of rows that share an id, the one with the least vector counts. Partitions are learned for the commonest
@@ -64,21 +66,27 @@ def build_index(
         partitions = max(FEWEST_PARTITIONS, math.isqrt(rows.count()) // 4)
         sample_size = min(max_sample, SAMPLED_PER_PARTITION * partitions)
         common = rows.where(F.size("embedding") == size)
-        drawn = common.orderBy(F.xxhash64("vec_id", F.lit(seed))).limit(sample_size + trials).toArrow()
-        sample, router = drawn["embedding"][:sample_size], undivided(size)
+        drawn = common.orderBy(F.xxhash64("vec_id", F.lit(seed))).limit(sample_size + 2 * trials).toArrow()
+        split = drawn.num_rows - min(trials, drawn.num_rows // 4)
+        seen, held_out = drawn[:split], drawn[split:]
+        sample, router = seen["embedding"][:sample_size], undivided(size)
         if len(sample) >= 2 * LEAST_PART:
             router = fit_router(as_matrix(sample), neighbour_graph(vectors.sparkSession, sample), partitions, seed)
         rows = keep(_routed(rows, router, 1).select("vec_id", "embedding", F.col("parts")[0].alias("part")))
     if not drawn.num_rows:
         return NeighbourIndex(rows, router, 1, 1.0)
 
-    asked = drawn[-trials:].rename_columns({"vec_id": "query_id"}).sort_by("query_id")
+    asked = drawn[max(0, split - trials) :].rename_columns({"vec_id": "query_id"}).sort_by("query_id")
     truth = _best(rows.mapInArrow(partial(_scan, queries=asked, k=k), HITS_DDL), k).toArrow()
     order = np.argsort(np.argsort(-router.logits(as_matrix(asked["embedding"])), axis=1), axis=1)
     asker = np.searchsorted(asked["query_id"].to_numpy(), truth["query_id"].to_numpy())
-    needed = np.sort(order[asker, truth["part"].to_numpy()]) + 1 if truth.num_rows else np.ones(1)
-    probes = int(np.quantile(needed, target_recall, method="higher"))
-    return NeighbourIndex(rows, router, probes, float((needed <= probes).mean()))
+    needed = order[asker, truth["part"].to_numpy()] + 1
+    unseen = np.isin(truth["query_id"].to_numpy(), held_out["vec_id"].to_numpy())
+    # Too few rows to hold any out lie in one partition, where a search is exact.
+    if not unseen.any():
+        return NeighbourIndex(rows, router, 1, 1.0)
+    probes = int(np.quantile(needed[~unseen], target_recall, method="higher"))
+    return NeighbourIndex(rows, router, probes, float((needed[unseen] <= probes).mean()))
 
 
 def search(index: NeighbourIndex, queries: DataFrame, k: int = 20, block_size: int = 8192) -> DataFrame:
