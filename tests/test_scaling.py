@@ -45,3 +45,14 @@ def test_many_sparse_questions_are_searched_exactly_without_shuffling_whole_vect
     assert [hit.id for hit in hits] == best.ravel().tolist()
     assert [hit.score for hit in hits] == pytest.approx(np.take_along_axis(scores, best, 1).ravel().tolist())
     assert not any("embedding" in shuffle for shuffle in shuffles(written))
+
+
+def test_word_search_takes_more_tasks_for_more_pairs(spark, monkeypatch, capsys):
+    monkeypatch.setattr(search, "PAIRS_PER_TASK", 10, raising=False)
+    questions = table(spark, [(n, "mug") for n in range(5)], "question_id bigint, question string")
+    sections = [("a.md", n, "Mugs", "a mug") for n in range(40)]
+    chunks = table(spark, sections, "source string, chunk_no int, section string, content string")
+    hits = search.search_by_words(questions, chunks)
+    hits.explain()
+    assert re.search(r"hashpartitioning\(source#\d+, chunk_no#\d+, 20\)", capsys.readouterr().out)
+    assert sorted(hit.chunk_no for hit in hits.collect()) == sorted([0, 1, 2, 3] * 5)
