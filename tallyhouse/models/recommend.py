@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from tallyhouse.models.outcome import Outcome, record_outcome
 from tallyhouse.operators.baskets import basket_items, shared_baskets
 from tallyhouse.operators.ranking import overall, running_totals, top_per_group
-from tallyhouse.session import materialize, tasks_for
+from tallyhouse.session import dealt_out, materialize, tasks_for
 from tallyhouse.sources.layers import replace_layer
 
-ACCOUNT = "customer_id_hash"
+PSEUDONYM = "customer_id_hash"
+ACCOUNT = "account"
 PURCHASE = [ACCOUNT, "stock_code"]
 
 # Imagined baskets without a match, which keep two rare products from looking alike by chance.
@@ -33,18 +34,21 @@ def recommend_products(
     last_day = sales.agg(F.max("sale_date")).first()[0]
     in_history = F.col("sale_date") <= F.date_sub(F.lit(last_day).cast("date"), holdout_days)
     history = sales.where(in_history)
-    # Keeping an account's purchases side by side lets its similarities add up before they are shuffled.
-    bought = materialize(history.select(*PURCHASE).distinct().hint("rebalance", ACCOUNT))
+    # Accounts travel as numbers, since a pseudonym would be most of every shuffled row.
+    accounts = materialize(sales.select(PSEUDONYM).distinct().withColumn(ACCOUNT, F.monotonically_increasing_id()))
+    numbered = sales.join(accounts, PSEUDONYM)
+    bought = materialize(numbered.where(in_history).select(*PURCHASE).distinct())
     popularity = replace_layer(_popularity(bought), f"{place}/popularity")
     neighbours = replace_layer(_neighbours(history, min_shared, min_fraction), f"{place}/neighbours")
 
     baseline = materialize(_most_popular_new(bought, popularity, k))
     suggestions = materialize(_suggest(bought, baseline, popularity, neighbours, k))
     offers = suggestions.select(*PURCHASE, F.lit(True).alias("learned")).union(baseline.select("*", F.lit(False)))
-    hits = offers.join(sales.where(~in_history), PURCHASE, "left_semi").agg(
+    hits = offers.join(numbered.where(~in_history), PURCHASE, "left_semi").agg(
         F.count_if("learned").alias("hits"), F.count_if(~F.col("learned")).alias("baseline_hits")
     )
-    return record_outcome(suggestions, place, {"tables": ["popularity", "neighbours"]}, hits.first().asDict())
+    named = suggestions.join(accounts, ACCOUNT).select(PSEUDONYM, "rank", "stock_code", "score")
+    return record_outcome(named, place, {"tables": ["popularity", "neighbours"]}, hits.first().asDict())
 
 
 def _suggest(bought: DataFrame, popular: DataFrame, popularity: DataFrame, neighbours: DataFrame, k: int) -> DataFrame:
@@ -52,19 +56,28 @@ def _suggest(bought: DataFrame, popular: DataFrame, popularity: DataFrame, neigh
 
     No other product could win: it has no similarity, and `k` new products are more popular.
     """
-    related = bought.join(neighbours, "stock_code").select(ACCOUNT, "neighbour", "similarity", F.lit(False))
+    # Popularity is looked up before neighbours multiply the rows; a position then stands for its product.
+    standing = popularity.withColumnRenamed("stock_code", "neighbour")
+    related = bought.join(neighbours.join(standing, "neighbour"), "stock_code")
+    listed = bought.withColumn("owned", F.lit(True)).union(popular.withColumn("owned", F.lit(False)))
+    evidence = (
+        listed.join(popularity, "stock_code")
+        .select(ACCOUNT, "position", "share", F.lit(0.0).alias("similarity"), "owned")
+        .union(related.select(ACCOUNT, "position", "share", "similarity", F.lit(False)))
+    )
+    # An account's candidates meet in few tasks, which drop most of them. A large account gets more tasks.
+    spread = bought.groupBy(ACCOUNT).agg(F.ceil(F.count("*") / POSITIONS_PER_ROW).alias("salts"))
+    salted = evidence.join(materialize(spread.where(F.col("salts") > 1)), ACCOUNT, "left")
+    salted = salted.withColumn("salt", F.pmod("position", F.coalesce("salts", F.lit(1)))).drop("salts")
     candidates = (
-        bought.select(*PURCHASE, F.lit(0.0).alias("similarity"), F.lit(True).alias("owned"))
-        .union(popular.select(*PURCHASE, F.lit(0.0), F.lit(False)))
-        .union(related)
-        .groupBy(*PURCHASE)
-        .agg(F.sum("similarity").alias("affinity"), F.bool_or("owned").alias("owned"))
+        dealt_out(salted, ACCOUNT, "salt")
+        .groupBy(ACCOUNT, "salt", "position")
+        .agg(F.max("share").alias("share"), F.sum("similarity").alias("affinity"), F.bool_or("owned").alias("owned"))
         .where(~F.col("owned"))
-        .join(popularity, "stock_code")
         .withColumn("score", F.round(F.col("share") + F.col("affinity"), 9))
     )
     ranked = top_per_group(candidates, ACCOUNT, [F.desc("score"), "position"], k)
-    return ranked.select(ACCOUNT, "rank", "stock_code", "score")
+    return ranked.join(popularity, "position").select(ACCOUNT, "rank", "stock_code", "score")
 
 
 def _popularity(bought: DataFrame) -> DataFrame:

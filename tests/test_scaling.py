@@ -6,8 +6,10 @@ import numpy as np
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from tallyhouse import session
+from tallyhouse.models import recommend
 from tallyhouse.operators import search
-from tests.builders import table
+from tests.builders import line, sales, table
 
 
 @pytest.fixture
@@ -56,3 +58,13 @@ def test_word_search_takes_more_tasks_for_more_pairs(spark, monkeypatch, capsys)
     hits.explain()
     assert re.search(r"hashpartitioning\(source#\d+, chunk_no#\d+, 20\)", capsys.readouterr().out)
     assert sorted(hit.chunk_no for hit in hits.collect()) == sorted([0, 1, 2, 3] * 5)
+
+
+def test_candidates_are_shuffled_without_pseudonyms_and_large_accounts_are_split(spark, folder, written, monkeypatch):
+    monkeypatch.setattr(recommend, "POSITIONS_PER_ROW", 1)
+    lines = [line(invoiceno=n, customerid=n, stockcode=code) for n in range(3) for code in (1, 2, 3)]
+    lines += [line(invoiceno=9, customerid=9, stockcode=code) for code in (1, 2)]
+    rows = recommend.recommend_products(session.materialize(sales(spark, lines)), folder, holdout_days=0).rows
+    assert [row[1:] for row in rows.collect()] == [(1, "3", round(3 / 4 + 2 * 3 / 9, 9))]
+    scored = [shuffle for shuffle in shuffles(written) if re.search("similarity#|sum#", shuffle)]
+    assert scored and not any("customer_id_hash" in shuffle for shuffle in scored)
