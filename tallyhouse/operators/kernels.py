@@ -113,6 +113,9 @@ def best_columns(scores: np.ndarray, k: int) -> np.ndarray:
 
 def closest_centres(vectors: pa.Array, centres: pa.Table, count: int) -> pa.Array:
     """For each vector, the clusters of its `count` closest centres and its cosine to the closest; null for null."""
+    if len(vectors) > SCORED_AT_ONCE:
+        slices = (vectors.slice(start, SCORED_AT_ONCE) for start in range(0, len(vectors), SCORED_AT_ONCE))
+        return pa.concat_arrays([closest_centres(some, centres, count) for some in slices])
     present = vectors.is_valid().to_numpy(zero_copy_only=False)
     if not centres.num_rows or not present.any():
         return pa.nulls(len(vectors), NEAREST)

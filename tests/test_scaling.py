@@ -1,14 +1,16 @@
 """What keeps shuffles and tasks small as the tables grow. All rows are made up for the tests."""
 
 import re
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from tallyhouse import session
 from tallyhouse.models import recommend
-from tallyhouse.operators import search
+from tallyhouse.operators import kernels, search
 from tests.builders import line, sales, table
 
 
@@ -68,3 +70,16 @@ def test_candidates_are_shuffled_without_pseudonyms_and_large_accounts_are_split
     assert [row[1:] for row in rows.collect()] == [(1, "3", round(3 / 4 + 2 * 3 / 9, 9))]
     scored = [shuffle for shuffle in shuffles(written) if re.search("similarity#|sum#", shuffle)]
     assert scored and not any("customer_id_hash" in shuffle for shuffle in scored)
+
+
+def test_centres_are_found_without_copying_a_whole_batch():
+    values = np.tile(np.eye(2, 256, dtype=np.float32), (10_000, 1))
+    vectors = pa.ListArray.from_arrays(np.arange(0, values.size + 1, 256, dtype=np.int32), values.ravel())
+    centres = pa.table({"cluster": pa.array([0, 1], pa.int32()), "centre": np.eye(2, 256).tolist()})
+    kernels.closest_centres(vectors[:2], centres, 1)
+    tracemalloc.start()
+    nearest = kernels.closest_centres(vectors, centres, 1)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert nearest.field("clusters").to_pylist() == [[0], [1]] * 10_000
+    assert peak < values.nbytes / 2
