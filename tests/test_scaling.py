@@ -10,8 +10,9 @@ from pyspark.sql import DataFrameWriter
 
 from tallyhouse import session
 from tallyhouse.models import recommend
-from tallyhouse.operators import kernels, search
-from tests.builders import line, sales, table
+from tallyhouse.operators import cleaning, kernels, search
+from tallyhouse.plans import silver
+from tests.builders import SALT, line, odd_lines, raw, sales, table
 
 
 @pytest.fixture
@@ -83,3 +84,20 @@ def test_centres_are_found_without_copying_a_whole_batch():
     tracemalloc.stop()
     assert nearest.field("clusters").to_pylist() == [[0], [1]] * 10_000
     assert peak < values.nbytes / 2
+
+
+@pytest.fixture(params=["few copies", "flood"])
+def flooded(request, monkeypatch):
+    """Whether two copies of a sale count as a flood."""
+    if request.param == "flood":
+        monkeypatch.setattr(cleaning, "FLOOD_SAMPLE", 1.0)
+        monkeypatch.setattr(cleaning, "FLOOD_COPIES", 2)
+    return request.param == "flood"
+
+
+def test_lines_in_time_order_reach_silver_in_one_shuffle_unless_flooded(spark, folder, written, flooded):
+    lines = odd_lines(300, seed=2)
+    ordered = cleaning.clean_lines(raw(spark, lines), SALT, in_time_order=True)
+    stored = silver.store_silver(ordered, folder, SALT, in_time_order=True)
+    assert sorted(stored.collect(), key=repr) == sorted(sales(spark, lines).collect(), key=repr)
+    assert ["customer_id_hash" in shuffle for shuffle in shuffles(written)] == [False] * (1 + flooded)
