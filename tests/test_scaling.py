@@ -11,7 +11,8 @@ from pyspark.sql import DataFrameWriter
 from tallyhouse import session
 from tallyhouse.models import recommend
 from tallyhouse.operators import cleaning, kernels, search
-from tallyhouse.plans import silver
+from tallyhouse.plans import bronze, silver
+from tallyhouse.sources.extract import read_extract, write_extract
 from tests.builders import SALT, line, odd_lines, raw, sales, table
 
 
@@ -101,3 +102,12 @@ def test_lines_in_time_order_reach_silver_in_one_shuffle_unless_flooded(spark, f
     stored = silver.store_silver(ordered, folder, SALT, in_time_order=True)
     assert sorted(stored.collect(), key=repr) == sorted(sales(spark, lines).collect(), key=repr)
     assert ["customer_id_hash" in shuffle for shuffle in shuffles(written)] == [False] * (1 + flooded)
+
+
+def test_a_compressed_extract_is_cleaned_into_silver_in_one_shuffle(spark, folder, written):
+    lines = [line(description="two\nlines"), line(stockcode=501, description='say "hi"')]
+    write_extract(raw(spark, lines), f"{folder}/extract", compression="gzip")
+    bronze.store_bronze(read_extract(spark, f"{folder}/extract"), f"{folder}/bronze", "extract")
+    silver.transform_silver(spark, f"{folder}/bronze", f"{folder}/silver", SALT)
+    assert set(silver.read_silver(spark, f"{folder}/silver").collect()) == set(sales(spark, lines).collect())
+    assert len(shuffles(written, f"{folder}/silver")) == 1
