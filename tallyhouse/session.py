@@ -21,6 +21,8 @@ DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A megabyte of Parquet holds some 100,000 lines, which is worth a task of its own while cores are idle.
     "spark.sql.files.openCostInBytes": "1m",
+    # Python gets 10,000 rows at a time, which for embeddings would be 60 MB before any working copy.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
 
 _short_lived: ContextVar[list[files.TemporaryFolder]] = ContextVar("short_lived_steps")

@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from tallyhouse import session
 from tallyhouse.models import recommend
@@ -111,3 +112,12 @@ def test_a_compressed_extract_is_cleaned_into_silver_in_one_shuffle(spark, folde
     silver.transform_silver(spark, f"{folder}/bronze", f"{folder}/silver", SALT)
     assert set(silver.read_silver(spark, f"{folder}/silver").collect()) == set(sales(spark, lines).collect())
     assert len(shuffles(written, f"{folder}/silver")) == 1
+
+
+def test_python_gets_embeddings_in_batches_of_bounded_size(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.record_batch([[batch.nbytes]], ["size"])
+
+    vectors = spark.range(0, 4000, 1, 1).select(F.array_repeat(F.col("id").cast("float"), 1536).alias("embedding"))
+    assert max(row.size for row in vectors.mapInArrow(sizes, "size bigint").collect()) < 10_000_000
