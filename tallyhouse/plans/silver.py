@@ -13,14 +13,14 @@ from dataclasses import dataclass
 from datetime import date
 from itertools import groupby
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators import cleaning
-from tallyhouse.operators.cleaning import SILVER_KEY
+from tallyhouse.operators.cleaning import SILVER_KEY, TYPED_KEY
 from tallyhouse.plans.bronze import add_delivery, read_bronze
 from tallyhouse.schemas import RAW_FIELDS, SILVER, SILVER_TABLE
-from tallyhouse.session import materialize
+from tallyhouse.session import in_ranges, materialize
 from tallyhouse.sources.database import Database
 from tallyhouse.sources.layers import PART, Layer, replace_layer, without_replaced
 
@@ -30,6 +30,7 @@ TIME = "invoice_date"
 BEATEN_ANNEX = "beaten"
 STORED = ", ".join([*(f"{f.name} {f.dataType.simpleString()}" for f in SILVER), f"{PART} string"])
 SALT_CHECK_ITERATIONS = 20_000
+LINES_PER_RUN = 100_000
 LINE_COLUMNS = (
     "invoice_no",
     "stock_code",
@@ -184,26 +185,37 @@ def clean_with_quarantine(raw: DataFrame, silver: str, quarantine: str, salt: st
     """Send every raw line either to silver or to a quarantine, and return how many went to each.
 
     A quarantined line has its first `reason`, its typed values and, under `original`, the text of all
-    fields but the customer id. Survivors are picked by an aggregate and set apart by line number, so
-    a flood of copies of one sale stays spread over the tasks.
+    fields but the customer id. Copies are ranked in the shuffle that puts the lines in time order. A flood
+    of copies of one sale is thinned out beforehand, a run of lines at a time, so it stays spread over the tasks.
     """
     original = F.struct(*[name for name in RAW_FIELDS if name != "customerid"])
     reason = F.coalesce(*[F.when(broken, rule) for rule, broken in cleaning.broken_rules().items()])
     typed = cleaning.parse_lines(raw.withColumn("original", original)).withColumn("reason", reason)
-    judged = materialize(
-        cleaning.pseudonymize(typed, salt).select(
-            "reason", *LINE_COLUMNS, "original", F.monotonically_increasing_id().alias("line")
-        )
-    )
-    survivors = materialize(
-        judged.where(F.isnull("reason"))
-        .groupBy(*SILVER_KEY)
-        .agg(F.min(F.struct(cleaning.precedence().alias("copy"), "unit_price", "line")).alias("best"))
-        .select(*SILVER_KEY, "best.copy.description", "best.copy.country", "best.unit_price", "best.line")
-    )
-    rejected = judged.join(survivors, "line", "left_anti").drop("line").fillna({"reason": "duplicate"})
-    kept = store_silver(cleaning.as_silver(survivors), silver, salt)
-    return kept.count(), replace_layer(rejected, quarantine).count()
+
+    def stored_form(lines: DataFrame) -> DataFrame:
+        return cleaning.pseudonymize(lines, salt).select("reason", *LINE_COLUMNS, "original", "line")
+
+    rejected = stored_form(typed.where(F.isnotnull("reason")).withColumn("line", F.lit(None)))
+    valid = typed.where(F.isnull("reason")).withColumn("line", F.monotonically_increasing_id())
+    sample = cleaning.valid_lines(cleaning.parse_lines(cleaning.flood_sample(raw)))
+    if cleaning.is_flooded(sample, TYPED_KEY):
+        runs = valid.withColumn("run", F.floor(F.col("line") / LINES_PER_RUN))
+        thinned = materialize(stored_form(_mark_duplicates(runs, [*TYPED_KEY, "run"])))
+        rejected = rejected.union(thinned.where(F.isnotnull("reason")))
+        ranked = materialize(_mark_duplicates(thinned.where(F.isnull("reason")), SILVER_KEY))
+    else:
+        ranked = materialize(stored_form(_mark_duplicates(valid, TYPED_KEY)))
+    rejected = rejected.union(ranked.where(F.isnotnull("reason")))
+    kept = store_silver(cleaning.as_silver(ranked.where(F.isnull("reason"))), silver, salt, in_time_order=True)
+    return kept.count(), replace_layer(rejected.drop("line"), quarantine).count()
+
+
+def _mark_duplicates(lines: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Put valid lines in time order, and give all but the best of each `key` the `reason` 'duplicate'."""
+    # Spark would shuffle a second time for the window if the ranges rested on a floating-point column.
+    gathered = in_ranges(lines, *[name for name in key if name != "quantity"])
+    place = F.row_number().over(Window.partitionBy(*key).orderBy(cleaning.precedence(), "line"))
+    return gathered.withColumn("reason", F.when(place > 1, "duplicate"))
 
 
 def read_quarantine(spark: SparkSession, quarantine: str) -> DataFrame:

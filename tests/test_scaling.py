@@ -121,3 +121,11 @@ def test_python_gets_embeddings_in_batches_of_bounded_size(spark):
 
     vectors = spark.range(0, 4000, 1, 1).select(F.array_repeat(F.col("id").cast("float"), 1536).alias("embedding"))
     assert max(row.size for row in vectors.mapInArrow(sizes, "size bigint").collect()) < 10_000_000
+
+
+def test_duplicates_are_quarantined_in_one_shuffle_unless_flooded(spark, folder, written, flooded):
+    lines = [line(unitprice="3"), line(unitprice="3.0"), line(), line(quantity=0)]
+    assert silver.clean_with_quarantine(raw(spark, lines), f"{folder}/silver", f"{folder}/apart", SALT) == (1, 3)
+    apart = silver.read_quarantine(spark, f"{folder}/apart").select("reason", "original.unitprice")
+    assert sorted(apart.collect()) == [("bad_quantity", "2.50"), ("duplicate", "2.50"), ("duplicate", "3.0")]
+    assert len(shuffles(written)) == 1 + flooded
