@@ -244,25 +244,36 @@ class Merge:
         return labelled.select(*sales.columns, F.coalesce("change", F.lit("unchanged")).alias("change"))
 
 
-def merge_lines(sales: DataFrame, silver: str, salt: str) -> Merge:
+def _invoice_mark() -> Column:
+    """A number that all copies of a line share. Invoices that share it by chance are only compared in vain."""
+    return F.xxhash64(TIME, "invoice_no")
+
+
+def merge_lines(sales: DataFrame, silver: str, salt: str, in_time_order: bool = False) -> Merge:
     """Upsert clean lines into silver, where the better copy wins whichever came first.
 
-    Only the days of the new lines are looked up, and only the changes are written, wholly or not at all.
+    Only the days of the new lines are looked up, only invoices on both sides are compared line by line, and
+    only the changes are written, wholly or not at all; lines cleaned `in_time_order` as they lie.
     Merging the same lines again writes nothing. Raises `SaltMismatch` unless silver's salt is `salt`.
     """
     layer = _open_with_salt(sales.sparkSession, silver, salt)
     delivered = materialize(sales)
     days = delivered.agg(F.collect_set(DAY)).first()[0]
-    held = _current_lines(layer, on_days(days)).select(
+    stored = _current_lines(layer, on_days(days))
+    new_marks, old_marks = (side.select(_invoice_mark().alias("mark")).distinct() for side in (delivered, stored))
+    contested, marked = materialize(new_marks.join(old_marks, "mark")), _invoice_mark() == F.col("mark")
+    held = stored.join(contested, marked, "left_semi").select(
         *SILVER_KEY, cleaning.precedence().alias("to_beat"), F.struct(*SILVER.names).alias("held")
     )
     change = F.when(F.isnull("held"), "inserted").when(cleaning.precedence() < F.col("to_beat"), "updated")
-    compared = delivered.join(held, list(SILVER_KEY), "left").select(*SILVER.names, change.alias("change"), "held")
-    changes = materialize(compared.where(F.isnotnull("change")))
+    compared = delivered.join(contested, marked, "left_semi").join(held, list(SILVER_KEY), "left")
+    won = compared.select(*SILVER.names, change.alias("change"), "held").where(F.isnotnull("change"))
+    unopposed = delivered.join(contested, marked, "left_anti").select(*SILVER.names, F.lit("inserted").alias("change"))
+    changes = materialize(won.hint("rebalance", MONTH)).unionByName(unopposed, allowMissingColumns=True)
     changed, beaten = map(_months_of, changes.agg(F.collect_set(DAY), F.collect_set(f"held.{DAY}")).first())
     if changed:
         part = layer.new_part()
-        layer.write(changes.drop("held"), part, MONTH, sort_by=DAY)
+        layer.write(changes.drop("held"), part, MONTH, sort_by=TIME, rebalance=not in_time_order)
         if beaten:
             layer.write(changes.where(F.isnotnull("held")).select("held.*").hint("rebalance"), part, annex=BEATEN_ANNEX)
         layer.add(
@@ -276,7 +287,7 @@ def merge_lines(sales: DataFrame, silver: str, salt: str) -> Merge:
 
 def merge_delivery(raw: DataFrame, silver: str, salt: str) -> Merge:
     """Clean a delivery of raw lines and merge it into silver without reloading the history."""
-    return merge_lines(cleaning.clean_lines(raw, salt, in_time_order=True), silver, salt)
+    return merge_lines(cleaning.clean_lines(raw, salt, in_time_order=True), silver, salt, in_time_order=True)
 
 
 def load_delivery(
@@ -288,7 +299,8 @@ def load_delivery(
     """
     _open_with_salt(raw.sparkSession, silver, salt)
     stored = add_delivery(raw, bronze, delivered_on, source_file)
-    return merge_lines(cleaning.clean_lines(stored, salt, trimmed=True, in_time_order=True), silver, salt)
+    sales = cleaning.clean_lines(stored, salt, trimmed=True, in_time_order=True)
+    return merge_lines(sales, silver, salt, in_time_order=True)
 
 
 def update_served_lines(merge: Merge, silver: str, database: Database) -> None:

@@ -129,3 +129,13 @@ def test_duplicates_are_quarantined_in_one_shuffle_unless_flooded(spark, folder,
     apart = silver.read_quarantine(spark, f"{folder}/apart").select("reason", "original.unitprice")
     assert sorted(apart.collect()) == [("bad_quantity", "2.50"), ("duplicate", "2.50"), ("duplicate", "3.0")]
     assert len(shuffles(written)) == 1 + flooded
+
+
+def test_a_merge_compares_only_shared_invoices_and_writes_the_rest_as_it_lies(spark, folder, written):
+    silver.store_silver(sales(spark, [line()]), folder, SALT)
+    written.clear()
+    delivery = [line(unitprice=3), line(stockcode=501), line(invoiceno=1002)]
+    merge = silver.merge_delivery(raw(spark, delivery), folder, SALT)
+    assert sorted(row.change for row in merge.changes.collect()) == ["inserted", "inserted", "updated"]
+    assert sorted(silver.read_silver(spark, folder).collect()) == sorted(sales(spark, delivery).collect())
+    assert shuffles(written, f"{folder}/_rows") == []
