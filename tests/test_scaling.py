@@ -10,7 +10,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tallyhouse import session
-from tallyhouse.models import recommend
+from tallyhouse.models import recommend, themes
 from tallyhouse.operators import cleaning, kernels, search
 from tallyhouse.plans import bronze, silver
 from tallyhouse.sources.extract import read_extract, write_extract
@@ -139,3 +139,16 @@ def test_a_merge_compares_only_shared_invoices_and_writes_the_rest_as_it_lies(sp
     assert sorted(row.change for row in merge.changes.collect()) == ["inserted", "inserted", "updated"]
     assert sorted(silver.read_silver(spark, folder).collect()) == sorted(sales(spark, delivery).collect())
     assert shuffles(written, f"{folder}/_rows") == []
+
+
+def test_centres_are_learned_in_more_tasks_for_more_vectors(spark, monkeypatch):
+    tasks = []
+
+    def noting(points):
+        tasks.append(points.rdd.getNumPartitions())
+        return session.cached(points)
+
+    monkeypatch.setattr(themes, "cached", noting)
+    monkeypatch.setattr(themes, "VECTORS_PER_TASK", 4, raising=False)
+    vectors = table(spark, [(n, [1.0, n % 2]) for n in range(48)], "id bigint, embedding array<float>")
+    assert (themes.learn_centres(vectors, 2).count(), tasks) == (2, [12])
