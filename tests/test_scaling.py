@@ -14,6 +14,8 @@ from tallyhouse.models import recommend, themes
 from tallyhouse.operators import cleaning, kernels, search
 from tallyhouse.plans import bronze, silver
 from tallyhouse.sources.extract import read_extract, write_extract
+from tallyhouse.streaming.batches import drain, table_stream
+from tallyhouse.streaming.sales import maintain_silver
 from tests.builders import SALT, line, odd_lines, raw, sales, table
 
 
@@ -152,3 +154,15 @@ def test_centres_are_learned_in_more_tasks_for_more_vectors(spark, monkeypatch):
     monkeypatch.setattr(themes, "VECTORS_PER_TASK", 4, raising=False)
     vectors = table(spark, [(n, [1.0, n % 2]) for n in range(48)], "id bigint, embedding array<float>")
     assert (themes.learn_centres(vectors, 2).count(), tasks) == (2, [12])
+
+
+@pytest.fixture
+def landed(spark, folder):
+    raw(spark, [line(), line(stockcode=501)]).write.parquet(f"{folder}/landed")
+    return table_stream(spark, f"{folder}/landed", "invoice_lines")
+
+
+def test_streamed_lines_are_not_shuffled_again_for_silver(landed, folder, written):
+    drain(maintain_silver(landed, f"{folder}/silver", SALT, f"{folder}/checkpoint"))
+    assert silver.read_silver(landed.sparkSession, f"{folder}/silver").count() == 2
+    assert shuffles(written, f"{folder}/silver") == []
