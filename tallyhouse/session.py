@@ -19,6 +19,8 @@ UNKNOWN_SIZE = 2**50
 DEFAULTS = {
     # Split the hot key of a join even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The lines of one account compress so well that 64 MB of them fill a task's memory when they are sorted.
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # A megabyte of Parquet holds some 100,000 lines, which is worth a task of its own while cores are idle.
     "spark.sql.files.openCostInBytes": "1m",
     # Python gets 10,000 rows at a time, which for embeddings would be 60 MB before any working copy.

@@ -166,3 +166,7 @@ def test_streamed_lines_are_not_shuffled_again_for_silver(landed, folder, writte
     drain(maintain_silver(landed, f"{folder}/silver", SALT, f"{folder}/checkpoint"))
     assert silver.read_silver(landed.sparkSession, f"{folder}/silver").count() == 2
     assert shuffles(written, f"{folder}/silver") == []
+
+
+def test_a_hot_key_is_split_as_soon_as_it_outgrows_a_usual_task(spark):
+    assert session.configure(spark).conf.get("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes") == "64m"
