@@ -15,7 +15,7 @@ from tallyhouse.operators import cleaning, kernels, search
 from tallyhouse.plans import bronze, silver
 from tallyhouse.sources.extract import read_extract, write_extract
 from tallyhouse.streaming.batches import drain, table_stream
-from tallyhouse.streaming.sales import maintain_silver
+from tallyhouse.streaming.sales import maintain_silver, maintain_top_products
 from tests.builders import SALT, line, odd_lines, raw, sales, table
 
 
@@ -170,3 +170,8 @@ def test_streamed_lines_are_not_shuffled_again_for_silver(landed, folder, writte
 
 def test_a_hot_key_is_split_as_soon_as_it_outgrows_a_usual_task(spark):
     assert session.configure(spark).conf.get("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes") == "64m"
+
+
+def test_live_bestsellers_shuffle_no_pseudonyms_for_new_invoices(landed, folder, written):
+    drain(maintain_top_products(landed, f"{folder}/silver", folder, SALT, f"{folder}/checkpoint"))
+    assert shuffles(written) and not any("customer_id_hash" in shuffle for shuffle in shuffles(written, folder))
