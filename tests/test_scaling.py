@@ -13,6 +13,7 @@ from tallyhouse import session
 from tallyhouse.models import recommend, themes
 from tallyhouse.operators import cleaning, kernels, search
 from tallyhouse.plans import bronze, silver
+from tallyhouse.queries import kpis
 from tallyhouse.sources.extract import read_extract, write_extract
 from tallyhouse.streaming.batches import drain, table_stream
 from tallyhouse.streaming.sales import maintain_silver, maintain_top_products
@@ -175,3 +176,8 @@ def test_a_hot_key_is_split_as_soon_as_it_outgrows_a_usual_task(spark):
 def test_live_bestsellers_shuffle_no_pseudonyms_for_new_invoices(landed, folder, written):
     drain(maintain_top_products(landed, f"{folder}/silver", folder, SALT, f"{folder}/checkpoint"))
     assert shuffles(written) and not any("customer_id_hash" in shuffle for shuffle in shuffles(written, folder))
+
+
+def test_a_warehouse_gets_its_silver_layer_in_one_shuffle(spark, odd_dir, written):
+    kpis.publish_gold(spark, odd_dir)
+    assert ["rangepartitioning(invoice_date" in shuffle for shuffle in shuffles(written, "/silver/")] == [True]
