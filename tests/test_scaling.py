@@ -16,7 +16,7 @@ from tallyhouse.plans import bronze, silver
 from tallyhouse.queries import kpis
 from tallyhouse.sources.extract import read_extract, write_extract
 from tallyhouse.streaming.batches import drain, table_stream
-from tallyhouse.streaming.sales import maintain_silver, maintain_top_products
+from tallyhouse.streaming.sales import maintain_daily_revenue, maintain_silver, maintain_top_products
 from tests.builders import SALT, line, odd_lines, raw, sales, table
 
 
@@ -181,3 +181,9 @@ def test_live_bestsellers_shuffle_no_pseudonyms_for_new_invoices(landed, folder,
 def test_a_warehouse_gets_its_silver_layer_in_one_shuffle(spark, odd_dir, written):
     kpis.publish_gold(spark, odd_dir)
     assert ["rangepartitioning(invoice_date" in shuffle for shuffle in shuffles(written, "/silver/")] == [True]
+
+
+def test_on_time_lines_are_stored_in_the_order_in_which_they_were_deduplicated(landed, folder, written):
+    drain(maintain_daily_revenue(landed, folder, SALT, f"{folder}/checkpoint"))
+    assert any("rangepartitioning(invoice_date" in shuffle for shuffle in shuffles(written))
+    assert shuffles(written, f"{folder}/on_time") == []
