@@ -18,6 +18,8 @@ from tallyhouse.session import dealt_out, materialize, tasks_for
 
 PRODUCTS_PER_SLICE = 1024
 BASKETS_PER_SALT = 50_000
+# An item takes a few bytes in storage, but hundreds once its partners are listed beside it.
+ITEMS_PER_TASK = 400_000
 
 
 def basket_items(sales: DataFrame) -> DataFrame:
@@ -61,7 +63,8 @@ def shared_baskets(
         .withColumn("needed", F.greatest(F.lit(min_shared), F.ceil(F.col("baskets") * min_fraction)))
     )
     members = items.join(products, "product").join(sizes, "basket", "left").fillna({"size": slice_size})
-    pairs = _propose_pairs(members, slice_size, baskets_per_salt)
+    tasks = max(tasks_for(members), math.ceil(items.count() / ITEMS_PER_TASK))
+    pairs = _propose_pairs(members, slice_size, baskets_per_salt, tasks)
     if not sizes.isEmpty():
         pairs = _add_deferred_baskets(pairs, products, oversized)
     for side in ("product", "partner"):
@@ -70,9 +73,8 @@ def shared_baskets(
     return pairs.select("product", "partner", "shared", "product_baskets", "partner_baskets")
 
 
-def _propose_pairs(members: DataFrame, slice_size: int, baskets_per_salt: int) -> DataFrame:
+def _propose_pairs(members: DataFrame, slice_size: int, baskets_per_salt: int, tasks: int) -> DataFrame:
     """Count over the baskets not deferred, keeping pairs that the deferred ones could still qualify."""
-    tasks = tasks_for(members)
     slice_count = F.ceil(F.col("size") / slice_size)
     salt_count = F.ceil(F.col("baskets") / baskets_per_salt)
     # All baskets list their products in one order, by hash, and a pair is counted by its earlier member.

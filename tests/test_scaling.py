@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse import session
 from tallyhouse.models import recommend, themes
-from tallyhouse.operators import cleaning, kernels, search
+from tallyhouse.operators import baskets, cleaning, kernels, search
 from tallyhouse.plans import bronze, silver
 from tallyhouse.queries import kpis
 from tallyhouse.sources.extract import read_extract, write_extract
@@ -187,3 +187,12 @@ def test_on_time_lines_are_stored_in_the_order_in_which_they_were_deduplicated(l
     drain(maintain_daily_revenue(landed, folder, SALT, f"{folder}/checkpoint"))
     assert any("rangepartitioning(invoice_date" in shuffle for shuffle in shuffles(written))
     assert shuffles(written, f"{folder}/on_time") == []
+
+
+def test_pairs_are_counted_in_more_tasks_for_more_items(spark, monkeypatch, capsys):
+    monkeypatch.setattr(baskets, "ITEMS_PER_TASK", 1, raising=False)
+    items = table(spark, [(str(n), product) for n in range(6) for product in (1, 2)], "basket string, product bigint")
+    pairs = baskets.shared_baskets(items, 5)
+    pairs.explain()
+    assert re.search(r"hashpartitioning\(product#\d+L, salt#\d+L, 12\)", capsys.readouterr().out)
+    assert [pair.shared for pair in pairs.collect()] == [6]
