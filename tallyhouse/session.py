@@ -23,6 +23,8 @@ DEFAULTS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # A megabyte of Parquet holds some 100,000 lines, which is worth a task of its own while cores are idle.
     "spark.sql.files.openCostInBytes": "1m",
+    # A task that sorts or adds up what it reads holds all of it, and 128 MB would be over eight million lines.
+    "spark.sql.files.maxPartitionBytes": "16m",
     # Python gets 10,000 rows at a time, which for embeddings would be 60 MB before any working copy.
     "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }

@@ -5,6 +5,7 @@ import tracemalloc
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
@@ -196,3 +197,9 @@ def test_pairs_are_counted_in_more_tasks_for_more_items(spark, monkeypatch, caps
     pairs.explain()
     assert re.search(r"hashpartitioning\(product#\d+L, salt#\d+L, 12\)", capsys.readouterr().out)
     assert [pair.shared for pair in pairs.collect()] == [6]
+
+
+def test_a_scan_takes_more_tasks_for_more_bytes_however_few_the_cores(spark, folder, setting):
+    setting("spark.sql.files.minPartitionNum", "1")
+    pq.write_table(pa.table({"value": np.random.default_rng(1).random(5_000_000)}), f"{folder}/values.parquet")
+    assert session.configure(spark).read.parquet(folder).rdd.getNumPartitions() == 3
