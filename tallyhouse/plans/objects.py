@@ -60,6 +60,7 @@ def read_business_objects(spark: SparkSession, target: str) -> dict[str, DataFra
 def linked_lines(tables: dict[str, DataFrame]) -> DataFrame:
     """Each transaction line with the columns of its transaction, customer and product."""
     transactions, products = tables["transactions"].join(tables["customers"], "customer_id_hash"), tables["products"]
-    lines = tables["transaction_lines"].join(transactions, "transaction_id").join(products, "stock_code")
+    # Transactions come last, so no line is shuffled with their columns and the lines of each end up together.
+    lines = tables["transaction_lines"].join(products, "stock_code").join(transactions, "transaction_id")
     own = ["country", "quantity", "unit_price", "revenue"]
     return lines.select("transaction_id", *TRANSACTION, "customer_country", *products.columns, *own)

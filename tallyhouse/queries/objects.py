@@ -12,7 +12,7 @@ from tallyhouse.session import scratch_folder
 def publish_business_objects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish customers, transactions, products and transaction lines, and return the lines joined to the rest."""
     warehouse = Warehouse(scratch_folder(spark, "warehouse"))
-    store_silver(clean_sales(spark, data_dir), warehouse.silver, SAMPLE_SALT)
+    store_silver(clean_sales(spark, data_dir, in_time_order=True), warehouse.silver, SAMPLE_SALT, in_time_order=True)
     objects.publish_business_objects(spark, warehouse.silver, warehouse.objects)
     return objects.linked_lines(objects.read_business_objects(spark, warehouse.objects))
 

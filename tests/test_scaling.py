@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallyhouse import session
 from tallyhouse.models import recommend, themes
 from tallyhouse.operators import baskets, cleaning, kernels, search
-from tallyhouse.plans import bronze, silver
+from tallyhouse.plans import bronze, objects, silver
 from tallyhouse.queries import kpis
 from tallyhouse.sources.extract import read_extract, write_extract
 from tallyhouse.streaming.batches import drain, table_stream
@@ -203,3 +203,13 @@ def test_a_scan_takes_more_tasks_for_more_bytes_however_few_the_cores(spark, fol
     setting("spark.sql.files.minPartitionNum", "1")
     pq.write_table(pa.table({"value": np.random.default_rng(1).random(5_000_000)}), f"{folder}/values.parquet")
     assert session.configure(spark).read.parquet(folder).rdd.getNumPartitions() == 3
+
+
+def test_lines_are_not_shuffled_with_the_columns_of_their_transactions(spark, folder, written, setting):
+    silver.store_silver(sales(spark, [line()]), f"{folder}/silver", SALT)
+    objects.publish_business_objects(spark, f"{folder}/silver", f"{folder}/objects")
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    written.clear()
+    linked = objects.linked_lines(objects.read_business_objects(spark, f"{folder}/objects"))
+    assert session.materialize(linked).count() == 1
+    assert not any("quantity" in shuffle and "customer_id_hash" in shuffle for shuffle in shuffles(written))
