@@ -30,7 +30,7 @@ def clean_sales(spark: SparkSession, data_dir: str, in_time_order: bool = False)
 
 def reusable_sales(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """Some columns of the clean lines, cleaned once for an analysis that reads them several times."""
-    return materialize(clean_sales(spark, data_dir).select(*columns))
+    return materialize(clean_sales(spark, data_dir, in_time_order=True).select(*columns))
 
 
 def transform_silver(spark: SparkSession, data_dir: str) -> DataFrame:

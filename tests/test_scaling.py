@@ -15,6 +15,7 @@ from tallyhouse.models import recommend, themes
 from tallyhouse.operators import baskets, cleaning, kernels, search
 from tallyhouse.plans import bronze, objects, silver
 from tallyhouse.queries import kpis
+from tallyhouse.queries.lines import reusable_sales
 from tallyhouse.sources.extract import read_extract, write_extract
 from tallyhouse.streaming.batches import drain, table_stream
 from tallyhouse.streaming.sales import maintain_daily_revenue, maintain_silver, maintain_top_products
@@ -213,3 +214,8 @@ def test_lines_are_not_shuffled_with_the_columns_of_their_transactions(spark, fo
     linked = objects.linked_lines(objects.read_business_objects(spark, f"{folder}/objects"))
     assert session.materialize(linked).count() == 1
     assert not any("quantity" in shuffle and "customer_id_hash" in shuffle for shuffle in shuffles(written))
+
+
+def test_reusable_sales_keep_the_lines_of_an_invoice_together(spark, odd_dir, written):
+    reusable_sales(spark, odd_dir, "invoice_no", "stock_code")
+    assert ["rangepartitioning(invoice_date" in shuffle for shuffle in shuffles(written)] == [True]
