@@ -26,7 +26,7 @@ DEFAULTS = {
     # A task that sorts or adds up what it reads holds all of it, and 128 MB would be over eight million lines.
     "spark.sql.files.maxPartitionBytes": "16m",
     # Python gets 10,000 rows at a time, which for embeddings would be 60 MB before any working copy.
-    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
 }
 
 _short_lived: ContextVar[list[files.TemporaryFolder]] = ContextVar("short_lived_steps")

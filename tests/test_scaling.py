@@ -125,7 +125,7 @@ def test_python_gets_embeddings_in_batches_of_bounded_size(spark):
             yield pa.record_batch([[batch.nbytes]], ["size"])
 
     vectors = spark.range(0, 4000, 1, 1).select(F.array_repeat(F.col("id").cast("float"), 1536).alias("embedding"))
-    assert max(row.size for row in vectors.mapInArrow(sizes, "size bigint").collect()) < 10_000_000
+    assert max(row.size for row in vectors.mapInArrow(sizes, "size bigint").collect()) < 5_000_000
 
 
 def test_duplicates_are_quarantined_in_one_shuffle_unless_flooded(spark, folder, written, flooded):
