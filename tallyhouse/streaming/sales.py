@@ -74,7 +74,7 @@ def maintain_daily_revenue(
         is_late = F.datediff("export_date", "invoice_date") > grace_days
         late = append_once(cleaning.as_silver(valid.where(is_late)), f"{place}/late", batch_id)
         best_copies = cleaning.best_copies_in_time_order(valid.where(~is_late), cleaning.SILVER_KEY)
-        merge_lines(cleaning.as_silver(best_copies), on_time, salt, in_time_order=True)
+        merge_lines(cleaning.as_silver(best_copies), on_time, salt, True)
         totals = update_totals(Layer.open(batch.sparkSession, on_time), f"{place}/totals", MARKET_DAY)
         replace_layer(_daily_figures(totals, before.read(DAILY_REVENUE), late), daily, batch=batch_id)
 
