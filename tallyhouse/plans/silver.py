@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators import cleaning
 from tallyhouse.operators.cleaning import SILVER_KEY, TYPED_KEY
+from tallyhouse.operators.sieve import sieve_of, sift
 from tallyhouse.plans.bronze import add_delivery, read_bronze
 from tallyhouse.schemas import RAW_FIELDS, SILVER, SILVER_TABLE
 from tallyhouse.session import in_ranges, materialize
@@ -98,13 +99,17 @@ def _beaten_lines(layer: Layer, parts: Sequence[str]) -> DataFrame:
     return layer.read(STORED, [part for part in parts if _months_noted(layer, [part], "beaten")], BEATEN_ANNEX)
 
 
+def _line_mark() -> Column:
+    return F.xxhash64(TIME, "invoice_no", "stock_code")
+
+
 def _current_lines(layer: Layer, where: Column | str = "true") -> DataFrame:
-    """The lines that stand. Only months in which one was beaten pay for the join."""
+    """The lines that stand. Only months in which one was beaten are sifted, and only the suspects joined."""
     lines = layer.read(STORED).where(where)
     if months := _months_noted(layer, layer.parts, "beaten"):
         beaten = _beaten_lines(layer, layer.parts).where(where)
-        standing = without_replaced(lines.where(in_months(months)), beaten, SILVER_KEY)
-        lines = lines.where(~in_months(months)).union(standing)
+        suspects, clear = sift(lines.where(in_months(months)), _line_mark(), sieve_of(beaten, _line_mark()))
+        lines = lines.where(~in_months(months)).union(clear).union(without_replaced(suspects, beaten, SILVER_KEY))
     return lines.drop(PART)
 
 
@@ -259,16 +264,16 @@ def merge_lines(sales: DataFrame, silver: str, salt: str, in_time_order: bool =
     layer = _open_with_salt(sales.sparkSession, silver, salt)
     delivered = materialize(sales)
     days = delivered.agg(F.collect_set(DAY)).first()[0]
-    stored = _current_lines(layer, on_days(days))
+    stored = layer.read(STORED).where(on_days(days))
     new_marks, old_marks = (side.select(_invoice_mark().alias("mark")).distinct() for side in (delivered, stored))
-    contested, marked = materialize(new_marks.join(old_marks, "mark")), _invoice_mark() == F.col("mark")
-    held = stored.join(contested, marked, "left_semi").select(
-        *SILVER_KEY, cleaning.precedence().alias("to_beat"), F.struct(*SILVER.names).alias("held")
-    )
+    shared_invoices = materialize(sieve_of(new_marks.join(old_marks, "mark"), F.col("mark")))
+    contested, unopposed = sift(delivered, _invoice_mark(), shared_invoices)
+    rivals, _ = sift(_current_lines(layer, on_days(days)), _line_mark(), sieve_of(contested, _line_mark()))
+    held = rivals.select(*SILVER_KEY, cleaning.precedence().alias("to_beat"), F.struct(*SILVER.names).alias("held"))
     change = F.when(F.isnull("held"), "inserted").when(cleaning.precedence() < F.col("to_beat"), "updated")
-    compared = delivered.join(contested, marked, "left_semi").join(held, list(SILVER_KEY), "left")
+    compared = contested.join(held, list(SILVER_KEY), "left")
     won = compared.select(*SILVER.names, change.alias("change"), "held").where(F.isnotnull("change"))
-    unopposed = delivered.join(contested, marked, "left_anti").select(*SILVER.names, F.lit("inserted").alias("change"))
+    unopposed = unopposed.select(*SILVER.names, F.lit("inserted").alias("change"))
     changes = materialize(won.hint("rebalance", MONTH)).unionByName(unopposed, allowMissingColumns=True)
     changed, beaten = map(_months_of, changes.agg(F.collect_set(DAY), F.collect_set(f"held.{DAY}")).first())
     if changed:

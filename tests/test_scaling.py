@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse import session
 from tallyhouse.models import recommend, themes
-from tallyhouse.operators import baskets, cleaning, kernels, search
+from tallyhouse.operators import baskets, cleaning, kernels, search, sieve
 from tallyhouse.plans import bronze, objects, silver
 from tallyhouse.queries import kpis
 from tallyhouse.queries.lines import reusable_sales
@@ -219,3 +219,41 @@ def test_lines_are_not_shuffled_with_the_columns_of_their_transactions(spark, fo
 def test_reusable_sales_keep_the_lines_of_an_invoice_together(spark, odd_dir, written):
     reusable_sales(spark, odd_dir, "invoice_no", "stock_code")
     assert ["rangepartitioning(invoice_date" in shuffle for shuffle in shuffles(written)] == [True]
+
+
+def test_a_sieve_stays_small_and_misses_no_mark(spark, monkeypatch):
+    monkeypatch.setattr(sieve, "WORDS", 64)
+    rows, mark = spark.range(10_000), F.xxhash64("id")
+    noted = sieve.sieve_of(rows.where("id < 250"), mark)
+    passed, others = ([row.id for row in side.collect()] for side in sieve.sift(rows, mark, noted))
+    assert noted.count() <= 64
+    assert set(range(250)) <= set(passed) and len(passed) < 400
+    assert sorted(passed + others) == list(range(10_000))
+
+
+def test_unopposed_lines_are_not_shuffled_when_too_many_are_contested_to_broadcast(
+    spark, folder, written, setting, monkeypatch
+):
+    joined, join = [], silver.without_replaced
+
+    def noting(rows, *others):
+        joined.append(rows.count())
+        return join(rows, *others)
+
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    history, delivery = [line(stockcode=500 + n) for n in range(20)], [line(unitprice=3), line(invoiceno=1002)]
+    silver.store_silver(sales(spark, history), folder, SALT)
+    written.clear()
+    silver.merge_delivery(raw(spark, delivery), folder, SALT)
+    monkeypatch.setattr(silver, "without_replaced", noting)
+    assert sorted(silver.read_silver(spark, folder).collect()) == sorted(sales(spark, history + delivery).collect())
+    assert (shuffles(written, f"{folder}/_rows"), joined) == ([], [2])
+
+
+def test_merges_are_exact_even_if_every_line_passes_the_sieve(spark, folder, monkeypatch):
+    monkeypatch.setattr(sieve, "_word_and_bits", lambda mark: (F.pmod(mark, F.lit(1)), F.lit(1)))
+    deliveries = [[line(unitprice=price), line(stockcode=price), line(invoiceno=price)] for price in (2, 4, 3)]
+    for delivery in deliveries:
+        silver.merge_delivery(raw(spark, delivery), folder, SALT)
+    expected = sales(spark, [row for delivery in deliveries for row in delivery])
+    assert sorted(silver.read_silver(spark, folder).collect()) == sorted(expected.collect())
