@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 from tallyhouse import session
 from tallyhouse.models import recommend, themes
 from tallyhouse.operators import baskets, cleaning, kernels, search, sieve
-from tallyhouse.plans import bronze, objects, silver
+from tallyhouse.plans import bronze, objects, silver, totals
 from tallyhouse.queries import kpis
 from tallyhouse.queries.lines import reusable_sales
 from tallyhouse.sources.extract import read_extract, write_extract
+from tallyhouse.sources.layers import Layer
 from tallyhouse.streaming.batches import drain, table_stream
 from tallyhouse.streaming.sales import maintain_daily_revenue, maintain_silver, maintain_top_products
 from tests.builders import SALT, line, odd_lines, raw, sales, table
@@ -257,3 +258,12 @@ def test_merges_are_exact_even_if_every_line_passes_the_sieve(spark, folder, mon
         silver.merge_delivery(raw(spark, delivery), folder, SALT)
     expected = sales(spark, [row for delivery in deliveries for row in delivery])
     assert sorted(silver.read_silver(spark, folder).collect()) == sorted(expected.collect())
+
+
+def test_new_lines_are_added_to_product_totals_in_one_shuffle(spark, folder, written):
+    for delivery in ([line()], [line(unitprice=3, description="Cup"), line(invoiceno=1002, description="Bowl")]):
+        silver.merge_delivery(raw(spark, delivery), f"{folder}/silver", SALT)
+        written.clear()
+        products = totals.update_product_totals(Layer.open(spark, f"{folder}/silver"), f"{folder}/totals")
+    assert products.collect() == [("500", "Cup", 4, 11)]
+    assert len(shuffles(written)) == 1
