@@ -46,6 +46,13 @@ def top_products(totals: DataFrame, k: int = 10) -> DataFrame:
     return top_ranked(totals, bestseller_order(), k)
 
 
+def bestsellers(sales: DataFrame, k: int = 10) -> DataFrame:
+    """The `top_products` of stored lines. A second scan labels the winners, so no other label is sorted or shuffled."""
+    winners = top_products(product_totals(sales), k).select(F.col("stock_code").alias("winner"))
+    their_lines = sales.join(F.broadcast(winners), F.col("stock_code").eqNullSafe(F.col("winner")), "left_semi")
+    return top_products(product_totals(their_lines), k)
+
+
 def monthly_product_sales(sales: DataFrame) -> DataFrame:
     """Label, units and revenue of each product in each month in which it sold."""
     return sales.groupBy("sale_month", "stock_code").agg(

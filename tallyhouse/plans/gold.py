@@ -34,12 +34,12 @@ def store_gold(rows: DataFrame, gold: str, table: str, database: Database | None
 
 
 def publish_gold(spark: SparkSession, silver: str, gold: str, database: Database | None = None) -> None:
-    """Compute the four gold tables in two scans of the stored silver layer, and replace them one by one."""
+    """Compute the four gold tables in three scans of the stored silver layer, and replace them one by one."""
     sales, months = read_silver(spark, silver), Layer.open(spark, f"{gold}/{MONTHLY}")
     part = months.new_part()
     monthly = months.write(kpis.monthly_sales(sales), part)
     store_gold(kpis.total_revenue(monthly), gold, "total_revenue", database)
-    store_gold(kpis.top_products(kpis.product_totals(sales)), gold, "top_products", database)
+    store_gold(kpis.bestsellers(sales), gold, "top_products", database)
     months.publish([part])
     if database:
         database.replace_table(monthly, MONTHLY)

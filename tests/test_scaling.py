@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallyhouse import session
 from tallyhouse.models import recommend, themes
 from tallyhouse.operators import baskets, cleaning, kernels, search, sieve
-from tallyhouse.plans import bronze, objects, silver, totals
+from tallyhouse.plans import bronze, gold, objects, silver, totals
 from tallyhouse.queries import kpis
 from tallyhouse.queries.lines import reusable_sales
 from tallyhouse.sources.extract import read_extract, write_extract
@@ -267,3 +267,20 @@ def test_new_lines_are_added_to_product_totals_in_one_shuffle(spark, folder, wri
         products = totals.update_product_totals(Layer.open(spark, f"{folder}/silver"), f"{folder}/totals")
     assert products.collect() == [("500", "Cup", 4, 11)]
     assert len(shuffles(written)) == 1
+
+
+def test_stock_codes_are_shuffled_as_numbers_and_keep_their_text(spark, written):
+    codes = ["009", "+9.0", "-4", "9223372036854775807", "-9223372036854775808", "9K"]
+    ordered = cleaning.clean_lines(raw(spark, [line(stockcode=code) for code in codes]), SALT, in_time_order=True)
+    assert sorted(row.stock_code for row in session.materialize(ordered).collect()) == sorted(["9", *codes[2:5]])
+    assert [bool(re.search(r"stock_code#\d+L, description#\d+\]", found)) for found in shuffles(written)] == [True]
+
+
+def test_gold_ranks_products_without_reading_their_labels(spark, folder, written):
+    lines = [line(stockcode=code) for code in range(1, 13)] + [line(stockcode=9, quantity=1, description="Vase")]
+    silver.store_silver(sales(spark, lines), f"{folder}/silver", SALT)
+    gold.publish_gold(spark, f"{folder}/silver", f"{folder}/gold")
+    top = gold.read_gold(spark, f"{folder}/gold", "top_products").select("stock_code", "description", "total_quantity")
+    assert set(top.collect()) == {("9", "Vase", 3), *((str(code), "Mug", 2) for code in (1, 10, 11, 12, 2, 3, 4, 5, 6))}
+    (plan,) = (plan for path, plan in written if "/top_products/" in path)
+    assert sorted("description" in columns for columns in re.findall("ReadSchema.*", plan)) == [False, True]
