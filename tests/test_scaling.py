@@ -2,6 +2,7 @@
 
 import re
 import tracemalloc
+from datetime import date
 
 import numpy as np
 import pyarrow as pa
@@ -284,3 +285,12 @@ def test_gold_ranks_products_without_reading_their_labels(spark, folder, written
     assert set(top.collect()) == {("9", "Vase", 3), *((str(code), "Mug", 2) for code in (1, 10, 11, 12, 2, 3, 4, 5, 6))}
     (plan,) = (plan for path, plan in written if "/top_products/" in path)
     assert sorted("description" in columns for columns in re.findall("ReadSchema.*", plan)) == [False, True]
+
+
+def test_reloaded_and_delivered_lines_are_stored_with_zstd(spark, tmp_path):
+    layers = f"{tmp_path}/bronze", f"{tmp_path}/silver"
+    bronze.store_bronze(raw(spark, [line()]), layers[0], "extract")
+    silver.transform_silver(spark, *layers, SALT)
+    silver.load_delivery(raw(spark, [line(invoiceno=1002)]), date(2024, 1, 7), "delivery", *layers, SALT)
+    stored = [pq.read_metadata(path) for path in tmp_path.rglob("*.parquet")]
+    assert [file.row_group(0).column(0).compression for file in stored if file.num_rows] == ["ZSTD"] * 4
